@@ -91,6 +91,12 @@ def till_cash(books: Books) -> DataFrame:
     return cash_rows.groupBy("invoice").agg(F.expr("coalesce(sum(amount), 0) AS cash"))
 
 
+def allocated_by_day(books: Books) -> DataFrame:
+    """The `amount` that entries gave each `invoice` on each `entry_date`. Undated entries are left out."""
+    dated = invoice_allocations(books).where("entry_date IS NOT NULL")
+    return dated.groupBy("invoice", "entry_date").agg(F.expr("coalesce(sum(amount), 0) AS amount"))
+
+
 def with_received(invoices: DataFrame, allocations: DataFrame) -> DataFrame:
     """Add `received`: the sum of each invoice's rows among `allocations`, or 0."""
     sums = allocations.groupBy("invoice").agg(F.expr("sum(amount) AS received"))
