@@ -42,6 +42,10 @@ class Books:
         """A table as a stream of its files, in order of arrival."""
         return self.origin.stream(self.spark, name, files_per_batch)
 
+    def streaming(self, *names: str, files_per_batch: int | None = None) -> "Books":
+        """The same books with some tables as streams."""
+        return self.replacing(**{name: self.stream(name, files_per_batch) for name in names})
+
     def replacing(self, **tables: DataFrame) -> "Books":
         """The same books with other rows in some tables."""
         return replace(self, substitutes={**self.substitutes, **tables})

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.changes import IS_DELETE, latest_per_name
-from tillbook.operators.frames import union_all
-from tillbook.operators.materialize import broadcast_if_small
+from tillbook.operators.changes import IS_DELETE, newer_changes
 from tillbook.sources.schemas import table_ddl
 from tillbook.sources.store import StoredTable
 
@@ -29,14 +27,8 @@ class InvoiceStore:
     def read(self) -> DataFrame:
         return self._table.read().where("NOT deleted").drop("deleted")
 
-    def apply(self, changes: DataFrame) -> DataFrame:
-        """Merge in each invoice's latest change if it is newer than the stored row; return those that were."""
-        # The stored change competes with the new ones, and wins a tie with a copy of itself.
-        stored = self._table.read().where("last_change_id IS NOT NULL")
-        contenders = union_all(
-            changes.selectExpr("*", "struct(change_id, false AS is_stored) AS rank"),
-            stored.selectExpr("name", "struct(last_change_id AS change_id, true AS is_stored) AS rank"),
-        )
-        fresh = broadcast_if_small(latest_per_name(contenders, "rank").where("NOT rank.is_stored").drop("rank"))
-        self._table.merge(fresh.selectExpr("*", "change_id AS last_change_id", f"{IS_DELETE} AS deleted"))
-        return fresh
+    def apply(self, changes: DataFrame) -> None:
+        """Merge in each invoice's latest change, if it is newer than the stored row."""
+        applied = self._table.read().selectExpr("name", "last_change_id AS change_id")
+        newer = newer_changes(changes, applied.where("change_id IS NOT NULL"))
+        self._table.merge(newer.selectExpr("*", "change_id AS last_change_id", f"{IS_DELETE} AS deleted"))

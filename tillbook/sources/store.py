@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import empty_frame, join_null_safe, shaped, union_all
+from tillbook.operators.materialize import broadcast_if_small, materialize
 from tillbook.sources.files import SharedPath
 
 # A table is rewritten whole after this many merges, which bounds the work of reading it.
@@ -101,6 +102,12 @@ class StoredTable:
         rows = self.spark.read.schema(self.schema).parquet(folders[0])
         return shaped(self._patched(rows, folders[1:]) if folders[1:] else rows, self.schema)
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The rows that match `keys` in its columns, materialized. Few keys cost a scan but no shuffle."""
+        if not self.exists():
+            return self.read()
+        return materialize(self.read().join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi"))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         latest = self.versions.latest()
