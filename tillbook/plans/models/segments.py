@@ -38,10 +38,10 @@ def customer_segments(
     customers, measured = materialize_measured(
         _buying_habits(open_books(spark, source), as_date(as_of)), n_customers="count(*)", **moments
     )
-    if not measured["n_customers"]:
-        return shaped(customers.selectExpr("*", "NULL AS segment"), SEGMENT_SCHEMA)
+    coordinates = _standardised(measured)
+    if not coordinates:
+        return shaped(customers.selectExpr("*", "1 AS segment"), SEGMENT_SCHEMA)
 
-    coordinates = [_standardised(name, measured[f"avg_{name}"], measured[f"stddev_pop_{name}"]) for name in MEASURES]
     points = customers.selectExpr("*", f"array({', '.join(coordinates)}) AS point")
     centres, by_spend = _fill_segments(points, _fit(points, segments, measured["n_customers"]), segments)
     segment = F.array_position(F.lit(by_spend), F.col("nearest.centre"))
@@ -64,10 +64,17 @@ def _buying_habits(books: Books, as_of: date) -> DataFrame:
     )
 
 
-def _standardised(measure: str, mean: float, deviation: float) -> str:
-    """The moments are rounded, since their last digits depend on the order in which tasks finish."""
-    mean, deviation = round(mean, 9), round(deviation, 9)
-    return f"(log1p({measure}) - {mean}D) / {deviation}D" if deviation else "0D"
+def _standardised(moments: dict) -> list[str]:
+    """The logarithm of each measure in which customers differ, with mean 0 and variance 1.
+
+    The moments are rounded, since their last digits depend on the order in which tasks finish.
+    """
+    rounded = {name: round(value or 0, 9) for name, value in moments.items()}
+    return [
+        f"(log1p({name}) - {rounded[f'avg_{name}']}D) / {deviation}D"
+        for name in MEASURES
+        if (deviation := rounded[f"stddev_pop_{name}"])
+    ]
 
 
 def _fit(points: DataFrame, segments: int, n_customers: int) -> list[Centre]:

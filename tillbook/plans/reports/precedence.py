@@ -9,7 +9,6 @@ The pairs are never formed: their sums follow from one row per invoice and mode
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.functions.classify import mentions_cash
 from tillbook.functions.labels import mode_bucket

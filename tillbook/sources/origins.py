@@ -125,6 +125,8 @@ class Database(Origin):
         hashed = self.hash_sql.format(column=SCHEMAS[table].names[0])
         shares = [f"MOD(COALESCE({hashed}, 0), {self.connections}) = {n}" for n in range(self.connections)]
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        if "posting_time" in SCHEMAS[table].names:
+            options["customSchema"] = "posting_time string"
         return conform(spark.read.jdbc(self.url, self.tables[table], predicates=shares, properties=options), table)
 
 

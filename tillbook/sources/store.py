@@ -44,10 +44,10 @@ class Versions:
         self._note_file(version).create_text(json.dumps({"parts": list(parts), **details}))
 
     def superseded(self) -> list[str]:
-        """The subfolders that only earlier versions use."""
-        latest = self.latest()
-        earlier = {part for version in range(1, latest) for part in self.note(version)["parts"]}
-        return [f"{self.path}/{part}" for part in sorted(earlier - set(self.note(latest)["parts"]))]
+        """The subfolders of finished writes that the current version no longer uses."""
+        notes = [self.note(version) for version in range(self.latest() + 1)]
+        written = {part for note in notes for part in [*note["parts"], *note.get("folded", [])]}
+        return [f"{self.path}/{part}" for part in sorted(written - set(notes[-1]["parts"]))]
 
     def _note_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_versions/{version:08d}.json")
@@ -96,11 +96,7 @@ class StoredTable:
             version = self.versions.latest()
             if self._is_from_this_batch(version):
                 version -= 1
-        folders = [f"{self.path}/{part}" for part in self.versions.note(version)["parts"]]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(folders[0])
-        return shaped(self._patched(rows, folders[1:]) if folders[1:] else rows, self.schema)
+        return self._read_parts(self.versions.note(version)["parts"])
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The rows that match `keys` in its columns, materialized. Few keys cost a scan but no shuffle."""
@@ -126,13 +122,12 @@ class StoredTable:
         if clearing is not None:
             patch = union_all(patch, clearing.selectExpr(*self.key, "true AS _cleared"))
         parts = [*self.versions.note(latest)["parts"], self.versions.new_part()]
-        folders = [f"{self.path}/{part}" for part in parts]
-        patch.withColumn("_version", F.lit(latest + 1)).write.parquet(folders[-1])
+        patch.withColumn("_version", F.lit(latest + 1)).write.parquet(f"{self.path}/{parts[-1]}")
         if len(parts) > MAX_PATCHES:
-            whole = self.spark.read.schema(self.schema).parquet(folders[0])
-            rebalanced = self._patched(whole, folders[1:]).hint("rebalance", *self.partition_by)
-            parts = [self._write_whole(rebalanced)]
-        self._publish(latest + 1, parts)
+            whole = self._write_whole(self._read_parts(parts).hint("rebalance", *self.partition_by))
+            self._publish(latest + 1, [whole], folded=parts)
+        else:
+            self._publish(latest + 1, parts)
 
     def add(self, increments: DataFrame) -> None:
         """Add one row of increments per key to the counts and sums that the table holds."""
@@ -141,6 +136,13 @@ class StoredTable:
         sums = [f"{name} + coalesce(_held.{name}, 0) AS {name}" for name in measures]
         self.merge(join_null_safe(increments, held, self.key, "left").selectExpr(*self.key, *sums))
 
+    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return empty_frame(self.spark, self.schema)
+        whole, *patches = [f"{self.path}/{part}" for part in parts]
+        rows = self.spark.read.schema(self.schema).parquet(whole)
+        return shaped(self._patched(rows, patches) if patches else rows, self.schema)
+
     def _patched(self, whole: DataFrame, folders: Sequence[str]) -> DataFrame:
         patches = self.spark.read.schema(f"{self.schema}, _cleared boolean, _version int").parquet(*folders)
         untouched = join_null_safe(whole, patches.select(*self.key), self.key, "left_anti")
@@ -157,10 +159,11 @@ class StoredTable:
     def _is_from_this_batch(self, version: int) -> bool:
         return self.batch_id is not None and self.versions.note(version).get("batch_id") == self.batch_id
 
-    def _publish(self, version: int, parts: Sequence[str]) -> None:
+    def _publish(self, version: int, parts: Sequence[str], folded: Sequence[str] = ()) -> None:
         self.versions.publish(
             version,
             parts,
+            folded=list(folded),
             schema=self.schema,
             key=list(self.key),
             partition_by=list(self.partition_by),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import sums_or_zero
 from tillbook.operators.changes import IS_DELETE, apply_changes, newer_changes, upserted_invoices
 from tillbook.operators.closes import closes_of_days, touched_days
-from tillbook.operators.frames import exprs, shaped, union_all
+from tillbook.operators.frames import exprs, shaped
 from tillbook.operators.invoices import submitted_sales
 from tillbook.operators.materialize import broadcast_if_small
 from tillbook.operators.payments import till_cash, with_payments_of
@@ -92,7 +92,10 @@ def stream_cancellation_alerts(
         books.stream("invoice_changes", pace.files_per_batch)
         .where(f"{IS_DELETE} OR docstatus = {CANCELLED}")
         .selectExpr(
-            "name AS invoice", "change_id", f"if({IS_DELETE}, 'deleted', 'cancelled') AS reason", "modified AS voided_at"
+            "name AS invoice",
+            "change_id",
+            f"if({IS_DELETE}, 'deleted', 'cancelled') AS reason",
+            "modified AS voided_at",
         )
     )
 
