@@ -6,9 +6,9 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from tests.support import dicts
+from tests.support import assert_same_rows, dicts
 from tillbook.operators.frames import repeat_rows
-from tillbook.operators.ordered import last_before, running_totals
+from tillbook.operators.ordered import last_before, row_numbers, running_totals
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -55,6 +55,11 @@ def test_last_before(events, shuffled):
     assert dicts(actual.orderBy("place")) == expected
 
 
+def test_row_numbers_agree_with_a_window(shuffled):
+    expected = shuffled.selectExpr("*", "bigint(row_number() OVER (PARTITION BY account ORDER BY place)) AS number")
+    assert_same_rows(row_numbers(shuffled, ["account"], ["place"], "number"), expected)
+
+
 def test_equal_rows_get_numbers_of_their_own(spark):
     rows = spark.range(1000).selectExpr("'all' AS account", "id % 5 AS place")
     numbered = dicts(running_totals(rows, ["account"], ["place"], number="1").orderBy("number"))

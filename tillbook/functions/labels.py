@@ -27,11 +27,14 @@ def advance_label(channel: str, is_return: str, mode: str) -> Column:
     return tender_label(channel, is_return, f"concat('{SALES_ADVANCE} - ', coalesce({mode}, '{NO_MODE}'))")
 
 
+def mode_or_credit(mode: str) -> Column:
+    """Outside the ledger, the lack of a mode reads 'Credit Sale'."""
+    return F.expr(f"coalesce({mode}, '{CREDIT_SALE}')")
+
+
 def mode_label(channel: str, is_return: str, mode: str) -> Column:
-    """The other trees' '<channel> - <mode>', plus ' (Return)'. No mode reads 'Credit Sale'."""
-    return F.expr(
-        f"concat({channel}, ' - ', coalesce({mode}, '{CREDIT_SALE}'), if({is_return}, ' ({RETURN})', ''))"
-    )
+    """The other trees' '<channel> - <mode>', plus ' (Return)'."""
+    return F.concat(channel, F.lit(" - "), mode_or_credit(mode), F.expr(f"if({is_return}, ' ({RETURN})', '')"))
 
 
 def short_mode(label: str) -> Column:

@@ -22,6 +22,9 @@ from tillbook.periods import Period
 from tillbook.rules import CASH, CREDIT_SALE, NO_MODE
 from tillbook.sources.books import Books
 
+# The columns of a scope's invoices that their lines are made from.
+LEDGER_INPUTS = ("invoice", "branch", "warehouse", "channel", "is_return", "total", "change")
+
 
 def ledger_scope(books: Books, period: Period | None, branch: OneBranch) -> BranchScope:
     """The scope of a ledger over the branch's business days. Its invoices also have their `channel`."""
@@ -41,9 +44,7 @@ def advances_applied(scope: Scope, *carried: str) -> DataFrame:
         .selectExpr("invoice", "entry", "sales_order", "mode", "coalesce(amount, 0) AS amount")
         .join(sales_orders(scope.books).drop("customer"), "sales_order")
         .join(scope.invoices, ["invoice", "warehouse"])
-        .selectExpr(
-            "invoice", "entry", "sales_order", "mode", "amount", "branch", "channel", "is_return", "total", *carried
-        )
+        .selectExpr("entry", "sales_order", "mode", "amount", *LEDGER_INPUTS, *carried)
     )
 
 
@@ -97,14 +98,15 @@ def tender_lines(scope: Scope, applied: DataFrame) -> DataFrame:
     Only amounts above 0 get a line, and they are tested before a return takes its sign. A return that
     is stored negative therefore mostly has no lines, and the ledger overstates the day by its refund.
     """
-    whole_invoice = "PARTITION BY invoice ORDER BY is_cash, tender"
+    of_invoice = "OVER (PARTITION BY invoice)"
     return (
         tender_sums(scope, applied)
+        .selectExpr("*", "if(is_cash, NULL, tender) AS other_tender")
         .selectExpr(
             "*",
-            f"row_number() OVER ({whole_invoice}) = 1 AS shows_credit",
-            f"""total - sum(amount + advance) OVER (
-                {whole_invoice} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS unpaid""",
+            f"total - sum(amount + advance) {of_invoice} AS unpaid",
+            # Any one of the invoice's rows can carry its credit line; picking it so needs no sort.
+            f"other_tender <=> max(other_tender) {of_invoice} AS shows_credit",
         )
         .selectExpr(
             *scope.invoices.columns,

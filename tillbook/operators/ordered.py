@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import exprs
-from tillbook.operators.materialize import materialize
+from tillbook.operators.frames import exprs, join_null_safe
+from tillbook.operators.materialize import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,20 @@ def last_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **va
     return _fold_earlier_rows(rows, keys, order, values, _LAST)
 
 
+def row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """The rows in order, numbered from 1 within each group. For few groups this needs only the sort."""
+    placed = materialize(
+        rows.orderBy(*keys, *order).selectExpr(
+            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"
+        )
+    )
+    numbered_so_far = f"sum(count(*)) OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice)"
+    offsets = placed.groupBy("_slice", *keys).agg(F.expr(f"{numbered_so_far} - max(_id) AS _offset"))
+    return join_null_safe(placed, broadcast_if_small(offsets), ["_slice", *keys]).selectExpr(
+        *rows.columns, f"_id + _offset AS {name}"
+    )
+
+
 def _fold_earlier_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str], fold: _Fold
 ) -> DataFrame:

@@ -118,11 +118,12 @@ def _branch_tenders(scope: Scope) -> DataFrame:
     - `is_unsettled` means no allocation, and no till row in the modes of any branch.
     """
     rules = scope.books.rules
+    readings, of_own_branch = _till_readings(rules)
     at_till = (
         till_rows(scope.books)
         .where(F.col("mode").isin(rules.branch_modes))
         .groupBy("invoice")
-        .agg(_till_sums_by_branch(rules).alias("by_branch"))
+        .agg(F.expr("count(*) AS n_branch_rows"), *readings)
     )
     by_entry = (
         invoice_allocations(scope.books)
@@ -133,24 +134,31 @@ def _branch_tenders(scope: Scope) -> DataFrame:
     return (
         scope.invoices.join(at_till, "invoice", "left")
         .join(by_entry, "invoice", "left")
+        .withColumns(of_own_branch)
         .selectExpr(
             "*",
-            "coalesce(try_element_at(by_branch, pos_profile).card, 0) AS card",
-            "try_element_at(by_branch, pos_profile).has_cash <=> true AS has_cash",
             "coalesce(allocated, grand_total) AS entry_amount",
-            "by_branch IS NULL AND n_allocations IS NULL AS is_unsettled",
+            "n_branch_rows IS NULL AND n_allocations IS NULL AS is_unsettled",
         )
     )
 
 
-def _till_sums_by_branch(rules: Rules) -> Column:
-    """An aggregate that reads an invoice's till rows once per branch, as its own is not known yet."""
-    mode, amount = F.col("mode"), F.col("amount")
-    readings = []
-    for tenders in rules.branch_tenders:
-        card = F.sum(F.when(mode.isin(*tenders.card_modes), amount))
-        readings += [F.lit(tenders.branch), F.struct(card, F.bool_or(mode == tenders.cash_mode))]
-    return F.create_map(readings).cast("map<string, struct<card: decimal(28,2), has_cash: boolean>>")
+def _till_readings(rules: Rules) -> tuple[list[Column], dict[str, Column]]:
+    """Aggregates that read an invoice's till rows as each branch would, since its own is not known yet.
+
+    With them come the columns `card` and `has_cash`, which pick the right reading after the join.
+    """
+    mode, amount, branch = F.col("mode"), F.col("amount"), F.col("pos_profile")
+    readings, cards, cash_flags = [], [], []
+    for number, tenders in enumerate(rules.branch_tenders):
+        readings += [
+            F.sum(F.when(mode.isin(*tenders.card_modes), amount)).alias(f"card_{number}"),
+            F.bool_or(mode == tenders.cash_mode).alias(f"has_cash_{number}"),
+        ]
+        is_own = branch == tenders.branch
+        cards.append(F.when(is_own, F.col(f"card_{number}")))
+        cash_flags.append(F.when(is_own, F.col(f"has_cash_{number}")))
+    return readings, {"card": F.coalesce(*cards, F.lit(0)), "has_cash": F.coalesce(*cash_flags, F.lit(False))}
 
 
 def _with_customer_columns(invoices: DataFrame, rules: Rules) -> DataFrame:

@@ -19,7 +19,7 @@ TREE_SCHEMA = (
     "row_kind string, group_ord int, indent int, name string, parent string, invoice string, "
     "amount decimal(28,2)"
 )
-DISPLAY_ORDER = ("group_ord", "indent", "name", "amount")
+DISPLAY_ORDER = ("branch", "group_ord", "indent", "name", "amount")
 
 # Column headings of a tree.
 TREE_LABELS = {
@@ -104,10 +104,10 @@ def summary_rows(groups: DataFrame, bucket: Column, rules: Rules, reports: DataF
     )
 
 
-def build_tree(
+def tree_rows(
     groups: DataFrame, lines: DataFrame, summary: DataFrame | None = None, name_label: str | None = None
 ) -> DataFrame:
-    """The labelled rows of a report in display order; one report per `branch` if the groups have one.
+    """The labelled rows of a report, in no order yet; one report per `branch` if the groups have one.
 
     `groups` come from `number_groups`. `lines` have a `name`, an `invoice` and an `amount`, and their
     group's `label` and `group_ord`.
@@ -122,4 +122,9 @@ def build_tree(
         rows.append(summary.selectExpr(*shared, "'summary' AS row_kind", "0 AS indent", "name"))
     schema = f"branch string, {TREE_SCHEMA}" if keys else TREE_SCHEMA
     labels = {**TREE_LABELS, "name": name_label or TREE_LABELS["name"]}
-    return shaped(union_all(*rows), schema, labels).orderBy(*keys, *DISPLAY_ORDER)
+    return shaped(union_all(*rows), schema, labels)
+
+
+def in_display_order(tree: DataFrame) -> DataFrame:
+    """`tree_rows` report by report, with each group before its lines and the summary last."""
+    return tree.orderBy([name for name in DISPLAY_ORDER if name in tree.columns])

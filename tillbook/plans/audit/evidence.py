@@ -36,7 +36,10 @@ def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
         last_before(run_ends, ["series"], ["number"], previous="number")
         .where("starts_run AND number > previous + 1")
         .selectExpr(
-            "series", "previous + 1 AS first_missing", "number - 1 AS last_missing", "number - previous - 1 AS n_missing"
+            "series",
+            "previous + 1 AS first_missing",
+            "number - 1 AS last_missing",
+            "number - previous - 1 AS n_missing",
         )
     )
 

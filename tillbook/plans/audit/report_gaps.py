@@ -10,7 +10,7 @@ from tillbook.functions.classify import branch_accepts, is_branch_cash, mentions
 from tillbook.functions.money import sums_or_zero
 from tillbook.operators.frames import exprs, shaped, union_all
 from tillbook.operators.invoices import submitted_invoices
-from tillbook.operators.ledger import advances_applied, applied_lines, ledger_scope, tender_lines
+from tillbook.operators.ledger import LEDGER_INPUTS, advances_applied, applied_lines, ledger_scope, tender_lines
 from tillbook.operators.materialize import materialize
 from tillbook.operators.payments import invoice_allocations, till_rows, with_cash_type, with_payments_of
 from tillbook.operators.registers import RegisterLayout
@@ -203,7 +203,7 @@ def ledger_omitted_returns(
     """The returns that the ledger leaves out or misstates, and by how much each overstates its branch."""
     books = open_books(spark, source)
     scope = ledger_scope(books, Period.of(from_date, to_date), branch)
-    returns = materialize(scope.invoices.where("is_return"))
+    returns = materialize(scope.invoices.where("is_return").selectExpr(*LEDGER_INPUTS))
     scope = replace(scope, books=with_payments_of(books, returns), invoices=returns)
     applied = advances_applied(scope)
     key = ["invoice", "branch", "total"]

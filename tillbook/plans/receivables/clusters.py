@@ -24,8 +24,8 @@ def settlement_clusters(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("kind", "document")
         .agg(F.expr("min(entry) AS anchor"), F.expr("min(entry) != max(entry) AS is_shared"))
     )
-    links = ties.join(anchored.where("is_shared"), ["kind", "document"])
-    roots = connected_components(links, "entry", "anchor").withColumnRenamed("node", "anchor")
+    links = ties.join(broadcast_if_small(anchored.where("is_shared")), ["kind", "document"])
+    roots = broadcast_if_small(connected_components(links, "entry", "anchor").withColumnRenamed("node", "anchor"))
     members = anchored.join(roots, "anchor", "left").selectExpr("*", "coalesce(root, anchor) AS cluster")
     sizes = broadcast_if_small(members.groupBy("cluster").agg(F.expr("count(*) AS n_documents")))
     return shaped(members.join(sizes, "cluster"), "kind string, document string, cluster string, n_documents bigint")

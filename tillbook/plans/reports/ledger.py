@@ -16,9 +16,9 @@ from tillbook.operators.ledger import (
 )
 from tillbook.operators.materialize import materialize
 from tillbook.operators.scope import EVERY_BRANCH, BranchScope, OneBranch
-from tillbook.operators.tree import build_tree, number_groups, summary_rows
+from tillbook.operators.tree import in_display_order, number_groups, summary_rows, tree_rows
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
-from tillbook.sources.books import Source, open_books
+from tillbook.sources.books import Books, Source, open_books
 
 
 def collection_ledger(
@@ -33,7 +33,11 @@ def collection_ledger(
     Its lines are those of `ledger_tender_lines`, `applied_advances` and `open_advances`; each group is the
     sum of its lines. `branch` picks one branch instead of every listed one, and None picks no invoices.
     """
-    books, period = open_books(spark, source), Period.of(from_date, to_date)
+    return in_display_order(ledger_tree(open_books(spark, source), Period.of(from_date, to_date), branch))
+
+
+def ledger_tree(books: Books, period: Period, branch: OneBranch) -> DataFrame:
+    """The rows of `collection_ledger` in no order."""
     scope = ledger_scope(books, period, branch)
     applied = materialize(advances_applied(scope))
     of_invoice = ["branch", "label", "amount", "invoice AS name", "true AS is_invoice"]
@@ -46,7 +50,7 @@ def collection_ledger(
         )
     )
     groups = number_groups(lines.groupBy("branch", "label").agg(F.expr("sum(amount) AS amount")), ["branch"])
-    return build_tree(
+    return tree_rows(
         groups,
         lines.join(groups.drop("amount"), ["branch", "label"]).selectExpr(
             "*", "if(is_invoice, name, NULL) AS invoice"

@@ -9,7 +9,7 @@ from tillbook.operators.invoices import with_channel
 from tillbook.operators.materialize import materialize
 from tillbook.operators.payments import till_rows
 from tillbook.operators.scope import ManyBranches, Scope, pooled_scope
-from tillbook.operators.tree import build_tree, drill_keys, mode_groups, number_groups, summary_rows
+from tillbook.operators.tree import drill_keys, in_display_order, mode_groups, number_groups, summary_rows, tree_rows
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
 from tillbook.rules import CREDIT_SALE
 from tillbook.sources.books import Books, Source, open_books
@@ -30,7 +30,7 @@ def collection_all_branches(
     scope = _scope(open_books(spark, source), from_date, to_date, branches)
     groups, lines = _groups_and_lines(scope)
     bucket = mode_bucket("label", "short_mode", is_cash=starts_with_cash("short_mode"))
-    return build_tree(groups, lines, summary_rows(groups, bucket, scope.books.rules))
+    return in_display_order(tree_rows(groups, lines, summary_rows(groups, bucket, scope.books.rules)))
 
 
 def pooled_groups(

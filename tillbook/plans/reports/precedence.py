@@ -11,15 +11,14 @@ The pairs are never formed: their sums follow from one row per invoice and mode
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.classify import mentions_cash
-from tillbook.functions.labels import mode_bucket
+from tillbook.functions.labels import mode_bucket, mode_or_credit
 from tillbook.operators.frames import exprs, shaped, union_all
 from tillbook.operators.invoices import with_channel
 from tillbook.operators.materialize import materialize
 from tillbook.operators.payments import invoice_allocations, till_rows, with_cash_type
 from tillbook.operators.scope import EVERY_BRANCH, BranchScope, OneBranch, branch_scope
-from tillbook.operators.tree import build_tree, drill_keys, mode_groups, number_groups, summary_rows
+from tillbook.operators.tree import drill_keys, in_display_order, mode_groups, number_groups, summary_rows, tree_rows
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
-from tillbook.rules import CREDIT_SALE
 from tillbook.sources.books import Books, Source, open_books
 
 
@@ -35,10 +34,15 @@ def collection_by_precedence(
     The totals come from the groups, to which the lines need not add up. `branch` picks one branch instead
     of every listed one, and None picks no invoices.
     """
-    scope = _scope(open_books(spark, source), from_date, to_date, branch)
+    return in_display_order(precedence_tree(open_books(spark, source), Period.of(from_date, to_date), branch))
+
+
+def precedence_tree(books: Books, period: Period, branch: OneBranch) -> DataFrame:
+    """The rows of `collection_by_precedence` in no order."""
+    scope = _scope(books, period, branch)
     groups, lines = _groups_and_lines(scope)
     bucket = mode_bucket("label", "short_mode", is_cash=mentions_cash("short_mode"))
-    return build_tree(groups, lines, summary_rows(groups, bucket, scope.books.rules, scope.branches))
+    return tree_rows(groups, lines, summary_rows(groups, bucket, books.rules, scope.branches))
 
 
 def precedence_groups(
@@ -49,7 +53,7 @@ def precedence_groups(
     branch: OneBranch = EVERY_BRANCH,
 ) -> DataFrame:
     """The precedence report's amount per branch, channel and tender."""
-    items = _items(_scope(open_books(spark, source), from_date, to_date, branch))
+    items = _items(_scope(open_books(spark, source), Period.of(from_date, to_date), branch))
     return shaped(_groups(items), "branch string, label string, amount decimal(28,2)")
 
 
@@ -65,12 +69,12 @@ def precedence_drilldown(
     An invoice is listed under every existing group whose mode is on either side of its pairs. Invoices
     without a customer are never listed.
     """
-    _, lines = _groups_and_lines(_scope(open_books(spark, source), from_date, to_date, branch))
+    _, lines = _groups_and_lines(_scope(open_books(spark, source), Period.of(from_date, to_date), branch))
     return shaped(lines, "branch string, label string, invoice string, amount decimal(28,2)")
 
 
-def _scope(books: Books, from_date: DateLike, to_date: DateLike, branch: OneBranch) -> BranchScope:
-    return branch_scope(books, Period.of(from_date, to_date), books.rules.branch_cutoff, branch)
+def _scope(books: Books, period: Period, branch: OneBranch) -> BranchScope:
+    return branch_scope(books, period, books.rules.branch_cutoff, branch)
 
 
 def _groups(items: DataFrame) -> DataFrame:
@@ -105,21 +109,14 @@ def _sums_by_mode(books: Books) -> DataFrame:
     return with_cash_type(sums, books)
 
 
-def _items(scope: BranchScope) -> DataFrame:
-    """One row per invoice and mode, with two sums over the invoice's pairs.
-
-    `value` sums the pairs that are booked to the mode, if any are (`is_booked`). `listed` sums those that
-    have the mode on either side.
-    """
-    described_by = ["invoice", "branch", "channel", "is_return", "has_customer"]
-    invoices = (
+def _sides(scope: BranchScope) -> DataFrame:
+    """`_sums_by_mode` of the scope's invoices, each row also with the totals of both sides of its invoice."""
+    of_invoice = "OVER (PARTITION BY invoice)"
+    return (
         with_channel(scope.invoices, scope.books.rules)
         .selectExpr("*", "customer IS NOT NULL AS has_customer")
         .repartition("invoice")
-    )
-    of_invoice = "OVER (PARTITION BY invoice)"
-    return (
-        invoices.join(_sums_by_mode(scope.books), "invoice", "left")
+        .join(_sums_by_mode(scope.books), "invoice", "left")
         .selectExpr("*", "coalesce(till_sum - if(is_cash, change, 0), grand_total) AS till_value")
         .selectExpr(
             "*",
@@ -131,36 +128,39 @@ def _items(scope: BranchScope) -> DataFrame:
             f"count_if(has_entry AND mode IS NULL) {of_invoice} > 0 AS has_modeless_entry",
             f"sum(if(mode IS NULL, entry_sum, NULL)) {of_invoice} AS modeless_entry_sum",
         )
-        .selectExpr(
-            *described_by,
-            "mode",
-            # This mode's entry sum against every till sum.
-            "has_entry <=> true AND mode IS NOT NULL AS entry_books",
-            "coalesce(entry_sum * greatest(n_tills, 1), if(n_tills = 0, grand_total, all_till_values)) AS by_entry",
-            # This mode's till sum against the entry sum that has no mode, or against the lack of entries.
-            """(has_till <=> true OR n_tills = 0 AND mode IS NULL)
-               AND (n_entries = 0 OR has_modeless_entry) AS till_books""",
-            "coalesce(modeless_entry_sum, till_value) AS by_till",
-            # This mode's till sum against the entry sums of all other modes.
-            """if(has_till,
-                  all_entry_sums + (greatest(n_entries, 1) - n_entry_sums) * coalesce(till_value, 0)
-                      - if(has_entry, coalesce(entry_sum, till_value, 0), 0),
-                  0) AS beside_till""",
-        )
-        .selectExpr(
-            *described_by,
-            f"coalesce(mode, '{CREDIT_SALE}') AS mode",
-            """inline(array(
-                struct(entry_books AS is_booked, by_entry AS value, if(entry_books, by_entry, 0) AS listed),
-                struct(till_books AS is_booked, by_till AS value,
-                       if(mode IS NULL, if(till_books, by_till, 0), beside_till) AS listed)))""",
-        )
-        .groupBy(*described_by, "mode")
+    )
+
+
+def _items(scope: BranchScope) -> DataFrame:
+    """One row per invoice and mode, with two sums over the invoice's pairs.
+
+    `value` sums the pairs that are booked to the mode, if any are (`is_booked`). `listed` sums those that
+    have the mode on either side.
+    """
+    pair_sums = _sides(scope).selectExpr(
+        "*",
+        # This mode's entry sum against every till sum.
+        "has_entry AND mode IS NOT NULL AS entry_books",
+        """CASE WHEN entry_books
+                THEN coalesce(entry_sum * greatest(n_tills, 1), if(n_tills = 0, grand_total, all_till_values))
+           END AS by_entry""",
+        # This mode's till sum against the entry sum that has no mode, or against the lack of entries.
+        "(has_till OR n_tills = 0 AND mode IS NULL) AND (n_entries = 0 OR has_modeless_entry) AS till_books",
+        "CASE WHEN till_books THEN coalesce(modeless_entry_sum, till_value) END AS by_till",
+        # This mode's till sum against the entry sums of all other modes.
+        """CASE WHEN has_till
+                THEN all_entry_sums + (greatest(n_entries, 1) - n_entry_sums) * coalesce(till_value, 0)
+                     - if(has_entry, coalesce(entry_sum, till_value, 0), 0)
+           END AS beside_till""",
+    )
+    return (
+        pair_sums.selectExpr("*", "if(mode IS NULL, by_till, beside_till) AS listed_by_till")
+        .groupBy("invoice", "branch", "channel", "is_return", "has_customer", mode_or_credit("mode").alias("mode"))
         .agg(
             *exprs(
-                "bool_or(is_booked) AS is_booked",
-                "CAST(sum(if(is_booked, value, NULL)) AS decimal(28,2)) AS value",
-                "CAST(sum(listed) AS decimal(28,2)) AS listed",
+                "bool_or(entry_books OR till_books) AS is_booked",
+                "sum(coalesce(by_entry + by_till, by_entry, by_till)) AS value",
+                "sum(coalesce(by_entry + listed_by_till, by_entry, listed_by_till)) AS listed",
             )
         )
     )

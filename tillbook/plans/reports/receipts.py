@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import folder_name
 from tillbook.operators.frames import shaped
-from tillbook.operators.ordered import running_totals
+from tillbook.operators.ordered import row_numbers
 from tillbook.operators.scope import EVERY_BRANCH, OneBranch
 from tillbook.operators.tree import TOTAL, TOTAL_CARD, TOTAL_CASH
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
-from tillbook.plans.reports.ledger import collection_ledger
-from tillbook.plans.reports.precedence import collection_by_precedence
+from tillbook.plans.reports.ledger import ledger_tree
+from tillbook.plans.reports.precedence import precedence_tree
 from tillbook.session import output_folder
-from tillbook.sources.books import Source
+from tillbook.sources.books import Source, open_books
 from tillbook.sources.csv_folders import publish_csv
 
 RECEIPT_SCHEMA = "branch string, line_no bigint, section string, caption string, amount_text string"
@@ -33,8 +33,9 @@ def ledger_receipts(
 
     The lines are also written in order as CSV, one folder per branch, stating the branch and the period.
     """
-    tree = collection_ledger(spark, source, from_date, to_date, branch)
-    return _print(tree, Period.of(from_date, to_date), output_folder(spark, output, "ledger_receipts"))
+    period = Period.of(from_date, to_date)
+    tree = ledger_tree(open_books(spark, source), period, branch)
+    return _print(tree, period, output_folder(spark, output, "ledger_receipts"))
 
 
 def precedence_receipts(
@@ -46,8 +47,9 @@ def precedence_receipts(
     output: str | None = None,
 ) -> DataFrame:
     """Each branch's precedence report as a printed summary, in the form of `ledger_receipts`."""
-    tree = collection_by_precedence(spark, source, from_date, to_date, branch)
-    return _print(tree, Period.of(from_date, to_date), output_folder(spark, output, "precedence_receipts"))
+    period = Period.of(from_date, to_date)
+    tree = precedence_tree(open_books(spark, source), period, branch)
+    return _print(tree, period, output_folder(spark, output, "precedence_receipts"))
 
 
 def receipt_lines(tree: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def receipt_lines(tree: DataFrame) -> DataFrame:
             struct(group_ord, row_kind AS section, name AS caption),
             CASE if(row_kind = 'summary', name, NULL) {in_header} END))""",
     ).where("section IS NOT NULL")
-    numbered = running_totals(lines, ["branch"], ["group_ord", "indent", "caption", "amount"], line_no="1")
+    numbered = row_numbers(lines, ["branch"], ["group_ord", "indent", "caption", "amount"], "line_no")
     return shaped(numbered.selectExpr("*", "string(amount) AS amount_text"), RECEIPT_SCHEMA)
 
 
@@ -76,5 +78,5 @@ def _print(tree: DataFrame, period: Period, path: str) -> DataFrame:
         "to_date": F.lit(period.last),
         "branch_folder": folder_name("branch"),
     }
-    publish_csv(lines.withColumns(stated).orderBy("branch_folder", "line_no"), path, ["branch_folder"])
+    publish_csv(lines.withColumns(stated).sortWithinPartitions("branch_folder", "line_no"), path, ["branch_folder"])
     return lines

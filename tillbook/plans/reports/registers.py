@@ -132,7 +132,12 @@ def register_csv_export(
     register = layout.present(rows.withColumn("pos_profile", F.expr("nullif(pos_profile, '')")))
 
     folders = {"branch_folder": folder_name("pos_profile"), "month": F.expr("trunc(posting_date, 'month')")}
-    in_order = register.withColumns(folders).orderBy(*folders, F.desc("posting_date"), F.desc("invoice"))
+    newest_first = [F.desc("posting_date"), F.desc("invoice")]
+    in_order = (
+        register.repartitionByRange("pos_profile", *newest_first)
+        .withColumns(folders)
+        .sortWithinPartitions(*folders, *newest_first)
+    )
     publish_csv(with_labels_as_names(in_order), path, list(folders))
 
     totals = (

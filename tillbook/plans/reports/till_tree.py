@@ -9,7 +9,7 @@ from tillbook.operators.frames import repeat_rows
 from tillbook.operators.materialize import materialize
 from tillbook.operators.payments import own_till_rows
 from tillbook.operators.scope import EVERY_BRANCH, OneBranch, Scope, branch_scope
-from tillbook.operators.tree import build_tree, drill_keys, mode_groups, number_groups
+from tillbook.operators.tree import drill_keys, in_display_order, mode_groups, number_groups, tree_rows
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
 from tillbook.rules import CREDIT_SALE
 from tillbook.sources.books import Source, open_books
@@ -31,10 +31,12 @@ def pos_tender_tree(
     scope = branch_scope(open_books(spark, source), Period.of(from_date, to_date), None, branch)
     items = materialize(_items(scope))
     groups = number_groups(mode_groups(items, ["branch"]), ["branch"], order=["is_return", "label"])
-    lines = items.join(drill_keys(groups), ["branch", "is_return", "mode"]).selectExpr(
-        "branch", "group_ord", "label", "invoice", "invoice AS name", "grand_total AS amount", "copies"
+    lines = (
+        repeat_rows(items, "copies")
+        .join(drill_keys(groups), ["branch", "is_return", "mode"])
+        .selectExpr("branch", "group_ord", "label", "invoice", "invoice AS name", "grand_total AS amount")
     )
-    return build_tree(groups, repeat_rows(lines, "copies"))
+    return in_display_order(tree_rows(groups, lines))
 
 
 def _items(scope: Scope) -> DataFrame:

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillbook.operators.frames import empty_frame
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,11 +30,14 @@ def run_stream(
 
     After a stop, the last batch may be given again with the same rows and number.
     """
+    # A batch belongs to the stream's own copy of the session, which may have adaptive execution off. A union
+    # takes the session of its left side, so this hands the batch back to the caller's, where hot keys are split.
+    no_rows = empty_frame(rows.sparkSession, rows.schema.toNullable().toDDL())
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(on_batch)
+        .foreachBatch(lambda batch, batch_id: on_batch(no_rows.union(batch), batch_id))
         .trigger(**trigger)
         .start()
     )
