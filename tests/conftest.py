@@ -8,6 +8,9 @@ from tests.messy import messy_tables
 from tests.support import write_tables
 from tillbook import build_session
 
+# The tests run thousands of tiny Spark jobs, for which compiling quickly beats compiling well.
+QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

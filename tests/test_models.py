@@ -158,7 +158,10 @@ class TestSegments:
         for sale in sales_of(messy_source):
             if sale["is_named"] and sale["total"] > 0 and sale["posting_date"] and sale["posting_date"] <= as_of:
                 bought[sale["customer"]].append(((as_of - sale["posting_date"]).days, sale["total"]))
-        expected = {name: (min(sales)[0], len(sales), sum(total for _, total in sales)) for name, sales in bought.items()}
+        expected = {
+            customer: (min(days for days, _ in sales), len(sales), sum(total for _, total in sales))
+            for customer, sales in bought.items()
+        }
         rows = dicts(jobs.customer_segments(spark, messy_source))
         assert {row["customer"]: (row["recency_days"], row["n_invoices"], row["spend"]) for row in rows} == expected
 

@@ -72,7 +72,8 @@ def test_a_hot_group_is_spread_over_tasks(spark):
     assert max(row["count"] for row in dicts(per_task.groupBy("task").count())) < 10_000
 
 
-def test_rows_repeat_beyond_one_array(spark):
-    counted = spark.range(1).selectExpr("explode(array(0L, 1L, 65536L, 65537L, 200000L)) AS copies")
+def test_rows_repeat_exactly_across_lots(spark):
+    counted = spark.range(1).selectExpr("explode(array(0L, 1L, 16384L, 16385L, 65536L, 65537L, 200000L)) AS copies")
     repeated = repeat_rows(counted.selectExpr("copies", "copies AS wanted"), "copies").groupBy("wanted").count()
-    assert {row["wanted"]: row["count"] for row in dicts(repeated)} == {n: n for n in (1, 65536, 65537, 200000)}
+    expected = {copies: copies for copies in (1, 16384, 16385, 65536, 65537, 200000)}
+    assert {row["wanted"]: row["count"] for row in dicts(repeated)} == expected

@@ -73,7 +73,9 @@ def test_an_older_feed_cannot_undo_a_newer_one(spark, messy, messy_source, tmp_p
     assert_matches_sql(merged, "invoice_upsert", messy_source)
 
 
-@pytest.mark.parametrize("name", ["invoice_settlement", "invoice_upsert", "invoice_version_history", "export_till_rows"])
+@pytest.mark.parametrize(
+    "name", ["invoice_settlement", "invoice_upsert", "invoice_version_history", "export_till_rows"]
+)
 def test_a_rerun_doubles_nothing(spark, messy_source, tmp_path, name):
     getattr(jobs, name)(spark, messy_source, output=str(tmp_path))
     assert_matches_sql(getattr(jobs, name)(spark, messy_source, output=str(tmp_path)), name, messy_source)

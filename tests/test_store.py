@@ -40,16 +40,28 @@ def test_merges_replace_clear_and_restore_keys(spark, table):
     assert content(table, version=1) == [("a", 1), ("b", 2), ("b", 3), ("c", 4), (None, 5)]
 
 
-def test_many_merges_are_folded_into_one_copy(table, monkeypatch):
+@pytest.mark.parametrize(("rewrite_at_share", "n_parts"), [(0, 1), (100, 2)], ids=["rewritten", "one patch"])
+def test_many_merges_are_folded(table, monkeypatch, rewrite_at_share, n_parts):
     monkeypatch.setattr(store, "MAX_PATCHES", 2)
-    for _ in range(3):
+    monkeypatch.setattr(store, "REWRITE_AT_SHARE", rewrite_at_share)
+    table.replace(rows(table, "('gone', 7), ('kept', 8)"))
+    table.merge(rows(table, "('a', 1), (NULL, 10)"), clearing=rows(table, "('gone', 0)"))
+    for _ in range(2):
         table.add(rows(table, "('a', 1), (NULL, 10)"))
-    assert content(table) == [("a", 3), (None, 30)]
-    [current] = table.versions.note(table.versions.latest())["parts"]
-    others = {str(folder) for folder in Path(table.path).glob("data-*") if folder.name != current}
+    assert content(table) == [("a", 3), ("kept", 8), (None, 30)]
+
+    current = table.versions.current()["parts"]
+    others = {str(folder) for folder in Path(table.path).glob("data-*") if folder.name not in current}
+    assert len(current) == n_parts
     assert set(table.versions.superseded()) == others
 
 
+def test_the_latest_version_is_found_at_any_count(table):
+    for version in range(1, 20):
+        table.versions.publish(version, [])
+        assert table.versions.latest() == version
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     table.replace(rows(table, "('a', 1)"))
     failing = table.spark.range(4).selectExpr("string(id) AS name", "if(id = 3, raise_error('stopped'), id) AS n")

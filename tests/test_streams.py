@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.shop import Shop, invoice_row
 from tests.support import add_file, assert_matches_sql, dicts, tuples
 from tillbook import Pace, StoredTable, jobs
-from tillbook.sources.store import Versions
+from tillbook.sources.versions import Versions
 
 STREAMED_TABLES = {
     "stream_business_day_sales": ["invoices"],

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import union_all
 from tillbook.sources.schemas import INVOICE_COLUMNS
 
 IS_DELETE = "op = 'delete'"
@@ -23,14 +22,13 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_name(changes, "change_id")
 
 
-def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """The `latest_changes` that are later than the `change_id` already `applied` to their `name`."""
-    # What was applied competes with the new changes, and wins the tie with a copy of itself.
-    contenders = union_all(
-        changes.selectExpr("*", "struct(change_id, false AS is_applied) AS rank"),
-        applied.selectExpr("name", "struct(change_id, true AS is_applied) AS rank"),
+def newer_changes(latest: DataFrame, applied: DataFrame) -> DataFrame:
+    """Those of the `latest_changes` that are later than the `change_id` already `applied` to their `name`."""
+    return (
+        latest.join(applied.selectExpr("name", "change_id AS applied_id"), "name", "left")
+        .where("applied_id IS NULL OR change_id > applied_id")
+        .drop("applied_id")
     )
-    return latest_per_name(contenders, "rank").where("NOT rank.is_applied").drop("rank")
 
 
 def upserted_invoices(changes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tillbook.functions.labels import ledger_bucket
 from tillbook.operators.frames import shaped, union_all
 from tillbook.operators.invoices import of_listed_branches, submitted_invoices
 from tillbook.operators.ledger import (
+    LEDGER_INPUTS,
     advances_applied,
     advances_received,
     applied_lines,
@@ -33,17 +34,19 @@ CLOSE_SCHEMA = (
 
 def closes_of_period(books: Books, period: Period | None) -> DataFrame:
     """The close of every listed branch and day in the period (or at all) that has a ledger line."""
-    closes = _closes(ledger_scope(books, period, EVERY_BRANCH))
+    closes = _closes(books, _daily_scope(books, period))
     return closes.where(in_period("business_date", period)) if period else closes
 
 
 def closes_of_days(books: Books, days: DataFrame) -> DataFrame:
     """The closes of the `touched_days` only. Other days' invoices and payments are dropped at the scan."""
-    scope = ledger_scope(books, None, EVERY_BRANCH)
+    scope = _daily_scope(books, None)
     posted_on = days.selectExpr("branch", "explode(array(business_date, business_date + 1)) AS posting_date")
-    invoices = scope.invoices.join(posted_on, ["branch", "posting_date"], "left_semi")
+    invoices = materialize(
+        scope.invoices.join(posted_on, ["branch", "posting_date"], "left_semi").selectExpr(*LEDGER_INPUTS, "days")
+    )
     scope = replace(scope, books=with_payments_of(books, invoices), invoices=invoices)
-    return _closes(scope).join(days, CLOSE_KEY, "left_semi")
+    return _closes(books, scope).join(days, CLOSE_KEY, "left_semi")
 
 
 def touched_days(books: Books, invoice_rows: DataFrame) -> DataFrame:
@@ -55,18 +58,22 @@ def touched_days(books: Books, invoice_rows: DataFrame) -> DataFrame:
     return broadcast_if_small(days.distinct())
 
 
-def _closes(scope: BranchScope) -> DataFrame:
-    """Each invoice is settled once; its lines then go to the one or two days that take it."""
-    rules = scope.books.rules
-    invoices = scope.invoices.where(is_timed()).withColumn("days", report_dates(rules.branch_cutoff))
-    scope = replace(scope, invoices=invoices)
+def _daily_scope(books: Books, period: Period | None) -> BranchScope:
+    """The ledger's scope, with the one or two `days` that take each invoice."""
+    scope = ledger_scope(books, period, EVERY_BRANCH)
+    invoices = scope.invoices.where(is_timed()).withColumn("days", report_dates(books.rules.branch_cutoff))
+    return replace(scope, invoices=invoices)
+
+
+def _closes(books: Books, scope: BranchScope) -> DataFrame:
+    """Each invoice is settled once, and its lines then go to each of its days."""
     applied = materialize(advances_applied(scope, "days"))
     applied_by_day = applied.selectExpr("*", "explode(days) AS business_date")
-    received = advances_received(scope).selectExpr("*", "entry_date AS business_date")
+    received = advances_received(books, scope.warehouses).selectExpr("*", "entry_date AS business_date")
     lines = [
         tender_lines(scope, applied).selectExpr("*", "explode(days) AS business_date"),
         applied_lines(applied_by_day),
         open_lines(received.where("business_date IS NOT NULL"), applied_by_day, CLOSE_KEY),
     ]
     amounts = union_all(*[kind.selectExpr(*CLOSE_KEY, "label", "amount") for kind in lines])
-    return shaped(collection_totals(amounts, CLOSE_KEY, ledger_bucket("label"), rules), CLOSE_SCHEMA)
+    return shaped(collection_totals(amounts, CLOSE_KEY, ledger_bucket("label"), books.rules), CLOSE_SCHEMA)

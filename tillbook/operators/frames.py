@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-# `repeat_rows` never builds an array of more copies than this.
-_COPIES_AT_ONCE = 1 << 16
+_COPIES_PER_LOT = 1 << 14
 
 
 def exprs(*sql: str) -> list[Column]:
@@ -48,10 +47,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its column `copies` says, which undoes counting equal rows before a shuffle."""
+    """Each row as often as its column `copies` says, which undoes counting equal rows before a shuffle.
+
+    The rare row with very many copies is first cut into lots that are spread over the cluster. `rows` is
+    read twice for this.
+    """
+    lots = (
+        rows.where(f"{copies} > {_COPIES_PER_LOT}")
+        .selectExpr("*", f"explode(sequence({copies}, 1, -{_COPIES_PER_LOT})) AS _to_go")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_to_go")
+        .selectExpr(f"* EXCEPT ({copies}, _to_go)", f"least(_to_go, {_COPIES_PER_LOT}) AS {copies}")
+    )
     return (
-        rows.where(f"{copies} > 0")
-        .selectExpr("*", f"explode(sequence({copies}, 1, -{_COPIES_AT_ONCE})) AS _to_go")
-        .selectExpr("*", f"explode(array_repeat(true, int(least(_to_go, {_COPIES_AT_ONCE})))) AS _copy")
-        .drop(copies, "_to_go", "_copy")
+        union_all(rows.where(f"{copies} <= {_COPIES_PER_LOT}"), lots)
+        .selectExpr("*", f"explode(array_repeat(true, int({copies}))) AS _copy")
+        .drop(copies, "_copy")
     )
+
+
+def sorted_by(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`orderBy`, except that a mass of equal rows stays spread over as many tasks as it came from."""
+    return rows.orderBy(*order, F.spark_partition_id())

@@ -48,21 +48,21 @@ def advances_applied(scope: Scope, *carried: str) -> DataFrame:
     )
 
 
-def advances_received(scope: BranchScope) -> DataFrame:
+def advances_received(books: Books, warehouses: DataFrame) -> DataFrame:
     """One row per branch and entry that received money on an order of the branch's warehouse.
 
     The ledger shows one order per entry: the one with the greatest name, at its greatest allocation.
     Branches that share a warehouse each get the row.
     """
     return (
-        order_allocations(scope.books)
+        order_allocations(books)
         .where("payment_type = 'Receive'")
-        .join(sales_orders(scope.books), "sales_order")
+        .join(sales_orders(books), "sales_order")
         .groupBy("entry", "entry_date", "mode", "warehouse")
         .agg(F.expr("max(struct(sales_order, coalesce(amount, 0) AS amount, customer)) AS shown"))
         .selectExpr("* EXCEPT (shown)", "shown.*")
-        .join(scope.warehouses, "warehouse")
-        .transform(with_channel, scope.books.rules)
+        .join(warehouses, "warehouse")
+        .transform(with_channel, books.rules)
     )
 
 

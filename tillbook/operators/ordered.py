@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import exprs, join_null_safe
+from tillbook.operators.frames import exprs, join_null_safe, sorted_by
 from tillbook.operators.materialize import broadcast_if_small, materialize
 
 
@@ -49,7 +49,7 @@ def last_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **va
 def row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """The rows in order, numbered from 1 within each group. For few groups this needs only the sort."""
     placed = materialize(
-        rows.orderBy(*keys, *order).selectExpr(
+        sorted_by(rows, [*keys, *order]).selectExpr(
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"
         )
     )

@@ -104,15 +104,17 @@ def with_received(invoices: DataFrame, allocations: DataFrame) -> DataFrame:
 
 
 def with_payments_of(books: Books, invoices: DataFrame) -> Books:
-    """The books with only those till rows and invoice allocations that belong to `invoices`.
+    """The books with only the till rows and allocations that pay `invoices`; order allocations go too.
 
-    For a small share of the invoices, this drops the others' payments at the scan, before any shuffle.
+    For a small share of the invoices, this drops all other payments and entries at the scan, unshuffled.
     """
     wanted = broadcast_if_small(invoices.selectExpr("invoice AS wanted"))
-    allocations = books.table("allocations")
-    to_invoices = allocations.where(f"reference_doctype = '{SALES_INVOICE}'")
-    to_orders = allocations.where(f"reference_doctype = '{SALES_ORDER}'")
-    return books.replacing(
-        till_payments=books.table("till_payments").join(wanted, F.expr("parent = wanted"), "left_semi"),
-        allocations=to_invoices.join(wanted, F.expr("reference_name = wanted"), "left_semi").union(to_orders),
-    )
+
+    def their_till_rows() -> DataFrame:
+        return books.table("till_payments").join(wanted, F.expr("parent = wanted"), "left_semi")
+
+    def their_allocations() -> DataFrame:
+        to_invoices = books.table("allocations").where(f"reference_doctype = '{SALES_INVOICE}'")
+        return broadcast_if_small(to_invoices.join(wanted, F.expr("reference_name = wanted"), "left_semi"))
+
+    return books.replacing(till_payments=their_till_rows, allocations=their_allocations)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import mode_label, short_mode
 from tillbook.functions.money import included_vat, sum_or_zero
-from tillbook.operators.frames import exprs, shaped, union_all
+from tillbook.operators.frames import exprs, shaped, sorted_by, union_all
 from tillbook.operators.materialize import broadcast_if_small
 from tillbook.rules import CARD, CASH, Rules
 
@@ -127,4 +127,4 @@ def tree_rows(
 
 def in_display_order(tree: DataFrame) -> DataFrame:
     """`tree_rows` report by report, with each group before its lines and the summary last."""
-    return tree.orderBy([name for name in DISPLAY_ORDER if name in tree.columns])
+    return sorted_by(tree, [name for name in DISPLAY_ORDER if name in tree.columns])

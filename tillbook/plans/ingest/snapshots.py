@@ -53,7 +53,7 @@ def database_extract(
     books = _checked_books(spark, source, "parquet")
     for _ in range(max_passes):
         _copy(books, snapshot, stale)
-        books = books.reopened()
+        books = open_books(spark, books)
         stale = _tables_that_moved(books, snapshot)
         if not stale:
             snapshot.publish(spark)

@@ -46,7 +46,7 @@ def ledger_tree(books: Books, period: Period, branch: OneBranch) -> DataFrame:
         union_all(
             tender_lines(scope, applied).selectExpr(*of_invoice),
             applied_lines(applied).selectExpr(*of_order),
-            _open_in_period(scope, period, applied).selectExpr(*of_order),
+            _open_in_period(books, scope, period, applied).selectExpr(*of_order),
         )
     )
     groups = number_groups(lines.groupBy("branch", "label").agg(F.expr("sum(amount) AS amount")), ["branch"])
@@ -99,15 +99,15 @@ def open_advances(
     branch: OneBranch = EVERY_BRANCH,
 ) -> DataFrame:
     """The advances received in the period that no invoice of the same branch and period has used."""
-    period = Period.of(from_date, to_date)
-    scope = ledger_scope(open_books(spark, source), period, branch)
+    books, period = open_books(spark, source), Period.of(from_date, to_date)
+    scope = ledger_scope(books, period, branch)
     return shaped(
-        _open_in_period(scope, period, advances_applied(scope)),
+        _open_in_period(books, scope, period, advances_applied(scope)),
         "branch string, entry string, sales_order string, label string, amount decimal(28,2)",
     )
 
 
-def _open_in_period(scope: BranchScope, period: Period, applied: DataFrame) -> DataFrame:
+def _open_in_period(books: Books, scope: BranchScope, period: Period, applied: DataFrame) -> DataFrame:
     """Entries have no time of day, so they go by calendar date while invoices go by business day."""
-    received = advances_received(scope).where(in_period("entry_date", period))
+    received = advances_received(books, scope.warehouses).where(in_period("entry_date", period))
     return open_lines(received, applied, ["branch"])

@@ -1,6 +1,6 @@
 """A chain's books: its tables as DataFrames, together with its business rules."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from os import PathLike
 
@@ -13,6 +13,9 @@ from tillbook.sources.origins import Folder, Origin
 # Branches and payment modes are broadcast only while their files are smaller than this.
 MAX_LOOKUP_BYTES = 4 << 20
 
+# Rows to use in place of a table's, or a function that makes them if the table is used at all.
+Substitute = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Books:
@@ -21,21 +24,20 @@ class Books:
     spark: SparkSession
     origin: Origin
     rules: Rules = DEFAULT_RULES
-    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    substitutes: Mapping[str, Substitute] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns and types."""
-        if name in self.substitutes:
-            return self.substitutes[name]
         if name not in self._opened:
-            self._opened[name] = self.origin.read(self.spark, name)
+            rows = self.substitutes[name] if name in self.substitutes else self.origin.read(self.spark, name)
+            self._opened[name] = rows if isinstance(rows, DataFrame) else rows()
         return self._opened[name]
 
     def lookup(self, name: str) -> DataFrame:
         """A table to join large ones to: broadcast if it is known to be small, else left to Spark."""
-        size = None if name in self.substitutes else self.origin.size(self.spark, name)
         rows = self.table(name)
+        size = None if name in self.substitutes else self.origin.size(self.spark, name)
         return F.broadcast(rows) if size is not None and size <= MAX_LOOKUP_BYTES else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,20 +48,18 @@ class Books:
         """The same books with some tables as streams."""
         return self.replacing(**{name: self.stream(name, files_per_batch) for name in names})
 
-    def replacing(self, **tables: DataFrame) -> "Books":
+    def replacing(self, **tables: Substitute) -> "Books":
         """The same books with other rows in some tables."""
-        return replace(self, substitutes={**self.substitutes, **tables})
-
-    def reopened(self) -> "Books":
-        """The same books with their tables opened anew, so that files added since are seen."""
-        return replace(self)
+        books = replace(self, substitutes={**self.substitutes, **tables})
+        books._opened.update({name: rows for name, rows in self._opened.items() if name not in tables})
+        return books
 
 
 Source = Books | Origin | str | PathLike
 
 
 def open_books(spark: SparkSession, source: Source) -> Books:
-    """The books behind a job's `source` argument; a plain path is a folder of Parquet tables."""
+    """The books behind a job's `source` argument, as they stand now. A path is a folder of Parquet tables."""
     if isinstance(source, Books):
-        return source
-    return Books(spark, source if isinstance(source, Origin) else Folder(str(source)))
+        return replace(source, origin=source.origin.pinned(spark))
+    return Books(spark, source.pinned(spark) if isinstance(source, Origin) else Folder(str(source)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sources.store import Versions
+from tillbook.sources.versions import Versions
 
 # Standard CSV in UTF-8, in which text keeps its padding, quotes and line breaks.
 _DIALECT = {
@@ -31,8 +31,7 @@ def publish_csv(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
 
 def current_csv_folder(spark: SparkSession, path: str) -> str:
     """The folder that holds the files last published at `path`."""
-    versions = Versions(spark, path)
-    parts = versions.note(versions.latest())["parts"]
+    parts = Versions(spark, path).current()["parts"]
     if not parts:
         raise FileNotFoundError(f"no files have been published at {path}")
     return f"{path}/{parts[0]}"

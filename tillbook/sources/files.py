@@ -12,6 +12,9 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
@@ -19,10 +22,6 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def count_files(self, pattern: str) -> int:
-        """How many files of this folder match a wildcard pattern; 0 if there is no such folder."""
-        return len(self._system.globStatus(self._path.suffix(f"/{pattern}")) or [])
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -38,5 +37,5 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft, self._path):
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by another job")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.changes import IS_DELETE, newer_changes
+from tillbook.operators.changes import IS_DELETE, latest_changes, newer_changes
+from tillbook.operators.materialize import materialize
 from tillbook.sources.schemas import table_ddl
 from tillbook.sources.store import StoredTable
 
@@ -29,6 +30,7 @@ class InvoiceStore:
 
     def apply(self, changes: DataFrame) -> None:
         """Merge in each invoice's latest change, if it is newer than the stored row."""
-        applied = self._table.read().selectExpr("name", "last_change_id AS change_id")
-        newer = newer_changes(changes, applied.where("change_id IS NOT NULL"))
+        latest = materialize(latest_changes(changes))
+        applied = self._table.rows_for(latest).selectExpr("name", "last_change_id AS change_id")
+        newer = newer_changes(latest, applied.where("change_id IS NOT NULL"))
         self._table.merge(newer.selectExpr("*", "change_id AS last_change_id", f"{IS_DELETE} AS deleted"))

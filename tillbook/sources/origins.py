@@ -46,6 +46,10 @@ class Origin(ABC):
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """All rows of the table."""
 
+    def pinned(self, spark: SparkSession) -> "Origin":
+        """The origin as one job reads it. One that has versions stays with the current one."""
+        return self
+
     def size(self, spark: SparkSession, table: str) -> int | None:
         """The table's size in bytes, where that is known without reading it."""
         return None

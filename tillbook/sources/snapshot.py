@@ -1,25 +1,32 @@
 """A stored copy of the eight accounting tables that belong together, which any job can take as its source."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.origins import Origin
 from tillbook.sources.schemas import ACCOUNTING_TABLES, SourceError, table_ddl
-from tillbook.sources.store import StoredTable, Versions
+from tillbook.sources.store import StoredTable
+from tillbook.sources.versions import Versions
 
 DIVIDED_BY_MONTH = ("invoices", "payment_entries")
 
 
 @dataclass(frozen=True)
 class Snapshot(Origin):
-    """Tables are staged one by one, and readers see none of them until all are published together."""
+    """Tables are staged one by one, and readers see none of them until all are published together.
+
+    Published snapshots are numbered from 1. Without a `version`, a job reads the one that is current as it starts.
+    """
 
     path: str
+    version: int | None = None
+
+    def pinned(self, spark: SparkSession) -> "Snapshot":
+        return replace(self, version=self.version or Versions(spark, self.path).latest())
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        versions = Versions(spark, self.path)
-        published = versions.note(versions.latest()).get("tables", {})
+        published = Versions(spark, self.path).note(self.pinned(spark).version).get("tables", {})
         if table not in published:
             raise SourceError(f"no snapshot with table {table} has been published at {self.path}")
         return self._copy(spark, table).read(published[table]).drop("posting_month")

@@ -1,61 +1,26 @@
-"""Output tables that can be replaced or merged into safely, on plain Parquet.
+"""Output tables on plain Parquet that a job can replace or merge into, and be stopped at any point."""
 
-Overwriting a folder in place loses the table if the job stops halfway, and cannot be done while the job
-still reads from it. So every write goes to a new subfolder, and counts only once a small numbered note
-names it. Nothing is ever deleted; `Versions.superseded` tells a retention job what may go.
-"""
-
-import json
-import uuid
+import dataclasses
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import sums_or_zero
 from tillbook.operators.frames import empty_frame, join_null_safe, shaped, union_all
 from tillbook.operators.materialize import broadcast_if_small, materialize
 from tillbook.sources.files import SharedPath
+from tillbook.sources.versions import Versions
 
-# A table is rewritten whole after this many merges, which bounds the work of reading it.
-MAX_PATCHES = 24
-
-
-@dataclass(frozen=True)
-class Versions:
-    """The published versions of one output folder, numbered from 1. One job writes to it at a time."""
-
-    spark: SparkSession
-    path: str
-
-    def latest(self) -> int:
-        """The number of the current version; 0 if nothing has been published."""
-        return SharedPath(self.spark, f"{self.path}/_versions").count_files("*.json")
-
-    def note(self, version: int) -> dict:
-        """What was published as `version`: its subfolders under "parts", and the writer's details."""
-        return json.loads(self._note_file(version).read_text()) if version else {"parts": []}
+# Beyond this many patches they are folded into one, which bounds the work of reading a table. The whole
+# table is rewritten only once the patches have grown to this share of it.
+MAX_PATCHES = 16
+REWRITE_AT_SHARE = 0.2
 
-    def new_part(self) -> str:
-        """A name for a subfolder that no attempt has used."""
-        return f"data-{uuid.uuid4().hex[:12]}"
 
-    def publish(self, version: int, parts: Sequence[str], **details) -> None:
-        self._note_file(version).create_text(json.dumps({"parts": list(parts), **details}))
-
-    def superseded(self) -> list[str]:
-        """The subfolders of finished writes that the current version no longer uses."""
-        notes = [self.note(version) for version in range(self.latest() + 1)]
-        written = {part for note in notes for part in [*note["parts"], *note.get("folded", [])]}
-        return [f"{self.path}/{part}" for part in sorted(written - set(notes[-1]["parts"]))]
-
-    def _note_file(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_versions/{version:08d}.json")
-
-
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table that is replaced whole or merged into by `key`, each in one atomic step.
+    """A table that is replaced whole or merged into by `key`, each in one atomic step.
 
     A merge writes only the changed rows, as a patch that readers lay over the last whole copy.
     """
@@ -70,9 +35,8 @@ class StoredTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
         """A table that some job has stored at `path`."""
-        versions = Versions(spark, path)
-        note = versions.note(versions.latest())
-        if not note["parts"]:
+        note = Versions(spark, path).current()
+        if "schema" not in note:
             raise FileNotFoundError(f"no table has been stored at {path}")
         return cls(spark, path, note["schema"], note["key"], note["partition_by"])
 
@@ -85,24 +49,19 @@ class StoredTable:
 
         Reads show the rows from before the batch, and the batch's one write is skipped if it is done.
         """
-        return replace(self, batch_id=batch_id)
+        return dataclasses.replace(self, batch_id=batch_id)
 
     def exists(self) -> bool:
         return self.versions.latest() > 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version; none if the table was never written."""
-        if version is None:
-            version = self.versions.latest()
-            if self._is_from_this_batch(version):
-                version -= 1
-        return self._read_parts(self.versions.note(version)["parts"])
+        return self._rows(self._parts(version))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The rows that match `keys` in its columns, materialized. Few keys cost a scan but no shuffle."""
-        if not self.exists():
-            return self.read()
-        return materialize(self.read().join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi"))
+        """The current rows with the keys that occur in `keys`. Few keys cost a scan, but no shuffle."""
+        parts = self._parts()
+        return self._rows(parts, broadcast_if_small(keys.select(*self.key).distinct()) if parts else None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -113,59 +72,72 @@ class StoredTable:
     def merge(self, rows: DataFrame, clearing: DataFrame | None = None) -> None:
         """Put `rows` in place of all stored rows with their keys, and drop the other keys in `clearing`."""
         latest = self.versions.latest()
-        if self._is_from_this_batch(latest):
-            return
         if not latest:
             self.replace(rows)
-            return
-        patch = shaped(rows, self.schema).selectExpr("*", "false AS _cleared")
-        if clearing is not None:
-            patch = union_all(patch, clearing.selectExpr(*self.key, "true AS _cleared"))
-        parts = [*self.versions.note(latest)["parts"], self.versions.new_part()]
-        patch.withColumn("_version", F.lit(latest + 1)).write.parquet(f"{self.path}/{parts[-1]}")
-        if len(parts) > MAX_PATCHES:
-            whole = self._write_whole(self._read_parts(parts).hint("rebalance", *self.partition_by))
-            self._publish(latest + 1, [whole], folded=parts)
-        else:
-            self._publish(latest + 1, parts)
+        elif not self._is_from_this_batch(latest):
+            patch = shaped(rows, self.schema).selectExpr("*", "false AS _cleared")
+            if clearing is not None:
+                patch = union_all(patch, clearing.selectExpr(*self.key, "true AS _cleared"))
+            parts = [*self._parts(latest), self._write(patch.withColumn("_version", F.lit(latest + 1)))]
+            if len(parts[1:]) > MAX_PATCHES:
+                self._publish(latest + 1, self._folded(parts), folded=parts)
+            else:
+                self._publish(latest + 1, parts)
 
     def add(self, increments: DataFrame) -> None:
         """Add one row of increments per key to the counts and sums that the table holds."""
-        measures = [name for name in increments.columns if name not in self.key]
-        held = self.read().selectExpr(*self.key, f"struct({', '.join(measures)}) AS _held")
-        sums = [f"{name} + coalesce(_held.{name}, 0) AS {name}" for name in measures]
-        self.merge(join_null_safe(increments, held, self.key, "left").selectExpr(*self.key, *sums))
+        if self.exists():
+            increments = materialize(increments)
+            sums = sums_or_zero(*[name for name in increments.columns if name not in self.key])
+            increments = union_all(increments, self.rows_for(increments)).groupBy(*self.key).agg(*sums)
+        self.merge(increments)
+
+    def _parts(self, version: int | None = None) -> list[str]:
+        """The subfolders of a version: its whole copy, and then its patches."""
+        if version is None:
+            latest = self.versions.latest()
+            version = latest - 1 if self._is_from_this_batch(latest) else latest
+        return self.versions.note(version)["parts"]
 
-    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
+    def _rows(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         if not parts:
             return empty_frame(self.spark, self.schema)
-        whole, *patches = [f"{self.path}/{part}" for part in parts]
-        rows = self.spark.read.schema(self.schema).parquet(whole)
-        return shaped(self._patched(rows, patches) if patches else rows, self.schema)
-
-    def _patched(self, whole: DataFrame, folders: Sequence[str]) -> DataFrame:
-        patches = self.spark.read.schema(f"{self.schema}, _cleared boolean, _version int").parquet(*folders)
-        untouched = join_null_safe(whole, patches.select(*self.key), self.key, "left_anti")
-        if len(folders) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.key))
-            patches = patches.withColumn("_newest", newest).where("_version = _newest")
-        return union_all(untouched, patches.where("NOT _cleared"))
+        rows = self._scan(parts[:1], self.schema, keys)
+        if parts[1:]:
+            patch = self._patch(parts[1:], keys)
+            untouched = join_null_safe(rows, self._scan(parts[1:], self.schema, keys), self.key, "left_anti")
+            rows = union_all(untouched, patch.where("NOT _cleared"))
+        return shaped(rows, self.schema)
+
+    def _patch(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        """Several patches as one: for each key, the rows of the newest patch that has it."""
+        rows = self._scan(parts, f"{self.schema}, _cleared boolean, _version int", keys)
+        if len(parts) == 1:
+            return rows
+        newest = F.max("_version").over(Window.partitionBy(*self.key))
+        return rows.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+
+    def _scan(self, parts: Sequence[str], schema: str, keys: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{part}" for part in parts])
+        return rows if keys is None else join_null_safe(rows, keys, self.key, "left_semi")
+
+    def _folded(self, parts: Sequence[str]) -> list[str]:
+        whole, *patches = [SharedPath(self.spark, f"{self.path}/{part}").size() for part in parts]
+        if sum(patches) < REWRITE_AT_SHARE * whole:
+            return [parts[0], self._write(self._patch(parts[1:]))]
+        return [self._write_whole(self._rows(parts).hint("rebalance", *self.partition_by))]
 
     def _write_whole(self, rows: DataFrame) -> str:
+        return self._write(shaped(rows, self.schema), *self.partition_by)
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
         part = self.versions.new_part()
-        shaped(rows, self.schema).write.partitionBy(*self.partition_by).parquet(f"{self.path}/{part}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{part}")
         return part
 
     def _is_from_this_batch(self, version: int) -> bool:
         return self.batch_id is not None and self.versions.note(version).get("batch_id") == self.batch_id
 
     def _publish(self, version: int, parts: Sequence[str], folded: Sequence[str] = ()) -> None:
-        self.versions.publish(
-            version,
-            parts,
-            folded=list(folded),
-            schema=self.schema,
-            key=list(self.key),
-            partition_by=list(self.partition_by),
-            batch_id=self.batch_id,
-        )
+        layout = {"schema": self.schema, "key": list(self.key), "partition_by": list(self.partition_by)}
+        self.versions.publish(version, parts, folded, batch_id=self.batch_id, **layout)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import sums_or_zero
-from tillbook.operators.changes import IS_DELETE, apply_changes, newer_changes, upserted_invoices
+from tillbook.operators.changes import IS_DELETE, apply_changes, latest_changes, newer_changes, upserted_invoices
 from tillbook.operators.closes import closes_of_days, touched_days
 from tillbook.operators.frames import exprs, shaped
 from tillbook.operators.invoices import submitted_sales
@@ -63,11 +63,11 @@ def stream_daily_close(
     if not closes.exists():
         close_all_days(books, closes)
     # The source's invoices stand still, so only the latest change of each needs to be kept.
-    latest = StoredTable(spark, f"{folder}/latest_changes", table_ddl("invoice_changes"), key=["name"])
+    kept = StoredTable(spark, f"{folder}/latest_changes", table_ddl("invoice_changes"), key=["name"])
 
     def restate(changes: DataFrame, batch_id: int) -> None:
-        applied = latest.in_batch(batch_id)
-        newer = broadcast_if_small(newer_changes(changes, applied.read()))
+        applied, latest = kept.in_batch(batch_id), latest_changes(changes)
+        newer = broadcast_if_small(newer_changes(latest, applied.rows_for(changes)))
         before = apply_changes(books.table("invoices"), applied.read())
         days = touched_days(books, before.join(newer, "name", "left_semi").unionByName(upserted_invoices(newer)))
         restated = closes_of_days(books.replacing(invoices=apply_changes(before, newer)), days)
@@ -106,7 +106,7 @@ def stream_cancellation_alerts(
             .agg(F.expr("min(struct(change_id, reason, voided_at)) AS first"))
             .selectExpr("invoice", "first.*")
         )
-        raised = alerts.read().selectExpr("invoice", "change_id AS raised_for")
+        raised = alerts.rows_for(earliest).selectExpr("invoice", "change_id AS raised_for")
         alerts.merge(
             submitted_sales(books)
             .join(earliest, "invoice")

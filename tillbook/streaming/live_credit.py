@@ -44,7 +44,7 @@ def stream_credit_balances(
         )
         paid = materialize(
             credit_sales.join(arrived, "invoice")
-            .join(received.read().join(arrived, "invoice", "left_semi"), "invoice", "left")
+            .join(received.rows_for(arrived), "invoice", "left")
             .selectExpr(
                 *credit_sales.columns, "coalesce(received, 0) AS before", "coalesce(received, 0) + arrived AS received"
             )

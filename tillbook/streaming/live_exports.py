@@ -35,7 +35,7 @@ def stream_export_ingest(
         invoices, quarantine, receipts = (table.in_batch(batch_id) for table in tables)
         parsed = parse_lines(lines)
         valid = valid_lines(parsed).drop("payments")
-        loaded_before = invoices.rows_for(valid.select("name"))
+        loaded_before = materialize(invoices.rows_for(valid))
         loaded_now = materialize(latest_per_name(union_all(valid, loaded_before), "line_id"))
         concurrently(
             spark,

@@ -92,8 +92,8 @@ def stream_tender_totals(
         )
         new_invoices = batch.where("hour_start IS NOT NULL").select("invoice", "pos_profile", "hour_start")
         new_sums = batch.where("hour_start IS NULL").drop("pos_profile", "hour_start")
-        waited = waiting.rows_for(batch.select("invoice"))
-        known = union_all(new_invoices, invoice_hours.rows_for(new_sums.select("invoice")))
+        waited = waiting.rows_for(batch)
+        known = union_all(new_invoices, invoice_hours.rows_for(new_sums))
         sums = materialize(union_all(new_sums, waited).join(known, "invoice", "left"))
         matched = sums.where("hour_start IS NOT NULL").groupBy(*totals.key).agg(*sums_or_zero("n_rows", "amount"))
         concurrently(
