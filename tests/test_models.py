@@ -78,6 +78,13 @@ class TestForecast:
             ("ancient", 0): 14,
         }
 
+    def test_one_huge_order_does_not_carry_into_the_forecast(self, spark, tmp_path):
+        shop = Shop().invoice("banquet", 1_000_000, posting_date=LAST_KNOWN_DAY - timedelta(20))
+        for ago in range(140):
+            shop.invoice(f"I{ago}", 100, posting_date=LAST_KNOWN_DAY - timedelta(ago))
+        rows = dicts(jobs.branch_sales_forecast(spark, shop.write(tmp_path)))
+        assert [row["forecast"] for row in rows] == pytest.approx([100] * 14, rel=0.25)
+
 
 class TestRepayment:
     @pytest.fixture(scope="class")

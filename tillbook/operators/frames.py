@@ -28,10 +28,15 @@ def with_labels_as_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[field.metadata.get("label", field.name) for field in rows.schema])
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row, to select constants from."""
+    return spark.range(1, numPartitions=1)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     nulls = [f"NULL AS {name}" for name in StructType.fromDDL(schema).names]
-    return shaped(spark.range(1).selectExpr(*nulls).where("false"), schema)
+    return shaped(one_row(spark).selectExpr(*nulls).where("false"), schema)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

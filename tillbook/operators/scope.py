@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.business_time import in_business_window, in_period
 from tillbook.functions.text import parse_names
-from tillbook.operators.invoices import (
-    branch_warehouses,
-    listed_branches,
-    of_listed_branches,
-    submitted_invoices,
-)
+from tillbook.operators.frames import one_row
+from tillbook.operators.invoices import branch_warehouses, listed_branches, of_listed_branches, submitted_invoices
 from tillbook.operators.payments import with_payments_of
 from tillbook.periods import Period
 from tillbook.sources.books import Books
@@ -61,7 +57,7 @@ def branch_scope(books: Books, period: Period | None, cutoff: time | None, branc
         branches, invoices = listed_branches(books), of_listed_branches(invoices, books)
     else:
         name = F.lit(branch or None).cast("string")
-        branches = books.spark.range(1, numPartitions=1).select(name.alias("branch"))
+        branches = one_row(books.spark).select(name.alias("branch"))
         warehouses = warehouses.where(F.col("branch") == name)
         invoices = invoices.where(F.col("pos_profile") == name).selectExpr("*", "pos_profile AS branch")
         invoices = invoices.join(warehouses, "branch", "left")

@@ -1,7 +1,7 @@
 """Drill-down trees as flat rows: each group, then its lines, and at the end the summary.
 
-A report has few groups (channels times modes) and each can be huge. So only groups are numbered by a
-window. Lines take their group's number from a join, and a range sort puts all rows in display order.
+There is one tree per `branch`. It has few groups (channels times modes) and each can be huge. So only groups
+are numbered by a window. Lines take their group's number from a join, and a range sort puts all rows in order.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from tillbook.operators.materialize import broadcast_if_small
 from tillbook.rules import CARD, CASH, Rules
 
 TREE_SCHEMA = (
-    "row_kind string, group_ord int, indent int, name string, parent string, invoice string, "
+    "branch string, row_kind string, group_ord int, indent int, name string, parent string, invoice string, "
     "amount decimal(28,2)"
 )
 DISPLAY_ORDER = ("branch", "group_ord", "indent", "name", "amount")
@@ -41,21 +41,21 @@ TOTAL_VAT = "Total VAT ({percent}%)"
 TOTAL = "TOTAL"
 
 
-def mode_groups(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum the `value` of items with a `channel`, `is_return` and `mode` into one `amount` per `label`.
+def mode_groups(items: DataFrame) -> DataFrame:
+    """Sum the `value` of items with a `channel`, `is_return` and `mode` into one `amount` per branch and `label`.
 
     Each group also has the `channel`, `is_return` and `short_mode` by which it finds its lines.
     """
     return (
-        items.groupBy(*keys, "channel", mode_label("channel", "is_return", "mode").alias("label"))
+        items.groupBy("branch", "channel", mode_label("channel", "is_return", "mode").alias("label"))
         .agg(*exprs("sum(value) AS amount", "bool_or(is_return) AS is_return"))
         .withColumn("short_mode", short_mode("label"))
     )
 
 
-def number_groups(groups: DataFrame, keys: Sequence[str], order: Sequence[str] = ("label",)) -> DataFrame:
-    """Add `group_ord`, from 1 within each report, and hold the groups ready to be joined to their lines."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+def number_groups(groups: DataFrame, order: Sequence[str] = ("label",)) -> DataFrame:
+    """Add `group_ord`, from 1 within each tree, and hold the groups ready to be joined to their lines."""
+    place = F.row_number().over(Window.partitionBy("branch").orderBy(*order))
     return broadcast_if_small(groups.withColumn("group_ord", place))
 
 
@@ -82,13 +82,8 @@ def collection_totals(
     )
 
 
-def summary_rows(groups: DataFrame, bucket: Column, rules: Rules, reports: DataFrame | None = None) -> DataFrame:
-    """The five rows that end each report, numbered on from its groups, and zero if it has none.
-
-    `reports` has the key of each report; without it, all groups make up one report.
-    """
-    keys = [] if reports is None else reports.columns
-    amounts = groups if reports is None else union_all(groups, reports)
+def summary_rows(groups: DataFrame, branches: DataFrame, bucket: Column, rules: Rules) -> DataFrame:
+    """The five rows that end the tree of each of `branches`, numbered on from its groups; zero if it has none."""
     figures = {
         TOTAL_CASH: "total_cash",
         TOTAL_CARD: "total_card",
@@ -98,31 +93,28 @@ def summary_rows(groups: DataFrame, bucket: Column, rules: Rules, reports: DataF
     }
     rows = ", ".join(f"struct('{caption}' AS name, {figure} AS amount)" for caption, figure in figures.items())
     return (
-        collection_totals(amounts, keys, bucket, rules, F.expr("count(group_ord) AS n_groups"))
-        .selectExpr(*keys, "n_groups", f"posexplode(array({rows})) AS (place, figure)")
-        .selectExpr(*keys, "int(n_groups + place + 1) AS group_ord", "figure.*")
+        collection_totals(union_all(groups, branches), ["branch"], bucket, rules, F.expr("count(label) AS n_groups"))
+        .selectExpr("branch", "n_groups", f"posexplode(array({rows})) AS (place, figure)")
+        .selectExpr("branch", "int(n_groups + place + 1) AS group_ord", "figure.*")
     )
 
 
 def tree_rows(
-    groups: DataFrame, lines: DataFrame, summary: DataFrame | None = None, name_label: str | None = None
+    groups: DataFrame, lines: DataFrame, summary: DataFrame | None = None, name_label: str = TREE_LABELS["name"]
 ) -> DataFrame:
-    """The labelled rows of a report, in no order yet; one report per `branch` if the groups have one.
+    """The labelled rows of the trees, in no order yet.
 
     `groups` come from `number_groups`. `lines` have a `name`, an `invoice` and an `amount`, and their
-    group's `label` and `group_ord`.
+    group's `branch`, `label` and `group_ord`.
     """
-    keys = ["branch"] if "branch" in groups.columns else []
-    shared = [*keys, "group_ord", "CAST(amount AS decimal(28,2)) AS amount"]
+    shared = ["branch", "group_ord", "CAST(amount AS decimal(28,2)) AS amount"]
     rows = [
         groups.selectExpr(*shared, "'group' AS row_kind", "0 AS indent", "label AS name"),
         lines.selectExpr(*shared, "'line' AS row_kind", "1 AS indent", "name", "label AS parent", "invoice"),
     ]
     if summary is not None:
         rows.append(summary.selectExpr(*shared, "'summary' AS row_kind", "0 AS indent", "name"))
-    schema = f"branch string, {TREE_SCHEMA}" if keys else TREE_SCHEMA
-    labels = {**TREE_LABELS, "name": name_label or TREE_LABELS["name"]}
-    return shaped(union_all(*rows), schema, labels)
+    return shaped(union_all(*rows), TREE_SCHEMA, TREE_LABELS | {"name": name_label})
 
 
 def in_display_order(tree: DataFrame) -> DataFrame:

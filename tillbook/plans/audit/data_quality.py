@@ -9,7 +9,7 @@ from tillbook.functions.business_time import at_time, is_timed, whole_seconds
 from tillbook.functions.classify import sales_channel
 from tillbook.functions.money import sum_or_zero
 from tillbook.functions.text import folded
-from tillbook.operators.frames import exprs, shaped, union_all
+from tillbook.operators.frames import exprs, one_row, shaped, union_all
 from tillbook.operators.invoices import branch_warehouses, submitted_invoices, timed
 from tillbook.operators.materialize import broadcast_if_small, materialize
 from tillbook.operators.payments import own_till_rows
@@ -114,7 +114,7 @@ def customer_name_variants(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("form", folded("customer"))
     )
     standing = (
-        spark.range(1, numPartitions=1)
+        one_row(spark)
         .select(F.explode(F.lit(books.rules.standing_customers)).alias("customer"))
         .withColumn("form", folded("customer"))
     )

@@ -25,6 +25,13 @@ LEARN_THROUGH = PERIOD_END - timedelta(days=HORIZON_DAYS)
 PATTERN_DAYS = 364
 LEVEL_HALF_LIFE_DAYS = 21
 
+# A trend seen over this many days counts half, and a falling one never takes sales below this share.
+TREND_HALF_TRUSTED_DAYS = 28
+LOWEST_TREND = 0.1
+
+# A freak day, such as that of one huge order, teaches no more than this multiple of a good day would.
+FREAK_DAY_FACTOR = 2
+
 # A branch counts as closed once it has been idle for this many times its usual wait between trading days.
 CLOSED_AFTER_WAITS = 7
 
@@ -38,29 +45,14 @@ def branch_sales_forecast(
     """
     last_known = as_date(learn_through)
     calendar = Period(last_known, last_known).widened(before=PATTERN_DAYS - 1, after=days)
-    daily = _daily_sales(open_books(spark, source), calendar).withColumn(
-        "ahead", F.datediff("business_date", F.lit(last_known))
-    )
-    of_branch, of_day = _over("branch"), _over("business_date")
     forecast = (
-        daily.selectExpr(
-            "*",
-            f"min(if(traded AND ahead <= 0, ahead, NULL)) {of_branch} AS first_traded",
-            f"max(if(traded AND ahead <= 0, ahead, NULL)) {of_branch} AS last_traded",
-            f"count_if(traded AND ahead <= 0) {of_branch} AS n_traded",
-        )
-        .where("ahead >= first_traded")
+        _daily_sales(open_books(spark, source), calendar)
+        .withColumn("ahead", F.datediff("business_date", F.lit(last_known)))
+        .transform(_with_history)
         .where(in_period("business_date", calendar))
-        .selectExpr(
-            "*",
-            f"-last_traded * n_traded >= {CLOSED_AFTER_WAITS} * (last_traded - first_traded + 1) AS is_closed",
-            "if(ahead <= if(is_closed, last_traded, 0), greatest(double(actual), 0), NULL) AS known",
-        )
-        .selectExpr("*", f"coalesce(avg(known) {_over('branch', 'weekday(business_date)')}, avg(known) {of_branch}) AS usual")
-        .selectExpr("*", f"try_divide(sum(known) {of_day}, sum(nvl2(known, usual, 0)) {of_day}) AS chain_index")
+        .transform(_with_usual_sales)
         .transform(_with_chain_pattern)
-        .selectExpr("*", f"nvl2(known, pow(2, ahead / {LEVEL_HALF_LIFE_DAYS}), 0) AS weight")
-        .selectExpr("*", f"try_divide(sum(weight * known) {of_branch}, sum(weight * expected) {of_branch}) AS level")
+        .transform(_with_recent_level)
         .where("ahead > 0")
         .selectExpr("*", "if(is_closed, 0, round(coalesce(expected * level, 0), 2)) AS forecast")
     )
@@ -86,6 +78,36 @@ def _daily_sales(books: Books, calendar: Period) -> DataFrame:
     )
 
 
+def _with_history(daily: DataFrame) -> DataFrame:
+    """Start each branch at its first sale. `known` are the sales to learn from, and null on all other days."""
+    of_branch = _over("branch")
+    return (
+        daily.selectExpr("*", "if(traded AND ahead <= 0, ahead, NULL) AS trading_day")
+        .selectExpr(
+            "*",
+            f"min(trading_day) {of_branch} AS first_traded",
+            f"max(trading_day) {of_branch} AS last_traded",
+            f"count(trading_day) {of_branch} AS n_traded",
+            f"percentile(nvl2(trading_day, actual, NULL), 0.9) {of_branch} AS good_day",
+        )
+        .where("ahead >= first_traded")
+        .selectExpr(
+            "*",
+            f"-last_traded >= {CLOSED_AFTER_WAITS} * (last_traded - first_traded + 1) / n_traded AS is_closed",
+            f"""CASE WHEN ahead <= if(is_closed, last_traded, 0)
+                     THEN greatest(least(double(actual), {FREAK_DAY_FACTOR} * good_day), 0) END AS known""",
+        )
+    )
+
+
+def _with_usual_sales(daily: DataFrame) -> DataFrame:
+    """Add the branch's `usual` sales on that weekday, and `chain_index`: how the whole chain did against its own."""
+    of_branch, of_weekday, of_day = _over("branch"), _over("branch", "weekday(business_date)"), _over("business_date")
+    usual = f"coalesce(avg(known) {of_weekday}, avg(known) {of_branch}) AS usual"
+    chain_index = f"try_divide(sum(known) {of_day}, sum(nvl2(known, usual, 0)) {of_day}) AS chain_index"
+    return daily.selectExpr("*", usual).selectExpr("*", chain_index)
+
+
 def _with_chain_pattern(daily: DataFrame) -> DataFrame:
     """Add `expected`: the usual sales, scaled by the chain's trend and its factor for the day of the month.
 
@@ -95,15 +117,23 @@ def _with_chain_pattern(daily: DataFrame) -> DataFrame:
     return (
         daily.selectExpr(
             "*",
-            f"count(chain_index) {of_branch} AS n_known",
-            f"coalesce(regr_slope(chain_index, ahead) {of_branch}, 0) AS slope",
-            f"ahead - regr_avgx(chain_index, ahead) {of_branch} AS from_middle",
             f"avg(chain_index) {of_branch} AS middle",
+            f"ahead - regr_avgx(chain_index, ahead) {of_branch} AS from_middle",
+            f"coalesce(regr_slope(chain_index, ahead) {of_branch}, 0) AS slope",
+            f"1 + pow({TREND_HALF_TRUSTED_DAYS} / (count(chain_index) {of_branch} + 1), 2) AS damping",
         )
-        .selectExpr("*", "greatest(middle + slope * from_middle / (1 + pow(28 / (n_known + 1), 2)), 0.1) AS trend")
+        .selectExpr("*", f"greatest(middle + slope * from_middle / damping, {LOWEST_TREND}) AS trend")
         .selectExpr(
             "*",
             f"""usual * trend * (coalesce(sum(chain_index / trend) {of_month_day}, 0) + 1)
                 / (count(chain_index) {of_month_day} + 1) AS expected""",
         )
     )
+
+
+def _with_recent_level(daily: DataFrame) -> DataFrame:
+    """Add `level`: the branch's known sales against the expected ones, with recent days weighing most."""
+    of_branch = _over("branch")
+    weight = f"nvl2(known, pow(2, ahead / {LEVEL_HALF_LIFE_DAYS}), 0) AS weight"
+    level = f"try_divide(sum(weight * known) {of_branch}, sum(weight * expected) {of_branch}) AS level"
+    return daily.selectExpr("*", weight).selectExpr("*", level)

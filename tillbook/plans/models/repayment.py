@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.business_time import in_period
 from tillbook.functions.classify import is_named_customer
-from tillbook.functions.money import sum_or_zero
 from tillbook.operators.frames import exprs, shaped
 from tillbook.operators.invoices import submitted_sales
 from tillbook.operators.materialize import broadcast_if_small, materialize_measured
@@ -17,14 +16,19 @@ from tillbook.operators.payments import allocated_by_day
 from tillbook.periods import DateLike, Period, as_date
 from tillbook.sources.books import Books, Source, open_books
 
-LATE_AFTER_DAYS = 30
+# A sale is slow or late if debt remains after so many days. Being slow often foretells being late.
+OUTCOME_DAYS = {"slow": 14, "late": 30}
 
 # A customer's record starts as this many sales at the chain's rate, so a new customer is an average one.
 PRIOR_SALES = 2
 
+# All sales of a customer are learned from, but together they weigh no more than this many.
+MAX_CUSTOMER_WEIGHT = 20
+
 # All of these are known on the day of the sale.
 FEATURES = (
-    "ln(record / (1 - record))",
+    "ln(late_record / (1 - late_record))",
+    "ln(slow_record / (1 - slow_record))",
     "log1p(double(debt))",
     "double(debt < total)",
     "double(paid_amount IS NULL)",
@@ -45,20 +49,16 @@ def credit_repayment_model(
     begins. `is_late` is what really happened, to judge the model by.
     """
     last_learned, scored = as_date(learn_through), Period.of(from_date, to_date)
-    if (scored.first - last_learned).days < LATE_AFTER_DAYS:
-        raise ValueError(f"learn_through must lie at least {LATE_AFTER_DAYS} days before from_date")
+    if (scored.first - last_learned).days < OUTCOME_DAYS["late"]:
+        raise ValueError(f"learn_through must lie at least {OUTCOME_DAYS['late']} days before from_date")
     is_example = F.col("posting_date") <= last_learned
-    sales, counts = materialize_measured(
-        _credit_sales(open_books(spark, source), is_example | in_period("posting_date", scored)).withColumn(
-            "is_example", is_example
-        ),
-        examples="count_if(is_example)",
-        late="count_if(is_example AND is_late)",
+    credit_sales = _credit_sales(open_books(spark, source), is_example | in_period("posting_date", scored))
+    sales, measured = materialize_measured(
+        credit_sales.withColumn("is_example", is_example),
+        has_both_outcomes="bool_or(is_example AND is_late) AND bool_or(is_example AND NOT is_late)",
     )
-    chain_rate = (counts["late"] + 1) / (counts["examples"] + 2)
-    sales = _with_record(sales, chain_rate)
-    has_both_outcomes = 0 < counts["late"] < counts["examples"]
-    probability = _fit(sales.where("is_example")) if has_both_outcomes else F.lit(chain_rate)
+    sales = _with_records(sales)
+    probability = _fit(sales.where("is_example")) if measured["has_both_outcomes"] else F.col("late_record")
     return shaped(
         sales.where("NOT is_example").withColumn("late_probability", probability),
         "invoice string, debt decimal(28,2), is_late boolean, late_probability double",
@@ -66,44 +66,56 @@ def credit_repayment_model(
 
 
 def _credit_sales(books: Books, is_wanted: Column) -> DataFrame:
-    """The named customers' sales that left a `debt` at the end of their day, and whether it `is_late`."""
+    """The named customers' sales that left a `debt` at the end of their day, with `is_slow` and `is_late`."""
+
+    def debt_after(days: int) -> str:
+        return f"credit - sum(if(entry_date <= posting_date + {days}, amount, 0))"
+
+    outcomes = [f"{debt_after(days)} > 0 AS is_{outcome}" for outcome, days in OUTCOME_DAYS.items()]
     return (
         submitted_sales(books)
         .where(is_wanted & is_named_customer("customer", books.rules))
         .repartition("invoice")
         .join(allocated_by_day(books), "invoice", "left")
         .groupBy("invoice", "customer", "posting_date", "is_pos", "total", "paid_amount", "credit")
-        .agg(
-            sum_or_zero("amount", where="entry_date <= posting_date").alias("paid_at_once"),
-            sum_or_zero("amount", where=f"entry_date <= posting_date + {LATE_AFTER_DAYS}").alias("paid_in_time"),
-        )
-        .selectExpr("*", "credit - paid_at_once AS debt", "credit > paid_in_time AS is_late")
+        .agg(*exprs(f"{debt_after(0)} AS debt", *outcomes))
         .where("debt > 0")
     )
 
 
-def _with_record(sales: DataFrame, chain_rate: float) -> DataFrame:
-    """Add `record`, the smoothed share of the customer's examples that were late, not counting this sale."""
-    records = (
+def _with_records(sales: DataFrame) -> DataFrame:
+    """Add the smoothed shares of the customer's other examples that were slow and late, and a `weight`."""
+    customers = broadcast_if_small(
         sales.where("is_example")
         .groupBy("customer")
-        .agg(*exprs("count(*) AS n_sales", "count_if(is_late) AS n_late"))
-    )
-    return sales.join(broadcast_if_small(records), "customer", "left").selectExpr(
-        "*",
-        f"""(coalesce(n_late, 0) - int(is_example AND is_late) + {PRIOR_SALES * chain_rate}D)
-            / (coalesce(n_sales, 0) - int(is_example) + {PRIOR_SALES}) AS record""",
+        .agg(*exprs("count(*) AS n_sales", *[f"count_if(is_{outcome}) AS n_{outcome}" for outcome in OUTCOME_DAYS]))
+        .selectExpr("*", f"least(1, {MAX_CUSTOMER_WEIGHT}BD / n_sales) AS weight")
     )
+    chain_rates = customers.selectExpr(
+        *[f"coalesce((sum(weight * n_{name}) + 1) / (sum(weight * n_sales) + 2), 0.5)" for name in OUTCOME_DAYS]
+    ).first()
+    records = [
+        f"""(coalesce(n_{outcome}, 0) - int(is_example AND is_{outcome}) + {PRIOR_SALES * _off_the_ends(rate)}D)
+            / (coalesce(n_sales, 0) - int(is_example) + {PRIOR_SALES}) AS {outcome}_record"""
+        for outcome, rate in zip(OUTCOME_DAYS, chain_rates)
+    ]
+    return sales.join(customers, "customer", "left").selectExpr("*", *records)
+
+
+def _off_the_ends(rate: float) -> float:
+    """A rate whose odds are finite."""
+    return min(max(float(rate), 0.001), 0.999)
 
 
 def _fit(examples: DataFrame) -> Column:
     """The fitted model as an expression.
 
-    Its weights are rounded, since their last digits depend on the order in which tasks finish.
+    Its coefficients are rounded, since their last digits depend on the order in which tasks finish.
     """
     training = examples.select(
-        array_to_vector(F.array(*exprs(*FEATURES))).alias("features"), F.expr("double(is_late) AS label")
+        array_to_vector(F.array(*exprs(*FEATURES))).alias("features"),
+        *exprs("double(is_late) AS label", "double(weight) AS weight"),
     )
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-    terms = " + ".join(f"{weight:.5f}D * {feature}" for weight, feature in zip(model.coefficients, FEATURES))
+    model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(training)
+    terms = " + ".join(f"{factor:.5f}D * {feature}" for factor, feature in zip(model.coefficients, FEATURES))
     return F.expr(f"1 / (1 + exp(-({model.intercept:.5f}D + {terms})))")

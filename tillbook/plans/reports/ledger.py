@@ -49,13 +49,13 @@ def ledger_tree(books: Books, period: Period, branch: OneBranch) -> DataFrame:
             _open_in_period(books, scope, period, applied).selectExpr(*of_order),
         )
     )
-    groups = number_groups(lines.groupBy("branch", "label").agg(F.expr("sum(amount) AS amount")), ["branch"])
+    groups = number_groups(lines.groupBy("branch", "label").agg(F.expr("sum(amount) AS amount")))
     return tree_rows(
         groups,
         lines.join(groups.drop("amount"), ["branch", "label"]).selectExpr(
             "*", "if(is_invoice, name, NULL) AS invoice"
         ),
-        summary_rows(groups, ledger_bucket("label"), books.rules, scope.branches),
+        summary_rows(groups, scope.branches, ledger_bucket("label"), books.rules),
         name_label="Sales Type / Mode / Doc",
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.classify import starts_with_cash
 from tillbook.functions.labels import mode_bucket
-from tillbook.operators.frames import exprs, repeat_rows, shaped, union_all
+from tillbook.operators.frames import exprs, one_row, repeat_rows, shaped, union_all
 from tillbook.operators.invoices import with_channel
 from tillbook.operators.materialize import materialize
 from tillbook.operators.payments import till_rows
@@ -14,6 +14,9 @@ from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
 from tillbook.rules import CREDIT_SALE
 from tillbook.sources.books import Books, Source, open_books
 
+# The tree is built as if all invoices belonged to one nameless branch.
+_AS_ONE_BRANCH = "'' AS branch"
+
 
 def collection_all_branches(
     spark: SparkSession,
@@ -30,7 +33,8 @@ def collection_all_branches(
     scope = _scope(open_books(spark, source), from_date, to_date, branches)
     groups, lines = _groups_and_lines(scope)
     bucket = mode_bucket("label", "short_mode", is_cash=starts_with_cash("short_mode"))
-    return in_display_order(tree_rows(groups, lines, summary_rows(groups, bucket, scope.books.rules)))
+    summary = summary_rows(groups, one_row(spark).selectExpr(_AS_ONE_BRANCH), bucket, scope.books.rules)
+    return in_display_order(tree_rows(groups, lines, summary).drop("branch"))
 
 
 def pooled_groups(
@@ -96,6 +100,7 @@ def _items(scope: Scope) -> DataFrame:
         )
         .where("is_own OR first_of_invoice")
         .selectExpr(
+            _AS_ONE_BRANCH,
             "invoice",
             "channel",
             "is_return",
@@ -113,22 +118,22 @@ def _items(scope: Scope) -> DataFrame:
 
 
 def _groups(items: DataFrame) -> DataFrame:
-    return mode_groups(items.selectExpr("*", "worth * copies AS value"), keys=[])
+    return mode_groups(items.selectExpr("*", "worth * copies AS value"))
 
 
 def _groups_and_lines(scope: Scope) -> tuple[DataFrame, DataFrame]:
     items = materialize(_items(scope))
-    groups = number_groups(_groups(items), keys=[])
+    groups = number_groups(_groups(items))
     targets = drill_keys(groups).selectExpr("*", f"is_return OR mode = '{CREDIT_SALE}' AS lists_all")
     listed = items.where("has_customer")
-    line = ["group_ord", "label", "invoice", "invoice AS name"]
+    line = ["branch", "group_ord", "label", "invoice", "invoice AS name"]
     # A group that lists all invoices shows each once, and again for each further till row of its mode.
     once_each = (
         listed.where("first_of_invoice")
-        .join(targets.where("lists_all"), ["channel", "is_return"])
+        .join(targets.where("lists_all"), ["branch", "channel", "is_return"])
         .selectExpr(*line, "grand_total AS amount")
     )
-    by_mode = listed.join(targets, ["channel", "is_return", "mode"]).selectExpr(
+    by_mode = listed.join(targets, ["branch", "channel", "is_return", "mode"]).selectExpr(
         *line,
         "if(lists_all, grand_total, worth) AS amount",
         "copies - if(lists_all AND first_of_mode, 1, 0) AS copies",

@@ -42,7 +42,7 @@ def precedence_tree(books: Books, period: Period, branch: OneBranch) -> DataFram
     scope = _scope(books, period, branch)
     groups, lines = _groups_and_lines(scope)
     bucket = mode_bucket("label", "short_mode", is_cash=mentions_cash("short_mode"))
-    return tree_rows(groups, lines, summary_rows(groups, bucket, books.rules, scope.branches))
+    return tree_rows(groups, lines, summary_rows(groups, scope.branches, bucket, books.rules))
 
 
 def precedence_groups(
@@ -78,12 +78,12 @@ def _scope(books: Books, period: Period, branch: OneBranch) -> BranchScope:
 
 
 def _groups(items: DataFrame) -> DataFrame:
-    return mode_groups(items.where("is_booked"), ["branch"])
+    return mode_groups(items.where("is_booked"))
 
 
 def _groups_and_lines(scope: BranchScope) -> tuple[DataFrame, DataFrame]:
     items = materialize(_items(scope))
-    groups = number_groups(_groups(items), ["branch"])
+    groups = number_groups(_groups(items))
     lines = (
         items.where("has_customer AND listed != 0")
         .join(drill_keys(groups), ["branch", "channel", "is_return", "mode"])

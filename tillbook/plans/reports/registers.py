@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.business_time import is_timed, posting_instant
 from tillbook.functions.money import sums_or_zero
 from tillbook.functions.text import folder_name
-from tillbook.operators.frames import exprs, shaped, union_all, with_labels_as_names
+from tillbook.operators.frames import exprs, one_row, shaped, union_all, with_labels_as_names
 from tillbook.operators.materialize import materialize
 from tillbook.operators.registers import RegisterLayout, branch_register_rows, register_rows
 from tillbook.operators.scope import ManyBranches, pooled_scope
@@ -96,7 +96,7 @@ def register_subtotals(
         .agg(F.expr("count(*) AS n_invoices"), *sums_or_zero(*layout.money_columns))
     )
     # A rollup of nothing has no grand total, so an empty day is added and then kept only at that level.
-    empty_day = spark.range(1, numPartitions=1).selectExpr("0 AS n_invoices")
+    empty_day = one_row(spark).selectExpr("0 AS n_invoices")
     subtotals = (
         union_all(days, empty_day)
         .rollup("pos_profile", "posting_date")

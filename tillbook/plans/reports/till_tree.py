@@ -30,7 +30,7 @@ def pos_tender_tree(
     """
     scope = branch_scope(open_books(spark, source), Period.of(from_date, to_date), None, branch)
     items = materialize(_items(scope))
-    groups = number_groups(mode_groups(items, ["branch"]), ["branch"], order=["is_return", "label"])
+    groups = number_groups(mode_groups(items), order=["is_return", "label"])
     lines = (
         repeat_rows(items, "copies")
         .join(drill_keys(groups), ["branch", "is_return", "mode"])
