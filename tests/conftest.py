@@ -1,12 +1,12 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import write_tables
+from tests.support import AS_ON_A_CLUSTER, write_tables
 from tillbook import build_session
+from tillbook.session import changed_settings
 
 # The tests run thousands of tiny Spark jobs, for which compiling quickly beats compiling well.
 QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -48,30 +49,6 @@ def messy_source(messy, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def settings(spark):
-    """A context in which the session has other settings."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return changed
-
-
-@pytest.fixture
-def as_on_a_cluster(settings):
-    """Small tables are neither broadcast nor merged into one partition, as large ones would not be."""
-    with settings(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    ):
+def as_on_a_cluster(spark):
+    with changed_settings(spark, AS_ON_A_CLUSTER):
         yield

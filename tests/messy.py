@@ -63,7 +63,7 @@ def messy_tables(seed: int, n_invoices: int = 900) -> dict[str, list[dict]]:
     changes = [maker.change(change_id) for change_id in range(n_invoices // 2)]
     changes += maker.random.sample(changes, len(changes) // 8)
     maker.random.shuffle(changes)
-    return {
+    tables = {
         "invoices": [maker.invoice(name) for name in maker.invoices],
         "till_payments": [maker.till_row(number) for number in range(2 * n_invoices)],
         "payment_entries": [maker.entry(name) for name in maker.entries],
@@ -79,6 +79,26 @@ def messy_tables(seed: int, n_invoices: int = 900) -> dict[str, list[dict]]:
         "invoice_exports": [maker.export_line(line_id) for line_id in range(n_invoices // 3)],
         "report_requests": [maker.request(request_id) for request_id in range(n_invoices // 2)],
     }
+    _add_near_copies(tables, maker.random)
+    return tables
+
+
+def _add_near_copies(tables: dict[str, list[dict]], generator: random.Random) -> None:
+    """Sales, returns and entries that repeat one another at gaps on both sides of the jobs' limits."""
+    common = {"docstatus": 1, "customer": "Ada", "pos_profile": "Doha"}
+    limits = [timedelta(0), timedelta(seconds=60), timedelta(days=14)]
+    for number, gap in enumerate([*limits, *(limit + timedelta(microseconds=1) for limit in limits)]):
+        start = datetime(2026, 2, 28, 23, 59, 30)
+        for copy, (instant, is_return) in enumerate([(start, 0), (start, 0), (start + gap, number % 3 // 2)]):
+            posted = {"posting_date": instant.date(), "posting_time": instant.time().isoformat()}
+            sale = {"name": f"TWIN-{number}{copy}", "grand_total": Decimal(70 + number), "is_return": is_return}
+            tables["invoices"].append(common | posted | sale)
+    for number in range(30):
+        day, mode = generator.choice([*DAYS[:7], date(2026, 1, 5), None]), generator.choice(["Wire", None])
+        entry = {"name": f"TWICE-{number}", "docstatus": 1, "posting_date": day, "mode_of_payment": mode}
+        paid = {"reference_doctype": "Sales Invoice", "reference_name": f"TWIN-{number % 2}0"}
+        tables["payment_entries"].append(entry)
+        tables["allocations"].append({"parent": entry["name"], "allocated_amount": Decimal(4 + number % 2), **paid})
 
 
 class _Maker:

@@ -13,6 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sql_definitions import sql_definition
 
+# Small tables are neither broadcast nor merged into one partition, as large ones would not be.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def add_file(folder: Path, table: str, rows: list[dict]) -> None:
     """Add one more Parquet file to a table. Columns that a row leaves out are null."""

@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import tuples
 from tillbook.operators import components
+from tillbook.session import changed_settings
 
 
 def roots_by_search(edges: list[tuple[str, str]]) -> list[tuple[str, str]]:
@@ -26,7 +27,7 @@ def roots_by_search(edges: list[tuple[str, str]]) -> list[tuple[str, str]]:
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_long_chains_hubs_and_loops(spark, monkeypatch, settings):
+def test_long_chains_hubs_and_loops(spark, monkeypatch):
     generator = random.Random(3)
     chain = generator.sample([f"chain{n}" for n in range(600)], 600)
     edges = [
@@ -37,5 +38,5 @@ def test_long_chains_hubs_and_loops(spark, monkeypatch, settings):
     ]
     frame = spark.createDataFrame(pa.table(dict(zip(["one", "other"], zip(*edges)))))
     monkeypatch.setattr(components, "EDGES_AT_ONCE", 100)
-    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         assert sorted(tuples(components.connected_components(frame, "one", "other"))) == roots_by_search(edges)

@@ -10,14 +10,14 @@ from tillbook import Books, Folder, jobs
 from tillbook.operators import materialize
 from tillbook.operators.frames import repeat_rows, sorted_by
 from tillbook.operators.payments import invoice_allocations
-from tillbook.session import shared_folder
+from tillbook.session import changed_settings, shared_folder
 from tillbook.sources import books as books_module
 
 
 @pytest.fixture
-def plan_of(capsys, settings):
+def plan_of(spark, capsys):
     def explained(rows) -> str:
-        with settings({"spark.sql.maxMetadataStringLength": "2000"}):
+        with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
             rows.explain()
         return capsys.readouterr().out
 
@@ -60,7 +60,7 @@ def test_every_join_is_an_equi_join_and_no_row_meets_python(spark, messy_source,
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_payout_that_holds_a_third_of_all_allocations_is_split(spark, messy_source, plan_of, settings):
+def test_a_payout_that_holds_a_third_of_all_allocations_is_split(spark, messy_source, plan_of):
     books = Books(spark, Folder(messy_source))
     allocations = spark.range(60_000, numPartitions=8).selectExpr(
         "concat('PAY-', if(id % 3 = 0, 1, id % 401)) AS parent",
@@ -75,7 +75,7 @@ def test_a_payout_that_holds_a_third_of_all_allocations_is_split(spark, messy_so
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.shuffle.partitions": "32",
     }
-    with settings(small_tasks):
+    with changed_settings(spark, small_tasks):
         joined = invoice_allocations(books.replacing(allocations=allocations))
         joined.toArrow()
         assert "skew=true" in plan_of(joined)

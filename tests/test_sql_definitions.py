@@ -1,35 +1,70 @@
 """Every job that has a SQL definition returns exactly what it states."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
-from tests.support import assert_matches_sql, write_tables
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, run_sql_definition, write_tables
 from tillbook import jobs
+from tillbook.session import changed_settings
 from tillbook.sql_definitions import has_sql_definition
 
 DEFINED = [name for name in jobs.__all__ if has_sql_definition(name)]
 
 
-@pytest.fixture(scope="module")
+@contextmanager
+def running_jobs(request, spark, source: str):
+    """The coming results of the jobs that a class has been asked to test. Tiny jobs are run side by side."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(lambda job: job(spark, source).toArrow(), getattr(jobs, name)) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_sample(request, spark, data_dir):
+    with running_jobs(request, spark, str(data_dir / "sf0.01")) as results:
+        yield results
+
+
+@pytest.fixture(scope="class")
+def on_messy(request, spark, messy_source):
+    with changed_settings(spark, AS_ON_A_CLUSTER), running_jobs(request, spark, messy_source) as results:
+        yield results
+
+
+@pytest.fixture(scope="class")
 def empty_source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {"branches": [{"name": "Idle"}]})
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, data_dir, name):
-    source = str(data_dir / "sf0.01")
-    assert_matches_sql(getattr(jobs, name)(spark, source), name, source)
+@pytest.fixture(scope="class")
+def on_empty(request, spark, empty_source):
+    with running_jobs(request, spark, empty_source) as results:
+        yield results
+
+
+class TestSampleTables:
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_job(self, on_sample, data_dir, name):
+        assert_same_rows(on_sample[name].result(), run_sql_definition(name, data_dir / "sf0.01"))
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_books(spark, messy_source, name):
-    assert_matches_sql(getattr(jobs, name)(spark, messy_source), name, messy_source)
+class TestMessyBooks:
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_job(self, on_messy, messy_source, name):
+        expected = run_sql_definition(name, messy_source)
+        assert expected.num_rows, "the messy books must give every job something to find"
+        assert_same_rows(on_messy[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", jobs.__all__)
-def test_on_empty_books(spark, empty_source, name):
-    result = getattr(jobs, name)(spark, empty_source)
-    if name in DEFINED:
-        assert_matches_sql(result, name, empty_source)
-    else:
-        assert result.isEmpty()
+class TestEmptyBooks:
+    @pytest.mark.parametrize("name", jobs.__all__)
+    def test_job(self, on_empty, empty_source, name):
+        if name in DEFINED:
+            assert_same_rows(on_empty[name].result(), run_sql_definition(name, empty_source))
+        else:
+            assert on_empty[name].result().num_rows == 0

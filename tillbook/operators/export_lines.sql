@@ -30,5 +30,6 @@ judged AS (
         END AS reason
     FROM fields
 )
-SELECT *, coalesce(reason, if(line_id = max(line_id) OVER (PARTITION BY name, reason), 'loaded', 'superseded')) AS status
+SELECT
+    *, coalesce(reason, if(line_id = max(line_id) OVER (PARTITION BY name, reason), 'loaded', 'superseded')) AS status
 FROM judged

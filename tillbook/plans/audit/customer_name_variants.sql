@@ -7,7 +7,8 @@ WITH used AS (
 standing (customer, channel) AS (
     VALUES
         ('Walk-in Customer', 'Counter Sales'), ('Home Sales Customer', 'Home Sales'),
-        ('HUNGER STATION', 'Online Sales'), ('KETA', 'Online Sales'), ('JAHEZ', 'Online Sales'), ('TO YOU', 'Online Sales')
+        ('HUNGER STATION', 'Online Sales'), ('KETA', 'Online Sales'),
+        ('JAHEZ', 'Online Sales'), ('TO YOU', 'Online Sales')
 ),
 spellings AS (
     SELECT

@@ -10,7 +10,9 @@ by_entry AS (SELECT invoice, sum(amount) AS allocated FROM ${invoice_allocations
 valued AS (
     SELECT
         invoice, pos_profile, total,
-        any_value(coalesce(allocated * coalesce(n_modes, 1), till_sum - change * n_cash_modes, total)) AS precedence_amount,
+        any_value(
+            coalesce(allocated * coalesce(n_modes, 1), till_sum - change * n_cash_modes, total)
+        ) AS precedence_amount,
         sum(CASE
             WHEN returned OR mode IS NULL THEN total
             WHEN starts_with(mode, 'Cash') THEN paid - change - noncash

@@ -1,5 +1,7 @@
 WITH sales AS (
-    SELECT invoice, posting_date, month, channel, total - paid + change AS owed, unnest([0, 7, 14, 30, 60, 90]) AS within_days
+    SELECT
+        invoice, posting_date, month, channel, total - paid + change AS owed,
+        unnest([0, 7, 14, 30, 60, 90]) AS within_days
     FROM ${submitted_invoices}
     WHERE NOT returned AND posting_date IS NOT NULL AND total - paid + change > 0
 ),

@@ -1,6 +1,7 @@
 WITH dated AS (FROM ${submitted_invoices} WHERE posting_date IS NOT NULL),
 movements AS (
-    SELECT pos_profile, posting_date AS moved_on, sum(total - paid + change) AS given, 0 AS taken FROM dated GROUP BY ALL
+    SELECT pos_profile, posting_date AS moved_on, sum(total - paid + change) AS given, 0 AS taken
+    FROM dated GROUP BY ALL
     UNION ALL
     SELECT pos_profile, entry_date, 0, sum(amount) FROM ${invoice_allocations} JOIN dated USING (invoice) GROUP BY ALL
 ),

@@ -1,7 +1,9 @@
 WITH tenders AS (
     SELECT
         i.*,
-        (SELECT coalesce(sum(amount), 0) FROM till_payments WHERE parent = invoice AND mode_of_payment = 'Card') AS card,
+        (
+            SELECT coalesce(sum(amount), 0) FROM till_payments WHERE parent = invoice AND mode_of_payment = 'Card'
+        ) AS card,
         invoice IN (SELECT parent FROM till_payments WHERE starts_with(mode_of_payment, 'Cash')) AS has_cash,
         if(customer IS NULL, 'nobody', channel) AS side
     FROM ${submitted_invoices} i

@@ -1,5 +1,8 @@
 SELECT
     request_id, report, requested_by,
-    if(report IN ('collection_ledger', 'collection_by_precedence', 'pos_tender_tree'), 'no_branch', 'unknown_report') AS reason
+    CASE
+        WHEN report IN ('collection_ledger', 'collection_by_precedence', 'pos_tender_tree') THEN 'no_branch'
+        ELSE 'unknown_report'
+    END AS reason
 FROM report_requests
 ANTI JOIN ${report_request_scopes} USING (request_id)

@@ -9,7 +9,8 @@ candidates AS (
 selected AS (
     SELECT request_id, invoice, returned, total
     FROM candidates
-    WHERE if(report IN ('invoice_register', 'pos_tender_tree'), posting_date, posted_at) BETWEEN window_start AND window_end
+    WHERE if(report IN ('invoice_register', 'pos_tender_tree'), posting_date, posted_at)
+          BETWEEN window_start AND window_end
       AND (report <> 'pos_tender_tree' OR is_pos = 1)
 )
 SELECT

@@ -18,5 +18,8 @@ figures AS (
     GROUP BY branch, day
 )
 SELECT
-    *, 1 + (SELECT count(*) FROM figures o WHERE o.business_date = f.business_date AND o.net_sales > f.net_sales)::INT AS day_rank
+    *,
+    1 + (
+        SELECT count(*) FROM figures o WHERE o.business_date = f.business_date AND o.net_sales > f.net_sales
+    )::INT AS day_rank
 FROM figures f

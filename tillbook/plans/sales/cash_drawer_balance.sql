@@ -10,8 +10,9 @@ WITH movements AS (
     WHERE posted_at IS NOT NULL
 ),
 readings AS (
-    SELECT *, sum(movement) OVER (PARTITION BY pos_profile, business_date ORDER BY posted_at, invoice)::DECIMAL(28, 2) AS balance
+    SELECT *, (sum(movement) OVER drawer)::DECIMAL(28, 2) AS balance
     FROM movements
+    WINDOW drawer AS (PARTITION BY pos_profile, business_date ORDER BY posted_at, invoice)
 )
 SELECT
     pos_profile, business_date, count(*) AS n_invoices, last(balance ORDER BY posted_at, invoice) AS closing,

@@ -12,7 +12,7 @@ from tillbook.operators.payments import own_till_rows
 from tillbook.session import concurrently, output_folder
 from tillbook.sources.books import Source, open_books
 from tillbook.sources.store import StoredTable
-from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
+from tillbook.streaming.runner import CATCH_UP, Pace, run_aggregate, run_stream
 
 DAY_SALES_SCHEMA = (
     "pos_profile string, business_date date, channel string, n_invoices bigint, sales_total decimal(28,2), "
@@ -47,13 +47,7 @@ def stream_business_day_sales(
             sum_or_zero("abs(total)", where="is_return").alias("returns_total"),
         )
     )
-
-    def store(updated: DataFrame, _: int) -> None:
-        # The rows are whole totals, so storing a replayed batch again does no harm. It must not be skipped:
-        # the stream's own state is saved only by computing it.
-        table.merge(updated)
-
-    run_stream(totals, folder, store, pace, mode="update")
+    run_aggregate(totals, folder, table, pace)
     return table.read()
 
 
@@ -95,12 +89,14 @@ def stream_tender_totals(
         waited = waiting.rows_for(batch)
         known = union_all(new_invoices, invoice_hours.rows_for(new_sums))
         sums = materialize(union_all(new_sums, waited).join(known, "invoice", "left"))
-        matched = sums.where("hour_start IS NOT NULL").groupBy(*totals.key).agg(*sums_or_zero("n_rows", "amount"))
+        takings = sums_or_zero("n_rows", "amount")
+        matched = sums.where("hour_start IS NOT NULL").groupBy(*totals.key).agg(*takings)
+        unmatched = sums.where("hour_start IS NULL").groupBy("invoice", "mode_of_payment").agg(*takings)
         concurrently(
             spark,
             [
                 lambda: invoice_hours.merge(new_invoices),
-                lambda: waiting.merge(sums.where("hour_start IS NULL"), clearing=waited),
+                lambda: waiting.merge(unmatched, clearing=waited),
                 lambda: totals.add(matched),
             ],
         )

@@ -4,8 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.operators.frames import empty_frame
+from tillbook.session import changed_settings
+from tillbook.sources.store import StoredTable
+
+MAX_STATE_STORES = 16
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -23,9 +30,7 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(
-    rows: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], pace: Pace, mode: str = "append"
-) -> None:
+def run_stream(rows: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Feed each batch of `rows` to `on_batch`, keeping the stream's position in `folder` beside its tables.
 
     After a stop, the last batch may be given again with the same rows and number.
@@ -33,14 +38,31 @@ def run_stream(
     # A batch belongs to the stream's own copy of the session, which may have adaptive execution off. A union
     # takes the session of its left side, so this hands the batch back to the caller's, where hot keys are split.
     no_rows = empty_frame(rows.sparkSession, rows.schema.toNullable().toDDL())
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: on_batch(no_rows.union(batch), batch_id))
+    _wait_for(_start(writer, folder, pace))
+
+
+def run_aggregate(totals: DataFrame, folder: str, table: StoredTable, pace: Pace) -> None:
+    """Keep `table` equal to a streaming aggregate with few groups, by merging in those that a batch updates.
+
+    The rows are whole totals, so merging a replayed batch again does no harm. It must not be skipped, since
+    the stream's own state is saved only by computing it.
+    """
+    spark = totals.sparkSession
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda updated, _: table.merge(updated))
+    # The stream keeps one state store for each shuffle partition that the session has as it first starts.
+    state_stores = min(int(spark.conf.get(_PARTITIONS)), MAX_STATE_STORES)
+    with changed_settings(spark, {_PARTITIONS: str(state_stores)}):
+        query = _start(writer, folder, pace)
+    _wait_for(query)
+
+
+def _start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda batch, batch_id: on_batch(no_rows.union(batch), batch_id))
-        .trigger(**trigger)
-        .start()
-    )
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
