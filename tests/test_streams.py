@@ -1,5 +1,6 @@
 """Streams fed in shuffled batches, with stops between and inside them."""
 
+import os
 import random
 from datetime import datetime
 from threading import Lock
@@ -74,6 +75,14 @@ def test_a_late_invoice_joins_two_shifts(spark, tmp_path):
     ]
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    source, output = Shop().invoice("I1", 1).write(tmp_path / "source"), str(tmp_path / "out")
+    jobs.stream_business_day_sales(spark, source, output)
+    add_file(source, "invoices", [invoice_row("I2", 2)])
+    os.utime(f"{source}/invoices.parquet/1.parquet", (1_000_000, 1_000_000))
+    assert [row["sales_total"] for row in dicts(jobs.stream_business_day_sales(spark, source, output))] == [3]
+
+
 def test_till_rows_wait_only_until_their_invoice_arrives(spark, tmp_path):
     shop = Shop().invoice("I1", 30, [("Cash", 10), ("Cash", 20)])
     invoices = shop.tables.pop("invoices")

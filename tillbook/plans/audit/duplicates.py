@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.business_time import is_timed, microseconds, posting_instant, whole_seconds
 from tillbook.functions.money import sums_or_zero
-from tillbook.operators.frames import exprs, join_null_safe, shaped
+from tillbook.operators.frames import exprs, join_null_safe, shaped, union_all
 from tillbook.operators.invoices import submitted_invoices, submitted_sales, timed
 from tillbook.operators.materialize import broadcast_if_small, materialize
 from tillbook.operators.ordered import last_before
@@ -70,19 +70,24 @@ def duplicate_payment_suspects(spark: SparkSession, source: Source, within_days:
 def return_sale_matching(spark: SparkSession, source: Source, within_days: int = 14) -> DataFrame:
     """Each return with the latest recent sale of the same branch, customer and amount, if there is one.
 
-    Sales and returns are laid on one timeline, on which each return looks back to the last sale.
+    The returns and the sales that are like one of them are laid on a timeline, on which each return looks
+    back to the last sale.
     """
-    timeline = (
+    alike = ["pos_profile", "customer", "refund"]
+    invoices = (
         submitted_invoices(open_books(spark, source))
-        .withColumn("posted_at", F.when(is_timed(), posting_instant()))
-        .where("is_return OR (grand_total >= 0 AND pos_profile IS NOT NULL AND customer IS NOT NULL)")
-        .selectExpr("invoice", "pos_profile", "customer", "abs(grand_total) AS refund", "posted_at", "is_return")
+        .where("is_return OR grand_total >= 0")
+        .withColumns({"posted_at": F.when(is_timed(), posting_instant()), "refund": F.abs("grand_total")})
+        .selectExpr("invoice", "is_return", "posted_at", *alike)
     )
+    returns = materialize(invoices.where("is_return"))
+    returned = broadcast_if_small(returns.select(alike).distinct())
+    sales = invoices.where("NOT is_return").join(returned, alike, "left_semi")
     is_recent = microseconds("last_sale.posted_at", "posted_at") <= within_days * 86_400_000_000
     matched = (
         last_before(
-            timeline,
-            keys=["pos_profile", "customer", "refund"],
+            union_all(returns, sales),
+            keys=alike,
             order=["posted_at", "is_return", "invoice"],
             last_sale="if(is_return, NULL, struct(invoice, posted_at))",
         )

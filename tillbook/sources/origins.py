@@ -86,6 +86,8 @@ class Folder(Origin):
 
     def stream(self, spark: SparkSession, table: str, files_per_batch: int | None) -> DataFrame:
         reader = spark.readStream.format(self.file_format).options(**FILE_FORMATS[self.file_format])
+        # By default a stream ignores a file that is dated a week before the newest one it has seen.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self._path(table)
