@@ -75,6 +75,20 @@ def test_a_late_invoice_joins_two_shifts(spark, tmp_path):
     ]
 
 
+def test_an_advance_reopens_when_its_last_invoice_is_cancelled(spark, tmp_path):
+    shop = Shop().order("SO1").invoice("I1", 30).invoice("I2", 20).invoice("alone", 7, pos_profile="Doha")
+    shop.entry("P1", "Cash").pays("I1", 30, citing="SO1").pays("I2", 20, citing="SO1").prepays("SO1", 400)
+    source, output = shop.write(tmp_path / "source"), str(tmp_path / "out")
+
+    def totals_after(*changes: dict) -> dict:
+        add_file(source, "invoice_changes", list(changes))
+        return {row["branch"]: row["total"] for row in dicts(jobs.stream_daily_close(spark, source, output))}
+
+    assert totals_after(invoice_row("I1", 30, docstatus=2, change_id=1, op="upsert")) == {"Saihat": 20, "Doha": 7}
+    deletes = [{"change_id": 2, "op": "delete", "name": "I2"}, {"change_id": 3, "op": "delete", "name": "alone"}]
+    assert totals_after(*deletes) == {"Saihat": 400}
+
+
 def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
     source, output = Shop().invoice("I1", 1).write(tmp_path / "source"), str(tmp_path / "out")
     jobs.stream_business_day_sales(spark, source, output)

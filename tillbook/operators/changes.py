@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.materialize import Sized
 from tillbook.sources.schemas import INVOICE_COLUMNS
 
 IS_DELETE = "op = 'delete'"
@@ -36,10 +37,10 @@ def upserted_invoices(changes: DataFrame) -> DataFrame:
     return changes.where(f"NOT {IS_DELETE}").selectExpr(*INVOICE_COLUMNS)
 
 
-def apply_changes(invoices: DataFrame, latest: DataFrame) -> DataFrame:
+def apply_changes(invoices: DataFrame, latest: Sized) -> DataFrame:
     """The invoices as they stand after their `latest_changes`."""
-    untouched = invoices.selectExpr(*INVOICE_COLUMNS).join(latest.select("name"), "name", "left_anti")
-    return untouched.unionByName(upserted_invoices(latest))
+    untouched = invoices.selectExpr(*INVOICE_COLUMNS).join(latest.join_side, "name", "left_anti")
+    return untouched.unionByName(upserted_invoices(latest.rows))
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,14 +1,19 @@
-"""Daily closes: the ledger's summary for every branch and business day at once."""
+"""Daily closes: the ledger's summary for every branch and business day at once.
+
+Beside the columns of `CLOSE_SCHEMA`, a close has `n_lines`, the number of ledger lines behind it.
+"""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.business_time import in_period, is_timed, report_dates
 from tillbook.functions.labels import ledger_bucket
-from tillbook.operators.frames import shaped, union_all
-from tillbook.operators.invoices import of_listed_branches, submitted_invoices
+from tillbook.functions.money import sums_or_zero
+from tillbook.operators.changes import apply_changes
+from tillbook.operators.frames import union_all
 from tillbook.operators.ledger import (
     LEDGER_INPUTS,
     advances_applied,
@@ -18,12 +23,15 @@ from tillbook.operators.ledger import (
     open_lines,
     tender_lines,
 )
-from tillbook.operators.materialize import broadcast_if_small, materialize
-from tillbook.operators.payments import with_payments_of
+from tillbook.operators.materialize import Sized, among, materialize, names_in, sized
+from tillbook.operators.payments import invoice_allocation_rows, with_payments_of
 from tillbook.operators.scope import EVERY_BRANCH, BranchScope
-from tillbook.operators.tree import collection_totals
+from tillbook.operators.tree import collection_totals, with_vat
 from tillbook.periods import Period
+from tillbook.rules import Rules
+from tillbook.session import concurrently
 from tillbook.sources.books import Books
+from tillbook.sources.schemas import SALES_INVOICE, SALES_ORDER
 
 CLOSE_KEY = ["branch", "business_date"]
 CLOSE_SCHEMA = (
@@ -31,42 +39,90 @@ CLOSE_SCHEMA = (
     "total_without_vat decimal(28,2), vat decimal(28,2), total decimal(28,2)"
 )
 
+# The figures of a close that are plain sums over its lines. VAT is rounded, so it is not.
+_ADDITIVE = ("n_lines", "total_cash", "total_card", "total")
+
 
-def closes_of_period(books: Books, period: Period | None) -> DataFrame:
+def closes_of_period(books: Books, period: Period | None = None) -> DataFrame:
     """The close of every listed branch and day in the period (or at all) that has a ledger line."""
-    closes = _closes(books, _daily_scope(books, period))
+    closes = _totals(_daily_lines(books, _daily_scope(books, period)), books.rules)
     return closes.where(in_period("business_date", period)) if period else closes
 
 
-def closes_of_days(books: Books, days: DataFrame) -> DataFrame:
+def touched_days(books: Books, invoice_rows: DataFrame) -> Sized:
+    """Each `branch` and `business_date` whose close takes one of these rows of the invoice table."""
+    invoices = _daily_scope(books.replacing(invoices=invoice_rows)).invoices
+    return sized(invoices.selectExpr("branch", "explode(days) AS business_date").distinct())
+
+
+def closes_of_days(books: Books, days: Sized) -> DataFrame:
     """The closes of the `touched_days` only. Other days' invoices and payments are dropped at the scan."""
-    scope = _daily_scope(books, None)
-    posted_on = days.selectExpr("branch", "explode(array(business_date, business_date + 1)) AS posting_date")
+    scope = _daily_scope(books)
+    posted_on = days.join_side.selectExpr("branch", "explode(array(business_date, business_date + 1)) AS posting_date")
     invoices = materialize(
         scope.invoices.join(posted_on, ["branch", "posting_date"], "left_semi").selectExpr(*LEDGER_INPUTS, "days")
     )
     scope = replace(scope, books=with_payments_of(books, invoices), invoices=invoices)
-    return _closes(books, scope).join(days, CLOSE_KEY, "left_semi")
+    return _totals(_daily_lines(books, scope), books.rules).join(days.join_side, CLOSE_KEY, "left_semi")
 
 
-def touched_days(books: Books, invoice_rows: DataFrame) -> DataFrame:
-    """Each `branch` and `business_date` whose close takes one of these rows of the invoice table."""
-    invoices = of_listed_branches(submitted_invoices(books.replacing(invoices=invoice_rows)), books)
-    days = invoices.where(is_timed()).select(
-        "branch", F.explode(report_dates(books.rules.branch_cutoff)).alias("business_date")
+def close_movements(books: Books, changes: Sized) -> DataFrame:
+    """What the `latest_changes` of some invoices add to each close, or take from it.
+
+    The work is in proportion to the changes, however busy their days: only the part of the books that they
+    can affect is closed, once before and once after them.
+    """
+    affected = _affected_books(books, changes)
+    changed = affected.replacing(invoices=apply_changes(affected.table("invoices"), changes))
+    before, after = concurrently(
+        books.spark,
+        [lambda: materialize(closes_of_period(affected)), lambda: materialize(closes_of_period(changed))],
     )
-    return broadcast_if_small(days.distinct())
+    return union_all(after, before.selectExpr(*CLOSE_KEY, *[f"-{name} AS {name}" for name in _ADDITIVE]))
+
 
+def moved_closes(closes: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
+    """The closes after their `close_movements`. A day that has lost its last line has none."""
+    totals = union_all(closes, movements).groupBy(CLOSE_KEY).agg(*sums_or_zero(*_ADDITIVE))
+    return with_vat(totals, rules).where("n_lines > 0")
 
-def _daily_scope(books: Books, period: Period | None) -> BranchScope:
+
+def _affected_books(books: Books, changes: Sized) -> Books:
+    """The books cut down to the changed invoices, their payments and the advances that they draw on.
+
+    Whether such an advance is open also depends on the other invoices that draw on it, so those are kept too.
+    """
+    citing = invoice_allocation_rows(books).where("sales_order IS NOT NULL").withColumnRenamed("invoice", "name")
+    entries = names_in(citing.join(changes.join_side, "name", "left_semi"), "entry")
+    invoices = names_in(union_all(changes.rows, among(citing, "entry", entries)), "name")
+
+    allocations = books.table("allocations")
+    to_invoices = among(allocations.where(f"reference_doctype = '{SALES_INVOICE}'"), "reference_name", invoices)
+    to_orders = among(allocations.where(f"reference_doctype = '{SALES_ORDER}'"), "parent", entries)
+    allocations = materialize(to_invoices.union(to_orders))
+    documents = names_in(allocations, "parent", "reference_name", "advance_voucher_no")
+    tables = {
+        "invoices": among(books.table("invoices"), "name", invoices),
+        "till_payments": among(books.table("till_payments"), "parent", invoices),
+        "payment_entries": among(books.table("payment_entries"), "name", documents),
+        "sales_orders": among(books.table("sales_orders"), "name", documents),
+    }
+    stored = concurrently(books.spark, [partial(materialize, rows) for rows in tables.values()])
+    return books.replacing(allocations=allocations, **dict(zip(tables, stored)))
+
+
+def _daily_scope(books: Books, period: Period | None = None) -> BranchScope:
     """The ledger's scope, with the one or two `days` that take each invoice."""
     scope = ledger_scope(books, period, EVERY_BRANCH)
     invoices = scope.invoices.where(is_timed()).withColumn("days", report_dates(books.rules.branch_cutoff))
     return replace(scope, invoices=invoices)
 
 
-def _closes(books: Books, scope: BranchScope) -> DataFrame:
-    """Each invoice is settled once, and its lines then go to each of its days."""
+def _daily_lines(books: Books, scope: BranchScope) -> DataFrame:
+    """The ledger lines of each day: those of the scope's invoices, and the books' open advances.
+
+    Each invoice is settled once, and its lines then go to each of its days.
+    """
     applied = materialize(advances_applied(scope, "days"))
     applied_by_day = applied.selectExpr("*", "explode(days) AS business_date")
     received = advances_received(books, scope.warehouses).selectExpr("*", "entry_date AS business_date")
@@ -75,5 +131,8 @@ def _closes(books: Books, scope: BranchScope) -> DataFrame:
         applied_lines(applied_by_day),
         open_lines(received.where("business_date IS NOT NULL"), applied_by_day, CLOSE_KEY),
     ]
-    amounts = union_all(*[kind.selectExpr(*CLOSE_KEY, "label", "amount") for kind in lines])
-    return shaped(collection_totals(amounts, CLOSE_KEY, ledger_bucket("label"), books.rules), CLOSE_SCHEMA)
+    return union_all(*[kind.selectExpr(*CLOSE_KEY, "label", "amount", "1 AS n_lines") for kind in lines])
+
+
+def _totals(lines: DataFrame, rules: Rules) -> DataFrame:
+    return collection_totals(lines, CLOSE_KEY, ledger_bucket("label"), rules, *sums_or_zero("n_lines"))

@@ -1,5 +1,7 @@
 """Computing a result once for several readers, and broadcasting it only if it proves small."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -8,6 +10,17 @@ from tillbook.session import shared_folder
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+class Sized(NamedTuple):
+    """Materialized `rows`, and the same rows as a `join_side` that is broadcast if they are small.
+
+    Larger ones are joined by a shuffle. Being materialized, they then meet the other side as a bare
+    shuffle, which is the only shape of join whose hot keys adaptive execution can split.
+    """
+
+    rows: DataFrame
+    join_side: DataFrame
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared checkpoint folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -21,13 +34,24 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     return materialize(observed), observation.get
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize a table of plain columns and mark it for broadcast if its measured size allows.
-
-    A larger one is joined by a shuffle. Being materialized, it then meets the other side as a bare
-    shuffle, which is the only shape of join whose hot keys adaptive execution can split.
-    """
+def sized(rows: DataFrame) -> Sized:
+    """Materialize a table of plain columns, and measure its bytes on the way."""
     widths = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([str(16 * len(rows.columns)), *widths])
     stored, measured = materialize_measured(rows, size=f"coalesce(sum({row_bytes}), 0)")
-    return F.broadcast(stored) if measured["size"] <= MAX_BROADCAST_BYTES else stored
+    return Sized(stored, F.broadcast(stored) if measured["size"] <= MAX_BROADCAST_BYTES else stored)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """`sized`, for a table that is only ever joined."""
+    return sized(rows).join_side
+
+
+def names_in(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some text columns, held ready for `among`."""
+    return broadcast_if_small(rows.selectExpr(f"explode(array({', '.join(columns)})) AS _wanted").distinct())
+
+
+def among(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """The rows whose `column` is one of `names_in`. Few names pick them out at the scan, without a shuffle."""
+    return rows.join(names, F.expr(f"{column} = _wanted"), "left_semi")

@@ -8,7 +8,7 @@ hot keys (one payout can cover a platform's whole month) adaptive execution spli
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.materialize import broadcast_if_small
+from tillbook.operators.materialize import among, broadcast_if_small, names_in
 from tillbook.rules import CASH
 from tillbook.sources.books import Books
 from tillbook.sources.schemas import SALES_INVOICE, SALES_ORDER, SUBMITTED
@@ -42,8 +42,8 @@ def submitted_entries(books: Books) -> DataFrame:
     )
 
 
-def invoice_allocations(books: Books) -> DataFrame:
-    """Each `amount` that a submitted entry gives to an `invoice`, with the entry's columns.
+def invoice_allocation_rows(books: Books) -> DataFrame:
+    """Each `amount` that an `entry` of any status gives to an `invoice`.
 
     `sales_order` is the order on which the money was first paid as an advance, if the allocation cites one.
     """
@@ -56,10 +56,14 @@ def invoice_allocations(books: Books) -> DataFrame:
             "allocated_amount AS amount",
             f"if(advance_voucher_type = '{SALES_ORDER}', advance_voucher_no, NULL) AS sales_order",
         )
-        .join(submitted_entries(books), "entry")
     )
 
 
+def invoice_allocations(books: Books) -> DataFrame:
+    """The `invoice_allocation_rows` of submitted entries, of any date or direction, with the entry's columns."""
+    return invoice_allocation_rows(books).join(submitted_entries(books), "entry")
+
+
 def order_allocations(books: Books) -> DataFrame:
     """Each `amount` that a submitted entry holds on a `sales_order`, with the entry's columns."""
     return (
@@ -108,13 +112,13 @@ def with_payments_of(books: Books, invoices: DataFrame) -> Books:
 
     For a small share of the invoices, this drops all other payments and entries at the scan, unshuffled.
     """
-    wanted = broadcast_if_small(invoices.selectExpr("invoice AS wanted"))
+    wanted = names_in(invoices, "invoice")
 
     def their_till_rows() -> DataFrame:
-        return books.table("till_payments").join(wanted, F.expr("parent = wanted"), "left_semi")
+        return among(books.table("till_payments"), "parent", wanted)
 
     def their_allocations() -> DataFrame:
         to_invoices = books.table("allocations").where(f"reference_doctype = '{SALES_INVOICE}'")
-        return broadcast_if_small(to_invoices.join(wanted, F.expr("reference_name = wanted"), "left_semi"))
+        return broadcast_if_small(among(to_invoices, "reference_name", wanted))
 
     return books.replacing(till_payments=their_till_rows, allocations=their_allocations)

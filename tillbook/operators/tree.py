@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import mode_label, short_mode
 from tillbook.functions.money import included_vat, sum_or_zero
 from tillbook.operators.frames import exprs, shaped, sorted_by, union_all
-from tillbook.operators.materialize import broadcast_if_small
+from tillbook.operators.materialize import Sized, sized
 from tillbook.rules import CARD, CASH, Rules
 
 TREE_SCHEMA = (
@@ -53,15 +53,15 @@ def mode_groups(items: DataFrame) -> DataFrame:
     )
 
 
-def number_groups(groups: DataFrame, order: Sequence[str] = ("label",)) -> DataFrame:
+def number_groups(groups: DataFrame, order: Sequence[str] = ("label",)) -> Sized:
     """Add `group_ord`, from 1 within each tree, and hold the groups ready to be joined to their lines."""
     place = F.row_number().over(Window.partitionBy("branch").orderBy(*order))
-    return broadcast_if_small(groups.withColumn("group_ord", place))
+    return sized(groups.withColumn("group_ord", place))
 
 
-def drill_keys(groups: DataFrame) -> DataFrame:
+def drill_keys(groups: Sized) -> DataFrame:
     """`mode_groups` with their short mode as `mode`, to be joined to the items that they list."""
-    return groups.selectExpr("* EXCEPT (amount, short_mode)", "short_mode AS mode")
+    return groups.join_side.selectExpr("* EXCEPT (amount, short_mode)", "short_mode AS mode")
 
 
 def collection_totals(
@@ -77,12 +77,16 @@ def collection_totals(
             sum_or_zero("amount").alias("total"),
             *also,
         )
-        .withColumn("vat", included_vat("total", rules))
-        .selectExpr("*", "total - vat AS total_without_vat")
+        .transform(with_vat, rules)
     )
 
 
-def summary_rows(groups: DataFrame, branches: DataFrame, bucket: Column, rules: Rules) -> DataFrame:
+def with_vat(totals: DataFrame, rules: Rules) -> DataFrame:
+    """Split each `total` into `vat` and `total_without_vat`."""
+    return totals.withColumn("vat", included_vat("total", rules)).selectExpr("*", "total - vat AS total_without_vat")
+
+
+def summary_rows(groups: Sized, branches: DataFrame, bucket: Column, rules: Rules) -> DataFrame:
     """The five rows that end the tree of each of `branches`, numbered on from its groups; zero if it has none."""
     figures = {
         TOTAL_CASH: "total_cash",
@@ -92,15 +96,16 @@ def summary_rows(groups: DataFrame, branches: DataFrame, bucket: Column, rules:
         TOTAL: "total",
     }
     rows = ", ".join(f"struct('{caption}' AS name, {figure} AS amount)" for caption, figure in figures.items())
+    amounts = union_all(groups.rows, branches)
     return (
-        collection_totals(union_all(groups, branches), ["branch"], bucket, rules, F.expr("count(label) AS n_groups"))
+        collection_totals(amounts, ["branch"], bucket, rules, F.expr("count(label) AS n_groups"))
         .selectExpr("branch", "n_groups", f"posexplode(array({rows})) AS (place, figure)")
         .selectExpr("branch", "int(n_groups + place + 1) AS group_ord", "figure.*")
     )
 
 
 def tree_rows(
-    groups: DataFrame, lines: DataFrame, summary: DataFrame | None = None, name_label: str = TREE_LABELS["name"]
+    groups: Sized, lines: DataFrame, summary: DataFrame | None = None, name_label: str = TREE_LABELS["name"]
 ) -> DataFrame:
     """The labelled rows of the trees, in no order yet.
 
@@ -109,7 +114,7 @@ def tree_rows(
     """
     shared = ["branch", "group_ord", "CAST(amount AS decimal(28,2)) AS amount"]
     rows = [
-        groups.selectExpr(*shared, "'group' AS row_kind", "0 AS indent", "label AS name"),
+        groups.rows.selectExpr(*shared, "'group' AS row_kind", "0 AS indent", "label AS name"),
         lines.selectExpr(*shared, "'line' AS row_kind", "1 AS indent", "name", "label AS parent", "invoice"),
     ]
     if summary is not None:

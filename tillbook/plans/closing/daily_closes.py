@@ -6,7 +6,7 @@ from tillbook.functions.business_time import in_period
 from tillbook.operators.changes import apply_changes, differences, latest_changes, new_rows, upserted_invoices
 from tillbook.operators.closes import CLOSE_KEY, CLOSE_SCHEMA, closes_of_days, closes_of_period, touched_days
 from tillbook.operators.frames import shaped
-from tillbook.operators.materialize import broadcast_if_small, materialize
+from tillbook.operators.materialize import materialize, sized
 from tillbook.periods import DateLike, Period
 from tillbook.session import output_folder
 from tillbook.sources.books import Books, Source, open_books
@@ -28,7 +28,7 @@ def daily_close(
     With dates, only those days are closed again and replaced. The whole stored table is returned.
     """
     books = open_books(spark, source)
-    table = closes_table(spark, output_folder(spark, output, "daily_close"))
+    table = _closes_table(spark, output_folder(spark, output, "daily_close"))
     if from_date or to_date:
         period = Period.of(from_date, to_date)
         stale = table.read().where(in_period("business_date", period))
@@ -45,15 +45,17 @@ def daily_close_restatement(spark: SparkSession, source: Source, output: str | N
     yet, those from before the changes are stored first. A rerun finds nothing left to restate.
     """
     books = open_books(spark, source)
-    table = closes_table(spark, output_folder(spark, output, "daily_close_restatement"))
+    table = _closes_table(spark, output_folder(spark, output, "daily_close_restatement"))
     if not table.exists():
         close_all_days(books, table)
 
     invoices, changes = books.table("invoices"), books.table("invoice_changes")
-    latest = broadcast_if_small(latest_changes(changes))
-    days = touched_days(books, invoices.join(latest, "name", "left_semi").unionByName(upserted_invoices(changes)))
+    latest = sized(latest_changes(changes))
+    originals = invoices.join(latest.join_side, "name", "left_semi")
+    days = touched_days(books, originals.unionByName(upserted_invoices(changes)))
+    stored = table.read().join(days.join_side, CLOSE_KEY, "left_semi")
     restated = closes_of_days(books.replacing(invoices=apply_changes(invoices, latest)), days)
-    moved = materialize(differences(table.read().join(days, CLOSE_KEY, "left_semi"), restated, CLOSE_KEY))
+    moved = materialize(differences(stored, shaped(restated, CLOSE_SCHEMA), CLOSE_KEY))
     table.merge(new_rows(moved), clearing=moved)
 
     shown = {"cash": "total_cash", "card": "total_card", "total": "total"}
@@ -68,12 +70,11 @@ def daily_close_restatement(spark: SparkSession, source: Source, output: str | N
     )
 
 
-def closes_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The table of closes in an output folder, which the batch jobs and the stream can share."""
+def _closes_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/closes", CLOSE_SCHEMA, key=CLOSE_KEY, partition_by=["business_date"])
 
 
 def close_all_days(books: Books, table: StoredTable) -> None:
     """Replace the table. A day has one row per branch, so each day is written as one file."""
     writers = books.spark.sparkContext.defaultParallelism
-    table.replace(closes_of_period(books, None).repartition(writers, "business_date"))
+    table.replace(closes_of_period(books).repartition(writers, "business_date"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.changes import differences, latest_changes, new_rows, upserted_invoices
-from tillbook.operators.materialize import broadcast_if_small, materialize
+from tillbook.operators.materialize import materialize
 from tillbook.operators.payments import with_payments_of
 from tillbook.operators.registers import RegisterLayout, register_rows
 from tillbook.operators.scope import pooled_scope
@@ -32,10 +32,10 @@ def register_refresh(
     if not table.exists():
         table.replace(_register(books, period))
 
-    latest = broadcast_if_small(latest_changes(books.table("invoice_changes")))
+    latest = materialize(latest_changes(books.table("invoice_changes")))
     touched = latest.selectExpr("name AS invoice")
     refreshed = _register(with_payments_of(books, touched).replacing(invoices=upserted_invoices(latest)), period)
-    changed = materialize(differences(table.read().join(touched, "invoice", "left_semi"), refreshed, ["invoice"]))
+    changed = materialize(differences(table.rows_for(touched), refreshed, ["invoice"]))
     table.merge(new_rows(changed), clearing=changed)
     return changed.selectExpr(
         "invoice",

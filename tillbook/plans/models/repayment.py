@@ -11,7 +11,7 @@ from tillbook.functions.business_time import in_period
 from tillbook.functions.classify import is_named_customer
 from tillbook.operators.frames import exprs, shaped
 from tillbook.operators.invoices import submitted_sales
-from tillbook.operators.materialize import broadcast_if_small, materialize_measured
+from tillbook.operators.materialize import materialize_measured, sized
 from tillbook.operators.payments import allocated_by_day
 from tillbook.periods import DateLike, Period, as_date
 from tillbook.sources.books import Books, Source, open_books
@@ -85,13 +85,13 @@ def _credit_sales(books: Books, is_wanted: Column) -> DataFrame:
 
 def _with_records(sales: DataFrame) -> DataFrame:
     """Add the smoothed shares of the customer's other examples that were slow and late, and a `weight`."""
-    customers = broadcast_if_small(
+    customers = sized(
         sales.where("is_example")
         .groupBy("customer")
         .agg(*exprs("count(*) AS n_sales", *[f"count_if(is_{outcome}) AS n_{outcome}" for outcome in OUTCOME_DAYS]))
         .selectExpr("*", f"least(1, {MAX_CUSTOMER_WEIGHT}BD / n_sales) AS weight")
     )
-    chain_rates = customers.selectExpr(
+    chain_rates = customers.rows.selectExpr(
         *[f"coalesce((sum(weight * n_{name}) + 1) / (sum(weight * n_sales) + 2), 0.5)" for name in OUTCOME_DAYS]
     ).first()
     records = [
@@ -99,7 +99,7 @@ def _with_records(sales: DataFrame) -> DataFrame:
             / (coalesce(n_sales, 0) - int(is_example) + {PRIOR_SALES}) AS {outcome}_record"""
         for outcome, rate in zip(OUTCOME_DAYS, chain_rates)
     ]
-    return sales.join(customers, "customer", "left").selectExpr("*", *records)
+    return sales.join(customers.join_side, "customer", "left").selectExpr("*", *records)
 
 
 def _off_the_ends(rate: float) -> float:

@@ -50,11 +50,10 @@ def ledger_tree(books: Books, period: Period, branch: OneBranch) -> DataFrame:
         )
     )
     groups = number_groups(lines.groupBy("branch", "label").agg(F.expr("sum(amount) AS amount")))
+    numbered = lines.join(groups.join_side.drop("amount"), ["branch", "label"])
     return tree_rows(
         groups,
-        lines.join(groups.drop("amount"), ["branch", "label"]).selectExpr(
-            "*", "if(is_invoice, name, NULL) AS invoice"
-        ),
+        numbered.selectExpr("*", "if(is_invoice, name, NULL) AS invoice"),
         summary_rows(groups, scope.branches, ledger_bucket("label"), books.rules),
         name_label="Sales Type / Mode / Doc",
     )

@@ -6,7 +6,7 @@ from tillbook.functions.classify import starts_with_cash
 from tillbook.functions.labels import mode_bucket
 from tillbook.operators.frames import exprs, one_row, repeat_rows, shaped, union_all
 from tillbook.operators.invoices import with_channel
-from tillbook.operators.materialize import materialize
+from tillbook.operators.materialize import Sized, materialize
 from tillbook.operators.payments import till_rows
 from tillbook.operators.scope import ManyBranches, Scope, pooled_scope
 from tillbook.operators.tree import drill_keys, in_display_order, mode_groups, number_groups, summary_rows, tree_rows
@@ -121,7 +121,7 @@ def _groups(items: DataFrame) -> DataFrame:
     return mode_groups(items.selectExpr("*", "worth * copies AS value"))
 
 
-def _groups_and_lines(scope: Scope) -> tuple[DataFrame, DataFrame]:
+def _groups_and_lines(scope: Scope) -> tuple[Sized, DataFrame]:
     items = materialize(_items(scope))
     groups = number_groups(_groups(items))
     targets = drill_keys(groups).selectExpr("*", f"is_return OR mode = '{CREDIT_SALE}' AS lists_all")

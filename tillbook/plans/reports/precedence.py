@@ -14,7 +14,7 @@ from tillbook.functions.classify import mentions_cash
 from tillbook.functions.labels import mode_bucket, mode_or_credit
 from tillbook.operators.frames import exprs, shaped, union_all
 from tillbook.operators.invoices import with_channel
-from tillbook.operators.materialize import materialize
+from tillbook.operators.materialize import Sized, materialize
 from tillbook.operators.payments import invoice_allocations, till_rows, with_cash_type
 from tillbook.operators.scope import EVERY_BRANCH, BranchScope, OneBranch, branch_scope
 from tillbook.operators.tree import drill_keys, in_display_order, mode_groups, number_groups, summary_rows, tree_rows
@@ -81,7 +81,7 @@ def _groups(items: DataFrame) -> DataFrame:
     return mode_groups(items.where("is_booked"))
 
 
-def _groups_and_lines(scope: BranchScope) -> tuple[DataFrame, DataFrame]:
+def _groups_and_lines(scope: BranchScope) -> tuple[Sized, DataFrame]:
     items = materialize(_items(scope))
     groups = number_groups(_groups(items))
     lines = (

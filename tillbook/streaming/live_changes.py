@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import sums_or_zero
-from tillbook.operators.changes import IS_DELETE, apply_changes, latest_changes, newer_changes, upserted_invoices
-from tillbook.operators.closes import closes_of_days, touched_days
+from tillbook.operators.changes import IS_DELETE, apply_changes, latest_changes, newer_changes
+from tillbook.operators.closes import CLOSE_KEY, CLOSE_SCHEMA, close_movements, moved_closes
 from tillbook.operators.frames import exprs, shaped
 from tillbook.operators.invoices import submitted_sales
-from tillbook.operators.materialize import broadcast_if_small
+from tillbook.operators.materialize import Sized, sized
 from tillbook.operators.payments import till_cash, with_payments_of
-from tillbook.plans.closing.daily_closes import close_all_days, closes_table
+from tillbook.plans.closing.daily_closes import close_all_days
 from tillbook.session import output_folder
 from tillbook.sources.books import Source, open_books
 from tillbook.sources.invoice_store import InvoiceStore
@@ -54,28 +54,29 @@ def stream_daily_close(
 ) -> DataFrame:
     """Keep the stored daily closes right while invoices are added, moved and cancelled.
 
-    Each batch closes again only the days that its invoices leave or enter. If `output` holds no closes
-    from `daily_close` yet, they are stored first.
+    The first run stores the rows of `daily_close`. Each batch then moves the closes by the difference that
+    its invoices make, without closing their days again. This relies on the other tables standing still.
     """
     books = open_books(spark, source)
     folder = output_folder(spark, output, "stream_daily_close")
-    closes = closes_table(spark, folder)
-    if not closes.exists():
-        close_all_days(books, closes)
-    # The source's invoices stand still, so only the latest change of each needs to be kept.
+    schema = f"{CLOSE_SCHEMA}, n_lines bigint"
+    table = StoredTable(spark, f"{folder}/live_closes", schema, key=CLOSE_KEY, partition_by=["business_date"])
+    if not table.exists():
+        close_all_days(books, table)
+    # Unchanged invoices are read from the source, so only the latest change of each needs to be kept.
     kept = StoredTable(spark, f"{folder}/latest_changes", table_ddl("invoice_changes"), key=["name"])
 
     def restate(changes: DataFrame, batch_id: int) -> None:
-        applied, latest = kept.in_batch(batch_id), latest_changes(changes)
-        newer = broadcast_if_small(newer_changes(latest, applied.rows_for(changes)))
-        before = apply_changes(books.table("invoices"), applied.read())
-        days = touched_days(books, before.join(newer, "name", "left_semi").unionByName(upserted_invoices(newer)))
-        restated = closes_of_days(books.replacing(invoices=apply_changes(before, newer)), days)
-        closes.in_batch(batch_id).merge(restated, clearing=days)
-        applied.merge(newer)
+        closes, applied = table.in_batch(batch_id), kept.in_batch(batch_id)
+        newer = sized(newer_changes(latest_changes(changes), applied.rows_for(changes)))
+        earlier = applied.read()
+        invoices = apply_changes(books.table("invoices"), Sized(earlier, join_side=earlier))
+        movements = close_movements(books.replacing(invoices=invoices), newer)
+        closes.merge(moved_closes(closes.rows_for(movements), movements, books.rules), clearing=movements)
+        applied.merge(newer.rows)
 
     run_stream(books.stream("invoice_changes", pace.files_per_batch), folder, restate, pace)
-    return closes.read()
+    return shaped(table.read(), CLOSE_SCHEMA)
 
 
 def stream_cancellation_alerts(
@@ -101,16 +102,16 @@ def stream_cancellation_alerts(
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         alerts = table.in_batch(batch_id)
-        earliest = broadcast_if_small(
+        earliest = sized(
             batch.groupBy("invoice")
             .agg(F.expr("min(struct(change_id, reason, voided_at)) AS first"))
             .selectExpr("invoice", "first.*")
         )
-        raised = alerts.rows_for(earliest).selectExpr("invoice", "change_id AS raised_for")
+        raised = alerts.rows_for(earliest.rows).selectExpr("invoice", "change_id AS raised_for")
         alerts.merge(
             submitted_sales(books)
-            .join(earliest, "invoice")
-            .join(till_cash(with_payments_of(books, earliest)).where("cash > 0"), "invoice")
+            .join(earliest.join_side, "invoice")
+            .join(till_cash(with_payments_of(books, earliest.rows)).where("cash > 0"), "invoice")
             .join(raised, "invoice", "left")
             .where("raised_for IS NULL OR change_id < raised_for")
             .withColumnRenamed("cash", "cash_amount")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import exprs
 from tillbook.operators.invoices import submitted_sales
-from tillbook.operators.materialize import broadcast_if_small, materialize
+from tillbook.operators.materialize import materialize, sized
 from tillbook.operators.payments import invoice_allocations
 from tillbook.session import concurrently, output_folder
 from tillbook.sources.books import Source, open_books
@@ -37,14 +37,14 @@ def stream_credit_balances(
 
     def receive(batch: DataFrame, batch_id: int) -> None:
         received = per_sale.in_batch(batch_id)
-        arrived = broadcast_if_small(
+        arrived = sized(
             invoice_allocations(books.replacing(allocations=batch))
             .groupBy("invoice")
             .agg(F.expr("coalesce(sum(amount), 0) AS arrived"))
         )
         paid = materialize(
-            credit_sales.join(arrived, "invoice")
-            .join(received.rows_for(arrived), "invoice", "left")
+            credit_sales.join(arrived.join_side, "invoice")
+            .join(received.rows_for(arrived.rows), "invoice", "left")
             .selectExpr(
                 *credit_sales.columns, "coalesce(received, 0) AS before", "coalesce(received, 0) + arrived AS received"
             )
