@@ -34,3 +34,12 @@ def test_numbers_reach_the_job_and_the_result_is_saved(spark, source, tmp_path):
 def test_a_stream_takes_its_pace_and_folder(source, tmp_path):
     cli.main(["stream_business_day_sales", source, "--files-per-batch", "1", "--output", f"{tmp_path}/out"])
     assert {path.name for path in (tmp_path / "out").iterdir()} == {"checkpoint", "totals"}
+
+
+@pytest.mark.parametrize(
+    ("folder", "day", "message"), [("/gone", "2026-01-31", "table invoices is missing"), ("", "31.1.", "31.1.")]
+)
+def test_bad_input_ends_with_a_plain_message(source, capsys, folder, day, message):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["credit_aging", source + folder, "--as-of", day])
+    assert message in capsys.readouterr().err

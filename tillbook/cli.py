@@ -18,14 +18,18 @@ _COMMON = ("spark", "source", "file_format")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
     job = getattr(jobs, options.pop("job"))
     origin = _origin(options.pop("source"), options.pop("source_kind"), options.pop("jdbc_options"))
     save, show = options.pop("save"), options.pop("show")
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
 
-    result = job(build_session(), origin, **options)
+    try:
+        result = job(build_session(), origin, **options)
+    except ValueError as error:
+        parser.exit(2, f"{parser.prog}: {error}\n")
     if save:
         result.write.parquet(save)
     else:

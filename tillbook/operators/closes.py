@@ -7,7 +7,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.functions.business_time import in_period, is_timed, report_dates
 from tillbook.functions.labels import ledger_bucket

@@ -75,6 +75,8 @@ class Folder(Origin):
             raise SourceError(f"unknown file format {self.file_format!r}; use {', '.join(FILE_FORMATS)}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if not SharedPath(spark, self._path(table)).exists():
+            raise SourceError(f"table {table} is missing: there is no {self._path(table)}")
         reader = spark.read.format(self.file_format).options(**FILE_FORMATS[self.file_format])
         is_text = self.file_format in TEXT_FORMATS
         if self.checked or is_text:
