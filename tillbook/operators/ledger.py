@@ -10,13 +10,7 @@ from tillbook.functions.labels import advance_label, tender_label
 from tillbook.functions.money import ledger_signed, net_of_change, sums_or_zero
 from tillbook.operators.frames import union_all
 from tillbook.operators.invoices import with_channel
-from tillbook.operators.payments import (
-    invoice_allocations,
-    order_allocations,
-    sales_orders,
-    till_rows,
-    with_cash_type,
-)
+from tillbook.operators.payments import invoice_allocations, order_allocations, sales_orders, till_rows, with_cash_type
 from tillbook.operators.scope import BranchScope, OneBranch, Scope, branch_scope
 from tillbook.periods import Period
 from tillbook.rules import CASH, CREDIT_SALE, NO_MODE
@@ -83,12 +77,8 @@ def tender_sums(scope: Scope, applied: DataFrame) -> DataFrame:
         .agg(*sums_or_zero("amount", "advance"))
     )
     kept = F.when(F.col("is_cash"), net_of_change("amount", "change", "is_return"))
-    return (
-        scope.invoices.repartition("invoice")
-        .join(sums, "invoice", "left")
-        .withColumns(
-            {"amount": kept.otherwise(F.expr("coalesce(amount, 0)")), "advance": F.expr("coalesce(advance, 0)")}
-        )
+    return scope.invoices.join(sums, "invoice", "left").withColumns(
+        {"amount": kept.otherwise(F.expr("coalesce(amount, 0)")), "advance": F.expr("coalesce(advance, 0)")}
     )
 
 

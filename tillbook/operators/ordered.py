@@ -28,6 +28,14 @@ _SUM = _Fold(lambda value: f"sum({value})", lambda early, late: f"coalesce({earl
 _LAST = _Fold(lambda value: f"last({value}, true)", lambda early, late: f"coalesce({late}, {early})")
 
 
+def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `slice`: the number of the row's stretch, when all rows are put in order and cut into even ones.
+
+    The cuts come from a sample, so the result must be materialized if it is to be read twice.
+    """
+    return rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS slice")
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
     """Add, per keyword, the sum of its SQL expression over the group's rows up to and including this one.
 
@@ -50,12 +58,12 @@ def row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     """The rows in order, numbered from 1 within each group. For few groups this needs only the sort."""
     placed = materialize(
         sorted_by(rows, [*keys, *order]).selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"
+            "*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS _id"
         )
     )
-    numbered_so_far = f"sum(count(*)) OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice)"
-    offsets = placed.groupBy("_slice", *keys).agg(F.expr(f"{numbered_so_far} - max(_id) AS _offset"))
-    return join_null_safe(placed, broadcast_if_small(offsets), ["_slice", *keys]).selectExpr(
+    numbered_so_far = f"sum(count(*)) OVER (PARTITION BY {', '.join(keys)} ORDER BY slice)"
+    offsets = placed.groupBy("slice", *keys).agg(F.expr(f"{numbered_so_far} - max(_id) AS _offset"))
+    return join_null_safe(placed, broadcast_if_small(offsets), ["slice", *keys]).selectExpr(
         *rows.columns, f"_id + _offset AS {name}"
     )
 
@@ -64,20 +72,17 @@ def _fold_earlier_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str], fold: _Fold
 ) -> DataFrame:
     group = f"struct({', '.join(keys)})"
-    in_slice = f"PARTITION BY _slice, {', '.join(keys)} ORDER BY {', '.join(order)}"
+    in_slice = f"PARTITION BY slice, {', '.join(keys)} ORDER BY {', '.join(order)}"
     earlier = f"{in_slice} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    # Range bounds come from a sample, so the slices must be fixed before they are read twice.
     sliced = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice")
-        .selectExpr(
+        in_slices(rows, [*keys, *order]).selectExpr(
             "*",
             f"row_number() OVER ({in_slice}) AS _place",
             *[f"{fold.over(value)} OVER ({earlier}) AS {name}" for name, value in values.items()],
         )
     )
     carried = _carried_into_slices(sliced, group, values, fold)
-    return sliced.join(F.broadcast(carried), "_slice").selectExpr(
+    return sliced.join(F.broadcast(carried), "slice").selectExpr(
         *rows.columns,
         *[f"{fold.join(f'if({group} = _group, _carried.{name}, NULL)', name)} AS {name}" for name in values],
     )
@@ -87,7 +92,7 @@ def _carried_into_slices(sliced: DataFrame, group: str, values: Mapping[str, str
     """One row per slice: the group that opens it, and that group's fold over all earlier slices."""
     through_row = ", ".join(f"{fold.join(name, value)} AS {name}" for name, value in values.items())
     edges = (
-        sliced.groupBy("_slice")
+        sliced.groupBy("slice")
         .agg(
             *exprs(
                 f"min({group}) AS opening",
@@ -95,14 +100,14 @@ def _carried_into_slices(sliced: DataFrame, group: str, values: Mapping[str, str
             )
         )
         .selectExpr(
-            "_slice",
+            "slice",
             "stack(2, false, opening, NULL, true, closing._group, closing.folded) AS (closes, _group, folded)",
         )
     )
-    so_far = "PARTITION BY _group ORDER BY _slice, closes"
+    so_far = "PARTITION BY _group ORDER BY slice, closes"
     carried = ", ".join(f"{fold.over(f'folded.{name}')} OVER ({so_far}) AS {name}" for name in values)
     return (
-        edges.selectExpr("_slice", "_group", "closes", f"struct({carried}) AS _carried")
+        edges.selectExpr("slice", "_group", "closes", f"struct({carried}) AS _carried")
         .where("NOT closes")
         .drop("closes")
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import invoice_number, invoice_series
 from tillbook.operators.frames import shaped
 from tillbook.operators.invoices import of_listed_branches, submitted_invoices
-from tillbook.operators.materialize import broadcast_if_small
-from tillbook.operators.ordered import last_before, running_totals
+from tillbook.operators.materialize import broadcast_if_small, materialize
+from tillbook.operators.ordered import in_slices, last_before
 from tillbook.sources.books import Source, open_books
 
 
@@ -48,24 +48,41 @@ def audit_sample(spark: SparkSession, source: Source, picks: int = 60) -> DataFr
     """A monetary-unit sample of each branch's invoices, in which larger amounts are likelier to be drawn.
 
     The invoices' cents are laid end to end in order of name, and the middle cent of each of `picks` equal
-    stretches is picked. `hits` counts the picks that fall in an invoice.
+    stretches is picked. `hits` counts the picks that fall in an invoice. Picks are first placed among whole
+    slices of invoices, and only the slices that they hit are sorted.
     """
     books = open_books(spark, source)
-    sized = (
+    invoices = materialize(
         of_listed_branches(submitted_invoices(books), books)
         .where("grand_total != 0")
         .selectExpr("branch", "invoice", "grand_total", "bigint(abs(grand_total) * 100) AS cents")
+        .transform(in_slices, ["branch", "invoice"])
     )
-    laid_out = running_totals(sized, ["branch"], ["invoice"], end_cent="cents")
-    lengths = broadcast_if_small(laid_out.groupBy("branch").agg(F.expr("sum(cents) AS all_cents")))
-
-    def picks_below(cent: str) -> str:
-        return f"(CAST({cent} AS decimal(20,0)) * {2 * int(picks)} + all_cents - 1) div (all_cents * 2BD)"
-
+    hit_slices = broadcast_if_small(
+        invoices.groupBy("branch", "slice")
+        .agg(F.expr("sum(cents) AS cents"))
+        .selectExpr(
+            "*",
+            "sum(cents) OVER (PARTITION BY branch) AS all_cents",
+            "sum(cents) OVER (PARTITION BY branch ORDER BY slice) - cents AS first_cent",
+        )
+        .transform(_those_hit, picks)
+        .selectExpr("branch", "slice", "all_cents", "first_cent AS slice_start")
+    )
+    in_slice = "OVER (PARTITION BY branch, slice ORDER BY invoice)"
     sample = (
-        laid_out.join(lengths, "branch")
-        .selectExpr("*", "end_cent - cents AS first_cent")
-        .selectExpr("*", f"{picks_below('end_cent')} - {picks_below('first_cent')} AS hits")
-        .where("hits > 0")
+        invoices.join(hit_slices, ["branch", "slice"])
+        .selectExpr("*", f"slice_start + sum(cents) {in_slice} - cents AS first_cent")
+        .transform(_those_hit, picks)
     )
     return shaped(sample, "branch string, invoice string, grand_total decimal(18,2), first_cent bigint, hits int")
+
+
+def _those_hit(runs: DataFrame, picks: int) -> DataFrame:
+    """The runs of `cents` from `first_cent` that hold any of the picks among `all_cents`, with their `hits`."""
+
+    def picks_below(cent: str) -> str:
+        return f"(CAST({cent} AS decimal(20,0)) * {2 * picks:d} + all_cents - 1) div (all_cents * 2BD)"
+
+    hits = f"{picks_below('first_cent + cents')} - {picks_below('first_cent')} AS hits"
+    return runs.selectExpr("*", hits).where("hits > 0")

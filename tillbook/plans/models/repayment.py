@@ -46,7 +46,7 @@ def credit_repayment_model(
     """For each named customer's credit sale in the period, the chance that it is unpaid after thirty days.
 
     The model learns from the credit sales up to `learn_through`, whose outcome must be known when the period
-    begins. `is_late` is what really happened, to judge the model by.
+    begins. `is_late` is what really happened, to measure the model against.
     """
     last_learned, scored = as_date(learn_through), Period.of(from_date, to_date)
     if (scored.first - last_learned).days < OUTCOME_DAYS["late"]:
@@ -75,7 +75,6 @@ def _credit_sales(books: Books, is_wanted: Column) -> DataFrame:
     return (
         submitted_sales(books)
         .where(is_wanted & is_named_customer("customer", books.rules))
-        .repartition("invoice")
         .join(allocated_by_day(books), "invoice", "left")
         .groupBy("invoice", "customer", "posting_date", "is_pos", "total", "paid_amount", "credit")
         .agg(*exprs(f"{debt_after(0)} AS debt", *outcomes))

@@ -120,8 +120,7 @@ def credit_collection_cohorts(
         for days in horizons
     )
     cohorts = (
-        sales.repartition("invoice")
-        .join(allocated_by_day(books), "invoice", "left")
+        sales.join(allocated_by_day(books), "invoice", "left")
         .groupBy("invoice", "month", "channel", "credit")
         .agg(F.expr(f"array({by_horizon}) AS by_horizon"))
         .selectExpr("month", "channel", "credit", "inline(by_horizon)")

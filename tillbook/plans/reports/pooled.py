@@ -89,7 +89,6 @@ def _items(scope: Scope) -> DataFrame:
     own_first = "PARTITION BY invoice ORDER BY is_own DESC, mode, row_amount"
     return (
         with_channel(scope.invoices, scope.books.rules)
-        .repartition("invoice")
         .join(alike, "invoice", "left")
         .selectExpr(
             "*",

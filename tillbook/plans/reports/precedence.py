@@ -115,7 +115,6 @@ def _sides(scope: BranchScope) -> DataFrame:
     return (
         with_channel(scope.invoices, scope.books.rules)
         .selectExpr("*", "customer IS NOT NULL AS has_customer")
-        .repartition("invoice")
         .join(_sums_by_mode(scope.books), "invoice", "left")
         .selectExpr("*", "coalesce(till_sum - if(is_cash, change, 0), grand_total) AS till_value")
         .selectExpr(

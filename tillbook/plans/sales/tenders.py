@@ -8,7 +8,7 @@ from tillbook.functions.money import ratio, sum_or_zero, sums_or_zero
 from tillbook.operators.frames import exprs, shaped, union_all
 from tillbook.operators.invoices import submitted_invoices, submitted_sales, timed, with_channel
 from tillbook.operators.materialize import materialize
-from tillbook.operators.ordered import running_totals
+from tillbook.operators.ordered import in_slices
 from tillbook.operators.payments import invoice_allocations, own_till_rows, till_cash, with_cash_type
 from tillbook.rules import CREDIT_SALE, NO_MODE
 from tillbook.sources.books import Source, open_books
@@ -72,7 +72,11 @@ def split_tender_combinations(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cash_drawer_balance(spark: SparkSession, source: Source) -> DataFrame:
-    """The cash in each branch's drawers through a business day that starts at 0: closing, peak and low."""
+    """The cash in each branch's drawers through a business day that starts at 0: closing, peak and low.
+
+    A busy day is followed in parallel slices, each from 0. Their peaks and lows are then shifted by the cash
+    that the earlier slices left.
+    """
     books = open_books(spark, source)
     day = ["pos_profile", "business_date"]
     movements = (
@@ -80,19 +84,33 @@ def cash_drawer_balance(spark: SparkSession, source: Source) -> DataFrame:
         .join(till_cash(books), "invoice")
         .selectExpr(*day, "posted_at", "invoice", "if(is_return, -abs(cash), cash - change) AS movement")
     )
-    drawers = (
-        running_totals(movements, day, ["posted_at", "invoice"], balance="movement")
-        .groupBy(*day)
+    of_day = f"PARTITION BY {', '.join(day)}"
+    slices = (
+        in_slices(movements, [*day, "posted_at", "invoice"])
+        .selectExpr("*", f"sum(movement) OVER ({of_day}, slice ORDER BY posted_at, invoice) AS balance")
+        .groupBy(*day, "slice")
         .agg(
             *exprs(
                 "count(*) AS n_invoices",
                 "sum(movement) AS closing",
                 "max(balance) AS peak",
                 "min(balance) AS low",
-                "min(struct(-balance, posted_at)).posted_at AS peak_at",
+                "min_by(posted_at, struct(-balance, posted_at)) AS peak_at",
             )
         )
     )
+    drawers = (
+        slices.selectExpr("*", f"sum(closing) OVER ({of_day} ORDER BY slice) - closing AS opening")
+        .groupBy(*day)
+        .agg(
+            *sums_or_zero("n_invoices", "closing"),
+            *exprs(
+                "max(opening + peak) AS peak",
+                "min(opening + low) AS low",
+                "min_by(peak_at, struct(-(opening + peak), slice)) AS peak_at",
+            ),
+        )
+    )
     return shaped(
         drawers,
         "pos_profile string, business_date date, n_invoices bigint, closing decimal(28,2), peak decimal(28,2), "
