@@ -71,7 +71,9 @@ def test_columns_carry_their_display_labels(spark, messy_source):
         *("Date", "Branch", "Invoice", "Invoice Amount", "Walk-in Cash", "Walk-in Card"),
         *("Home Cash", "Home Card", "Home Credit", "HUNGER STATION", "KEETA", "JAHEZ", "TO YOU"),
     ]
-    assert labels(jobs.pos_tender_tree(spark, messy_source))["name"] == "Sales Type / Mode of Payment / Invoice"
+    tree = jobs.pos_tender_tree(spark, messy_source)
+    assert labels(tree)["name"] == "Sales Type / Mode of Payment / Invoice"
+    assert tree.schema["invoice"].metadata == {"label": "Invoice", "link": "invoices"}
 
 
 def test_another_chain_brings_its_own_rules(spark, tmp_path):

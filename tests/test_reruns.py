@@ -85,7 +85,7 @@ def test_ingest_stores_loaded_and_quarantined_lines_once(spark, messy, messy_sou
     jobs.invoice_export_ingest(spark, messy_source, str(tmp_path))
     lines = jobs.invoice_export_ingest(spark, messy_source, str(tmp_path))
     loaded = lines.where("status = 'loaded'").drop("status")
-    assert_same_rows(StoredTable.open(spark, f"{tmp_path}/invoices").read().select(loaded.columns), loaded)
+    assert_same_rows(StoredTable.open(spark, f"{tmp_path}/offline_invoices").read().select(loaded.columns), loaded)
 
     reasons = {row["line_id"]: row["status"] for row in dicts(lines) if row["name"] is None}
     expected = [

@@ -79,6 +79,12 @@ def test_a_replayed_batch_sees_the_same_rows_and_adds_nothing(table):
     assert content(table) == [("a", 11)]
 
 
+def test_a_table_with_other_columns_is_not_merged_into(spark, table):
+    table.replace(rows(table, "('a', 1)"))
+    with pytest.raises(ValueError, match="other columns"):
+        StoredTable(spark, table.path, "name string", key=["name"]).merge(rows(table, "('b', 2)"))
+
+
 def test_a_version_is_published_only_once(table):
     table.replace(rows(table, "('a', 1)"))
     with pytest.raises(FileExistsError):

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from tillbook import jobs
-from tillbook.operators.frames import with_labels_as_names
+from tillbook.operators.presentation import with_labels_as_names
 from tillbook.session import build_session
 from tillbook.sources.origins import FILE_FORMATS, Catalog, Database, Folder, Origin
 from tillbook.sources.snapshot import Snapshot

@@ -1,11 +1,11 @@
 """Small conveniences for shaping and combining DataFrames."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 _COPIES_PER_LOT = 1 << 14
 
@@ -15,17 +15,9 @@ def exprs(*sql: str) -> list[Column]:
     return [F.expr(text) for text in sql]
 
 
-def shaped(rows: DataFrame, schema: str, labels: Mapping[str, str] | None = None) -> DataFrame:
-    """`rows` with exactly the columns and types of a DDL schema, and display labels as their metadata."""
-    fields = StructType.fromDDL(schema).fields
-    if labels:
-        fields = [StructField(f.name, f.dataType, metadata={"label": labels[f.name]}) for f in fields]
-    return rows.to(StructType(fields))
-
-
-def with_labels_as_names(rows: DataFrame) -> DataFrame:
-    """`rows` with each labelled column renamed to its display label, for people to read."""
-    return rows.toDF(*[field.metadata.get("label", field.name) for field in rows.schema])
+def shaped(rows: DataFrame, schema: str) -> DataFrame:
+    """`rows` with exactly the columns and types of a DDL schema, matched by name."""
+    return rows.to(StructType.fromDDL(schema))
 
 
 def one_row(spark: SparkSession) -> DataFrame:

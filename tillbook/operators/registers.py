@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.classify import is_home_customer, mode_family, starts_with_cash
 from tillbook.functions.money import sums_or_zero
-from tillbook.operators.frames import exprs, shaped
+from tillbook.operators.frames import exprs
 from tillbook.operators.payments import invoice_allocations, till_rows
+from tillbook.operators.presentation import labelled
 from tillbook.operators.scope import Scope
 from tillbook.rules import CARD, CASH, Rules
 
@@ -57,11 +58,11 @@ class RegisterLayout:
 
     def present(self, rows: DataFrame) -> DataFrame:
         """Only the register's columns of `rows`, with their display labels."""
-        return shaped(rows, self.schema, self.labels)
+        return labelled(rows, self.schema, self.labels)
 
     def footer(self, rows: DataFrame) -> DataFrame:
         """One row with the sum of each money column."""
-        return shaped(rows.agg(*sums_or_zero(*self.money_columns)), self.money_schema, self.labels)
+        return labelled(rows.agg(*sums_or_zero(*self.money_columns)), self.money_schema, self.labels)
 
 
 def register_rows(scope: Scope) -> DataFrame:

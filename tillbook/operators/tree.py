@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import mode_label, short_mode
 from tillbook.functions.money import included_vat, sum_or_zero
-from tillbook.operators.frames import exprs, shaped, sorted_by, union_all
+from tillbook.operators.frames import exprs, sorted_by, union_all
 from tillbook.operators.materialize import Sized, sized
+from tillbook.operators.presentation import labelled
 from tillbook.rules import CARD, CASH, Rules
 
 TREE_SCHEMA = (
@@ -119,7 +120,7 @@ def tree_rows(
     ]
     if summary is not None:
         rows.append(summary.selectExpr(*shared, "'summary' AS row_kind", "0 AS indent", "name"))
-    return shaped(union_all(*rows), TREE_SCHEMA, TREE_LABELS | {"name": name_label})
+    return labelled(union_all(*rows), TREE_SCHEMA, TREE_LABELS | {"name": name_label})
 
 
 def in_display_order(tree: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def register_refresh(
 
     Only the changed invoices are computed and written. A row shows the new values, or the old ones for a
     delete. If no register is stored yet, the one from before the changes is stored first. A second refresh
-    with the same changes alters nothing.
+    with the same changes alters nothing. Every refresh of one register must be given the same dates.
     """
     books, period = open_books(spark, source), Period.if_given(from_date, to_date)
     folder = output_folder(spark, output, "register_refresh")

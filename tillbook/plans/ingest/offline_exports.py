@@ -24,8 +24,8 @@ from tillbook.sources.store import StoredTable
 def invoice_export_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the latest valid line of each offline invoice, quarantine damaged lines, and account for all.
 
-    The tables `invoices` and `quarantine` are replaced. Each line is returned with its `status`: 'loaded',
-    'superseded', or why it was rejected.
+    The tables `offline_invoices` and `quarantine` are replaced. Each line is returned with its `status`:
+    'loaded', 'superseded', or why it was rejected.
     """
     folder = output_folder(spark, output, "invoice_export_ingest")
     parsed = parse_lines(open_books(spark, source).table("invoice_exports"))
@@ -55,7 +55,7 @@ def export_till_rows(spark: SparkSession, source: Source, output: str | None = N
 
 def loaded_table(spark: SparkSession, folder: str) -> StoredTable:
     """The loaded invoices in an output folder, each with the line that it came from."""
-    return StoredTable(spark, f"{folder}/invoices", LOADED_SCHEMA, key=["name"])
+    return StoredTable(spark, f"{folder}/offline_invoices", LOADED_SCHEMA, key=["name"])
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.business_time import is_timed, posting_instant
 from tillbook.functions.money import sums_or_zero
 from tillbook.functions.text import folder_name
-from tillbook.operators.frames import exprs, one_row, shaped, union_all, with_labels_as_names
+from tillbook.operators.frames import exprs, one_row, shaped, union_all
 from tillbook.operators.materialize import materialize
+from tillbook.operators.presentation import with_labels_as_names
 from tillbook.operators.registers import RegisterLayout, branch_register_rows, register_rows
 from tillbook.operators.scope import ManyBranches, pooled_scope
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period

@@ -17,6 +17,7 @@ class Snapshot(Origin):
     """Tables are staged one by one, and readers see none of them until all are published together.
 
     Published snapshots are numbered from 1. Without a `version`, a job reads the one that is current as it starts.
+    While copies are staged but not yet published, the tables' superseded folders are still in use.
     """
 
     path: str

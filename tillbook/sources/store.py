@@ -97,7 +97,10 @@ class StoredTable:
         if version is None:
             latest = self.versions.latest()
             version = latest - 1 if self._is_from_this_batch(latest) else latest
-        return self.versions.note(version)["parts"]
+        note = self.versions.note(version)
+        if note.get("schema", self.schema) != self.schema:
+            raise ValueError(f"the table at {self.path} has other columns than this job stores: {note['schema']}")
+        return note["parts"]
 
     def _rows(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         if not parts:
