@@ -6,17 +6,22 @@ from tillbook.plans.audit.data_quality import (
     invoice_validation,
     late_invoices,
 )
-from tillbook.plans.audit.duplicates import duplicate_invoice_suspects, duplicate_payment_suspects, return_sale_matching
+from tillbook.plans.audit.duplicates import (
+    duplicate_invoice_suspects,
+    duplicate_payment_suspects,
+    duplicate_till_row_suspects,
+    return_sale_matching,
+)
 from tillbook.plans.audit.evidence import audit_sample, invoice_number_gaps
-from tillbook.plans.audit.report_gaps import (
-    cash_definition_comparison,
-    cutoff_comparison,
+from tillbook.plans.audit.misplaced_money import (
     foreign_branch_tenders,
     ledger_omitted_returns,
     register_unassigned_amounts,
-    report_rule_differences,
+    unreported_receipts,
 )
+from tillbook.plans.audit.report_gaps import cash_definition_comparison, cutoff_comparison, report_rule_differences
 from tillbook.plans.closing.daily_closes import daily_close, daily_close_restatement
+from tillbook.plans.closing.reconciliation import daily_close_reconciliation
 from tillbook.plans.closing.register_refresh import register_refresh
 from tillbook.plans.closing.settlement import invoice_settlement
 from tillbook.plans.ingest.change_feed import invoice_upsert, invoice_version_history
@@ -98,6 +103,7 @@ __all__ = [
     # Closing
     "daily_close",
     "daily_close_restatement",
+    "daily_close_reconciliation",
     "register_refresh",
     "invoice_settlement",
     # Ingest
@@ -114,15 +120,17 @@ __all__ = [
     "late_invoices",
     "duplicate_invoice_suspects",
     "duplicate_payment_suspects",
+    "duplicate_till_row_suspects",
     "return_sale_matching",
     "invoice_number_gaps",
     "audit_sample",
-    "report_rule_differences",
-    "cutoff_comparison",
-    "cash_definition_comparison",
     "foreign_branch_tenders",
     "register_unassigned_amounts",
     "ledger_omitted_returns",
+    "unreported_receipts",
+    "report_rule_differences",
+    "cutoff_comparison",
+    "cash_definition_comparison",
     # Receivables
     "order_advance_balances",
     "advance_fifo_matching",

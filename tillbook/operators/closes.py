@@ -42,21 +42,33 @@ CLOSE_SCHEMA = (
 _ADDITIVE = ("n_lines", "total_cash", "total_card", "total")
 
 
+def daily_scope(books: Books, period: Period | None = None) -> BranchScope:
+    """The ledger's scope, with the one or two `days` that take each invoice."""
+    scope = ledger_scope(books, period, EVERY_BRANCH)
+    invoices = scope.invoices.where(is_timed()).withColumn("days", report_dates(books.rules.branch_cutoff))
+    return replace(scope, invoices=invoices)
+
+
+def on_each_day(rows: DataFrame) -> DataFrame:
+    """Rows of a `daily_scope`, once for each of their days as `business_date`."""
+    return rows.selectExpr("*", "explode(days) AS business_date")
+
+
 def closes_of_period(books: Books, period: Period | None = None) -> DataFrame:
     """The close of every listed branch and day in the period (or at all) that has a ledger line."""
-    closes = _totals(_daily_lines(books, _daily_scope(books, period)), books.rules)
+    closes = _totals(_daily_lines(books, daily_scope(books, period)), books.rules)
     return closes.where(in_period("business_date", period)) if period else closes
 
 
 def touched_days(books: Books, invoice_rows: DataFrame) -> Sized:
     """Each `branch` and `business_date` whose close takes one of these rows of the invoice table."""
-    invoices = _daily_scope(books.replacing(invoices=invoice_rows)).invoices
-    return sized(invoices.selectExpr("branch", "explode(days) AS business_date").distinct())
+    invoices = daily_scope(books.replacing(invoices=invoice_rows)).invoices
+    return sized(on_each_day(invoices).select(CLOSE_KEY).distinct())
 
 
 def closes_of_days(books: Books, days: Sized) -> DataFrame:
     """The closes of the `touched_days` only. Other days' invoices and payments are dropped at the scan."""
-    scope = _daily_scope(books)
+    scope = daily_scope(books)
     posted_on = days.join_side.selectExpr("branch", "explode(array(business_date, business_date + 1)) AS posting_date")
     invoices = materialize(
         scope.invoices.join(posted_on, ["branch", "posting_date"], "left_semi").selectExpr(*LEDGER_INPUTS, "days")
@@ -65,13 +77,13 @@ def closes_of_days(books: Books, days: Sized) -> DataFrame:
     return _totals(_daily_lines(books, scope), books.rules).join(days.join_side, CLOSE_KEY, "left_semi")
 
 
-def close_movements(books: Books, changes: Sized) -> DataFrame:
-    """What the `latest_changes` of some invoices add to each close, or take from it.
+def close_movements(books: Books, applied: DataFrame, changes: Sized) -> DataFrame:
+    """What new `changes` add to each close or take from it, after those already `applied`; both one per invoice.
 
     The work is in proportion to the changes, however busy their days: only the part of the books that they
     can affect is closed, once before and once after them.
     """
-    affected = _affected_books(books, changes)
+    affected = _affected_books(books, applied, changes)
     changed = affected.replacing(invoices=apply_changes(affected.table("invoices"), changes))
     before, after = concurrently(
         books.spark,
@@ -86,7 +98,7 @@ def moved_closes(closes: DataFrame, movements: DataFrame, rules: Rules) -> DataF
     return with_vat(totals, rules).where("n_lines > 0")
 
 
-def _affected_books(books: Books, changes: Sized) -> Books:
+def _affected_books(books: Books, applied: DataFrame, changes: Sized) -> Books:
     """The books cut down to the changed invoices, their payments and the advances that they draw on.
 
     Whether such an advance is open also depends on the other invoices that draw on it, so those are kept too.
@@ -100,8 +112,9 @@ def _affected_books(books: Books, changes: Sized) -> Books:
     to_orders = among(allocations.where(f"reference_doctype = '{SALES_ORDER}'"), "parent", entries)
     allocations = materialize(to_invoices.union(to_orders))
     documents = names_in(allocations, "parent", "reference_name", "advance_voucher_no")
+    earlier = sized(among(applied, "name", invoices))
     tables = {
-        "invoices": among(books.table("invoices"), "name", invoices),
+        "invoices": apply_changes(among(books.table("invoices"), "name", invoices), earlier),
         "till_payments": among(books.table("till_payments"), "parent", invoices),
         "payment_entries": among(books.table("payment_entries"), "name", documents),
         "sales_orders": among(books.table("sales_orders"), "name", documents),
@@ -110,25 +123,17 @@ def _affected_books(books: Books, changes: Sized) -> Books:
     return books.replacing(allocations=allocations, **dict(zip(tables, stored)))
 
 
-def _daily_scope(books: Books, period: Period | None = None) -> BranchScope:
-    """The ledger's scope, with the one or two `days` that take each invoice."""
-    scope = ledger_scope(books, period, EVERY_BRANCH)
-    invoices = scope.invoices.where(is_timed()).withColumn("days", report_dates(books.rules.branch_cutoff))
-    return replace(scope, invoices=invoices)
-
-
 def _daily_lines(books: Books, scope: BranchScope) -> DataFrame:
     """The ledger lines of each day: those of the scope's invoices, and the books' open advances.
 
     Each invoice is settled once, and its lines then go to each of its days.
     """
     applied = materialize(advances_applied(scope, "days"))
-    applied_by_day = applied.selectExpr("*", "explode(days) AS business_date")
     received = advances_received(books, scope.warehouses).selectExpr("*", "entry_date AS business_date")
     lines = [
-        tender_lines(scope, applied).selectExpr("*", "explode(days) AS business_date"),
-        applied_lines(applied_by_day),
-        open_lines(received.where("business_date IS NOT NULL"), applied_by_day, CLOSE_KEY),
+        on_each_day(tender_lines(scope, applied)),
+        applied_lines(on_each_day(applied)),
+        open_lines(received.where("business_date IS NOT NULL"), on_each_day(applied), CLOSE_KEY),
     ]
     return union_all(*[kind.selectExpr(*CLOSE_KEY, "label", "amount", "1 AS n_lines") for kind in lines])
 

@@ -81,6 +81,7 @@ def _fold_earlier_rows(
             *[f"{fold.over(value)} OVER ({earlier}) AS {name}" for name, value in values.items()],
         )
     )
+    # This has one row per shuffle partition at most, so it is always small enough to broadcast.
     carried = _carried_into_slices(sliced, group, values, fold)
     return sliced.join(F.broadcast(carried), "slice").selectExpr(
         *rows.columns,

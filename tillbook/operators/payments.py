@@ -89,6 +89,11 @@ def with_cash_type(payments: DataFrame, books: Books) -> DataFrame:
     )
 
 
+def sums_by_mode(payments: DataFrame) -> DataFrame:
+    """The `n_rows` and `amount` of some payments per invoice and mode."""
+    return payments.groupBy("invoice", "mode").agg(F.expr("count(*) AS n_rows"), F.expr("sum(amount) AS amount"))
+
+
 def till_cash(books: Books) -> DataFrame:
     """The `cash` handed over per invoice that has own till rows in Cash-type modes, before change."""
     cash_rows = with_cash_type(own_till_rows(books), books).where("is_cash")

@@ -9,7 +9,7 @@ from tillbook.operators.frames import exprs, join_null_safe, shaped, union_all
 from tillbook.operators.invoices import submitted_invoices, submitted_sales, timed
 from tillbook.operators.materialize import broadcast_if_small, materialize
 from tillbook.operators.ordered import last_before
-from tillbook.operators.payments import invoice_allocations
+from tillbook.operators.payments import invoice_allocations, own_till_rows
 from tillbook.sources.books import Source, open_books
 
 
@@ -67,6 +67,29 @@ def duplicate_payment_suspects(spark: SparkSession, source: Source, within_days:
     )
 
 
+def duplicate_till_row_suspects(spark: SparkSession, source: Source) -> DataFrame:
+    """Invoices with till rows that repeat another's mode and amount, and so may have been saved twice.
+
+    The suspicion is `confirmed` where the till rows match the amount paid only without the repeats.
+    """
+    books = open_books(spark, source)
+    suspects = (
+        own_till_rows(books)
+        .where("amount != 0")
+        .groupBy("invoice", "mode", "amount")
+        .agg(F.expr("count(*) - 1 AS repeats"))
+        .groupBy("invoice")
+        .agg(*exprs("sum(repeats) AS n_repeats", "sum(amount * repeats) AS repeated_amount", "sum(amount) AS once"))
+        .where("n_repeats > 0")
+        .join(submitted_invoices(books), "invoice")
+        .selectExpr("*", "paid = once AND repeated_amount != 0 AS confirmed")
+    )
+    return shaped(
+        suspects,
+        "invoice string, pos_profile string, n_repeats bigint, repeated_amount decimal(28,2), confirmed boolean",
+    )
+
+
 def return_sale_matching(spark: SparkSession, source: Source, within_days: int = 14) -> DataFrame:
     """Each return with the latest recent sale of the same branch, customer and amount, if there is one.
 

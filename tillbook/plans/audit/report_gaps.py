@@ -1,22 +1,14 @@
-"""Where the reports disagree with each other or with the invoices, and by how much."""
-
-from dataclasses import replace
+"""Why the reports disagree with each other, and by how much."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.business_time import business_date, is_on_cutoff, is_timed
-from tillbook.functions.classify import branch_accepts, is_branch_cash, mentions_cash, starts_with_cash
+from tillbook.functions.classify import is_branch_cash, mentions_cash, starts_with_cash
 from tillbook.functions.money import sums_or_zero
 from tillbook.operators.frames import exprs, shaped, union_all
 from tillbook.operators.invoices import submitted_invoices
-from tillbook.operators.ledger import LEDGER_INPUTS, advances_applied, applied_lines, ledger_scope, tender_lines
-from tillbook.operators.materialize import materialize
-from tillbook.operators.payments import invoice_allocations, till_rows, with_cash_type, with_payments_of
-from tillbook.operators.registers import RegisterLayout
-from tillbook.operators.scope import EVERY_BRANCH, ManyBranches, OneBranch
-from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
-from tillbook.plans.reports.registers import business_day_rows
+from tillbook.operators.payments import invoice_allocations, sums_by_mode, till_rows, with_cash_type
 from tillbook.sources.books import Source, open_books
 
 
@@ -121,7 +113,7 @@ def cash_definition_comparison(spark: SparkSession, source: Source) -> DataFrame
         "by_branch": is_branch_cash("pos_profile", "mode", books.rules),
     }
     compared = (
-        _per_invoice_and_mode(till_rows(books))
+        sums_by_mode(till_rows(books))
         .join(submitted_invoices(books), "invoice")
         .groupBy("pos_profile", "mode")
         .agg(*sums_or_zero("n_rows", "amount"))
@@ -138,92 +130,3 @@ def cash_definition_comparison(spark: SparkSession, source: Source) -> DataFrame
         "pos_profile string, mode_of_payment string, n_rows bigint, amount decimal(28,2), by_type boolean, "
         "by_prefix boolean, by_substring boolean, by_branch boolean, disputed boolean",
     )
-
-
-def foreign_branch_tenders(spark: SparkSession, source: Source) -> DataFrame:
-    """Money that a branch booked to another branch's cash drawer or card terminal, per mode and month."""
-    books = open_books(spark, source)
-    foreign = (
-        _per_invoice_and_mode(till_rows(books).where(F.col("mode").isin(books.rules.branch_modes)))
-        .join(submitted_invoices(books), "invoice")
-        .where(~branch_accepts("pos_profile", "mode", books.rules))
-        .groupBy(*exprs("pos_profile", "mode AS mode_of_payment", "month"))
-        .agg(F.expr("count(*) AS n_invoices"), *sums_or_zero("n_rows", "amount"))
-    )
-    return shaped(
-        foreign,
-        "pos_profile string, mode_of_payment string, month date, n_rows bigint, n_invoices bigint, "
-        "amount decimal(28,2)",
-    )
-
-
-def register_unassigned_amounts(
-    spark: SparkSession,
-    source: Source,
-    from_date: DateLike | None = PERIOD_START,
-    to_date: DateLike | None = PERIOD_END,
-    branches: ManyBranches = None,
-) -> DataFrame:
-    """The invoices whose tender columns in the branch register miss their total, with their till modes.
-
-    `unassigned` is negative where the register counts a sale twice.
-    """
-    books = open_books(spark, source)
-    columns = RegisterLayout(books.rules, with_credit=True).tender_columns
-    till_modes = till_rows(books).groupBy("invoice").agg(F.expr("sort_array(collect_set(mode)) AS modes"))
-    unassigned = (
-        business_day_rows(books, from_date, to_date, branches)
-        .withColumn("assigned", F.expr(" + ".join(f"coalesce({name}, 0)" for name in columns)))
-        .where("assigned != total")
-        .join(till_modes, "invoice", "left")
-        .selectExpr(
-            "invoice",
-            "pos_profile",
-            "posting_date",
-            "total AS grand_total",
-            "assigned",
-            "total - assigned AS unassigned",
-            "concat_ws('|', modes) AS till_modes",
-        )
-    )
-    return shaped(
-        unassigned,
-        "invoice string, pos_profile string, posting_date date, grand_total decimal(28,2), "
-        "assigned decimal(28,2), unassigned decimal(28,2), till_modes string",
-    )
-
-
-def ledger_omitted_returns(
-    spark: SparkSession,
-    source: Source,
-    from_date: DateLike = PERIOD_START,
-    to_date: DateLike = PERIOD_END,
-    branch: OneBranch = EVERY_BRANCH,
-) -> DataFrame:
-    """The returns that the ledger leaves out or misstates, and by how much each overstates its branch."""
-    books = open_books(spark, source)
-    scope = ledger_scope(books, Period.of(from_date, to_date), branch)
-    returns = materialize(scope.invoices.where("is_return").selectExpr(*LEDGER_INPUTS))
-    scope = replace(scope, books=with_payments_of(books, returns), invoices=returns)
-    applied = advances_applied(scope)
-    key = ["invoice", "branch", "total"]
-    misstated = (
-        union_all(
-            tender_lines(scope, applied).selectExpr(*key, "amount"),
-            applied_lines(applied).selectExpr(*key, "amount"),
-            returns.selectExpr(*key),
-        )
-        .groupBy(*key)
-        .agg(*exprs("count(amount) AS n_lines", "coalesce(sum(amount), 0) AS ledger_amount"))
-        .selectExpr("*", "-abs(total) AS expected", "ledger_amount - expected AS overstated")
-        .where("overstated != 0")
-    )
-    return shaped(
-        misstated,
-        "invoice string, branch string, n_lines bigint, expected decimal(28,2), ledger_amount decimal(28,2), "
-        "overstated decimal(28,2)",
-    )
-
-
-def _per_invoice_and_mode(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("invoice", "mode").agg(*exprs("count(*) AS n_rows", "sum(amount) AS amount"))

@@ -92,7 +92,7 @@ def _groups_and_lines(scope: BranchScope) -> tuple[Sized, DataFrame]:
     return groups, lines
 
 
-def _sums_by_mode(books: Books) -> DataFrame:
+def _both_sides_by_mode(books: Books) -> DataFrame:
     """Per invoice and mode: whether each side has payments in it, and their sums."""
     payments = union_all(
         till_rows(books).selectExpr("invoice", "mode", "amount", "true AS at_till"),
@@ -110,12 +110,12 @@ def _sums_by_mode(books: Books) -> DataFrame:
 
 
 def _sides(scope: BranchScope) -> DataFrame:
-    """`_sums_by_mode` of the scope's invoices, each row also with the totals of both sides of its invoice."""
+    """`_both_sides_by_mode` of the scope's invoices, each row also with the totals of both sides of its invoice."""
     of_invoice = "OVER (PARTITION BY invoice)"
     return (
         with_channel(scope.invoices, scope.books.rules)
         .selectExpr("*", "customer IS NOT NULL AS has_customer")
-        .join(_sums_by_mode(scope.books), "invoice", "left")
+        .join(_both_sides_by_mode(scope.books), "invoice", "left")
         .selectExpr("*", "coalesce(till_sum - if(is_cash, change, 0), grand_total) AS till_value")
         .selectExpr(
             "*",

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import sums_or_zero
-from tillbook.operators.changes import IS_DELETE, apply_changes, latest_changes, newer_changes
+from tillbook.operators.changes import IS_DELETE, latest_changes, newer_changes
 from tillbook.operators.closes import CLOSE_KEY, CLOSE_SCHEMA, close_movements, moved_closes
 from tillbook.operators.frames import exprs, shaped
 from tillbook.operators.invoices import submitted_sales
-from tillbook.operators.materialize import Sized, sized
+from tillbook.operators.materialize import sized
 from tillbook.operators.payments import till_cash, with_payments_of
 from tillbook.plans.closing.daily_closes import close_all_days
 from tillbook.session import output_folder
@@ -69,9 +69,7 @@ def stream_daily_close(
     def restate(changes: DataFrame, batch_id: int) -> None:
         closes, applied = table.in_batch(batch_id), kept.in_batch(batch_id)
         newer = sized(newer_changes(latest_changes(changes), applied.rows_for(changes)))
-        earlier = applied.read()
-        invoices = apply_changes(books.table("invoices"), Sized(earlier, join_side=earlier))
-        movements = close_movements(books.replacing(invoices=invoices), newer)
+        movements = close_movements(books, applied.read(), newer)
         closes.merge(moved_closes(closes.rows_for(movements), movements, books.rules), clearing=movements)
         applied.merge(newer.rows)
 
