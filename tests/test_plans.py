@@ -98,7 +98,16 @@ def test_beyond_the_size_limits_nothing_is_broadcast(spark, messy_source, plan_o
     monkeypatch.setattr(materialize, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(books_module, "MAX_LOOKUP_BYTES", 0)
     assert "Broadcast" not in plan_of(jobs.ledger_tender_lines(spark, messy_source, branch="Doha"))
-    assert_matches_sql(jobs.collection_ledger(spark, messy_source), "collection_ledger", messy_source)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "name", ["collection_ledger", "ledger_omitted_returns", "register_refresh", "stream_cancellation_alerts"]
+)
+def test_results_are_the_same_beyond_the_size_limits(spark, messy_source, monkeypatch, name):
+    monkeypatch.setattr(materialize, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(books_module, "MAX_LOOKUP_BYTES", 0)
+    assert_matches_sql(getattr(jobs, name)(spark, messy_source), name, messy_source)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

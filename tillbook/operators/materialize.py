@@ -11,14 +11,19 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Sized(NamedTuple):
-    """Materialized `rows`, and the same rows as a `join_side` that is broadcast if they are small.
-
-    Larger ones are joined by a shuffle. Being materialized, they then meet the other side as a bare
-    shuffle, which is the only shape of join whose hot keys adaptive execution can split.
-    """
+    """Materialized rows whose size has been measured."""
 
     rows: DataFrame
-    join_side: DataFrame
+    is_small: bool
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small.
+
+        Larger ones are joined by a shuffle. Being materialized, they then meet the other side as a bare
+        shuffle, which is the only shape of join whose hot keys adaptive execution can split.
+        """
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def sized(rows: DataFrame) -> Sized:
     widths = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([str(16 * len(rows.columns)), *widths])
     stored, measured = materialize_measured(rows, size=f"coalesce(sum({row_bytes}), 0)")
-    return Sized(stored, F.broadcast(stored) if measured["size"] <= MAX_BROADCAST_BYTES else stored)
+    return Sized(stored, is_small=measured["size"] <= MAX_BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -47,11 +52,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return sized(rows).join_side
 
 
-def names_in(rows: DataFrame, *columns: str) -> DataFrame:
+def names_in(rows: DataFrame, *columns: str) -> Sized:
     """The distinct values of some text columns, held ready for `among`."""
-    return broadcast_if_small(rows.selectExpr(f"explode(array({', '.join(columns)})) AS _wanted").distinct())
+    return sized(rows.selectExpr(f"explode(array({', '.join(columns)})) AS _wanted").distinct())
 
 
-def among(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def among(rows: DataFrame, column: str, names: Sized) -> DataFrame:
     """The rows whose `column` is one of `names_in`. Few names pick them out at the scan, without a shuffle."""
-    return rows.join(names, F.expr(f"{column} = _wanted"), "left_semi")
+    return rows.join(names.join_side, F.expr(f"{column} = _wanted"), "left_semi")

@@ -113,11 +113,14 @@ def with_received(invoices: DataFrame, allocations: DataFrame) -> DataFrame:
 
 
 def with_payments_of(books: Books, invoices: DataFrame) -> Books:
-    """The books with only the till rows and allocations that pay `invoices`; order allocations go too.
+    """Books that hold at least the till rows and allocations which pay `invoices`.
 
-    For a small share of the invoices, this drops all other payments and entries at the scan, unshuffled.
+    If the invoices are few, all other payments and entries are dropped at the scan, unshuffled. If they are too
+    many to broadcast, picking out their payments would cost the very shuffle that it is meant to save.
     """
     wanted = names_in(invoices, "invoice")
+    if not wanted.is_small:
+        return books
 
     def their_till_rows() -> DataFrame:
         return among(books.table("till_payments"), "parent", wanted)

@@ -9,7 +9,7 @@ from tillbook.operators.frames import exprs, join_null_safe, shaped, union_all
 from tillbook.operators.invoices import submitted_invoices, submitted_sales, timed
 from tillbook.operators.materialize import broadcast_if_small, materialize
 from tillbook.operators.ordered import last_before
-from tillbook.operators.payments import invoice_allocations, own_till_rows
+from tillbook.operators.payments import invoice_allocation_rows, own_till_rows, submitted_entries
 from tillbook.sources.books import Source, open_books
 
 
@@ -41,9 +41,9 @@ def duplicate_payment_suspects(spark: SparkSession, source: Source, within_days:
     entries that do not belong together never meet.
     """
     books = open_books(spark, source)
-    shares = materialize(
-        invoice_allocations(books).groupBy("invoice", "entry", "mode", "entry_date").agg(*sums_or_zero("amount"))
-    )
+    # Summing after the join would tie the sums to the join's partitions, and keep a large payout from being split.
+    sums = materialize(invoice_allocation_rows(books).groupBy("invoice", "entry").agg(*sums_or_zero("amount")))
+    shares = materialize(sums.join(submitted_entries(books), "entry"))
     paid_repeatedly = broadcast_if_small(
         shares.groupBy("invoice")
         .agg(*exprs("count(*) AS n_entries", "sum(amount) AS allocated"))
