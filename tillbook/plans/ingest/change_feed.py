@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.changes import IS_DELETE
 from tillbook.operators.frames import union_all
-from tillbook.operators.materialize import broadcast_if_small
+from tillbook.operators.materialize import broadcast_if_small, materialize
 from tillbook.operators.ordered import last_before, running_totals
 from tillbook.session import output_folder
 from tillbook.sources.books import Source, open_books
@@ -53,7 +53,7 @@ def invoice_versions(invoices: DataFrame, changes: DataFrame) -> DataFrame:
     changed_names = broadcast_if_small(changes.select("name").distinct())
     originals = invoices.selectExpr("name", "modified AS valid_from", f"{_CONTENT} AS content")
     states = union_all(
-        originals.join(changed_names, "name", "left_semi"),
+        materialize(originals.join(changed_names, "name", "left_semi")),
         changes.selectExpr(
             "name", "change_id", "modified AS valid_from", f"if({IS_DELETE}, NULL, {_CONTENT}) AS content"
         ).distinct(),
