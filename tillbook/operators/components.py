@@ -21,7 +21,7 @@ EDGES_AT_ONCE = 2_000_000
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each `node` with its `root`, the smallest node that it is connected to. Roots have no row.
 
-    Nodes are non-null strings. Throughout, an edge points from a `node` to a smaller `root`.
+    Nodes are non-null strings or integers. Throughout, an edge points from a `node` to a smaller `root`.
     """
     edges = edges.where(f"{one_end} != {other_end}").selectExpr(
         f"greatest({one_end}, {other_end}) AS node", f"least({one_end}, {other_end}) AS root"
@@ -90,4 +90,4 @@ def _collapse_within_partitions(edges: DataFrame) -> DataFrame:
         if n_held:
             yield collapse(held)
 
-    return edges.mapInArrow(collapse_partition, "node string, root string")
+    return edges.mapInArrow(collapse_partition, edges.schema.toNullable())
