@@ -21,7 +21,8 @@ from tillbook.llm.arrays import codes_of, distinct_pairs, lists_of, mix, offsets
 from tillbook.llm.links import distinct_items, with_components
 from tillbook.llm.shards import Shards, Totals, least, unpacked
 from tillbook.llm.words import Words, sliding_codes, sliding_hashes
-from tillbook.operators.materialize import materialize, materialize_measured
+from tillbook.operators.frames import union_all
+from tillbook.operators.materialize import materialize, materialize_measured, sized
 
 # A band has this many times the segments that its largest set needs, so that empty and common ones can be skipped.
 _SPARE_SEGMENTS = Fraction(5, 4)
@@ -63,6 +64,25 @@ def jaccard_components(
     )
 
 
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row of `docs` for each of its `jaccard_components`: that with the smallest id.
+
+    If several rows have that id, the one that sorts first stays. Rows with a null id all stay.
+    """
+    contested = (
+        jaccard_components(docs, threshold, shingle_words, id_col, text_col)
+        .groupBy(F.col(id_col).alias("id"))
+        .agg(F.count("*").alias("n_rows"), F.min("component_id").alias("first_id"))
+        .where("first_id < id OR n_rows > 1")
+    )
+    contested = sized(contested.selectExpr("id", "first_id = id AS stays"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
+    repeated = rows.join(contested.join_side.where("stays"), "id").groupBy("id").agg(F.min("row").alias("row"))
+    return union_all(rows.join(contested.join_side, "id", "left_anti"), repeated).select("row.*")
+
+
 class _Segments:
     """Shingle sets, cut into the segments of each band in which they can be the smaller set of a similar pair.
 

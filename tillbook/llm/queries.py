@@ -4,7 +4,9 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `embeddings` (
 `pages` (page_id, url, html). Where an operator gives texts or token ids, some queries return digests of them.
 """
 
+import logging
 import os
+from itertools import cycle
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,15 @@ from tillbook.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from tillbook.llm.embedding_dedup import cosine_components
 from tillbook.llm.jaccard_join import jaccard_components
 from tillbook.llm.language_id import fit_dictionaries, identify_languages
+from tillbook.llm.mixing import plan_mixture, word_count
+from tillbook.llm.pii import replace_personal_data
+from tillbook.llm.style_tree import extract_main_text
 from tillbook.llm.substring_dedup import remove_repeated_passages
+from tillbook.operators.materialize import materialize
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# Spark hides settings with "secret" in their name from its logs.
+SECRET_SETTING = "spark.tillbook.pii.secret"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +40,19 @@ def production_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     return read_ranks(Path(folder) / RANKS_FILE)
 
 
+def production_key(spark: SparkSession) -> str:
+    """The key for stand-ins, from the session's settings. Without one, a key that anybody can read here is used."""
+    if key := spark.conf.get(SECRET_SETTING, None):
+        return key
+    logging.getLogger(__name__).warning("%s is not set, so stand-ins can be traced back by guessing", SECRET_SETTING)
+    return "not a secret"
+
+
+def production_mixture(docs: DataFrame, size_col: str | None = None) -> DataFrame:
+    """Sources weigh 5, 2 and 1 in turn and share 150% of the corpus's words, and nothing is taken more than twice."""
+    return plan_mixture(docs, lambda sources: cycle((5, 2, 1)), budget=1.5, max_passes=2, size_col=size_col)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, where documents link if their 5-word shingles have a Jaccard similarity of 0.8."""
     return jaccard_components(read_table(spark, folder, "documents"), threshold=0.8, shingle_words=5)
@@ -52,6 +73,14 @@ def repeated_passage_digests(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that the `production_mixture` takes of each document, with its source's size and target."""
+    sizes = read_table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    return production_mixture(materialize(sizes), size_col="size").selectExpr(
+        "doc_id", "size", "quotas[0].source_size AS source_size", "quotas[0].target AS target", "taken", "source"
+    )
+
+
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links and group, where vectors of one label link at a cosine of 0.98."""
     return cosine_components(read_table(spark, folder, "embeddings"), threshold=0.98, label_col="label")
@@ -65,6 +94,17 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's score and perplexity under a trigram model of all the others."""
     return stupid_backoff_scores(read_table(spark, folder, "documents"), order=3, backoff=0.4)
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with stand-ins for its personal data, and how much of which kinds was found."""
+    replaced = replace_personal_data(read_table(spark, folder, "documents"), production_key(spark))
+    return replaced.select("doc_id", "text", "n_entities", "entity_kinds")
