@@ -39,7 +39,7 @@ def test_the_flow_is_the_cheapest_of_the_largest():
 def test_overlapping_sources_meet_their_targets_without_needless_repeats(spark):
     """Shared documents all go to `rare`, since `common` has enough of its own."""
     memberships = [["common"]] * 600 + [["rare", "common", "rare"]] * 200 + [["rare"]] * 100 + [[], None] * 50
-    docs = frame(spark, [(at, of, 10) for at, of in enumerate(memberships)], "doc_id long, source array<string>, n long")
+    docs = frame(spark, list(enumerate(memberships)), "doc_id long, source array<string>").selectExpr("*", "10 AS n")
     plan = plan_mixture(docs, {"common": 1, "rare": 1}, budget=0.9, size_col="n")
     copies = tuples(mixed_documents(plan).select("doc_id", "taken_for"))
     assert Counter(source for _, source in copies) == pytest.approx({"common": 450, "rare": 450}, abs=1)

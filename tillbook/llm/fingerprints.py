@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.columns import let
 
 # The blocks of Thai, Lao, Tibetan, Myanmar and Khmer, and of Japanese and Chinese.
-_UNSPACED = r"฀-႟ក-៿\u3000-鿿"
+_UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3000-\u9fff"
 # A very long word, such as encoded data, counts as several symbols.
 _SYMBOL = rf"[^\x20\x09-\x0D{_UNSPACED}]{{1,32}}+|[{_UNSPACED}]"
 _HASH_BITS = 32
@@ -38,22 +38,25 @@ def syncmer_anchors(text: Column, k: int = 8, s: int = 2) -> Column:
     if not 0 < s < k:
         raise ValueError("s must be at least 1 and below k")
 
-    def anchor(position, kmer):
-        return F.shiftleft(position.cast("long"), _HASH_BITS).bitwiseOR(F.xxhash64(kmer).bitwiseAND(_HASH_MASK))
+    def anchor(position, *content):
+        return F.shiftleft(position.cast("long"), _HASH_BITS).bitwiseOR(F.xxhash64(*content).bitwiseAND(_HASH_MASK))
 
-    def starts(inner):
+    def syncmers(inner):
         def is_closed(start):
-            return F.least(inner[start], inner[start + (k - s)]) == F.array_min(F.slice(inner, start + 1, k - s + 1))
+            hashes = [inner[start], *[inner[start + step] for step in range(1, k - s + 1)]]
+            return F.least(hashes[0], hashes[-1]) == F.least(*hashes)
 
-        return F.when(F.size(inner) >= k, F.filter(F.sequence(F.lit(0), F.size(inner) - k), is_closed))
+        def anchor_at(start):
+            return anchor(start, *[inner[start + step] for step in [*range(0, k - s, s), k - s]])
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(inner) - k), is_closed)
+        return F.when(F.size(inner) >= k, F.transform(starts, anchor_at))
 
     def anchors(symbols):
         def inner_hash(symbol, start):
             return F.xxhash64(symbol, *[F.get(symbols, start + step) for step in range(1, s)])
 
-        found = F.transform(
-            let(F.transform(symbols, inner_hash), starts), lambda start: anchor(start, F.slice(symbols, start + 1, k))
-        )
+        found = let(F.transform(symbols, inner_hash), syncmers)
         return let(found, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(anchor(F.lit(0), symbols))))
 
     return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SYMBOL), 0), anchors)

@@ -84,9 +84,10 @@ class _Replay:
         firsts = run_starts(np.searchsorted(self._gaps, at))
         if len(firsts) == len(at):
             return at
-        merged = np.full(len(at), rank)
-        lefts = np.concatenate([self._tokens[self._before[at]], merged, [rank]])
-        rights = np.concatenate([merged, self._tokens[self._after[self._after[at]]], [rank]])
+        not_last = np.delete(at, firsts - 1)
+        merged = np.full(len(not_last), rank)
+        lefts = np.concatenate([self._tokens[self._before[not_last]], merged, [rank]])
+        rights = np.concatenate([merged, self._tokens[self._after[self._after[not_last]]], [rank]])
         next_ranks = self._merges.of(lefts, rights)
         if ((next_ranks != _NONE) & (next_ranks < rank)).any():
             # The new token would merge again ahead of its own rank, so the later pairs of each word must wait.

@@ -44,7 +44,7 @@ def _given_names(*scripts: str) -> str:
 
 _CASED_NAMES, _ARABIC_NAMES = _given_names("Latin", "Cyrillic", "Greek"), _given_names("Arabic")
 _CAPITALIZED = rf"(?:O'|Ma?c)?\p{{Lu}}\p{{Ll}}{{1,30}}+(?:-\p{{Lu}}\p{{Ll}}{{1,30}}+)?{_END}"
-_ARABIC_WORD = rf"[ء-ي]{{2,30}}+{_END}"
+_ARABIC_WORD = rf"[\u0621-\u064a]{{2,30}}+{_END}"
 
 # A mention is of the first kind whose pattern matches all of it.
 KINDS = {
@@ -88,7 +88,7 @@ _ALTERNATIVES = [
     rf"(?=\p{{Lu}})(?=\p{{L}}{{2,12}}+ \p{{Lu}})(?:{_CASED_NAMES})(?= (?:\p{{Lu}}\. )?{_CAPITALIZED})",
     rf"(?=\p{{Lu}})(?<=\p{{Ll}} |\p{{Lu}}\p{{Ll}}{{0,3}}\. )(?<={_BEFORE_SURNAME})"
     rf"(?!(?:{_SHORT_TITLES}|{_TITLES}){_END}){_CAPITALIZED}",
-    rf"(?=[ء-ي])(?:(?:{_ARABIC_NAMES})(?= {_ARABIC_WORD})|(?<={_START}(?:{_ARABIC_NAMES}) ){_ARABIC_WORD})",
+    rf"(?=[\u0621-\u064a])(?:(?:{_ARABIC_NAMES})(?= {_ARABIC_WORD})|(?<={_START}(?:{_ARABIC_NAMES}) ){_ARABIC_WORD})",
 ]
 MENTION = rf"(?<![a-z]){_START}(?:{'|'.join(_ALTERNATIVES)})"
 

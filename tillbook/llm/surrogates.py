@@ -31,7 +31,7 @@ _ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстфхчш",
     "[αάεέηήιίοόυύωώ]": "αεηιουω",
     r"\p{IsGreek}": "βγδζθκλμνπρτφχ",
-    r"[ء-ي]": "بتجحخدرزسشصطعفقكلمنهوي",
+    r"[\u0621-\u064a]": "بتجحخدرزسشصطعفقكلمنهوي",
     r"\p{IsHan}": _span("一", "龥", 100),
     r"\p{IsHangul}": _span("가", "힣", 84),
 }
