@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import dicts, write_tables
+from tests.support import dicts, tuples, write_tables
 from tillbook import jobs
 
 
@@ -34,6 +34,12 @@ READ_AS = [
     (line(total='"-0.005"'), "grand_total", Decimal("-0.01")),
     (line(total="1.5e2"), "grand_total", Decimal(150)),
     (line(total="9999999999999999.99"), "grand_total", Decimal("9999999999999999.99")),
+    (line(total="1234567890123456.78e0"), "grand_total", Decimal("1234567890123456.78")),
+    (line(total="1.004" + "9" * 41), "grand_total", Decimal(1)),
+    (line(total="7", more=', "payments": [{"amount": 1, "amount": 2}]'), "grand_total", Decimal(7)),
+    (line(more=', "customer": {"a": 1, "a": 2}'), "customer", None),
+    (line(more=', "customer": 12'), "customer", None),
+    (line(more=r', "customer": "12 \\", "x": -1'), "customer", "12 \\"),
     (line(more=', "paid_amount": "much"'), "paid_amount", None),
     (line(more=', "docstatus": "2"'), "docstatus", 2),
     (line(more=', "docstatus": 1.5'), "docstatus", None),
@@ -61,3 +67,21 @@ def test_damaged_lines_are_rejected_with_their_reason(parsed, reason):
 def test_fields_are_read_exactly_or_not_at_all(parsed):
     assert {parsed[body]["status"] for body, _, _ in READ_AS} == {"loaded", "superseded"}
     assert [parsed[body][column] for body, column, _ in READ_AS] == [value for _, _, value in READ_AS]
+
+
+def test_each_payment_is_read_on_its_own(spark, tmp_path):
+    payments = [
+        '{"amount": 1, "mode_of_payment": "Cash", "amount": 2}',
+        '{"mode_of_payment": 5, "amount": 1234567890123456.78e0}',
+        '{"mode_of_payment": "Card", "amount": [1]}',
+        *("null", "7", '[{"amount": 1}]', r'"{\"amount\": 1}"'),
+    ]
+    bodies = [line(more=f', "payments": [{", ".join(payments)}]'), line('"B"', more=', "payments": {"amount": 1}')]
+    lines = [{"line_id": number, "source_file": "till", "body": body} for number, body in enumerate(bodies)]
+    rows = jobs.export_till_rows(spark, write_tables(tmp_path, {"invoice_exports": lines}))
+    assert tuples(rows.orderBy("position").select("mode_of_payment", "amount")) == [
+        ("Cash", 2),
+        (None, Decimal("1234567890123456.78")),
+        ("Card", None),
+        *[(None, None)] * 4,
+    ]

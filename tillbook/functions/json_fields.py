@@ -1,55 +1,82 @@
-"""Strict reading of JSON text. Fields are kept as variants, so that one of the wrong type spoils no other."""
+"""Strict reading of JSON text, in which a field of the wrong type or shape spoils no other.
+
+Every field is parsed as text. Before that, each string and each number is tagged with a letter, and numbers are put
+in quotes. So a field's type can still be told, and a number keeps all its digits instead of passing through a double.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
-_WHOLE_NUMBER = r"\A([+-]?[0-9]+)(\.0*)?\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_STRING_TAG, _NUMBER_TAG = "s", "n"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_BARE_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING})*+)({_BARE_NUMBER})(?!\s*:)'
+
+_TAG = rf"\A[{_STRING_TAG}{_NUMBER_TAG}]"
+_NUMBER = _TAG + r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?)\z"
+_WHOLE_NUMBER = _TAG + r"([+-]?[0-9]+)(\.0*)?\z"
+_ISO_DATE = _TAG + r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\z"
 
 
 def parse_sealed(text: str, fields: list[str]) -> Column:
     """Parse text that should be one JSON object; `sealed_object` tells whether it was.
 
     Spark's parser stops at the end of the first value and ignores what follows. So the text is parsed as
-    the first item of a list whose second item is a seal, the text's own hash. The parser finds the seal in
-    second place only if the text was exactly one value.
+    the first item of a list whose second item is a seal, whose untagged key the text itself cannot hold.
+    The parser finds the seal in second place only if the text was exactly one value.
     """
-    wrapped = F.expr(f"""concat('{{"items":[', {text}, ',{{"_seal":', xxhash64({text}), '}}]}}')""")
-    item = ", ".join(f"{name} variant" for name in [*fields, "_seal"])
-    return F.from_json(wrapped, f"items array<struct<{item}>>, damage string", _STRICT)
+    tagged = F.regexp_replace(text, f'"({_REST_OF_STRING})', f'"{_STRING_TAG}$1')
+    tagged = F.regexp_replace(tagged, _NEXT_BARE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"_seal":""}]}'))
+    return F.from_json(wrapped, f"items array<struct<{_as_texts(fields)}, _seal string>>, damage string", _STRICT)
+
+
+def sealed_object(parsed: str) -> Column:
+    """The fields from `parse_sealed`, or null if the text was not one complete JSON object."""
+    is_sealed = f"{parsed}.damage IS NULL AND get({parsed}.items, 1)._seal IS NOT NULL"
+    return F.expr(f"if({is_sealed}, get({parsed}.items, 0), NULL)")
+
 
+def field_of(fields: str, name: str) -> str:
+    """How the readers below refer to one field of a `sealed_object` or an `as_object`."""
+    return f"{fields}.{_STRING_TAG}{name}"
 
-def sealed_object(parsed: str, text: str) -> Column:
-    """The struct of fields from `parse_sealed`, or null if the text was not one complete JSON object."""
-    return F.expr(
-        f"""CASE WHEN {parsed}.damage IS NULL
-                  AND string(get({parsed}.items, 1)._seal) = string(xxhash64({text}))
-                 THEN get({parsed}.items, 0) END"""
-    )
+
+def as_list(field: str) -> Column:
+    """The elements of a JSON list, each a field of its own; null for any other value."""
+    return F.expr(f"from_json(if(startswith({field}, '['), {field}, NULL), 'array<string>')")
+
+
+def as_object(field: str, fields: list[str]) -> Column:
+    """Some fields of a JSON object; null for any other value. Of two equal keys, the last counts."""
+    return F.expr(f"from_json(if(startswith({field}, '{{'), {field}, NULL), '{_as_texts(fields)}')")
 
 
 def as_text(field: str) -> Column:
     """A JSON string, unescaped; null for any other value."""
-    return F.expr(f"if(schema_of_variant({field}) = 'STRING', string({field}), NULL)")
+    return F.expr(f"if(startswith({field}, '{_STRING_TAG}'), substr({field}, 2), NULL)")
 
 
 def as_money(field: str) -> Column:
     """A number, bare or in quotes, rounded half away from zero to cents; null if it is none or too large."""
-    return _matched_as(field, _NUMBER, 0, "decimal(18,2)")
+    return _matched_as(field, _NUMBER, "decimal(18,2)")
 
 
 def as_int(field: str) -> Column:
     """A whole number, bare or in quotes; null for any other value."""
-    return _matched_as(field, _WHOLE_NUMBER, 1, "int")
+    return _matched_as(field, _WHOLE_NUMBER, "int")
 
 
 def as_date(field: str) -> Column:
     """A real date written yyyy-MM-dd; null for any other value."""
-    return _matched_as(field, _ISO_DATE, 0, "date")
+    return _matched_as(field, _ISO_DATE, "date")
+
+
+def _as_texts(fields: list[str]) -> str:
+    return ", ".join(f"{_STRING_TAG}{name} string" for name in fields)
 
 
-def _matched_as(field: str, pattern: str, group: int, sql_type: str) -> Column:
-    return F.expr(f"try_cast(regexp_extract(string({field}), r'{pattern}', {group}) AS {sql_type})")
+def _matched_as(field: str, pattern: str, sql_type: str) -> Column:
+    return F.expr(f"try_cast(regexp_extract({field}, r'{pattern}', 1) AS {sql_type})")

@@ -1,8 +1,19 @@
 """The raw invoice lines that offline tills send."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.functions.json_fields import as_date, as_int, as_money, as_text, parse_sealed, sealed_object
+from tillbook.functions.json_fields import (
+    as_date,
+    as_int,
+    as_list,
+    as_money,
+    as_object,
+    as_text,
+    field_of,
+    parse_sealed,
+    sealed_object,
+)
 from tillbook.operators.materialize import materialize
 from tillbook.sources.schemas import DATE, FLAG, INVOICE_COLUMNS, MONEY, SALES_INVOICE, TEXT, ddl
 
@@ -26,13 +37,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     return materialize(
         lines.withColumn("parsed", parse_sealed("body", [*EXPORTED_COLUMNS, "payments"]))
-        .withColumn("sent", sealed_object("parsed", "body"))
-        .withColumns({name: _READERS[kind](f"sent.{name}") for name, kind in EXPORTED_COLUMNS.items()})
+        .withColumn("sent", sealed_object("parsed"))
+        .withColumns({name: _READERS[kind](field_of("sent", name)) for name, kind in EXPORTED_COLUMNS.items()})
         .selectExpr(
             "line_id",
             "source_file",
             *EXPORTED_COLUMNS,
-            "sent.payments",
+            f"{field_of('sent', 'payments')} AS payments",
             """CASE WHEN sent IS NULL THEN 'unreadable'
                     WHEN name IS NULL OR name = '' THEN 'no_name'
                     WHEN posting_date IS NULL THEN 'bad_date'
@@ -52,15 +63,16 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def nested_till_rows(loaded: DataFrame) -> DataFrame:
     """One till row per element of each line's `payments`. An unreadable element gives a row of nulls."""
+    readers = {"mode_of_payment": as_text, "amount": as_money}
     return (
-        loaded.selectExpr("name", "posexplode(try_cast(payments AS array<variant>)) AS (place, payment)")
+        loaded.select("name", F.posexplode(as_list("payments")).alias("place", "payment"))
+        .withColumn("payment", as_object("payment", list(readers)))
         .selectExpr(
             "name AS parent",
             "place + 1 AS position",
             f"'{SALES_INVOICE}' AS parenttype",
             "'payments' AS parentfield",
-            "try_variant_get(payment, '$.mode_of_payment') AS mode",
-            "try_variant_get(payment, '$.amount') AS amount",
+            "payment",
         )
-        .withColumns({"mode_of_payment": as_text("mode"), "amount": as_money("amount")})
+        .withColumns({name: read(field_of("payment", name)) for name, read in readers.items()})
     )
