@@ -85,6 +85,16 @@ class TestForecast:
         rows = dicts(jobs.branch_sales_forecast(spark, shop.write(tmp_path)))
         assert [row["forecast"] for row in rows] == pytest.approx([100] * 14, rel=0.25)
 
+    def test_days_more_than_a_year_old_reach_the_fit(self, spark, tmp_path):
+        """Only the year before last had a weekly market day. A stray date far back brings no idle years with it."""
+        shop = Shop().invoice("stray", 100, posting_date=LAST_KNOWN_DAY - timedelta(9000))
+        for ago in range(728):
+            total = 160 if ago > 364 and ago % 7 == 0 else 100
+            shop.invoice(f"I{ago}", total, posting_date=LAST_KNOWN_DAY - timedelta(ago))
+        rows = dicts(jobs.branch_sales_forecast(spark, shop.write(tmp_path)).orderBy("business_date"))
+        assert rows[6]["forecast"] > 1.15 * rows[5]["forecast"]
+        assert sum(row["forecast"] for row in rows) == pytest.approx(1400, rel=0.1)
+
 
 class TestRepayment:
     @pytest.fixture(scope="class")

@@ -7,24 +7,27 @@ Trend and day of month (the pay-day rush) are learned from the whole chain, whos
 than one branch's. Invoices are summed once; the model is then fitted on one row per branch and day.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.business_time import each_day, in_period
+from tillbook.functions.business_time import each_day
 from tillbook.operators.frames import exprs, shaped, union_all
 from tillbook.operators.invoices import listed_branches, of_listed_branches, submitted_sales, timed
+from tillbook.operators.materialize import materialize
 from tillbook.periods import PERIOD_END, DateLike, Period, as_date
 from tillbook.sources.books import Books, Source, open_books
 
 HORIZON_DAYS = 14
 LEARN_THROUGH = PERIOD_END - timedelta(days=HORIZON_DAYS)
 
-# The pattern is fitted on the last year, and the level halves the weight of a day every three weeks.
-PATTERN_DAYS = 364
+# The pattern is fitted on all history, and the level halves the weight of a day every three weeks.
 LEVEL_HALF_LIFE_DAYS = 21
 
+# Between two sales that lie further apart than this, a branch was shut: those are not days on which it sold nothing.
+SHUT_AFTER_DAYS = 120
+
 # A trend seen over this many days counts half, and a falling one never takes sales below this share.
 TREND_HALF_TRUSTED_DAYS = 28
 LOWEST_TREND = 0.1
@@ -44,12 +47,10 @@ def branch_sales_forecast(
     Later invoices have no influence on the forecast. A branch with no sale up to then has no rows.
     """
     last_known = as_date(learn_through)
-    calendar = Period(last_known, last_known).widened(before=PATTERN_DAYS - 1, after=days)
     forecast = (
-        _daily_sales(open_books(spark, source), calendar)
+        _daily_sales(open_books(spark, source), last_known, days)
         .withColumn("ahead", F.datediff("business_date", F.lit(last_known)))
         .transform(_with_history)
-        .where(in_period("business_date", calendar))
         .transform(_with_usual_sales)
         .transform(_with_chain_pattern)
         .transform(_with_recent_level)
@@ -65,35 +66,48 @@ def _over(*keys: str) -> str:
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY business_date, branch {whole_group})"
 
 
-def _daily_sales(books: Books, calendar: Period) -> DataFrame:
-    """Each listed branch's `actual` sales on all days of the calendar and on earlier days that it `traded`."""
-    sales = submitted_sales(books).where(F.col("posting_date") <= calendar.widened(after=1).last)
-    return (
-        union_all(
-            timed(of_listed_branches(sales, books), books.rules).select("branch", "business_date", "total"),
-            listed_branches(books).withColumn("business_date", each_day(calendar)),
+def _daily_sales(books: Books, last_known: date, days: int) -> DataFrame:
+    """Each listed branch's `actual` sales on every day from its first sale on, and whether it `traded` then."""
+    horizon = Period(last_known + timedelta(days=1), last_known + timedelta(days=days))
+    sales = submitted_sales(books).where(F.col("posting_date") <= horizon.widened(after=1).last)
+    traded = materialize(
+        timed(of_listed_branches(sales, books), books.rules)
+        .where(F.col("business_date") <= horizon.last)
+        .groupBy("branch", "business_date")
+        .agg(F.expr("sum(total) AS total"))
+    )
+    open_days = (
+        traded.where(F.col("business_date") <= last_known)
+        .selectExpr("*", "lead(business_date) OVER (PARTITION BY branch ORDER BY business_date) AS next_sale")
+        .where(f"next_sale IS NULL OR datediff(next_sale, business_date) <= {SHUT_AFTER_DAYS}")
+        .selectExpr(
+            "branch", f"explode(sequence(business_date, coalesce(next_sale, DATE '{last_known}'))) AS business_date"
         )
+    )
+    return (
+        union_all(traded, open_days, listed_branches(books).withColumn("business_date", each_day(horizon)))
         .groupBy("branch", "business_date")
         .agg(*exprs("coalesce(sum(total), 0) AS actual", "count(total) > 0 AS traded"))
     )
 
 
 def _with_history(daily: DataFrame) -> DataFrame:
-    """Start each branch at its first sale. `known` are the sales to learn from, and null on all other days."""
+    """Keep the branches that have sold. `known` are the sales to learn from, and null on all other days."""
     of_branch = _over("branch")
     return (
         daily.selectExpr("*", "if(traded AND ahead <= 0, ahead, NULL) AS trading_day")
         .selectExpr(
             "*",
-            f"min(trading_day) {of_branch} AS first_traded",
             f"max(trading_day) {of_branch} AS last_traded",
             f"count(trading_day) {of_branch} AS n_traded",
+            "row_number() OVER (PARTITION BY branch ORDER BY business_date, branch) AS day_number",
             f"percentile(nvl2(trading_day, actual, NULL), 0.9) {of_branch} AS good_day",
         )
-        .where("ahead >= first_traded")
+        .selectExpr("*", f"max(nvl2(trading_day, day_number, NULL)) {of_branch} AS n_open_days")
+        .where("n_traded > 0")
         .selectExpr(
             "*",
-            f"-last_traded >= {CLOSED_AFTER_WAITS} * (last_traded - first_traded + 1) / n_traded AS is_closed",
+            f"-last_traded >= {CLOSED_AFTER_WAITS} * n_open_days / n_traded AS is_closed",
             f"""CASE WHEN ahead <= if(is_closed, last_traded, 0)
                      THEN greatest(least(double(actual), {FREAK_DAY_FACTOR} * good_day), 0) END AS known""",
         )
