@@ -17,10 +17,11 @@ from tillbook.plans.audit.misplaced_money import (
     foreign_branch_tenders,
     ledger_omitted_returns,
     register_unassigned_amounts,
-    unreported_receipts,
 )
 from tillbook.plans.audit.report_gaps import cash_definition_comparison, cutoff_comparison, report_rule_differences
+from tillbook.plans.audit.unreported import unreported_receipts
 from tillbook.plans.closing.daily_closes import daily_close, daily_close_restatement
+from tillbook.plans.closing.month_end import month_end_report_pack
 from tillbook.plans.closing.reconciliation import daily_close_reconciliation
 from tillbook.plans.closing.register_refresh import register_refresh
 from tillbook.plans.closing.settlement import invoice_settlement
@@ -39,7 +40,9 @@ from tillbook.plans.receivables.credit import (
     daily_receivable_balance,
 )
 from tillbook.plans.receivables.money_received import collections_by_receipt_date, platform_settlement
+from tillbook.plans.reports.answers import report_request_answers
 from tillbook.plans.reports.ledger import applied_advances, collection_ledger, ledger_tender_lines, open_advances
+from tillbook.plans.reports.opening import user_opening_reports
 from tillbook.plans.reports.pooled import collection_all_branches, pooled_drilldown, pooled_groups
 from tillbook.plans.reports.precedence import collection_by_precedence, precedence_drilldown, precedence_groups
 from tillbook.plans.reports.receipts import ledger_receipts, precedence_receipts
@@ -99,6 +102,8 @@ __all__ = [
     "report_request_scopes",
     "rejected_report_requests",
     "report_request_totals",
+    "report_request_answers",
+    "user_opening_reports",
     "pos_tender_tree",
     # Closing
     "daily_close",
@@ -106,6 +111,7 @@ __all__ = [
     "daily_close_reconciliation",
     "register_refresh",
     "invoice_settlement",
+    "month_end_report_pack",
     # Ingest
     "invoice_upsert",
     "invoice_version_history",

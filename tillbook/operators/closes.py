@@ -3,6 +3,7 @@
 Beside the columns of `CLOSE_SCHEMA`, a close has `n_lines`, the number of ledger lines behind it.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -13,17 +14,8 @@ from tillbook.functions.labels import ledger_bucket
 from tillbook.functions.money import sums_or_zero
 from tillbook.operators.changes import apply_changes
 from tillbook.operators.frames import union_all
-from tillbook.operators.ledger import (
-    LEDGER_INPUTS,
-    advances_applied,
-    advances_received,
-    applied_lines,
-    ledger_scope,
-    open_lines,
-    tender_lines,
-)
-from tillbook.operators.materialize import Sized, among, materialize, names_in, sized
-from tillbook.operators.payments import invoice_allocation_rows, with_payments_of
+from tillbook.operators.ledger import ledger_scope, open_lines, summed_ledger
+from tillbook.operators.materialize import Sized, materialize, names_in
 from tillbook.operators.scope import EVERY_BRANCH, BranchScope
 from tillbook.operators.tree import collection_totals, with_vat
 from tillbook.periods import Period
@@ -41,6 +33,18 @@ CLOSE_SCHEMA = (
 # The figures of a close that are plain sums over its lines. VAT is rounded, so it is not.
 _ADDITIVE = ("n_lines", "total_cash", "total_card", "total")
 
+# Gives the rows of a table whose column holds one of some `names_in`.
+Fetch = Callable[[str, str, Sized], DataFrame]
+# The tables and columns by which `close_movements` fetches rows.
+FETCHED_BY = (
+    ("invoices", "name"),
+    ("till_payments", "parent"),
+    ("allocations", "reference_name"),
+    ("allocations", "parent"),
+    ("payment_entries", "name"),
+    ("sales_orders", "name"),
+)
+
 
 def daily_scope(books: Books, period: Period | None = None) -> BranchScope:
     """The ledger's scope, with the one or two `days` that take each invoice."""
@@ -56,39 +60,26 @@ def on_each_day(rows: DataFrame) -> DataFrame:
 
 def closes_of_period(books: Books, period: Period | None = None) -> DataFrame:
     """The close of every listed branch and day in the period (or at all) that has a ledger line."""
-    closes = _totals(_daily_lines(books, daily_scope(books, period)), books.rules)
-    return closes.where(in_period("business_date", period)) if period else closes
-
-
-def touched_days(books: Books, invoice_rows: DataFrame) -> Sized:
-    """Each `branch` and `business_date` whose close takes one of these rows of the invoice table."""
-    invoices = daily_scope(books.replacing(invoices=invoice_rows)).invoices
-    return sized(on_each_day(invoices).select(CLOSE_KEY).distinct())
-
-
-def closes_of_days(books: Books, days: Sized) -> DataFrame:
-    """The closes of the `touched_days` only. Other days' invoices and payments are dropped at the scan."""
-    scope = daily_scope(books)
-    posted_on = days.join_side.selectExpr("branch", "explode(array(business_date, business_date + 1)) AS posting_date")
-    invoices = materialize(
-        scope.invoices.join(posted_on, ["branch", "posting_date"], "left_semi").selectExpr(*LEDGER_INPUTS, "days")
+    tenders, applied, received = summed_ledger(books, daily_scope(books, period), period, "days")
+    applied = on_each_day(applied)
+    received = received.withColumnRenamed("entry_date", "business_date").where("business_date IS NOT NULL")
+    advances = [applied, open_lines(received, applied, CLOSE_KEY)]
+    lines = union_all(
+        on_each_day(tenders), *[kind.selectExpr(*CLOSE_KEY, "label", "amount", "1 AS n_lines") for kind in advances]
     )
-    scope = replace(scope, books=with_payments_of(books, invoices), invoices=invoices)
-    return _totals(_daily_lines(books, scope), books.rules).join(days.join_side, CLOSE_KEY, "left_semi")
+    closes = collection_totals(lines, CLOSE_KEY, ledger_bucket("label"), books.rules, *sums_or_zero("n_lines"))
+    return closes.where(in_period("business_date", period)) if period else closes
 
 
-def close_movements(books: Books, applied: DataFrame, changes: Sized) -> DataFrame:
-    """What new `changes` add to each close or take from it, after those already `applied`; both one per invoice.
+def close_movements(books: Books, changes: Sized, fetch: Fetch) -> DataFrame:
+    """What `changes`, one per invoice, add to each close or take from it. `fetch` gives the rows from before them.
 
-    The work is in proportion to the changes, however busy their days: only the part of the books that they
-    can affect is closed, once before and once after them.
+    Only the part of the books that they can affect is fetched and closed, once before and once after them,
+    however busy their days are.
     """
-    affected = _affected_books(books, applied, changes)
+    affected = _affected_books(books, changes, fetch)
     changed = affected.replacing(invoices=apply_changes(affected.table("invoices"), changes))
-    before, after = concurrently(
-        books.spark,
-        [lambda: materialize(closes_of_period(affected)), lambda: materialize(closes_of_period(changed))],
-    )
+    before, after = concurrently(books.spark, [partial(closes_of_period, side) for side in (affected, changed)])
     return union_all(after, before.selectExpr(*CLOSE_KEY, *[f"-{name} AS {name}" for name in _ADDITIVE]))
 
 
@@ -98,45 +89,29 @@ def moved_closes(closes: DataFrame, movements: DataFrame, rules: Rules) -> DataF
     return with_vat(totals, rules).where("n_lines > 0")
 
 
-def _affected_books(books: Books, applied: DataFrame, changes: Sized) -> Books:
+def _affected_books(books: Books, changes: Sized, fetch: Fetch) -> Books:
     """The books cut down to the changed invoices, their payments and the advances that they draw on.
 
     Whether such an advance is open also depends on the other invoices that draw on it, so those are kept too.
     """
-    citing = invoice_allocation_rows(books).where("sales_order IS NOT NULL").withColumnRenamed("invoice", "name")
-    entries = names_in(citing.join(changes.join_side, "name", "left_semi"), "entry")
-    invoices = names_in(union_all(changes.rows, among(citing, "entry", entries)), "name")
-
-    allocations = books.table("allocations")
-    to_invoices = among(allocations.where(f"reference_doctype = '{SALES_INVOICE}'"), "reference_name", invoices)
-    to_orders = among(allocations.where(f"reference_doctype = '{SALES_ORDER}'"), "parent", entries)
-    allocations = materialize(to_invoices.union(to_orders))
-    documents = names_in(allocations, "parent", "reference_name", "advance_voucher_no")
-    earlier = sized(among(applied, "name", invoices))
-    tables = {
-        "invoices": apply_changes(among(books.table("invoices"), "name", invoices), earlier),
-        "till_payments": among(books.table("till_payments"), "parent", invoices),
-        "payment_entries": among(books.table("payment_entries"), "name", documents),
-        "sales_orders": among(books.table("sales_orders"), "name", documents),
+    to_invoice, to_order = (f"reference_doctype = '{kind}'" for kind in (SALES_INVOICE, SALES_ORDER))
+    citing = f"{to_invoice} AND advance_voucher_type = '{SALES_ORDER}'"
+    advances = names_in(fetch("allocations", "reference_name", names_in(changes.rows, "name")).where(citing), "parent")
+    of_advances = materialize(fetch("allocations", "parent", advances).where(f"{to_order} OR {citing}"))
+    invoices = names_in(changes.rows.select("name").union(of_advances.where(citing).select("reference_name")), "name")
+
+    to_invoices = fetch("allocations", "reference_name", invoices).where(to_invoice)
+    allocations = materialize(to_invoices.union(of_advances.where(to_order)))
+    documents = names_in(allocations, "parent", f"if({to_order}, reference_name, advance_voucher_no)")
+    wanted = {
+        "invoices": ("name", invoices),
+        "till_payments": ("parent", invoices),
+        "payment_entries": ("name", documents),
+        "sales_orders": ("name", documents),
     }
-    stored = concurrently(books.spark, [partial(materialize, rows) for rows in tables.values()])
-    return books.replacing(allocations=allocations, **dict(zip(tables, stored)))
-
 
-def _daily_lines(books: Books, scope: BranchScope) -> DataFrame:
-    """The ledger lines of each day: those of the scope's invoices, and the books' open advances.
+    def fetched(table: str) -> DataFrame:
+        return materialize(fetch(table, *wanted[table]))
 
-    Each invoice is settled once, and its lines then go to each of its days.
-    """
-    applied = materialize(advances_applied(scope, "days"))
-    received = advances_received(books, scope.warehouses).selectExpr("*", "entry_date AS business_date")
-    lines = [
-        on_each_day(tender_lines(scope, applied)),
-        applied_lines(on_each_day(applied)),
-        open_lines(received.where("business_date IS NOT NULL"), on_each_day(applied), CLOSE_KEY),
-    ]
-    return union_all(*[kind.selectExpr(*CLOSE_KEY, "label", "amount", "1 AS n_lines") for kind in lines])
-
-
-def _totals(lines: DataFrame, rules: Rules) -> DataFrame:
-    return collection_totals(lines, CLOSE_KEY, ledger_bucket("label"), rules, *sums_or_zero("n_lines"))
+    tables = concurrently(books.spark, [partial(fetched, table) for table in wanted])
+    return books.replacing(allocations=allocations, **dict(zip(wanted, tables)))

@@ -1,4 +1,8 @@
-"""The lines of the collection ledger: how each invoice was settled, and which advances are still open."""
+"""The lines of the collection ledger: how each invoice was settled, and which advances are still open.
+
+Allocations meet their entries and orders once, and invoices are shuffled once, to meet their payments' sums. Those
+sums tell which invoices apply an advance, and only these few go on to meet the single allocations.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -6,11 +10,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.business_time import in_period
 from tillbook.functions.labels import advance_label, tender_label
-from tillbook.functions.money import ledger_signed, net_of_change, sums_or_zero
+from tillbook.functions.money import ledger_signed, net_of_change, sum_or_zero, sums_or_zero
 from tillbook.operators.frames import union_all
 from tillbook.operators.invoices import with_channel
-from tillbook.operators.payments import invoice_allocations, order_allocations, sales_orders, till_rows, with_cash_type
+from tillbook.operators.materialize import materialize, sieved
+from tillbook.operators.payments import (
+    invoice_allocation_rows,
+    order_allocation_rows,
+    sales_orders,
+    submitted_entries,
+    till_rows,
+    with_cash_type,
+)
 from tillbook.operators.scope import BranchScope, OneBranch, Scope, branch_scope
 from tillbook.periods import Period
 from tillbook.rules import CASH, CREDIT_SALE, NO_MODE
@@ -19,6 +32,10 @@ from tillbook.sources.books import Books
 # The columns of a scope's invoices that their lines are made from.
 LEDGER_INPUTS = ("invoice", "branch", "warehouse", "channel", "is_return", "total", "change")
 
+# Most allocations have no order. They take a hash as their key, so that they do not all meet in one task.
+_JOINS_ITS_ORDER = """sales_order IS NOT NULL
+    AND coalesce(sales_order, string(xxhash64(entry, invoice, amount))) = order_name"""
+
 
 def ledger_scope(books: Books, period: Period | None, branch: OneBranch) -> BranchScope:
     """The scope of a ledger over the branch's business days. Its invoices also have their `channel`."""
@@ -26,112 +43,162 @@ def ledger_scope(books: Books, period: Period | None, branch: OneBranch) -> Bran
     return replace(scope, invoices=with_channel(scope.invoices, books.rules))
 
 
-def advances_applied(scope: Scope, *carried: str) -> DataFrame:
-    """The allocations to the scope's invoices that cite an order of the invoice's own warehouse.
-
-    One that cites another warehouse's order, or a missing one, is an ordinary payment. Of the invoice's
-    columns, a row has those that its line needs and the `carried` ones.
-    """
-    return (
-        invoice_allocations(scope.books)
-        .where("sales_order IS NOT NULL")
-        .selectExpr("invoice", "entry", "sales_order", "mode", "coalesce(amount, 0) AS amount")
-        .join(sales_orders(scope.books).drop("customer"), "sales_order")
-        .join(scope.invoices, ["invoice", "warehouse"])
-        .selectExpr("entry", "sales_order", "mode", "amount", *LEDGER_INPUTS, *carried)
-    )
-
-
-def advances_received(books: Books, warehouses: DataFrame) -> DataFrame:
-    """One row per branch and entry that received money on an order of the branch's warehouse.
+def ledger_allocations(books: Books, scope: Scope, period: Period | None) -> DataFrame:
+    """The submitted allocations to the scope's invoices, and those received on orders in the period, materialized.
 
-    The ledger shows one order per entry: the one with the greatest name, at its greatest allocation.
-    Branches that share a warehouse each get the row.
+    Each has its entry's columns, and the `order_warehouse` and `customer` of the `sales_order` that it cites or,
+    if it `is_on_order`, that it pays. Entries have no time of day, so they go by calendar date.
     """
-    return (
-        order_allocations(books)
-        .where("payment_type = 'Receive'")
-        .join(sales_orders(books), "sales_order")
-        .groupBy("entry", "entry_date", "mode", "warehouse")
-        .agg(F.expr("max(struct(sales_order, coalesce(amount, 0) AS amount, customer)) AS shown"))
-        .selectExpr("* EXCEPT (shown)", "shown.*")
-        .join(warehouses, "warehouse")
-        .transform(with_channel, books.rules)
+    to_invoices, to_orders = invoice_allocation_rows(scope.books), order_allocation_rows(books)
+    entries = submitted_entries(books)
+    is_received = F.col("payment_type") == "Receive"
+    if period:
+        is_received &= in_period("entry_date", period)
+        received = entries.where(is_received).select("entry")
+        to_orders = sieved(to_orders, "entry", received)
+        entries = sieved(entries, "entry", received.union(to_invoices.select("entry")))
+    orders = sales_orders(books).selectExpr("sales_order AS order_name", "warehouse AS order_warehouse", "customer")
+    return materialize(
+        union_all(to_invoices.selectExpr("*", "false AS is_on_order"), to_orders.selectExpr("*", "true AS is_on_order"))
+        .join(entries, "entry")
+        .where(is_received | ~F.col("is_on_order"))
+        .join(orders, F.expr(_JOINS_ITS_ORDER), "left")
+        .selectExpr("* EXCEPT (order_name, payment_type, amount)", "coalesce(amount, 0) AS amount")
     )
 
 
-def tender_sums(scope: Scope, applied: DataFrame) -> DataFrame:
+def tender_sums(scope: Scope, allocations: DataFrame, *carried: str) -> DataFrame:
     """One row per invoice and `tender`, and one without a tender for an invoice that has no payments.
 
-    Till rows and allocations are added together, and all Cash-type modes make up one tender. The part
-    of a tender that `applied` lists is its `advance`; the rest, for cash net of change, is its `amount`.
+    Till rows and `ledger_allocations` are added together, and all Cash-type modes make up one tender. Allocations
+    that cite an order of the invoice's own warehouse make the tender's `advance`, which is null without any. The
+    rest, for cash net of change, is its `amount`. Rows have the `LEDGER_INPUTS` and the `carried` columns.
     """
     payments = union_all(
         till_rows(scope.books).drop("is_own"),
-        invoice_allocations(scope.books).select("invoice", "mode", "amount"),
-        applied.selectExpr("invoice", "mode", "-amount AS amount", "amount AS advance"),
+        allocations.where("NOT is_on_order").select("invoice", "mode", "amount", "order_warehouse"),
     )
+    tender = F.expr(f"if(is_cash, '{CASH}', coalesce(mode, '{NO_MODE}')) AS tender")
     sums = (
         with_cash_type(payments, scope.books)
-        .groupBy("invoice", "is_cash", F.expr(f"if(is_cash, '{CASH}', coalesce(mode, '{NO_MODE}')) AS tender"))
-        .agg(*sums_or_zero("amount", "advance"))
+        .groupBy("invoice", "is_cash", tender, "order_warehouse")
+        .agg(*sums_or_zero("amount"))
     )
-    kept = F.when(F.col("is_cash"), net_of_change("amount", "change", "is_return"))
-    return scope.invoices.join(sums, "invoice", "left").withColumns(
-        {"amount": kept.otherwise(F.expr("coalesce(amount, 0)")), "advance": F.expr("coalesce(advance, 0)")}
+    kept = F.when(F.col("is_cash"), net_of_change("amount", "change", "is_return")).otherwise(F.col("amount"))
+    return (
+        scope.invoices.join(sums, "invoice", "left")
+        .groupBy(*LEDGER_INPUTS, *carried, "is_cash", "tender")
+        .agg(
+            sum_or_zero("amount", where="(order_warehouse = warehouse) IS NOT TRUE").alias("amount"),
+            F.expr("sum(if(order_warehouse = warehouse, amount, NULL)) AS advance"),
+        )
+        .withColumn("amount", kept)
     )
 
 
-def tender_lines(scope: Scope, applied: DataFrame) -> DataFrame:
-    """A `label` and `amount` for each tender of an invoice, and for the credit that they leave.
-
-    Only amounts above 0 get a line, and they are tested before a return takes its sign. A return that
-    is stored negative therefore mostly has no lines, and the ledger overstates the day by its refund.
-    """
+def settled_invoices(scope: Scope, allocations: DataFrame, *carried: str) -> DataFrame:
+    """The `tender_lines` of the scope's invoices, and a row for each of the `appliers` among them."""
     of_invoice = "OVER (PARTITION BY invoice)"
     return (
-        tender_sums(scope, applied)
+        tender_sums(scope, allocations, *carried)
         .selectExpr("*", "if(is_cash, NULL, tender) AS other_tender")
         .selectExpr(
             "*",
-            f"total - sum(amount + advance) {of_invoice} AS unpaid",
-            # Any one of the invoice's rows can carry its credit line; picking it so needs no sort.
-            f"other_tender <=> max(other_tender) {of_invoice} AS shows_credit",
+            f"total - sum(amount + coalesce(advance, 0)) {of_invoice} AS unpaid",
+            f"count(advance) {of_invoice} AS n_advances",
+            # Any one of the invoice's rows can speak for it; picking it so needs no sort.
+            f"other_tender <=> max(other_tender) {of_invoice} AS speaks",
         )
         .selectExpr(
-            *scope.invoices.columns,
+            *LEDGER_INPUTS,
+            *carried,
             f"""inline(array(
                 struct(tender, amount),
-                struct('{CREDIT_SALE}' AS tender, if(shows_credit, unpaid, 0) AS amount)))""",
+                struct('{CREDIT_SALE}' AS tender, if(speaks, unpaid, 0) AS amount),
+                struct(NULL AS tender, if(speaks, n_advances, 0) AS amount)))""",
         )
         .where("amount > 0")
+        .select(
+            "invoice",
+            "branch",
+            *carried,
+            tender_label("channel", "is_return", "tender").alias("label"),
+            ledger_signed("amount", "total", "is_return").alias("amount"),
+            F.expr("if(tender IS NULL, struct(invoice, warehouse, channel, is_return, total), NULL) AS applier"),
+        )
+    )
+
+
+def tender_lines(settled: DataFrame) -> DataFrame:
+    """A `label` and `amount` for each tender of an invoice, and for the credit that they leave.
+
+    Only amounts above 0 get a line, and they are tested before a return takes its sign. A return that
+    is stored negative therefore mostly has no lines, and the ledger overstates the day by its refund.
+    """
+    return settled.where("applier IS NULL").drop("applier")
+
+
+def appliers(settled: DataFrame, *carried: str) -> DataFrame:
+    """Those of the `settled_invoices` that apply an advance, which are all that `applied_lines` needs."""
+    return settled.where("applier IS NOT NULL").select("branch", *carried, "applier.*")
+
+
+def applied_lines(invoices: DataFrame, allocations: DataFrame) -> DataFrame:
+    """A `label` and `amount` for each allocation that cites an order of its invoice's own warehouse.
+
+    Zero and negative ones get a line too. One that cites another warehouse's order, or a missing one, is an
+    ordinary payment.
+    """
+    return (
+        allocations.selectExpr("invoice", "order_warehouse AS warehouse", "entry", "sales_order", "mode", "amount")
+        .join(invoices, ["invoice", "warehouse"])
         .withColumns(
             {
-                "label": tender_label("channel", "is_return", "tender"),
+                "label": advance_label("channel", "is_return", "mode"),
                 "amount": ledger_signed("amount", "total", "is_return"),
             }
         )
     )
 
 
-def applied_lines(applied: DataFrame) -> DataFrame:
-    """A `label` and `amount` for each of `advances_applied`, zero and negative ones too."""
-    return applied.withColumns(
-        {
-            "label": advance_label("channel", "is_return", "mode"),
-            "amount": ledger_signed("amount", "total", "is_return"),
-        }
+def advances_received(scope: BranchScope, allocations: DataFrame) -> DataFrame:
+    """A `label` and `amount` per branch and entry that received money on an order of the branch's warehouse.
+
+    The ledger shows one order per entry: the one with the greatest name, at its greatest allocation.
+    Branches that share a warehouse each get the row.
+    """
+    return (
+        allocations.where("is_on_order")
+        .groupBy("entry", "entry_date", "mode", F.expr("order_warehouse AS warehouse"))
+        .agg(F.expr("max(struct(sales_order, amount, customer)) AS shown"))
+        .selectExpr("* EXCEPT (shown)", "shown.*", "false AS is_return")
+        .join(scope.warehouses, "warehouse")
+        .transform(with_channel, scope.books.rules)
+        .withColumn("label", advance_label("channel", "is_return", "mode"))
     )
 
 
 def open_lines(received: DataFrame, applied: DataFrame, report_keys: Sequence[str]) -> DataFrame:
-    """The `advances_received`, with a `label`, whose entry no invoice of the same report applies.
+    """The `advances_received` whose entry no invoice of the same report applies.
 
     `report_keys` are the columns that tell reports apart. An entry that is applied in part is not open.
     """
     keys = [*report_keys, "entry"]
-    return (
-        received.join(applied.select(keys).distinct(), keys, "left_anti")
-        .selectExpr("*", "false AS is_return")
-        .withColumn("label", advance_label("channel", "is_return", "mode"))
+    return received.join(applied.select(keys).distinct(), keys, "left_anti")
+
+
+def summed_ledger(
+    books: Books, scope: BranchScope, period: Period | None, *carried: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The `tender_lines`, `applied_lines` and `advances_received` of a scope, for jobs that show no single lines.
+
+    Tender lines come added up per branch, label and the `carried` columns of their invoices; `n_lines` counts them.
+    """
+    allocations = ledger_allocations(books, scope, period)
+    settled = materialize(
+        settled_invoices(scope, allocations, *carried)
+        .groupBy("branch", *carried, "label", "applier")
+        .agg(F.expr("count(*) AS n_lines"), *sums_or_zero("amount"))
     )
+    applied = applied_lines(appliers(settled, *carried), allocations)
+    return tender_lines(settled), applied, advances_received(scope, allocations)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.session import shared_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
+# A sieve has at most this many rows, each with 64 of its bits.
+SIEVE_WORDS = 1 << 20
 
 
 class Sized(NamedTuple):
@@ -25,6 +27,9 @@ class Sized(NamedTuple):
         """
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def named(self, *columns: str) -> "Sized":
+        return self._replace(rows=self.rows.toDF(*columns))
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared checkpoint folder, where they outlive any executor."""
@@ -60,3 +65,21 @@ def names_in(rows: DataFrame, *columns: str) -> Sized:
 def among(rows: DataFrame, column: str, names: Sized) -> DataFrame:
     """The rows whose `column` is one of `names_in`. Few names pick them out at the scan, without a shuffle."""
     return rows.join(names.join_side, F.expr(f"{column} = _wanted"), "left_semi")
+
+
+def sieved(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose `column` is among the values of the one-column table `wanted`, without a shuffle.
+
+    The values are broadcast as a hash bitmap of fixed size, however many they are. It lets a few other rows through
+    as well, 1.5% of them for a million values, which the join that follows drops.
+    """
+
+    def word(name: str) -> str:
+        return f"shiftright(xxhash64({name}), 6) & {SIEVE_WORDS - 1}"
+
+    def bit(name: str) -> str:
+        return f"shiftleft(1L, int(xxhash64({name}) & 63))"
+
+    (value,) = wanted.columns
+    bitmap = wanted.groupBy(F.expr(f"{word(value)} AS _word")).agg(F.expr(f"bit_or({bit(value)}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word(column)} AND _bits & {bit(column)} != 0"), "left_semi")

@@ -8,7 +8,7 @@ hot keys (one payout can cover a platform's whole month) adaptive execution spli
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.materialize import among, broadcast_if_small, names_in
+from tillbook.operators.materialize import sieved
 from tillbook.rules import CASH
 from tillbook.sources.books import Books
 from tillbook.sources.schemas import SALES_INVOICE, SALES_ORDER, SUBMITTED
@@ -64,16 +64,20 @@ def invoice_allocations(books: Books) -> DataFrame:
     return invoice_allocation_rows(books).join(submitted_entries(books), "entry")
 
 
-def order_allocations(books: Books) -> DataFrame:
-    """Each `amount` that a submitted entry holds on a `sales_order`, with the entry's columns."""
+def order_allocation_rows(books: Books) -> DataFrame:
+    """Each `amount` that an `entry` of any status holds on a `sales_order`."""
     return (
         books.table("allocations")
         .where(f"reference_doctype = '{SALES_ORDER}'")
         .selectExpr("parent AS entry", "reference_name AS sales_order", "allocated_amount AS amount")
-        .join(submitted_entries(books), "entry")
     )
 
 
+def order_allocations(books: Books) -> DataFrame:
+    """The `order_allocation_rows` of submitted entries, with the entry's columns."""
+    return order_allocation_rows(books).join(submitted_entries(books), "entry")
+
+
 def sales_orders(books: Books) -> DataFrame:
     """Every `sales_order` with its `customer` and `warehouse`. Orders have no status to check."""
     return books.table("sales_orders").selectExpr(
@@ -113,20 +117,23 @@ def with_received(invoices: DataFrame, allocations: DataFrame) -> DataFrame:
 
 
 def with_payments_of(books: Books, invoices: DataFrame) -> Books:
-    """Books that hold at least the till rows and allocations which pay `invoices`.
+    """Books whose till rows, allocations and entries are `sieved` to those that pay `invoices`.
 
-    If the invoices are few, all other payments and entries are dropped at the scan, unshuffled. If they are too
-    many to broadcast, picking out their payments would cost the very shuffle that it is meant to save.
+    Nearly all other payments are dropped at the scan, unshuffled. Allocations to anything but invoices always are.
     """
-    wanted = names_in(invoices, "invoice")
-    if not wanted.is_small:
-        return books
+    names = invoices.select("invoice")
 
     def their_till_rows() -> DataFrame:
-        return among(books.table("till_payments"), "parent", wanted)
+        return sieved(books.table("till_payments"), "parent", names)
 
     def their_allocations() -> DataFrame:
         to_invoices = books.table("allocations").where(f"reference_doctype = '{SALES_INVOICE}'")
-        return broadcast_if_small(among(to_invoices, "reference_name", wanted))
+        return sieved(to_invoices, "reference_name", names)
+
+    def their_entries() -> DataFrame:
+        return sieved(books.table("payment_entries"), "name", narrowed.table("allocations").select("parent"))
 
-    return books.replacing(till_payments=their_till_rows, allocations=their_allocations)
+    narrowed = books.replacing(
+        till_payments=their_till_rows, allocations=their_allocations, payment_entries=their_entries
+    )
+    return narrowed

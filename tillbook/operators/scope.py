@@ -16,9 +16,6 @@ from tillbook.operators.payments import with_payments_of
 from tillbook.periods import Period
 from tillbook.sources.books import Books
 
-# Up to this many days, a period is short enough that picking out its payments first pays off.
-SHORT_PERIOD_DAYS = 31
-
 
 class Every(Enum):
     BRANCH = "every listed branch"
@@ -61,9 +58,8 @@ def branch_scope(books: Books, period: Period | None, cutoff: time | None, branc
         warehouses = warehouses.where(F.col("branch") == name)
         invoices = invoices.where(F.col("pos_profile") == name).selectExpr("*", "pos_profile AS branch")
         invoices = invoices.join(warehouses, "branch", "left")
-    if branch is not EVERY_BRANCH or _is_short(period):
-        books = with_payments_of(books, invoices)
-    return BranchScope(books, invoices, branches, warehouses)
+    is_filtered = period is not None or branch is not EVERY_BRANCH
+    return BranchScope(with_payments_of(books, invoices) if is_filtered else books, invoices, branches, warehouses)
 
 
 def pooled_scope(books: Books, period: Period | None, cutoff: time | None, branches: ManyBranches) -> Scope:
@@ -72,9 +68,7 @@ def pooled_scope(books: Books, period: Period | None, cutoff: time | None, branc
     names = parse_names(branches)
     if names:
         invoices = invoices.where(F.col("pos_profile").isin(names))
-    if names or _is_short(period):
-        books = with_payments_of(books, invoices)
-    return Scope(books, invoices)
+    return Scope(with_payments_of(books, invoices) if names or period else books, invoices)
 
 
 def _posted_in(books: Books, period: Period | None, cutoff: time | None) -> DataFrame:
@@ -84,7 +78,3 @@ def _posted_in(books: Books, period: Period | None, cutoff: time | None) -> Data
     if cutoff is None:
         return invoices.where(in_period("posting_date", period))
     return invoices.where(in_business_window(period, cutoff))
-
-
-def _is_short(period: Period | None) -> bool:
-    return period is not None and period.days <= SHORT_PERIOD_DAYS

@@ -1,7 +1,8 @@
 """Drill-down trees as flat rows: each group, then its lines, and at the end the summary.
 
-There is one tree per `branch`. It has few groups (channels times modes) and each can be huge. So only groups
-are numbered by a window. Lines take their group's number from a join, and a range sort puts all rows in order.
+There is one tree per `branch`, which may be any text that tells reports apart.
+A tree has few groups (channels times modes) and each can be huge. So only groups are numbered by a window.
+Lines take their group's number from a join, and a range sort puts all rows in order.
 """
 
 from collections.abc import Sequence
@@ -42,14 +43,15 @@ TOTAL_VAT = "Total VAT ({percent}%)"
 TOTAL = "TOTAL"
 
 
-def mode_groups(items: DataFrame) -> DataFrame:
+def mode_groups(items: DataFrame, *apart_by: str) -> DataFrame:
     """Sum the `value` of items with a `channel`, `is_return` and `mode` into one `amount` per branch and `label`.
 
-    Each group also has the `channel`, `is_return` and `short_mode` by which it finds its lines.
+    Each group also has the `channel` and `short_mode` by which it finds its lines, and tells whether it `has_sales`
+    and `has_returns`. It can have both, since a sale in the mode 'X (Return)' has the label of a return in 'X'.
     """
     return (
-        items.groupBy("branch", "channel", mode_label("channel", "is_return", "mode").alias("label"))
-        .agg(*exprs("sum(value) AS amount", "bool_or(is_return) AS is_return"))
+        items.groupBy("branch", "channel", *apart_by, mode_label("channel", "is_return", "mode").alias("label"))
+        .agg(*exprs("sum(value) AS amount", "bool_or(NOT is_return) AS has_sales", "bool_or(is_return) AS has_returns"))
         .withColumn("short_mode", short_mode("label"))
     )
 
@@ -61,8 +63,9 @@ def number_groups(groups: DataFrame, order: Sequence[str] = ("label",)) -> Sized
 
 
 def drill_keys(groups: Sized) -> DataFrame:
-    """`mode_groups` with their short mode as `mode`, to be joined to the items that they list."""
-    return groups.join_side.selectExpr("* EXCEPT (amount, short_mode)", "short_mode AS mode")
+    """`mode_groups` by the `channel`, `is_return` and `mode` of the items that they list, to be joined to them."""
+    flags = "explode(array_distinct(array(NOT has_sales, has_returns))) AS is_return"
+    return groups.join_side.selectExpr("branch", "group_ord", "label", "channel", "short_mode AS mode", flags)
 
 
 def collection_totals(

@@ -1,5 +1,6 @@
 """Reporting periods."""
 
+import calendar
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -39,5 +40,14 @@ class Period:
     def days(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 
+    @property
+    def dates(self) -> list[date]:
+        return [self.first + timedelta(days=number) for number in range(self.days)]
+
+    def whole_months(self) -> "Period":
+        """From the first day of the first month through the last day of the last."""
+        _, n_days = calendar.monthrange(self.last.year, self.last.month)
+        return Period(self.first.replace(day=1), self.last.replace(day=n_days))
+
     def widened(self, before: int = 0, after: int = 0) -> "Period":
         return Period(self.first - timedelta(days=before), self.last + timedelta(days=after))

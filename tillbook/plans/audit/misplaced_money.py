@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from tillbook.functions.classify import branch_accepts
 from tillbook.functions.money import sums_or_zero
 from tillbook.operators.frames import exprs, shaped, union_all
-from tillbook.operators.invoices import branch_warehouses, submitted_invoices
-from tillbook.operators.ledger import LEDGER_INPUTS, advances_applied, applied_lines, ledger_scope, tender_lines
+from tillbook.operators.invoices import submitted_invoices
+from tillbook.operators.ledger import (
+    LEDGER_INPUTS,
+    applied_lines,
+    ledger_allocations,
+    ledger_scope,
+    settled_invoices,
+    tender_lines,
+)
 from tillbook.operators.materialize import materialize
-from tillbook.operators.payments import sales_orders, submitted_entries, sums_by_mode, till_rows, with_payments_of
+from tillbook.operators.payments import sums_by_mode, till_rows, with_payments_of
 from tillbook.operators.registers import RegisterLayout
 from tillbook.operators.scope import EVERY_BRANCH, ManyBranches, OneBranch
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
 from tillbook.plans.reports.registers import business_day_rows
-from tillbook.sources.books import Books, Source, open_books
-from tillbook.sources.schemas import SALES_INVOICE, SALES_ORDER, SUBMITTED
+from tillbook.sources.books import Source, open_books
 
 
 def foreign_branch_tenders(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,20 +87,20 @@ def ledger_omitted_returns(
     branch: OneBranch = EVERY_BRANCH,
 ) -> DataFrame:
     """The returns that the ledger leaves out or misstates, and by how much each overstates its branch."""
-    books = open_books(spark, source)
-    scope = ledger_scope(books, Period.of(from_date, to_date), branch)
+    books, period = open_books(spark, source), Period.of(from_date, to_date)
+    scope = ledger_scope(books, period, branch)
     returns = materialize(scope.invoices.where("is_return").selectExpr(*LEDGER_INPUTS))
     scope = replace(scope, books=with_payments_of(books, returns), invoices=returns)
-    applied = advances_applied(scope)
-    key = ["invoice", "branch", "total"]
+    allocations = ledger_allocations(books, scope, period)
+    key = ["invoice", "branch"]
     misstated = (
         union_all(
-            tender_lines(scope, applied).selectExpr(*key, "amount"),
-            applied_lines(applied).selectExpr(*key, "amount"),
-            returns.selectExpr(*key),
+            tender_lines(settled_invoices(scope, allocations)).selectExpr(*key, "amount"),
+            applied_lines(returns, allocations).selectExpr(*key, "amount"),
+            returns.selectExpr(*key, "total"),
         )
         .groupBy(*key)
-        .agg(*exprs("count(amount) AS n_lines", "coalesce(sum(amount), 0) AS ledger_amount"))
+        .agg(*exprs("count(amount) AS n_lines", "coalesce(sum(amount), 0) AS ledger_amount", "max(total) AS total"))
         .selectExpr("*", "-abs(total) AS expected", "ledger_amount - expected AS overstated")
         .where("overstated != 0")
     )
@@ -103,52 +109,3 @@ def ledger_omitted_returns(
         "invoice string, branch string, n_lines bigint, expected decimal(28,2), ledger_amount decimal(28,2), "
         "overstated decimal(28,2)",
     )
-
-
-def unreported_receipts(spark: SparkSession, source: Source) -> DataFrame:
-    """Money that an entry received but that no report shows, per entry and reason.
-
-    It went to an 'unknown_document', an 'invoice_not_submitted' or an 'order_of_no_branch', or the entry has
-    'no_allocation' and therefore no known amount.
-    """
-    books = open_books(spark, source)
-    allocated = (
-        books.table("allocations")
-        .selectExpr("parent AS entry", "reference_doctype AS kind", "reference_name AS document", "allocated_amount")
-        .join(_documents(books), ["kind", "document"], "left")
-        .groupBy("entry", F.expr("coalesce(standing, 'unknown_document') AS standing"))
-        .agg(*exprs("count(*) AS n_rows", "sum(allocated_amount) AS amount"))
-    )
-    unreported = (
-        submitted_entries(books)
-        .where("payment_type = 'Receive'")
-        .join(allocated, "entry", "left")
-        .selectExpr(
-            "entry",
-            "coalesce(standing, 'no_allocation') AS reason",
-            "entry_date AS posting_date",
-            "mode AS mode_of_payment",
-            "coalesce(n_rows, 0) AS n_allocations",
-            "amount",
-        )
-        .where("reason != 'reported'")
-    )
-    return shaped(
-        unreported,
-        "entry string, reason string, posting_date date, mode_of_payment string, n_allocations bigint, "
-        "amount decimal(28,2)",
-    )
-
-
-def _documents(books: Books) -> DataFrame:
-    """Every invoice and order, with its `standing`: 'reported', or why money allocated to it is not."""
-    invoices = books.table("invoices").selectExpr(
-        f"'{SALES_INVOICE}' AS kind",
-        "name AS document",
-        f"if(docstatus = {SUBMITTED}, 'reported', 'invoice_not_submitted') AS standing",
-    )
-    served = branch_warehouses(books).selectExpr("warehouse", "true AS has_branch").distinct()
-    orders = sales_orders(books).join(served, "warehouse", "left")
-    return invoices.union(
-        orders.selectExpr(f"'{SALES_ORDER}'", "sales_order", "if(has_branch, 'reported', 'order_of_no_branch')")
-    )

@@ -1,15 +1,15 @@
-"""The stored daily closes."""
+"""The stored daily closes, which the close, the restatement and the live stream share."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.business_time import in_period
-from tillbook.operators.changes import apply_changes, differences, latest_changes, new_rows, upserted_invoices
-from tillbook.operators.closes import CLOSE_KEY, CLOSE_SCHEMA, closes_of_days, closes_of_period, touched_days
+from tillbook.operators.changes import apply_changes, differences, latest_changes, newer_changes
+from tillbook.operators.closes import CLOSE_KEY, CLOSE_SCHEMA, Fetch, close_movements, closes_of_period, moved_closes
 from tillbook.operators.frames import shaped
-from tillbook.operators.materialize import materialize, sized
+from tillbook.operators.materialize import Sized, among, materialize_measured, sized
 from tillbook.periods import DateLike, Period
 from tillbook.session import output_folder
 from tillbook.sources.books import Books, Source, open_books
+from tillbook.sources.schemas import table_ddl
 from tillbook.sources.store import StoredTable
 
 
@@ -25,39 +25,26 @@ def daily_close(
     A close is the summary of the ledger for that one day. Days need not add up to a longer ledger: an
     invoice on the cutoff counts on two days, and an advance can be open on one day and applied on another.
 
-    With dates, only those days are closed again and replaced. The whole stored table is returned.
+    With dates, only those days are closed again, and only their folders are replaced. Changes that the closes in
+    `output` have been restated for stay in force. The whole stored table is returned.
     """
-    books = open_books(spark, source)
-    table = _closes_table(spark, output_folder(spark, output, "daily_close"))
-    if from_date or to_date:
-        period = Period.of(from_date, to_date)
-        stale = table.read().where(in_period("business_date", period))
-        table.merge(closes_of_period(books, period), clearing=stale)
-    else:
-        close_all_days(books, table)
-    return table.read()
+    closes = StoredCloses(open_books(spark, source), output_folder(spark, output, "daily_close"))
+    closes.close(Period.of(from_date, to_date) if from_date or to_date else None)
+    return closes.read()
 
 
 def daily_close_restatement(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Restate the stored closes after the change feed, and show each day that was added, removed or moved.
 
-    Only the days on which a changed invoice lies or ever lay are closed again. If no closes are stored
-    yet, those from before the changes are stored first. A rerun finds nothing left to restate.
+    Only the changed invoices, and those that share an advance with them, are settled again. If no closes are
+    stored yet, those from before the changes are stored first. A rerun finds nothing left to restate.
     """
     books = open_books(spark, source)
-    table = _closes_table(spark, output_folder(spark, output, "daily_close_restatement"))
-    if not table.exists():
-        close_all_days(books, table)
-
-    invoices, changes = books.table("invoices"), books.table("invoice_changes")
-    latest = sized(latest_changes(changes))
-    originals = invoices.join(latest.join_side, "name", "left_semi")
-    days = touched_days(books, originals.unionByName(upserted_invoices(changes)))
-    stored = table.read().join(days.join_side, CLOSE_KEY, "left_semi")
-    restated = closes_of_days(books.replacing(invoices=apply_changes(invoices, latest)), days)
-    moved = materialize(differences(stored, shaped(restated, CLOSE_SCHEMA), CLOSE_KEY))
-    table.merge(new_rows(moved), clearing=moved)
-
+    closes = StoredCloses(books, output_folder(spark, output, "daily_close_restatement"))
+    closes.complete()
+    moved = closes.restate(
+        books.table("invoice_changes"), lambda table, column, names: among(books.table(table), column, names)
+    )
     shown = {"cash": "total_cash", "card": "total_card", "total": "total"}
     figures = {f"{side}_{name}": f"{side}.{column}" for name, column in shown.items() for side in ("old", "new")}
     return shaped(
@@ -70,11 +57,67 @@ def daily_close_restatement(spark: SparkSession, source: Source, output: str | N
     )
 
 
-def close_all_days(books: Books, table: StoredTable) -> None:
-    """Replace the table. A day has one row per branch, so each day is written as one file."""
-    writers = books.spark.sparkContext.defaultParallelism
-    table.replace(closes_of_period(books).repartition(writers, "business_date"))
+class StoredCloses:
+    """The table `closes`, with one folder per date, and the `latest_changes` of the invoices that it reflects.
+
+    The closes are always those of the books after these changes. Each version of the closes names its version of
+    the changes, so a stop between the two writes loses and doubles nothing.
+    """
+
+    def __init__(self, books: Books, folder: str):
+        self._books = books
+        schema = f"{CLOSE_SCHEMA}, n_lines bigint"
+        self._closes = StoredTable(books.spark, f"{folder}/closes", schema, partition_by=["business_date"])
+        self._changes = StoredTable(books.spark, f"{folder}/latest_changes", table_ddl("invoice_changes"), ["name"])
+
+    def read(self) -> DataFrame:
+        return shaped(self._closes.read(), CLOSE_SCHEMA)
+
+    def close(self, period: Period | None) -> None:
+        """Close the period's days, or all days, from the books."""
+        books, state = self._books, self._state()
+        if state["changes_version"]:
+            changes = sized(self._changes.read(state["changes_version"]))
+            books = books.replacing(invoices=apply_changes(books.table("invoices"), changes))
+        rows = self._one_file_per_day(closes_of_period(books, period))
+        if period:
+            self._closes.replace_partitions(rows, period.dates, **state)
+        else:
+            self._closes.replace(rows, **state | {"has_all_days": True})
+
+    def complete(self) -> None:
+        """Close all days, unless that has been done. Only then can the closes be moved by differences."""
+        if not self._state()["has_all_days"]:
+            self.close(None)
+
+    def restate(self, changes: DataFrame, fetch: Fetch) -> DataFrame:
+        """Move the closes by those `changes` that are new to them, and return their `differences`."""
+        state = self._state()
+        version = state["changes_version"]
+
+        def fetch_current(table: str, column: str, names: Sized) -> DataFrame:
+            rows = fetch(table, column, names)
+            if table == "invoices" and version:
+                return apply_changes(rows, sized(self._changes.rows_for(names.named("name"), version)))
+            return rows
+
+        newer = sized(newer_changes(latest_changes(changes), self._changes.rows_for(changes, version)))
+        movements = close_movements(self._books, newer, fetch_current)
+        movements, touched = materialize_measured(movements, dates="concat_ws(' ', collect_set(string(business_date)))")
+        dates = touched["dates"].split()
+        before = self._closes.read_partitions(dates)
+        self._changes.merge(newer.rows, onto=version)
+        self._closes.replace_partitions(
+            self._one_file_per_day(moved_closes(before, movements, self._books.rules)),
+            dates,
+            **state | {"changes_version": self._changes.versions.latest()},
+        )
+        after = self._closes.read_partitions(dates)
+        return differences(shaped(before, CLOSE_SCHEMA), shaped(after, CLOSE_SCHEMA), CLOSE_KEY)
 
+    def _state(self) -> dict:
+        note = self._closes.versions.current()
+        return {"changes_version": note.get("changes_version", 0), "has_all_days": note.get("has_all_days", False)}
 
-def _closes_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/closes", CLOSE_SCHEMA, key=CLOSE_KEY, partition_by=["business_date"])
+    def _one_file_per_day(self, closes: DataFrame) -> DataFrame:
+        return closes.repartition(self._books.spark.sparkContext.defaultParallelism, "business_date")

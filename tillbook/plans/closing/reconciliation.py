@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.business_time import in_period
 from tillbook.functions.money import sum_or_zero, sums_or_zero
 from tillbook.operators.closes import CLOSE_KEY, daily_scope, on_each_day
 from tillbook.operators.frames import shaped, union_all
-from tillbook.operators.ledger import advances_applied, advances_received, applied_lines, open_lines, tender_lines
-from tillbook.operators.materialize import materialize
+from tillbook.operators.ledger import open_lines, summed_ledger
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
 from tillbook.sources.books import Source, open_books
 
@@ -25,17 +23,13 @@ def daily_close_reconciliation(
     if not period.days:
         raise ValueError("from_date must not lie after to_date")
     scope = daily_scope(books, period)
-    applied = materialize(advances_applied(scope, "days"))
-    received = materialize(
-        advances_received(books, scope.warehouses)
-        .withColumnRenamed("entry_date", "business_date")
-        .where(in_period("business_date", period))
-    )
+    tenders, applied, received = summed_ledger(books, scope, period, "days")
+    received = received.withColumnRenamed("entry_date", "business_date")
     between_two_days = f"days[0] >= DATE '{period.first}' AND get(days, 1) <= DATE '{period.last}'"
     reconciled = (
         union_all(
-            tender_lines(scope, applied).selectExpr("branch", "days", "amount AS invoiced"),
-            applied_lines(applied).selectExpr("branch", "days", "amount AS invoiced"),
+            tenders.selectExpr("branch", "days", "amount AS invoiced"),
+            applied.selectExpr("branch", "days", "amount AS invoiced"),
             open_lines(received, applied, ["branch"]).selectExpr("branch", "amount AS open_in_period"),
             open_lines(received, on_each_day(applied), CLOSE_KEY).selectExpr("branch", "amount AS open_on_own_day"),
             scope.branches,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import sum_or_zero, sums_or_zero
 from tillbook.operators.invoices import branch_warehouses, submitted_invoices, with_channel
-from tillbook.operators.ledger import advances_applied, tender_sums
+from tillbook.operators.ledger import ledger_allocations, tender_sums
 from tillbook.operators.scope import Scope
 from tillbook.session import output_folder
 from tillbook.sources.books import Source, open_books
@@ -30,7 +30,7 @@ def invoice_settlement(spark: SparkSession, source: Source, output: str | None =
     )
     scope = Scope(books, invoices)
     settlements = (
-        tender_sums(scope, advances_applied(scope))
+        tender_sums(scope, ledger_allocations(books, scope, None))
         .groupBy("invoice", "branch", "total")
         .agg(
             *sums_or_zero("advance"),

@@ -1,15 +1,16 @@
 """Copying the accounting tables into a snapshot. `Snapshot(output)` is then a source for any job."""
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import shaped, union_all
-from tillbook.session import concurrently, output_folder
+from tillbook.session import Result, concurrently, output_folder
 from tillbook.sources.books import Books, Source, open_books
 from tillbook.sources.origins import Folder, Origin
+from tillbook.sources.ranged_copy import RangedCopy
 from tillbook.sources.schemas import ACCOUNTING_TABLES, SourceError
 from tillbook.sources.snapshot import Snapshot
 
@@ -31,34 +32,47 @@ def source_snapshot(
     """
     books = _checked_books(spark, source, file_format)
     snapshot = Snapshot(output_folder(spark, output, "source_snapshot"))
-    _copy(books, snapshot, ACCOUNTING_TABLES)
+    opened = concurrently(spark, [partial(books.table, table) for table in ACCOUNTING_TABLES])
+    concurrently(spark, [partial(snapshot.stage, table, rows) for table, rows in zip(ACCOUNTING_TABLES, opened)])
     snapshot.publish(spark)
     return control_totals(open_books(spark, snapshot))
 
 
 def database_extract(
-    spark: SparkSession, source: Source, output: str | None = None, max_passes: int = 5
+    spark: SparkSession, source: Source, output: str | None = None, n_ranges: int = 16, max_passes: int = 20
 ) -> DataFrame:
     """Pull the eight tables from a live source as one consistent snapshot, and return its control totals.
 
-    Parallel connections share no transaction, so consistency is established afterwards. Once all tables are
-    copied, each is compared with the source again. If none differs, the source held exactly these copies
-    when the comparison began. Otherwise those that moved are copied anew, for up to `max_passes` passes.
+    Each table is copied in `n_ranges` ranges of its key. Parallel connections share no transaction, so consistency
+    is established afterwards: if no range differs from the source when it is next compared, the source held exactly
+    these copies when the last of them was made. Otherwise only the ranges that moved are copied again.
 
-    A rerun after a stop keeps the copies that are complete and still true. `source` is normally a
-    `Database`; point it at a paused replica if the database is never quiet for the length of a pass.
+    Ranges that have moved before are compared first, right after their copy. So the few in which trade goes on need
+    to rest only for that moment, and may move again while the others are compared. More ranges make the moment
+    shorter. A rerun after a stop goes on with the ranges that are missing. `source` is normally a `Database`.
     """
+    origin = _checked_books(spark, source, "parquet").origin
     snapshot = Snapshot(output_folder(spark, output, "database_extract"))
-    stale = [table for table in ACCOUNTING_TABLES if not snapshot.is_staged(spark, table)]
-    books = _checked_books(spark, source, "parquet")
+
+    def for_each_table(action: Callable[[str], Result]) -> dict[str, Result]:
+        results = concurrently(spark, [partial(action, table) for table in ACCOUNTING_TABLES])
+        return dict(zip(ACCOUNTING_TABLES, results))
+
+    copies = for_each_table(lambda table: RangedCopy(spark, origin, table, f"{snapshot.path}/ranges/{table}", n_ranges))
+    stale = {table: copy.missing for table, copy in copies.items()}
+    busy = {table: set() for table in copies}
     for _ in range(max_passes):
-        _copy(books, snapshot, stale)
-        books = open_books(spark, books)
-        stale = _tables_that_moved(books, snapshot)
-        if not stale:
+        for_each_table(lambda table: copies[table].copy(stale[table]))
+        stale = for_each_table(lambda table: copies[table].moved(busy[table]))
+        if not any(stale.values()):
+            stale = for_each_table(lambda table: copies[table].moved(copies[table].ranges - busy[table]))
+        if not any(stale.values()):
+            for_each_table(lambda table: snapshot.stage(table, copies[table].read()))
             snapshot.publish(spark)
             return control_totals(open_books(spark, snapshot))
-    raise SourceError(f"no consistent extract after {max_passes} passes; still changing: {', '.join(stale)}")
+        busy = {table: busy[table] | stale[table] for table in copies}
+    moving = ", ".join(table for table in stale if stale[table])
+    raise SourceError(f"no consistent extract after {max_passes} passes; still changing: {moving}")
 
 
 def control_totals(books: Books) -> DataFrame:
@@ -71,27 +85,6 @@ def _checked_books(spark: SparkSession, source: Source, file_format: str) -> Boo
     return open_books(spark, Folder(str(source), file_format, checked=True) if is_path else source)
 
 
-def _open(books: Books, tables: Iterable[str]) -> dict[str, DataFrame]:
-    return dict(zip(tables, concurrently(books.spark, [partial(books.table, table) for table in tables])))
-
-
-def _copy(books: Books, snapshot: Snapshot, tables: Iterable[str]) -> None:
-    opened = _open(books, tables)
-    concurrently(books.spark, [partial(snapshot.stage, table, rows) for table, rows in opened.items()])
-
-
-def _tables_that_moved(books: Books, snapshot: Snapshot) -> list[str]:
-    """Compare each table with its copy by a sum of row hashes, which needs no shuffle of the rows."""
-    hashes = []
-    for table, live in _open(books, ACCOUNTING_TABLES).items():
-        cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in live.columns)
-        for rows, sign in ((live, 1), (snapshot.staged(books.spark, table), -1)):
-            signed_hash = f"CAST(xxhash64({cells}) AS decimal(19,0)) * {sign} AS row_hash"
-            hashes.append(rows.selectExpr(f"'{table}' AS table_name", signed_hash))
-    moved = union_all(*hashes).groupBy("table_name").agg(F.expr("sum(row_hash) AS balance")).where("balance != 0")
-    return sorted(row.table_name for row in moved.collect())
-
-
 def _totals_of(books: Books, table: str) -> DataFrame:
     rows = books.table(table)
     null_cells = " + ".join(f"int(`{name}` IS NULL)" for name in rows.columns)

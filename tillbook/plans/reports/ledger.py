@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.business_time import in_period
 from tillbook.functions.labels import ledger_bucket
 from tillbook.operators.frames import shaped, union_all
 from tillbook.operators.ledger import (
-    advances_applied,
     advances_received,
     applied_lines,
+    appliers,
+    ledger_allocations,
     ledger_scope,
     open_lines,
+    settled_invoices,
     tender_lines,
 )
 from tillbook.operators.materialize import materialize
 from tillbook.operators.scope import EVERY_BRANCH, BranchScope, OneBranch
 from tillbook.operators.tree import in_display_order, number_groups, summary_rows, tree_rows
+from tillbook.operators.users import opening_branch
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
+from tillbook.rules import Rules
 from tillbook.sources.books import Books, Source, open_books
 
 
@@ -27,34 +30,41 @@ def collection_ledger(
     from_date: DateLike = PERIOD_START,
     to_date: DateLike = PERIOD_END,
     branch: OneBranch = EVERY_BRANCH,
+    user: str | None = None,
 ) -> DataFrame:
     """Each branch's cash, other tenders, credit and advances by channel, as a tree with totals.
 
     Its lines are those of `ledger_tender_lines`, `applied_advances` and `open_advances`; each group is the
     sum of its lines. `branch` picks one branch instead of every listed one, and None picks no invoices.
+    With a `user` and no branch, the report opens with that user's branch.
     """
-    return in_display_order(ledger_tree(open_books(spark, source), Period.of(from_date, to_date), branch))
+    books = open_books(spark, source)
+    return in_display_order(ledger_tree(books, Period.of(from_date, to_date), opening_branch(books, branch, user)))
 
 
 def ledger_tree(books: Books, period: Period, branch: OneBranch) -> DataFrame:
     """The rows of `collection_ledger` in no order."""
-    scope = ledger_scope(books, period, branch)
-    applied = materialize(advances_applied(scope))
-    of_invoice = ["branch", "label", "amount", "invoice AS name", "true AS is_invoice"]
-    of_order = ["branch", "label", "amount", "sales_order AS name", "false AS is_invoice"]
-    lines = materialize(
-        union_all(
-            tender_lines(scope, applied).selectExpr(*of_invoice),
-            applied_lines(applied).selectExpr(*of_order),
-            _open_in_period(books, scope, period, applied).selectExpr(*of_order),
-        )
+    scope, allocations = _scope_and_allocations(books, period, branch)
+    settled = materialize(settled_invoices(scope, allocations))
+    applied, received = applied_lines(appliers(settled), allocations), advances_received(scope, allocations)
+    return ledger_rows(tender_lines(settled), applied, received, scope.branches, books.rules)
+
+
+def ledger_rows(
+    tenders: DataFrame, applied: DataFrame, received: DataFrame, branches: DataFrame, rules: Rules
+) -> DataFrame:
+    """One ledger for each of `branches`, from its tender lines and the advances that it applied and received."""
+    advances = [applied, open_lines(received, applied, ["branch"])]
+    of_order = ["branch", "label", "amount", "sales_order AS name"]
+    lines = union_all(
+        tenders.selectExpr("branch", "label", "amount", "invoice AS name", "invoice"),
+        materialize(union_all(*[kind.selectExpr(*of_order) for kind in advances])),
     )
     groups = number_groups(lines.groupBy("branch", "label").agg(F.expr("sum(amount) AS amount")))
-    numbered = lines.join(groups.join_side.drop("amount"), ["branch", "label"])
     return tree_rows(
         groups,
-        numbered.selectExpr("*", "if(is_invoice, name, NULL) AS invoice"),
-        summary_rows(groups, scope.branches, ledger_bucket("label"), books.rules),
+        lines.join(groups.join_side.drop("amount"), ["branch", "label"]),
+        summary_rows(groups, branches, ledger_bucket("label"), rules),
         name_label="Sales Type / Mode / Doc",
     )
 
@@ -70,8 +80,8 @@ def ledger_tender_lines(
 
     Most returns that are stored negative get no line; `ledger_omitted_returns` lists them.
     """
-    scope = ledger_scope(open_books(spark, source), Period.of(from_date, to_date), branch)
-    lines = tender_lines(scope, advances_applied(scope))
+    scope, allocations = _scope_and_allocations(open_books(spark, source), Period.of(from_date, to_date), branch)
+    lines = tender_lines(settled_invoices(scope, allocations))
     return shaped(lines, "branch string, invoice string, label string, amount decimal(28,2)")
 
 
@@ -83,9 +93,9 @@ def applied_advances(
     branch: OneBranch = EVERY_BRANCH,
 ) -> DataFrame:
     """The advances on orders that each branch's invoices used up, one row per allocation."""
-    scope = ledger_scope(open_books(spark, source), Period.of(from_date, to_date), branch)
+    scope, allocations = _scope_and_allocations(open_books(spark, source), Period.of(from_date, to_date), branch)
     return shaped(
-        applied_lines(advances_applied(scope)),
+        applied_lines(scope.invoices, allocations),
         "branch string, invoice string, entry string, sales_order string, label string, amount decimal(28,2)",
     )
 
@@ -98,15 +108,13 @@ def open_advances(
     branch: OneBranch = EVERY_BRANCH,
 ) -> DataFrame:
     """The advances received in the period that no invoice of the same branch and period has used."""
-    books, period = open_books(spark, source), Period.of(from_date, to_date)
-    scope = ledger_scope(books, period, branch)
+    scope, allocations = _scope_and_allocations(open_books(spark, source), Period.of(from_date, to_date), branch)
     return shaped(
-        _open_in_period(books, scope, period, advances_applied(scope)),
+        open_lines(advances_received(scope, allocations), applied_lines(scope.invoices, allocations), ["branch"]),
         "branch string, entry string, sales_order string, label string, amount decimal(28,2)",
     )
 
 
-def _open_in_period(books: Books, scope: BranchScope, period: Period, applied: DataFrame) -> DataFrame:
-    """Entries have no time of day, so they go by calendar date while invoices go by business day."""
-    received = advances_received(books, scope.warehouses).where(in_period("entry_date", period))
-    return open_lines(received, applied, ["branch"])
+def _scope_and_allocations(books: Books, period: Period, branch: OneBranch) -> tuple[BranchScope, DataFrame]:
+    scope = ledger_scope(books, period, branch)
+    return scope, ledger_allocations(books, scope, period)

@@ -1,6 +1,6 @@
 """The all-branches report: till collections of many branches in one tree. Payment entries play no part."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.functions.classify import starts_with_cash
 from tillbook.functions.labels import mode_bucket
@@ -11,7 +11,7 @@ from tillbook.operators.payments import till_rows
 from tillbook.operators.scope import ManyBranches, Scope, pooled_scope
 from tillbook.operators.tree import drill_keys, in_display_order, mode_groups, number_groups, summary_rows, tree_rows
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
-from tillbook.rules import CREDIT_SALE
+from tillbook.rules import CREDIT_SALE, Rules
 from tillbook.sources.books import Books, Source, open_books
 
 # The tree is built as if all invoices belonged to one nameless branch.
@@ -30,11 +30,20 @@ def collection_all_branches(
     The totals come from the groups, to which the lines need not add up. `branches` is a list or
     comma-separated text; none means all.
     """
-    scope = _scope(open_books(spark, source), from_date, to_date, branches)
-    groups, lines = _groups_and_lines(scope)
-    bucket = mode_bucket("label", "short_mode", is_cash=starts_with_cash("short_mode"))
-    summary = summary_rows(groups, one_row(spark).selectExpr(_AS_ONE_BRANCH), bucket, scope.books.rules)
-    return in_display_order(tree_rows(groups, lines, summary).drop("branch"))
+    books = open_books(spark, source)
+    items = pooled_items(_scope(books, from_date, to_date, branches))
+    return in_display_order(pooled_rows(items, one_row(spark).selectExpr(_AS_ONE_BRANCH), books.rules).drop("branch"))
+
+
+def pooled_rows(items: DataFrame, branches: DataFrame, rules: Rules) -> DataFrame:
+    """One tree for each of `branches`, from the `pooled_items` that bear its name."""
+    groups, lines = _groups_and_lines(items)
+    return tree_rows(groups, lines, summary_rows(groups, branches, pooled_bucket(), rules))
+
+
+def pooled_bucket() -> Column:
+    """The summary total that a group counts in. It is cash if its short mode starts with cash."""
+    return mode_bucket("label", "short_mode", is_cash=starts_with_cash("short_mode"))
 
 
 def pooled_groups(
@@ -49,8 +58,8 @@ def pooled_groups(
     Cash is what remains of the amount paid after change and the other tenders, counted once per cash row.
     A return counts with its total once per till row.
     """
-    items = _items(_scope(open_books(spark, source), from_date, to_date, branches))
-    return shaped(_groups(items), "label string, amount decimal(28,2)")
+    items = pooled_items(_scope(open_books(spark, source), from_date, to_date, branches))
+    return shaped(worth_groups(items), "label string, amount decimal(28,2)")
 
 
 def pooled_drilldown(
@@ -65,7 +74,7 @@ def pooled_drilldown(
     An ordinary group lists the till rows of its mode. A return or credit group lists all returns or all
     sales of its channel, however they were paid. Invoices without a customer are never listed.
     """
-    _, lines = _groups_and_lines(_scope(open_books(spark, source), from_date, to_date, branches))
+    _, lines = _groups_and_lines(pooled_items(_scope(open_books(spark, source), from_date, to_date, branches)))
     return shaped(lines, "label string, invoice string, amount decimal(28,2)")
 
 
@@ -73,7 +82,7 @@ def _scope(books: Books, from_date: DateLike, to_date: DateLike, branches: ManyB
     return pooled_scope(books, Period.of(from_date, to_date), books.rules.chain_cutoff, branches)
 
 
-def _items(scope: Scope) -> DataFrame:
+def pooled_items(scope: Scope, *carried: str) -> DataFrame:
     """An invoice's own till rows, or one item without a mode, each with what it is `worth`.
 
     Rows that the report cannot tell apart are counted into one item with `copies` before the shuffle.
@@ -106,6 +115,7 @@ def _items(scope: Scope) -> DataFrame:
             "grand_total",
             "first_of_invoice",
             "first_of_mode",
+            *carried,
             "customer IS NOT NULL AS has_customer",
             "if(is_own, mode, NULL) AS mode",
             "if(is_own, n_rows, 1) AS copies",
@@ -116,13 +126,14 @@ def _items(scope: Scope) -> DataFrame:
     )
 
 
-def _groups(items: DataFrame) -> DataFrame:
-    return mode_groups(items.selectExpr("*", "worth * copies AS value"))
+def worth_groups(items: DataFrame, *apart_by: str) -> DataFrame:
+    """The `mode_groups` of some `pooled_items`."""
+    return mode_groups(items.selectExpr("*", "worth * copies AS value"), *apart_by)
 
 
-def _groups_and_lines(scope: Scope) -> tuple[Sized, DataFrame]:
-    items = materialize(_items(scope))
-    groups = number_groups(_groups(items))
+def _groups_and_lines(items: DataFrame) -> tuple[Sized, DataFrame]:
+    items = materialize(items)
+    groups = number_groups(worth_groups(items))
     targets = drill_keys(groups).selectExpr("*", f"is_return OR mode = '{CREDIT_SALE}' AS lists_all")
     listed = items.where("has_customer")
     line = ["branch", "group_ord", "label", "invoice", "invoice AS name"]

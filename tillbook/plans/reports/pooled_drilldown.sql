@@ -7,7 +7,7 @@ WITH listed AS (
             WHEN starts_with(short_mode, 'Cash') THEN residual_cash
             ELSE t.amount
         END::DECIMAL(28, 2) AS amount
-    FROM ${pooled_labels} g
+    FROM (SELECT *, unnest(return_flags) AS returned FROM ${pooled_labels}) g
     JOIN ${pooled_invoices} i USING (channel, returned)
     LEFT JOIN ${own_till_rows} t ON t.invoice = i.invoice AND t.mode = g.short_mode
     WHERE customer IS NOT NULL

@@ -12,7 +12,7 @@ WITH items AS (
     LEFT JOIN ${own_till_rows} USING (invoice)
 )
 SELECT
-    label, channel, bool_or(returned) AS returned, sum(value)::DECIMAL(28, 2) AS amount,
+    label, channel, list(DISTINCT returned) AS return_flags, sum(value)::DECIMAL(28, 2) AS amount,
     replace(regexp_replace(label, '(?s)^.* - ', ''), ' (Return)', '') AS short_mode
 FROM items
 GROUP BY label, channel

@@ -15,11 +15,11 @@ WITH items AS (
 ),
 tree_groups AS (
     SELECT
-        branch, label, bool_or(returned) AS of_returns, sum(value) AS amount,
+        branch, label, returned AS of_returns, sum(value) AS amount,
         replace(regexp_replace(label, '(?s)^.* - ', ''), ' (Return)', '') AS short_mode,
-        row_number() OVER (PARTITION BY branch ORDER BY bool_or(returned), label)::INT AS group_ord
+        row_number() OVER (PARTITION BY branch ORDER BY returned, label)::INT AS group_ord
     FROM items
-    GROUP BY branch, label
+    GROUP BY branch, returned, label
 )
 SELECT
     branch, 'group' AS row_kind, group_ord, 0 AS indent, label AS name, NULL AS parent, NULL AS invoice,

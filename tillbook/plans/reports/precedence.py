@@ -8,7 +8,7 @@ total. So any entry hides the till money, and counts once per till mode.
 The pairs are never formed: their sums follow from one row per invoice and mode and a few invoice totals.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.functions.classify import mentions_cash
 from tillbook.functions.labels import mode_bucket, mode_or_credit
@@ -18,7 +18,9 @@ from tillbook.operators.materialize import Sized, materialize
 from tillbook.operators.payments import invoice_allocations, till_rows, with_cash_type
 from tillbook.operators.scope import EVERY_BRANCH, BranchScope, OneBranch, branch_scope
 from tillbook.operators.tree import drill_keys, in_display_order, mode_groups, number_groups, summary_rows, tree_rows
+from tillbook.operators.users import opening_branch
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
+from tillbook.rules import Rules
 from tillbook.sources.books import Books, Source, open_books
 
 
@@ -28,21 +30,33 @@ def collection_by_precedence(
     from_date: DateLike = PERIOD_START,
     to_date: DateLike = PERIOD_END,
     branch: OneBranch = EVERY_BRANCH,
+    user: str | None = None,
 ) -> DataFrame:
     """Each branch's collections with entries before till rows before credit, as a tree with totals.
 
     The totals come from the groups, to which the lines need not add up. `branch` picks one branch instead
-    of every listed one, and None picks no invoices.
+    of every listed one, and None picks no invoices. With a `user` and no branch, the report opens with that
+    user's branch.
     """
-    return in_display_order(precedence_tree(open_books(spark, source), Period.of(from_date, to_date), branch))
+    books = open_books(spark, source)
+    return in_display_order(precedence_tree(books, Period.of(from_date, to_date), opening_branch(books, branch, user)))
 
 
 def precedence_tree(books: Books, period: Period, branch: OneBranch) -> DataFrame:
     """The rows of `collection_by_precedence` in no order."""
     scope = _scope(books, period, branch)
-    groups, lines = _groups_and_lines(scope)
-    bucket = mode_bucket("label", "short_mode", is_cash=mentions_cash("short_mode"))
-    return tree_rows(groups, lines, summary_rows(groups, scope.branches, bucket, books.rules))
+    return precedence_rows(precedence_items(scope), scope.branches, books.rules)
+
+
+def precedence_rows(items: DataFrame, branches: DataFrame, rules: Rules) -> DataFrame:
+    """One tree for each of `branches`, from its `precedence_items`."""
+    groups, lines = _groups_and_lines(items)
+    return tree_rows(groups, lines, summary_rows(groups, branches, precedence_bucket(), rules))
+
+
+def precedence_bucket() -> Column:
+    """The summary total that a group counts in. It is cash if its short mode mentions cash."""
+    return mode_bucket("label", "short_mode", is_cash=mentions_cash("short_mode"))
 
 
 def precedence_groups(
@@ -53,8 +67,8 @@ def precedence_groups(
     branch: OneBranch = EVERY_BRANCH,
 ) -> DataFrame:
     """The precedence report's amount per branch, channel and tender."""
-    items = _items(_scope(open_books(spark, source), Period.of(from_date, to_date), branch))
-    return shaped(_groups(items), "branch string, label string, amount decimal(28,2)")
+    items = precedence_items(_scope(open_books(spark, source), Period.of(from_date, to_date), branch))
+    return shaped(booked_groups(items), "branch string, label string, amount decimal(28,2)")
 
 
 def precedence_drilldown(
@@ -69,7 +83,8 @@ def precedence_drilldown(
     An invoice is listed under every existing group whose mode is on either side of its pairs. Invoices
     without a customer are never listed.
     """
-    _, lines = _groups_and_lines(_scope(open_books(spark, source), Period.of(from_date, to_date), branch))
+    items = precedence_items(_scope(open_books(spark, source), Period.of(from_date, to_date), branch))
+    _, lines = _groups_and_lines(items)
     return shaped(lines, "branch string, label string, invoice string, amount decimal(28,2)")
 
 
@@ -77,13 +92,14 @@ def _scope(books: Books, period: Period, branch: OneBranch) -> BranchScope:
     return branch_scope(books, period, books.rules.branch_cutoff, branch)
 
 
-def _groups(items: DataFrame) -> DataFrame:
-    return mode_groups(items.where("is_booked"))
+def booked_groups(items: DataFrame, *apart_by: str) -> DataFrame:
+    """The `mode_groups` of some `precedence_items`."""
+    return mode_groups(items.where("is_booked"), *apart_by)
 
 
-def _groups_and_lines(scope: BranchScope) -> tuple[Sized, DataFrame]:
-    items = materialize(_items(scope))
-    groups = number_groups(_groups(items))
+def _groups_and_lines(items: DataFrame) -> tuple[Sized, DataFrame]:
+    items = materialize(items)
+    groups = number_groups(booked_groups(items))
     lines = (
         items.where("has_customer AND listed != 0")
         .join(drill_keys(groups), ["branch", "channel", "is_return", "mode"])
@@ -130,8 +146,8 @@ def _sides(scope: BranchScope) -> DataFrame:
     )
 
 
-def _items(scope: BranchScope) -> DataFrame:
-    """One row per invoice and mode, with two sums over the invoice's pairs.
+def precedence_items(scope: BranchScope, *carried: str) -> DataFrame:
+    """One row per invoice and mode, with the invoice's `carried` columns and two sums over its pairs.
 
     `value` sums the pairs that are booked to the mode, if any are (`is_booked`). `listed` sums those that
     have the mode on either side.
@@ -154,7 +170,8 @@ def _items(scope: BranchScope) -> DataFrame:
     )
     return (
         pair_sums.selectExpr("*", "if(mode IS NULL, by_till, beside_till) AS listed_by_till")
-        .groupBy("invoice", "branch", "channel", "is_return", "has_customer", mode_or_credit("mode").alias("mode"))
+        .withColumn("mode", mode_or_credit("mode"))
+        .groupBy("invoice", "branch", "channel", "is_return", "has_customer", "mode", *carried)
         .agg(
             *exprs(
                 "bool_or(entry_books OR till_books) AS is_booked",

@@ -9,7 +9,7 @@ from tillbook.functions.business_time import is_timed, posting_instant
 from tillbook.functions.money import sums_or_zero
 from tillbook.functions.text import folder_name
 from tillbook.operators.frames import exprs, one_row, shaped, union_all
-from tillbook.operators.materialize import materialize
+from tillbook.operators.materialize import materialize_measured
 from tillbook.operators.presentation import with_labels_as_names
 from tillbook.operators.registers import RegisterLayout, branch_register_rows, register_rows
 from tillbook.operators.scope import ManyBranches, pooled_scope
@@ -23,26 +23,27 @@ from tillbook.sources.store import StoredTable
 def invoice_register(
     spark: SparkSession,
     source: Source,
-    from_date: DateLike | None = PERIOD_START,
-    to_date: DateLike | None = PERIOD_END,
+    from_date: DateLike | None = None,
+    to_date: DateLike | None = None,
     branches: ManyBranches = None,
     output: str | None = None,
 ) -> DataFrame:
     """Every invoice by calendar date, newest first, spread over walk-in, home and platform columns.
 
-    None for either date lifts the date filter. `branches` is a list or comma-separated text; none means
-    all. With `output`, the rows and their footer are also stored there, as the tables `rows` and `footer`.
+    There is no date filter unless both dates are given. `branches` is a list or comma-separated text; none means
+    all. The sum of each money column is stored in `output`, as the table `footer`.
     """
     books = open_books(spark, source)
     rows = _calendar_rows(books, from_date, to_date, branches)
-    return _deliver(rows, RegisterLayout(books.rules), ["posting_date", "invoice"], output)
+    folder = output_folder(spark, output, "invoice_register")
+    return _deliver(rows, RegisterLayout(books.rules), ["posting_date", "invoice"], folder)
 
 
 def branch_invoice_register(
     spark: SparkSession,
     source: Source,
-    from_date: DateLike | None = PERIOD_START,
-    to_date: DateLike | None = PERIOD_END,
+    from_date: DateLike | None = None,
+    to_date: DateLike | None = None,
     branches: ManyBranches = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -53,14 +54,15 @@ def branch_invoice_register(
     books = open_books(spark, source)
     rows = business_day_rows(books, from_date, to_date, branches)
     rows = rows.withColumn("posted_at", F.when(is_timed(), posting_instant()))
-    return _deliver(rows, RegisterLayout(books.rules, with_credit=True), ["posted_at", "invoice"], output)
+    folder = output_folder(spark, output, "branch_invoice_register")
+    return _deliver(rows, RegisterLayout(books.rules, with_credit=True), ["posted_at", "invoice"], folder)
 
 
 def invoice_register_footer(
     spark: SparkSession,
     source: Source,
-    from_date: DateLike | None = PERIOD_START,
-    to_date: DateLike | None = PERIOD_END,
+    from_date: DateLike | None = None,
+    to_date: DateLike | None = None,
     branches: ManyBranches = None,
 ) -> DataFrame:
     """The one row that ends `invoice_register`: the sum of each money column."""
@@ -71,8 +73,8 @@ def invoice_register_footer(
 def branch_invoice_register_footer(
     spark: SparkSession,
     source: Source,
-    from_date: DateLike | None = PERIOD_START,
-    to_date: DateLike | None = PERIOD_END,
+    from_date: DateLike | None = None,
+    to_date: DateLike | None = None,
     branches: ManyBranches = None,
 ) -> DataFrame:
     """The one row that ends `branch_invoice_register`: the sum of each money column."""
@@ -81,6 +83,26 @@ def branch_invoice_register_footer(
     return layout.footer(business_day_rows(books, from_date, to_date, branches))
 
 
+def half_year_register(spark: SparkSession, source: Source) -> DataFrame:
+    """`invoice_register` for the half-year on which the other reports open."""
+    return invoice_register(spark, source, PERIOD_START, PERIOD_END)
+
+
+def half_year_branch_register(spark: SparkSession, source: Source) -> DataFrame:
+    """`branch_invoice_register` for that half-year."""
+    return branch_invoice_register(spark, source, PERIOD_START, PERIOD_END)
+
+
+def half_year_footer(spark: SparkSession, source: Source) -> DataFrame:
+    """The footer of `half_year_register`."""
+    return invoice_register_footer(spark, source, PERIOD_START, PERIOD_END)
+
+
+def half_year_branch_footer(spark: SparkSession, source: Source) -> DataFrame:
+    """The footer of `half_year_branch_register`."""
+    return branch_invoice_register_footer(spark, source, PERIOD_START, PERIOD_END)
+
+
 def register_subtotals(
     spark: SparkSession,
     source: Source,
@@ -164,9 +186,12 @@ def _calendar_rows(
     return register_rows(pooled_scope(books, Period.if_given(from_date, to_date), None, branches))
 
 
-def _deliver(rows: DataFrame, layout: RegisterLayout, newest_by: Sequence[str], output: str | None) -> DataFrame:
-    if output:
-        rows = materialize(rows.select(*dict.fromkeys([*layout.present(rows).columns, *newest_by])))
-        StoredTable(rows.sparkSession, f"{output}/rows", layout.schema).replace(rows)
-        StoredTable(rows.sparkSession, f"{output}/footer", layout.money_schema).replace(layout.footer(rows))
+def _deliver(rows: DataFrame, layout: RegisterLayout, newest_by: Sequence[str], folder: str) -> DataFrame:
+    """A sort reads its input twice, so the rows are computed first. The footer is summed in that same pass."""
+    rows, sums = materialize_measured(
+        rows.select(*dict.fromkeys([*layout.present(rows).columns, *newest_by])),
+        **{name: f"string(coalesce(sum({name}), 0))" for name in layout.money_columns},
+    )
+    footer = one_row(rows.sparkSession).selectExpr(*[f"{amount}BD AS {name}" for name, amount in sums.items()])
+    StoredTable(rows.sparkSession, f"{folder}/footer", layout.money_schema).replace(footer)
     return layout.present(rows.orderBy(list(newest_by), ascending=False))

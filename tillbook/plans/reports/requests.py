@@ -10,9 +10,11 @@ from tillbook.functions.business_time import business_date, is_on_cutoff, is_tim
 from tillbook.functions.money import sums_or_zero
 from tillbook.functions.text import split_names
 from tillbook.operators.frames import exprs, join_null_safe, shaped, union_all
-from tillbook.operators.invoices import branch_warehouses, submitted_invoices
+from tillbook.operators.invoices import submitted_invoices
 from tillbook.operators.materialize import broadcast_if_small, materialize
+from tillbook.operators.users import default_branches
 from tillbook.rules import Rules
+from tillbook.session import output_folder
 from tillbook.sources.books import Books, Source, open_books
 from tillbook.sources.store import StoredTable
 
@@ -44,27 +46,18 @@ def report_kinds(rules: Rules) -> dict[str, ReportKind]:
 
 def user_default_branch(spark: SparkSession, source: Source) -> DataFrame:
     """The branch that each user's reports open with: the first by name of the listed ones they may use."""
-    books = open_books(spark, source)
-    defaults = (
-        books.table("branch_users")
-        .selectExpr("`user` AS login", "parent AS branch")
-        .join(branch_warehouses(books), "branch")
-        .groupBy("login")
-        .agg(*exprs("min(struct(branch, warehouse)) AS opening", "count(DISTINCT branch) AS n_branches"))
-        .selectExpr("login", "opening.*", "n_branches")
-    )
+    defaults = default_branches(open_books(spark, source))
     return shaped(defaults, "login string, branch string, warehouse string, n_branches bigint")
 
 
 def report_request_scopes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The window of time and the branches that each request's report must read; a null branch means all.
 
-    With `output`, the requests that cannot be served are stored there as the table `rejected`.
+    The requests that cannot be served are stored in `output` with their reason, as the table `rejected`.
     """
     books = open_books(spark, source)
-    if output:
-        rejected = StoredTable(spark, f"{output}/rejected", REJECTED_SCHEMA)
-        rejected.replace(rejected_report_requests(spark, books))
+    folder = output_folder(spark, output, "report_request_scopes")
+    StoredTable(spark, f"{folder}/rejected", REJECTED_SCHEMA).replace(rejected_report_requests(spark, books))
     kinds = report_kinds(books.rules)
     opens = {name: f"0 {kind.cutoff or time.min}" for name, kind in kinds.items()}
     closes = {name: f"1 {kind.cutoff}" if kind.cutoff else f"0 {time.max}" for name, kind in kinds.items()}
@@ -98,9 +91,7 @@ def report_request_totals(spark: SparkSession, source: Source) -> DataFrame:
     and a request is the difference between two readings of them, however long its period.
     """
     books = open_books(spark, source)
-    requests = materialize(
-        _resolved(books).where("branches IS NOT NULL").drop("requested_by").withColumns(_tick_range())
-    )
+    requests = known_requests(books)
     readings = (
         requests.where("first_tick <= last_tick")
         .selectExpr("*", "explode(branches) AS branch")
@@ -128,6 +119,11 @@ def report_request_totals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def known_requests(books: Books) -> DataFrame:
+    """The requests for a known report, with their `branches`, `first_tick` and `last_tick`, materialized."""
+    return materialize(_resolved(books).where("branches IS NOT NULL").drop("requested_by").withColumns(_tick_range()))
+
+
 def _resolved(books: Books) -> DataFrame:
     """Each request with its `first_day`, `last_day` and list of `branches`.
 
@@ -135,7 +131,7 @@ def _resolved(books: Books) -> DataFrame:
     """
     kinds = report_kinds(books.rules)
     single = [name for name, kind in kinds.items() if kind.single_branch]
-    defaults = user_default_branch(books.spark, books).selectExpr("login AS requested_by", "branch AS home_branch")
+    defaults = default_branches(books).selectExpr("login AS requested_by", "branch AS home_branch")
     report, names = F.col("report"), split_names("pos_profile")
     branches = (
         F.when(report.isin(single), F.expr("array_compact(array(coalesce(nullif(pos_profile, ''), home_branch)))"))
@@ -162,7 +158,7 @@ def _interval_by_report(intervals: dict[str, str]) -> str:
     return f"CASE report {cases} END"
 
 
-def _tick(kind: ReportKind) -> Column:
+def tick_of(kind: ReportKind) -> Column:
     """Where an invoice lies on a report's calendar; null if the report never takes it.
 
     Day d has two ticks: 2d is its cutoff, which the day before shares, and 2d + 1 is the rest of it.
@@ -186,7 +182,7 @@ def _invoice_ticks(books: Books) -> DataFrame:
     return (
         submitted_invoices(books)
         .withColumn("is_timed", is_timed())
-        .groupBy("pos_profile", *[_tick(kind).alias(name) for name, kind in kinds.items()])
+        .groupBy("pos_profile", *[tick_of(kind).alias(name) for name, kind in kinds.items()])
         .agg(*exprs("count(*) AS n_invoices", "count_if(is_return) AS n_returns", "sum(total) AS grand_total"))
         .selectExpr("pos_profile", *_MEASURES, f"stack({len(kinds)}, {by_report}) AS (report, tick)")
         .where("tick IS NOT NULL")

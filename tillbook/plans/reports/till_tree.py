@@ -10,9 +10,10 @@ from tillbook.operators.materialize import materialize
 from tillbook.operators.payments import own_till_rows
 from tillbook.operators.scope import EVERY_BRANCH, OneBranch, Scope, branch_scope
 from tillbook.operators.tree import drill_keys, in_display_order, mode_groups, number_groups, tree_rows
+from tillbook.operators.users import opening_branch
 from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
 from tillbook.rules import CREDIT_SALE
-from tillbook.sources.books import Source, open_books
+from tillbook.sources.books import Books, Source, open_books
 
 
 def pos_tender_tree(
@@ -21,26 +22,37 @@ def pos_tender_tree(
     from_date: DateLike = PERIOD_START,
     to_date: DateLike = PERIOD_END,
     branch: OneBranch = EVERY_BRANCH,
+    user: str | None = None,
 ) -> DataFrame:
     """Each branch's till invoices by sales type and tender over calendar dates, as a tree with returns last.
 
     A group takes change off every till row, cards too. Its lines show the invoice's total for each till row
     of its mode, whatever the sales type. `branch` picks one branch instead of every listed one, and None
-    picks no invoices.
+    picks no invoices. With a `user` and no branch, the report opens with that user's branch.
     """
-    scope = branch_scope(open_books(spark, source), Period.of(from_date, to_date), None, branch)
-    items = materialize(_items(scope))
-    groups = number_groups(mode_groups(items), order=["is_return", "label"])
+    books = open_books(spark, source)
+    return in_display_order(till_tree(books, Period.of(from_date, to_date), opening_branch(books, branch, user)))
+
+
+def till_tree(books: Books, period: Period, branch: OneBranch) -> DataFrame:
+    """The rows of `pos_tender_tree` in no order."""
+    return till_tree_rows(till_items(branch_scope(books, period, None, branch)))
+
+
+def till_tree_rows(items: DataFrame) -> DataFrame:
+    """One tree for each `branch` that has `till_items`."""
+    items = materialize(items)
+    groups = number_groups(mode_groups(items, "is_return"), order=["is_return", "label"])
     lines = (
         repeat_rows(items, "copies")
         .join(drill_keys(groups), ["branch", "is_return", "mode"])
         .selectExpr("branch", "group_ord", "label", "invoice", "invoice AS name", "grand_total AS amount")
     )
-    return in_display_order(tree_rows(groups, lines))
+    return tree_rows(groups, lines)
 
 
-def _items(scope: Scope) -> DataFrame:
-    """Per till invoice and mode: the `value` of its own till rows, and their number as `copies`."""
+def till_items(scope: Scope, *carried: str) -> DataFrame:
+    """Per till invoice and mode: the `value` of its own till rows, their number as `copies`, and `carried` columns."""
     by_mode = (
         own_till_rows(scope.books)
         .groupBy("invoice", "mode")
@@ -56,6 +68,7 @@ def _items(scope: Scope) -> DataFrame:
             "channel",
             "is_return",
             "grand_total",
+            *carried,
             f"coalesce(mode, '{CREDIT_SALE}') AS mode",
             "coalesce(n_rows, 1) AS copies",
             "if(mode IS NULL, total * coalesce(n_rows, 1), amount - change * n_rows) AS value",

@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep their work."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -74,7 +75,9 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job stores its tables: `output`, or else a new folder inside the shared one."""
     if output:
         return str(output).rstrip("/")
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    logging.getLogger(__name__).warning("%s was given no output folder, and stores its tables in %s", job, folder)
+    return folder
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

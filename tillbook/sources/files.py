@@ -22,6 +22,10 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def names(self) -> list[str]:
+        """The names of the files and folders in this folder."""
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -22,8 +22,7 @@ class InvoiceStore:
 
     def start_from(self, invoices: DataFrame) -> None:
         """Store the invoices as they were before any change, unless the store exists already."""
-        if not self._table.exists():
-            self._table.replace(invoices.selectExpr("*", "NULL AS last_change_id", "false AS deleted"))
+        self._table.start_from(invoices.selectExpr("*", "NULL AS last_change_id", "false AS deleted"))
 
     def read(self) -> DataFrame:
         return self._table.read().where("NOT deleted").drop("deleted")

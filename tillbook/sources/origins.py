@@ -2,11 +2,13 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.operators.frames import union_all
 from tillbook.sources.files import SharedPath
 from tillbook.sources.schemas import SCHEMAS, SourceError, conform
 
@@ -38,6 +40,8 @@ DATABASE_TABLES = {
     "branch_users": "`tabPOS Profile User`",
 }
 
+_KEYS_PER_BOUND = 32
+
 
 class Origin(ABC):
     """Supplies tables by name, each with its declared columns and types."""
@@ -54,6 +58,17 @@ class Origin(ABC):
         """The table's size in bytes, where that is known without reading it."""
         return None
 
+    def key_bounds(self, spark: SparkSession, table: str, n_ranges: int) -> list[str]:
+        """Ascending values of the table's first column that cut it into at most `n_ranges` about equal ranges."""
+        keys = self.read(spark, table).select(F.col(_key_of(table)).alias("key")).dropna()
+        sample = sorted(row.key for row in keys.orderBy(F.xxhash64("key")).take(_KEYS_PER_BOUND * n_ranges))
+        return list(dict.fromkeys(sample[_KEYS_PER_BOUND::_KEYS_PER_BOUND]))
+
+    def read_ranges(self, spark: SparkSession, table: str, bounds: Sequence[str], numbers: Iterable[int]) -> DataFrame:
+        """The rows of some ranges, with the number of theirs as `key_range`. Range 0 also has the null keys."""
+        n_bounds_passed = F.size(F.filter(F.lit(list(bounds)), lambda bound: bound <= F.col(_key_of(table))))
+        return self.read(spark, table).withColumn("key_range", n_bounds_passed).where(F.col("key_range").isin(*numbers))
+
     def stream(self, spark: SparkSession, table: str, files_per_batch: int | None) -> DataFrame:
         raise SourceError(f"table {table} can only be read as a stream from a folder of files")
 
@@ -116,26 +131,48 @@ class Catalog(Origin):
 class Database(Origin):
     """The live accounting database, over JDBC.
 
-    Each table is read through `connections` parallel queries, split by a hash of its first column.
-    `hash_sql` is the database's expression for a non-negative integer hash of a text column; the default
-    suits MariaDB and MySQL. `options` go to Spark's JDBC reader, for instance `user` and `password`.
+    Each table is read through `connections` parallel queries for ranges of its first column, which its index
+    serves. The database itself finds the bounds and tests them, so its collation does not matter. `options` go
+    to Spark's JDBC reader, for instance `user` and `password`. As in MariaDB and MySQL, a backslash is taken to
+    be an escape in text literals, unless `backslash_escapes` is off.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     tables: Mapping[str, str] = field(default_factory=DATABASE_TABLES.copy)
     connections: int = 8
-    hash_sql: str = "CRC32({column})"
+    backslash_escapes: bool = True
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        bounds = self.key_bounds(spark, table, self.connections)
+        return self.read_ranges(spark, table, bounds, range(len(bounds) + 1)).drop("key_range")
+
+    def key_bounds(self, spark: SparkSession, table: str, n_ranges: int) -> list[str]:
         if table not in self.tables:
             raise SourceError(f"the database has no table for {table}")
-        hashed = self.hash_sql.format(column=SCHEMAS[table].names[0])
-        shares = [f"MOD(COALESCE({hashed}, 0), {self.connections}) = {n}" for n in range(self.connections)]
+        key = _key_of(table)
+        tiles = f"SELECT {key}, NTILE({n_ranges:d}) OVER (ORDER BY {key}) AS tile FROM {self.tables[table]}"
+        firsts = f"(SELECT tile, MIN({key}) AS bound FROM ({tiles}) tiles WHERE tile > 1 GROUP BY tile) firsts"
+        rows = spark.read.jdbc(self.url, firsts, properties=dict(self.options)).dropna().collect()
+        return list(dict.fromkeys(bound for _, bound in sorted(rows)))
+
+    def read_ranges(self, spark: SparkSession, table: str, bounds: Sequence[str], numbers: Iterable[int]) -> DataFrame:
+        key, literals = _key_of(table), [self._literal(bound) for bound in bounds]
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         if "posting_time" in SCHEMAS[table].names:
             options["customSchema"] = "posting_time string"
-        return conform(spark.read.jdbc(self.url, self.tables[table], predicates=shares, properties=options), table)
+
+        def rows_of(number: int) -> DataFrame:
+            below_next = f"{key} < {literals[number]}" if number < len(bounds) else "1 = 1"
+            inside = f"{key} >= {literals[number - 1]} AND {below_next}" if number else f"{key} IS NULL OR {below_next}"
+            rows = spark.read.jdbc(self.url, self.tables[table], predicates=[inside], properties=options)
+            return conform(rows, table).withColumn("key_range", F.lit(number))
+
+        return union_all(*map(rows_of, numbers)).coalesce(self.connections)
+
+    def _literal(self, text: str) -> str:
+        escaped = text.replace("\\", "\\\\").replace("'", "\\'") if self.backslash_escapes else text.replace("'", "''")
+        return f"'{escaped}'"
 
 
 @dataclass(frozen=True)
@@ -148,3 +185,7 @@ class Frames(Origin):
         if table not in self.tables:
             raise SourceError(f"no DataFrame was given for table {table}")
         return conform(self.tables[table], table)
+
+
+def _key_of(table: str) -> str:
+    return SCHEMAS[table].names[0]

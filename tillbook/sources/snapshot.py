@@ -39,13 +39,6 @@ class Snapshot(Origin):
             rows = rows.hint("rebalance", "posting_month")
         self._copy(rows.sparkSession, table).replace(rows)
 
-    def is_staged(self, spark: SparkSession, table: str) -> bool:
-        return self._copy(spark, table).exists()
-
-    def staged(self, spark: SparkSession, table: str) -> DataFrame:
-        """The newest copy of a table, published or not."""
-        return self._copy(spark, table).read().drop("posting_month")
-
     def publish(self, spark: SparkSession) -> None:
         """Make the newest copies of all tables the snapshot, in one step."""
         versions = Versions(spark, self.path)

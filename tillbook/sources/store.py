@@ -1,14 +1,14 @@
 """Output tables on plain Parquet that a job can replace or merge into, and be stopped at any point."""
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import sums_or_zero
 from tillbook.operators.frames import empty_frame, join_null_safe, shaped, union_all
-from tillbook.operators.materialize import broadcast_if_small, materialize
+from tillbook.operators.materialize import Sized, materialize, sized
 from tillbook.sources.files import SharedPath
 from tillbook.sources.versions import Versions
 
@@ -17,12 +17,19 @@ from tillbook.sources.versions import Versions
 MAX_PATCHES = 16
 REWRITE_AT_SHARE = 0.2
 
+# Keyed rows are stored in the order of a hash of the key, in pages that Parquet can skip one by one.
+_BUCKETS = 1 << 16
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+
+Narrow = Callable[[DataFrame], DataFrame]
+
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
-    """A table that is replaced whole or merged into by `key`, each in one atomic step.
+    """A table that is replaced whole or in part, each time in one atomic step.
 
-    A merge writes only the changed rows, as a patch that readers lay over the last whole copy.
+    A table with `partition_by` has some of its folders swapped. One with a `key` is merged into instead: only the
+    changed rows are written, as a patch that readers lay over the last whole copy.
     """
 
     spark: SparkSession
@@ -32,6 +39,10 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     batch_id: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.key and self.partition_by:
+            raise ValueError("a stored table has either a key or partitions")
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
         """A table that some job has stored at `path`."""
@@ -58,27 +69,52 @@ class StoredTable:
         """The current rows, or those of an earlier version; none if the table was never written."""
         return self._rows(self._parts(version))
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows with the keys that occur in `keys`. Few keys cost a scan, but no shuffle."""
-        parts = self._parts()
-        return self._rows(parts, broadcast_if_small(keys.select(*self.key).distinct()) if parts else None)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+    def rows_for(self, keys: DataFrame | Sized, version: int | None = None) -> DataFrame:
+        """The rows with the keys that occur in `keys`. Only the pages that hold their buckets are read."""
+        parts = self._parts(version)
+        if not parts:
+            return self._rows(parts)
+        keys = keys if isinstance(keys, Sized) else sized(keys.select(*self.key).distinct())
+        (buckets,) = keys.rows.agg(F.collect_set(self._bucket())).first()
+        near = f"_bucket IN ({', '.join(map(str, [-1, *buckets]))})"
+        return self._rows(parts, lambda rows: join_null_safe(rows.where(near), keys.join_side, self.key, "left_semi"))
+
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The current rows in the folders of these dates or numbers, by the first column of `partition_by`."""
+        return self._rows(self._folders_of(values))
+
+    def replace(self, rows: DataFrame, **details) -> None:
+        """Make `rows` the whole table. Any `details` are published with it, in the same step."""
         latest = self.versions.latest()
         if not self._is_from_this_batch(latest):
-            self._publish(latest + 1, [self._write_whole(rows)])
+            self._publish(latest + 1, self._write(shaped(rows, self.schema)), **details)
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table, unless it exists already."""
+        if not self.exists():
+            self.replace(rows)
 
-    def merge(self, rows: DataFrame, clearing: DataFrame | None = None) -> None:
-        """Put `rows` in place of all stored rows with their keys, and drop the other keys in `clearing`."""
+    def replace_partitions(self, rows: DataFrame, values: Iterable, **details) -> None:
+        """Put `rows` in place of what `read_partitions` gives for these values. Other folders stay as they are."""
         latest = self.versions.latest()
-        if not latest:
+        if not self._is_from_this_batch(latest):
+            stale = set(self._folders_of(values))
+            kept = [part for part in self._parts() if part not in stale]
+            self._publish(latest + 1, kept + self._write(shaped(rows, self.schema)), **details)
+
+    def merge(self, rows: DataFrame, clearing: DataFrame | None = None, onto: int | None = None) -> None:
+        """Put `rows` in place of all stored rows with their keys, and drop the other keys in `clearing`.
+
+        With `onto`, they are merged into that version, and any later ones are passed over.
+        """
+        latest, parts = self.versions.latest(), self._parts(onto)
+        if not parts:
             self.replace(rows)
         elif not self._is_from_this_batch(latest):
             patch = shaped(rows, self.schema).selectExpr("*", "false AS _cleared")
             if clearing is not None:
                 patch = union_all(patch, clearing.selectExpr(*self.key, "true AS _cleared"))
-            parts = [*self._parts(latest), self._write(patch.withColumn("_version", F.lit(latest + 1)))]
+            parts = [*parts, *self._write(patch.withColumn("_version", F.lit(latest + 1)))]
             if len(parts[1:]) > MAX_PATCHES:
                 self._publish(latest + 1, self._folded(parts), folded=parts)
             else:
@@ -100,47 +136,68 @@ class StoredTable:
         note = self.versions.note(version)
         if note.get("schema", self.schema) != self.schema:
             raise ValueError(f"the table at {self.path} has other columns than this job stores: {note['schema']}")
+        if note["parts"] and note.get("buckets") != _BUCKETS:
+            raise ValueError(f"the table at {self.path} is stored in an earlier layout; run the job into a new folder")
         return note["parts"]
 
-    def _rows(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    def _folders_of(self, values: Iterable) -> list[str]:
+        names = {f"{self.partition_by[0]}={value}" for value in values}
+        return [part for part in self._parts() if part.partition("/")[2] in names]
+
+    def _rows(self, parts: Sequence[str], narrow: Narrow = lambda rows: rows) -> DataFrame:
         if not parts:
             return empty_frame(self.spark, self.schema)
-        rows = self._scan(parts[:1], self.schema, keys)
-        if parts[1:]:
-            patch = self._patch(parts[1:], keys)
-            untouched = join_null_safe(rows, self._scan(parts[1:], self.schema, keys), self.key, "left_anti")
-            rows = union_all(untouched, patch.where("NOT _cleared"))
+        whole, patches = (parts, []) if self.partition_by else (parts[:1], parts[1:])
+        rows = narrow(self._scan(whole))
+        if patches:
+            untouched = join_null_safe(rows, narrow(self._scan(patches)), self.key, "left_anti")
+            rows = union_all(untouched, self._patch(patches, narrow).where("NOT _cleared"))
         return shaped(rows, self.schema)
 
-    def _patch(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    def _patch(self, parts: Sequence[str], narrow: Narrow = lambda rows: rows) -> DataFrame:
         """Several patches as one: for each key, the rows of the newest patch that has it."""
-        rows = self._scan(parts, f"{self.schema}, _cleared boolean, _version int", keys)
+        rows = narrow(self._scan(parts))
         if len(parts) == 1:
             return rows
         newest = F.max("_version").over(Window.partitionBy(*self.key))
         return rows.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
 
-    def _scan(self, parts: Sequence[str], schema: str, keys: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{part}" for part in parts])
-        return rows if keys is None else join_null_safe(rows, keys, self.key, "left_semi")
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _bucket int, _cleared boolean, _version int")
+        if self.partition_by:
+            # The current partitions lie in the subfolders of different writes.
+            reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*[f"{self.path}/{part}" for part in parts])
 
     def _folded(self, parts: Sequence[str]) -> list[str]:
         whole, *patches = [SharedPath(self.spark, f"{self.path}/{part}").size() for part in parts]
         if sum(patches) < REWRITE_AT_SHARE * whole:
-            return [parts[0], self._write(self._patch(parts[1:]))]
-        return [self._write_whole(self._rows(parts).hint("rebalance", *self.partition_by))]
+            return [parts[0], *self._write(self._patch(parts[1:]))]
+        return self._write(self._rows(parts))
 
-    def _write_whole(self, rows: DataFrame) -> str:
-        return self._write(shaped(rows, self.schema), *self.partition_by)
+    def _bucket(self) -> Column:
+        """Names that differ only in their last two characters share a bucket, so a till's latest lie together."""
+        first, *others = self.key
+        stem = f"left(string({first}), length(string({first})) - 2)"
+        return F.expr(f"pmod(hash({', '.join([stem, *others])}), {_BUCKETS})")
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write to a new subfolder, and name it or, if it is divided, its partitions."""
         part = self.versions.new_part()
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{part}")
-        return part
+        folder = f"{self.path}/{part}"
+        if self.partition_by:
+            rows.write.partitionBy(*self.partition_by).parquet(folder)
+            return [f"{part}/{name}" for name in SharedPath(self.spark, folder).names() if "=" in name]
+        if self.key:
+            rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            rows.sortWithinPartitions("_bucket").write.options(**_SMALL_PAGES).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        return [part]
 
     def _is_from_this_batch(self, version: int) -> bool:
         return self.batch_id is not None and self.versions.note(version).get("batch_id") == self.batch_id
 
-    def _publish(self, version: int, parts: Sequence[str], folded: Sequence[str] = ()) -> None:
+    def _publish(self, version: int, parts: Sequence[str], folded: Sequence[str] = (), **details) -> None:
         layout = {"schema": self.schema, "key": list(self.key), "partition_by": list(self.partition_by)}
-        self.versions.publish(version, parts, folded, batch_id=self.batch_id, **layout)
+        self.versions.publish(version, parts, folded, batch_id=self.batch_id, buckets=_BUCKETS, **layout, **details)

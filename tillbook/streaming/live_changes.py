@@ -1,17 +1,19 @@
 """Following the live change feed, whose rows come twice and out of order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import sums_or_zero
-from tillbook.operators.changes import IS_DELETE, latest_changes, newer_changes
-from tillbook.operators.closes import CLOSE_KEY, CLOSE_SCHEMA, close_movements, moved_closes
+from tillbook.operators.changes import IS_DELETE
+from tillbook.operators.closes import FETCHED_BY
 from tillbook.operators.frames import exprs, shaped
 from tillbook.operators.invoices import submitted_sales
-from tillbook.operators.materialize import sized
-from tillbook.operators.payments import till_cash, with_payments_of
-from tillbook.plans.closing.daily_closes import close_all_days
-from tillbook.session import output_folder
+from tillbook.operators.materialize import Sized, sized
+from tillbook.operators.payments import till_cash
+from tillbook.plans.closing.daily_closes import StoredCloses
+from tillbook.session import concurrently, output_folder
 from tillbook.sources.books import Source, open_books
 from tillbook.sources.invoice_store import InvoiceStore
 from tillbook.sources.schemas import CANCELLED, table_ddl
@@ -23,6 +25,8 @@ ALERT_SCHEMA = (
     "voided_at timestamp_ntz"
 )
 
+_WATCHED_SCHEMA = "invoice string, pos_profile string, cash_amount decimal(28,2)"
+
 
 def stream_invoice_upsert(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
@@ -54,27 +58,26 @@ def stream_daily_close(
 ) -> DataFrame:
     """Keep the stored daily closes right while invoices are added, moved and cancelled.
 
-    The first run stores the rows of `daily_close`. Each batch then moves the closes by the difference that
-    its invoices make, without closing their days again. This relies on the other tables standing still.
+    It goes on from the closes that `daily_close` or `daily_close_restatement` left in `output`, or else stores them
+    first. Each batch moves them by the difference that its invoices make, and swaps the folders of their dates.
+    The other tables must stand still: the first run stores them by key, so that a batch reads only what it touches.
     """
     books = open_books(spark, source)
     folder = output_folder(spark, output, "stream_daily_close")
-    schema = f"{CLOSE_SCHEMA}, n_lines bigint"
-    table = StoredTable(spark, f"{folder}/live_closes", schema, key=CLOSE_KEY, partition_by=["business_date"])
-    if not table.exists():
-        close_all_days(books, table)
-    # Unchanged invoices are read from the source, so only the latest change of each needs to be kept.
-    kept = StoredTable(spark, f"{folder}/latest_changes", table_ddl("invoice_changes"), key=["name"])
+    closes = StoredCloses(books, folder)
+    lookups = {
+        (table, column): StoredTable(spark, f"{folder}/lookups/{table}_by_{column}", table_ddl(table), [column])
+        for table, column in FETCHED_BY
+    }
+    starts = [partial(lookup.start_from, books.table(table)) for (table, _), lookup in lookups.items()]
+    concurrently(spark, [closes.complete, *starts])
 
-    def restate(changes: DataFrame, batch_id: int) -> None:
-        closes, applied = table.in_batch(batch_id), kept.in_batch(batch_id)
-        newer = sized(newer_changes(latest_changes(changes), applied.rows_for(changes)))
-        movements = close_movements(books, applied.read(), newer)
-        closes.merge(moved_closes(closes.rows_for(movements), movements, books.rules), clearing=movements)
-        applied.merge(newer.rows)
+    def fetch(table: str, column: str, names: Sized) -> DataFrame:
+        return lookups[table, column].rows_for(names.named(column))
 
-    run_stream(books.stream("invoice_changes", pace.files_per_batch), folder, restate, pace)
-    return shaped(table.read(), CLOSE_SCHEMA)
+    changes = books.stream("invoice_changes", pace.files_per_batch)
+    run_stream(changes, folder, lambda batch, _: closes.restate(batch, fetch), pace)
+    return closes.read()
 
 
 def stream_cancellation_alerts(
@@ -83,10 +86,14 @@ def stream_cancellation_alerts(
     """Raise one alert per sale that was paid in cash and then cancelled or deleted, even if it comes back.
 
     The alert names the earliest such change in the feed's log, and is corrected if that one arrives late.
+    The first run stores the sales to watch by name, so that a batch reads only those that it voids.
     """
     books = open_books(spark, source)
     folder = output_folder(spark, output, "stream_cancellation_alerts")
     table = StoredTable(spark, f"{folder}/alerts", ALERT_SCHEMA, key=["invoice"])
+    watched = StoredTable(spark, f"{folder}/watched", _WATCHED_SCHEMA, key=["invoice"])
+    paid_in_cash = till_cash(books).where("cash > 0").withColumnRenamed("cash", "cash_amount")
+    watched.start_from(submitted_sales(books).join(paid_in_cash, "invoice"))
     voids = (
         books.stream("invoice_changes", pace.files_per_batch)
         .where(f"{IS_DELETE} OR docstatus = {CANCELLED}")
@@ -105,14 +112,12 @@ def stream_cancellation_alerts(
             .agg(F.expr("min(struct(change_id, reason, voided_at)) AS first"))
             .selectExpr("invoice", "first.*")
         )
-        raised = alerts.rows_for(earliest.rows).selectExpr("invoice", "change_id AS raised_for")
+        raised = alerts.rows_for(earliest).selectExpr("invoice", "change_id AS raised_for")
         alerts.merge(
-            submitted_sales(books)
+            watched.rows_for(earliest)
             .join(earliest.join_side, "invoice")
-            .join(till_cash(with_payments_of(books, earliest.rows)).where("cash > 0"), "invoice")
             .join(raised, "invoice", "left")
             .where("raised_for IS NULL OR change_id < raised_for")
-            .withColumnRenamed("cash", "cash_amount")
         )
 
     run_stream(voids, folder, alert, pace)

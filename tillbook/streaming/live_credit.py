@@ -1,12 +1,14 @@
 """Open credit per customer, kept current from arriving allocations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import exprs
 from tillbook.operators.invoices import submitted_sales
 from tillbook.operators.materialize import materialize, sized
-from tillbook.operators.payments import invoice_allocations
+from tillbook.operators.payments import invoice_allocation_rows, submitted_entries
 from tillbook.session import concurrently, output_folder
 from tillbook.sources.books import Source, open_books
 from tillbook.sources.store import StoredTable
@@ -17,37 +19,39 @@ BALANCE_SCHEMA = (
     "overpaid decimal(28,2)"
 )
 
+_SALE_SCHEMA = "invoice string, customer string, credit decimal(28,2), received decimal(28,2)"
+
 
 def stream_credit_balances(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each customer's credit, receipts, open amount and overpayments current as allocations arrive.
 
-    Open and overpaid amounts are told apart per sale, so the amount received on each sale is stored too.
-    A batch moves a customer's balance by what it changes on the sales that it pays, and never reads the
-    rest of that customer's sales.
+    Open and overpaid amounts are told apart per sale, so the first run stores the credit sales by name, and the
+    submitted entries too. A batch looks up only the sales that it pays, and moves their customers' balances by
+    what it changes on them.
     """
     books = open_books(spark, source)
     folder = output_folder(spark, output, "stream_credit_balances")
     balances = StoredTable(spark, f"{folder}/balances", BALANCE_SCHEMA, key=["customer"])
-    per_sale = StoredTable(spark, f"{folder}/received", "invoice string, received decimal(28,2)", key=["invoice"])
-    credit_sales = submitted_sales(books).where("credit > 0").select("invoice", "customer", "credit")
-    if not balances.exists():
-        balances.replace(_signed_balances(credit_sales.selectExpr("*", "0 AS received", "1 AS sign")))
+    per_sale = StoredTable(spark, f"{folder}/credit_sales", _SALE_SCHEMA, key=["invoice"])
+    entries = StoredTable(spark, f"{folder}/submitted_entries", "entry string", key=["entry"])
+    unpaid = submitted_sales(books).where("credit > 0").selectExpr("*", "0 AS received", "1 AS sign")
+    starts = [(balances, _signed_balances(unpaid)), (per_sale, unpaid), (entries, submitted_entries(books))]
+    concurrently(spark, [partial(table.start_from, rows) for table, rows in starts])
 
     def receive(batch: DataFrame, batch_id: int) -> None:
         received = per_sale.in_batch(batch_id)
+        allocations = invoice_allocation_rows(books.replacing(allocations=batch))
         arrived = sized(
-            invoice_allocations(books.replacing(allocations=batch))
+            allocations.join(materialize(entries.rows_for(allocations)), "entry")
             .groupBy("invoice")
             .agg(F.expr("coalesce(sum(amount), 0) AS arrived"))
         )
         paid = materialize(
-            credit_sales.join(arrived.join_side, "invoice")
-            .join(received.rows_for(arrived.rows), "invoice", "left")
-            .selectExpr(
-                *credit_sales.columns, "coalesce(received, 0) AS before", "coalesce(received, 0) + arrived AS received"
-            )
+            received.rows_for(arrived)
+            .join(arrived.join_side, "invoice")
+            .selectExpr("invoice", "customer", "credit", "received AS before", "received + arrived AS received")
         )
         before_and_after = paid.selectExpr(
             "customer", "credit", "explode(map(-1, before, 1, received)) AS (sign, received)"
