@@ -23,8 +23,6 @@ from tillbook.operators.materialize import broadcast_if_small, materialize
 # The flow is solved in one place, from one row per pattern, so their number is bounded.
 MAX_PATTERNS = 200_000
 
-# A pattern's tape is summed in 2^14 lots, so that no task has to order a large source on its own.
-_LOT_BITS = 14
 _PLAN = """pattern array<string>, quotas array<struct<source: string, source_size: long, target: double,
     tape_start: long, tape_end: long>>, pattern_size long"""
 
@@ -61,12 +59,14 @@ def plan_mixture(
     sources = F.col(source_col)
     sources = sources if isinstance(docs.select(sources).schema[0].dataType, ArrayType) else F.array(sources)
     size = F.col(size_col) if size_col else word_count("text")
+    # A tape is cut into several lots per task, so that none has to order a large source. The result is the same.
+    lot_bits = (2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     rows = docs.select(
         F.struct("*").alias("row"),
         F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array()))).alias("pattern"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), id_col).alias("draw"),
-    ).withColumn("lot", F.shiftright("draw", 64 - _LOT_BITS))
+    ).withColumn("lot", F.shiftright("draw", 64 - lot_bits))
 
     lots = materialize(rows.groupBy("pattern", "lot").agg(F.sum("size").alias("size")))
     lot_starts = lots.select("pattern", "lot", _size_before(["pattern"], ["lot"]).alias("lot_start"))
