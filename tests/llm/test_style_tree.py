@@ -57,6 +57,18 @@ def test_markup_decides_for_a_lone_page(spark):
     ]
 
 
+def test_the_article_is_told_from_wrappers_teasers_and_unmarked_comments(spark):
+    article = "<h1>Title</h1><p>The text of the article</p><p>And some more of it</p>"
+    layouts = [
+        f'<div class="content-sidebar-wrap"><div>{article}</div><div class="sidebar"><p>Side</div></div>',
+        f"<article>{article}<article><p>A reply</article></article><article><h3>Teaser</h3><p>{'Long ' * 99}</article>",
+        f"<div><h2>Site</h2></div><div>{article}</div><div><p>First!</p><p>Well said</p></div>",
+        f"<div>Site</div>{article.replace('<p>', '<article><p>', 1)}</article>",
+    ]
+    pages = [(f"https://site{number}.example.org/", page) for number, page in enumerate(layouts)]
+    assert texts(spark, pages) == ["Title\nThe text of the article\nAnd some more of it"] * 4
+
+
 def test_near_copies_keep_their_text(spark):
     lines = sentences(1, 6)
     articles = [[*lines, extra] for extra in sentences(2, 4)]

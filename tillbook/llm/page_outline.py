@@ -22,6 +22,8 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Words by which a header is the article's own rather than the site's.
+_OF_THE_ARTICLE = frozenset("article entry post story".split())
 # Elements whose content is never a page's text.
 _UNSEEN = "script|style|title|textarea|noscript|template|iframe|svg|select|button"
 
@@ -42,16 +44,19 @@ MAX_DEPTH = 128
 
 
 class Element(NamedTuple):
-    """A block element. Its `node` is a hash of the path to it, which it shares with its like on the site's pages."""
+    """A block element. Its `node` is a hash of the path to it, which it shares with its like on the site's pages.
+
+    `furniture`, `article` and `main` are the nearest nodes around it, itself included, that are marked as such.
+    """
 
     node: int
     tag: str
     ancestors: tuple[int, ...]
-    is_furniture: bool
-    in_article: bool
-    in_main: bool
-    is_article_prose: bool
     children: dict[str, int]
+    furniture: int | None = None
+    article: int | None = None
+    main: int | None = None
+    is_article_prose: bool = False
 
 
 class Block(NamedTuple):
@@ -67,7 +72,7 @@ class Outline:
     """
 
     def __init__(self, site: str, page: str):
-        root = Element(xxh64_intdigest(site.encode()) >> 1, "", (), False, False, False, False, {})
+        root = Element(xxh64_intdigest(site.encode()) >> 1, "", (), {})
         self.elements, self.blocks = [root], []
         self._open, self._pieces, self._in_link, self._n_link_chars = [root], [], False, 0
         parts = iter(["", "", "", "", *_MARKUP.split(page.removeprefix("\ufeff"))])
@@ -100,19 +105,20 @@ class Outline:
         names = _name_words(attributes) if attributes else []
         label = " ".join([tag, *names])
         place = parent.children[label] = parent.children.get(label, 0) + 1
-        is_header = (tag == "header" or "header" in names) and not (parent.in_article or parent.in_main)
-        is_furniture = parent.is_furniture or is_header or tag in _FURNITURE_TAGS or bool(_FURNITURE_WORDS & {*names})
         is_hidden = bool(attributes and _HIDDEN.search(attributes))
-        step = f"{label} {0 if tag in _PROSE else place} {is_hidden}"
+        node = xxh64_intdigest(f"{label} {0 if tag in _PROSE else place} {is_hidden}".encode(), parent.node) >> 1
+        is_in_content = parent.article or parent.main or _OF_THE_ARTICLE & {*names}
+        is_header = (tag == "header" or "header" in names) and not is_in_content
+        is_furniture = is_hidden or is_header or tag in _FURNITURE_TAGS or _FURNITURE_WORDS & {*names}
         element = Element(
-            xxh64_intdigest(step.encode(), parent.node) >> 1,
+            node,
             tag,
             (*parent.ancestors, parent.node),
-            is_hidden or is_furniture and tag != "main",
-            parent.in_article or tag == "article",
-            parent.in_main or tag == "main",
-            tag == "article" or parent.is_article_prose and not names and tag != "div",
-            {},
+            children={},
+            furniture=None if tag == "main" else node if is_furniture else parent.furniture,
+            article=node if tag == "article" else parent.article,
+            main=node if tag == "main" else parent.main,
+            is_article_prose=tag == "article" or parent.is_article_prose and not names and tag != "div",
         )
         self._open.append(element)
         self.elements.append(element)

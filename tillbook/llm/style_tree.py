@@ -7,7 +7,6 @@ low importance are then removed from each page. All of this is grouping by node,
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,25 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
-from xxhash import xxh64_intdigest
 
 from tillbook.llm.columns import unwrapped
-from tillbook.llm.page_outline import Block, Outline
+from tillbook.llm.page_outline import Outline
+from tillbook.llm.page_profile import FURNITURE_WEIGHT, PROFILE, profile_of
 from tillbook.operators.frames import exprs
 from tillbook.operators.materialize import broadcast_if_small, materialize
 
-# What markup leaves of a text's importance: in furniture such as a menu, and outside a page's declared article.
-_FURNITURE_WEIGHT = 0.01
-_OUTSIDE_WEIGHT = 0.1
 # With every further layout of a node, the importance of its content gives way to that of its presentation.
 _ATTENUATION = 0.9
 
 _HOST = re.compile(r"\s*(?:[a-z][a-z\d+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)")
-_PROFILE = """struct<
-    content: long,
-    layouts: array<struct<node: long, layout: long>>,
-    leaves: array<struct<
-        node: long, ancestors: array<long>, texts: array<long>, n_chars: long, weight: double, is_article: boolean>>>"""
 
 
 def extract_main_text(
@@ -140,19 +131,18 @@ def style_tree(profiles: DataFrame, min_pages: int) -> DataFrame:
 def _noisy_leaves(threshold: float) -> Column:
     bar = f"{threshold} * body.importance"
     return F.expr(
-        f"""filter(leaves, it -> it.weight <= {_FURNITURE_WEIGHT} OR it.importance < {bar}
+        f"""filter(leaves, it -> it.weight <= {FURNITURE_WEIGHT} OR it.importance < {bar}
             OR exists(it.branches, branch -> branch.composite < {bar} AND NOT array_contains(body.path, branch.node))
         ).leaf"""
     )
 
 
 def _profile(url: str, html: str) -> Column:
-    """What a page adds to its site's tree, in hashes. `content` tells copies of a page from other pages."""
-    arrow_type = to_arrow_type(DataType.fromDDL(_PROFILE))
+    arrow_type = to_arrow_type(DataType.fromDDL(PROFILE))
 
-    @F.arrow_udf(_PROFILE)
+    @F.arrow_udf(PROFILE)
     def profile_pages(urls: pa.Array, pages: pa.Array) -> pa.Array:
-        return pa.array(map(_profile_of, _outlines(urls, pages)), arrow_type, size=len(urls))
+        return pa.array(map(profile_of, _outlines(urls, pages)), arrow_type, size=len(urls))
 
     return profile_pages(url, html)
 
@@ -175,35 +165,3 @@ def _outlines(urls: pa.Array, pages: pa.Array) -> Iterator[Outline]:
         url, page = url.as_py() or "", page.as_py() or ""
         host = _HOST.match(url.lower())[1]
         yield Outline(host or page, page)
-
-
-def _profile_of(outline: Outline) -> tuple:
-    by_node: dict[int, list[Block]] = {}
-    for block in outline.blocks:
-        by_node.setdefault(block.element.node, []).append(block)
-    elements = [blocks[0].element for blocks in by_node.values()]
-    has_article = any(element.in_article and not element.is_furniture for element in elements)
-    has_main = any(element.in_main and not element.is_furniture for element in elements)
-    paragraphs = Counter(block.element.ancestors for block in outline.blocks if block.element.tag == "p")
-    most_paragraphs = max(paragraphs, key=paragraphs.get, default=None)
-
-    content, leaves = outline.elements[0].node, []
-    for element, blocks in zip(elements, by_node.values()):
-        # Without their digits, lines that differ only in a date or a counter are the same text.
-        texts = {_hash(block.text.encode().translate(None, b"0123456789")) for block in blocks}
-        n_chars = sum(len(block.text) for block in blocks)
-        is_title = element.tag == "h1" and element.ancestors == most_paragraphs
-        is_article = (element.is_article_prose or is_title) and not element.is_furniture
-        is_inside = element.in_article if has_article else element.in_main or not has_main
-        link_share = 0 if is_article else sum(block.n_link_chars for block in blocks) / n_chars
-        weight = (1 if is_inside or element.tag == "h1" else _OUTSIDE_WEIGHT) * (1 - link_share**2)
-        weight = _FURNITURE_WEIGHT if element.is_furniture else max(weight, _FURNITURE_WEIGHT)
-        leaves.append((element.node, element.ancestors, sorted(texts), n_chars, weight, is_article))
-        if weight > _OUTSIDE_WEIGHT:
-            content = _hash("".join(block.text for block in blocks).encode(), content)
-    layouts = {(element.node, _hash(repr(element.children).encode())) for element in outline.elements}
-    return content, list(layouts), leaves
-
-
-def _hash(data: bytes, seed: int = 0) -> int:
-    return xxh64_intdigest(data, seed) >> 1
