@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import AS_ON_A_CLUSTER, write_tables
-from tillbook import build_session
+from tests.support import AS_ON_A_CLUSTER, tuples, write_tables
+from tillbook import build_session, jobs
 from tillbook.session import changed_settings
 
 # The tests run thousands of tiny Spark jobs, for which compiling quickly beats compiling well.
@@ -54,3 +54,14 @@ def messy_source(messy, tmp_path_factory) -> str:
 def as_on_a_cluster(spark):
     with changed_settings(spark, AS_ON_A_CLUSTER):
         yield
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """The sorted rows of a job on a `Shop`, with all columns or the given ones."""
+
+    def sorted_rows(job: str, shop, *columns: str) -> list[tuple]:
+        rows = getattr(jobs, job)(spark, shop.write(tmp_path_factory.mktemp("shop")))
+        return sorted(tuples(rows.select(*columns or "*")))
+
+    return sorted_rows

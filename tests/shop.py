@@ -1,7 +1,7 @@
 """A builder of tiny made-up books, for tests whose results are worked out by hand."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from tests.support import dicts, write_tables
 
 DAY = date(2026, 1, 10)
+JANUARY = date(2026, 1, 1)
 
 CASH_TYPE_MODES = ["Cash", "Cash-Saihat", "Cash-FA", "Cash-Doha", "Petty Cash"]
 BANK_MODES = ["Card", "Card-SA", "Card-FA", "Card-DO", "Mada", "Visa", "Wire"]
 BRANCHES = ["Saihat", "Faisaliya", "Doha", "Branch-4"]
 
 
+def after(n_days: int) -> date:
+    return DAY + timedelta(days=n_days)
+
+
 def money(value) -> Decimal | None:
     return None if value is None else Decimal(str(value))
 

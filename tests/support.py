@@ -2,14 +2,18 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillbook import jobs
+from tillbook.plans.reports import registers
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sql_definitions import sql_definition
 
@@ -19,6 +23,19 @@ AS_ON_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The registers take all dates unless they are given some, while their SQL is that of the half-year.
+_FOR_THE_HALF_YEAR = {
+    "invoice_register": registers.half_year_register,
+    "branch_invoice_register": registers.half_year_branch_register,
+    "invoice_register_footer": registers.half_year_footer,
+    "branch_invoice_register_footer": registers.half_year_branch_footer,
+}
+
+
+def as_defined(name: str):
+    """The job as its SQL definition states it."""
+    return _FOR_THE_HALF_YEAR.get(name) or getattr(jobs, name)
+
 
 def add_file(folder: Path, table: str, rows: list[dict]) -> None:
     """Add one more Parquet file to a table. Columns that a row leaves out are null."""
@@ -35,14 +52,35 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def connect_to(folder: str | Path) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the tables of a folder."""
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        path = Path(folder) / f"{table}.parquet"
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    return connection
+
+
 def run_sql_definition(name: str, folder: str | Path) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    with connect_to(folder) as connection:
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its tasks `read` from files and checkpoints, and how many they `shuffled`."""
+    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    new_jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    # Stages that were skipped, and so read nothing, may already have been forgotten.
+    for number in filter(tracker.getStageInfo, {number for job in new_jobs if job for number in job.stageIds}):
+        stage = context.statusStore().lastStageAttempt(number)
+        counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order. Arrow keeps instants without a zone clear of the local time zone."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

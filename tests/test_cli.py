@@ -26,6 +26,11 @@ def test_a_report_is_printed_under_its_labels(source, capsys):
     assert ("I1" in printed, "I2" in printed) == (False, True)
 
 
+def test_one_date_alone_filters_no_register(source, capsys):
+    cli.main(["invoice_register", source, "--from-date", "2026-07-02"])
+    assert "I1" in capsys.readouterr().out
+
+
 def test_numbers_reach_the_job_and_the_result_is_saved(spark, source, tmp_path):
     cli.main(["credit_collection_cohorts", source, "--horizons", "1", "45", "--save", f"{tmp_path}/saved"])
     assert sorted(row["within_days"] for row in dicts(spark.read.parquet(f"{tmp_path}/saved"))) == [1, 45]

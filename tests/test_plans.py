@@ -1,11 +1,13 @@
 """The properties of the physical plans on which the jobs rely at scale."""
 
 import re
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.shop import Shop
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, counting_rows
 from tillbook import Books, Folder, jobs
 from tillbook.operators import materialize
 from tillbook.operators.frames import repeat_rows, sorted_by
@@ -24,6 +26,31 @@ def plan_of(spark, capsys):
     return explained
 
 
+@pytest.fixture
+def all_plans_of(spark, plan_of, monkeypatch):
+    """The plans by which a job's checkpoints were in fact computed, and that of its result."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def checkpoint_and_explain(rows):
+        stored = checkpoint(rows)
+        plans.append(plan_of(rows).partition("== Initial Plan ==")[0])
+        return stored
+
+    def explained(job) -> str:
+        monkeypatch.setattr(frame_class, "checkpoint", checkpoint_and_explain)
+        result = plan_of(job())
+        return "".join([*plans, result])
+
+    return explained
+
+
+def shuffled_tables(plan: str) -> list[tuple[str, str]]:
+    """The first key of each shuffle that takes its rows straight from a table's scan, with that table."""
+    steps = re.findall(r"Exchange hashpartitioning\((\w+)|FileScan.*/(\w+)\.parquet|Exchange|Scan", plan)
+    return [(key, table) for (key, _), (_, table) in pairwise(steps) if key and table]
+
+
 def scan_of(plan: str, table: str) -> str:
     return next(line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line)
 
@@ -46,17 +73,60 @@ def test_the_business_window_and_the_branch_reach_the_scan(spark, messy_source,
         *("branch_invoice_register", "report_request_totals", "duplicate_payment_suspects", "return_sale_matching"),
     ],
 )
-def test_every_join_is_an_equi_join_and_no_row_meets_python(spark, messy_source, plan_of, monkeypatch, name):
-    frame_class, plans = type(spark.range(0)), []
-    checkpoint = frame_class.checkpoint
+def test_every_join_is_an_equi_join_and_no_row_meets_python(spark, messy_source, all_plans_of, name):
+    plans = all_plans_of(lambda: getattr(jobs, name)(spark, messy_source))
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plans)
 
-    def explain_and_checkpoint(rows):
-        plans.append(plan_of(rows))
-        return checkpoint(rows)
 
-    monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
-    plans.append(plan_of(getattr(jobs, name)(spark, messy_source)))
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython", "".join(plans))
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("job", [jobs.collection_ledger, jobs.daily_close])
+def test_the_ledger_shuffles_invoices_once_and_entries_once(spark, messy_source, all_plans_of, job):
+    shuffled = shuffled_tables(all_plans_of(lambda: job(spark, messy_source)))
+    assert shuffled.count(("invoice", "invoices")) == 1
+    assert shuffled.count(("entry", "payment_entries")) == 1
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_one_day_ledger_shuffles_few_payments_at_any_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(materialize, "MAX_BROADCAST_BYTES", 0)
+    books = Books(spark, Folder(str(data_dir / "sf0.01")))
+    with counting_rows(spark) as counts:
+        jobs.collection_ledger(spark, books, "2026-03-01", "2026-03-01", "Saihat").toArrow()
+    n_payments = sum(books.table(name).count() for name in ("till_payments", "allocations", "payment_entries"))
+    assert 0 < counts["shuffled"] < n_payments / 10
+
+
+def test_a_hot_invoice_and_a_hot_order_are_split_in_a_plain_session(spark, tmp_path, all_plans_of):
+    numbers = spark.range(30_000, numPartitions=6)
+    allocations = numbers.selectExpr(
+        "md5(string(id)) AS parent",
+        "'Sales Invoice' AS reference_doctype",
+        "concat('I', if(id % 3 = 0, 0, id % 401)) AS reference_name",
+        "CAST(abs(xxhash64(id)) / 1e4 AS decimal(18,2)) AS allocated_amount",
+        "'Sales Order' AS advance_voucher_type",
+        "concat('SO', if(id % 3 = 1, 0, id % 401)) AS advance_voucher_no",
+    )
+    entries = numbers.selectExpr(
+        "md5(string(id)) AS name",
+        "1 AS docstatus",
+        "'Receive' AS payment_type",
+        "date(NULL) AS posting_date",
+        "'Cash' AS mode_of_payment",
+    )
+    shop = Shop()
+    for number in range(401):
+        shop.invoice(f"I{number}", 0).order(f"SO{number}")
+    books = Books(spark, Folder(shop.write(tmp_path))).replacing(allocations=allocations, payment_entries=entries)
+    plain_with_small_tasks = AS_ON_A_CLUSTER | {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.shuffle.partitions": "20",
+    }
+    with changed_settings(spark, plain_with_small_tasks):
+        plans = all_plans_of(lambda: jobs.collection_ledger(spark, books))
+    joins = re.findall(r"Join(\(skew=true\))? \[(coalesce\(sales_order|invoice#\d+, warehouse)", plans)
+    assert len(joins) == 2 and all(is_split for is_split, _ in joins)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -93,11 +163,15 @@ def test_a_mass_of_equal_lines_is_made_and_sorted_by_many_tasks(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_beyond_the_size_limits_nothing_is_broadcast(spark, messy_source, plan_of, monkeypatch):
-    assert "BroadcastHashJoin" in plan_of(jobs.ledger_tender_lines(spark, messy_source, branch="Doha"))
+def test_beyond_the_size_limits_only_bitmaps_of_fixed_size_are_broadcast(spark, messy_source, plan_of, monkeypatch):
+    def other_broadcasts() -> list[str]:
+        plan = plan_of(jobs.ledger_tender_lines(spark, messy_source, branch="Doha"))
+        return [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "[_word#" not in line]
+
+    assert other_broadcasts()
     monkeypatch.setattr(materialize, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(books_module, "MAX_LOOKUP_BYTES", 0)
-    assert "Broadcast" not in plan_of(jobs.ledger_tender_lines(spark, messy_source, branch="Doha"))
+    assert not other_broadcasts()
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

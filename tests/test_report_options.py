@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 
 from tests.shop import DAY, Shop, outline, summary
-from tests.support import dicts, run_sql_definition, tuples
-from tillbook import Books, BranchTenders, Folder, Platform, Rules, jobs
+from tests.support import as_defined, assert_matches_sql, dicts, run_sql_definition, tuples
+from tillbook import Books, BranchTenders, Folder, Platform, Rules, StoredTable, jobs
 from tillbook.functions.text import parse_names
 
 PER_BRANCH = ["collection_ledger", "collection_by_precedence", "pos_tender_tree"]
@@ -51,13 +51,27 @@ def test_branch_lists(given, names):
 
 @pytest.mark.parametrize("register", [jobs.invoice_register, jobs.branch_invoice_register])
 def test_registers_filter_by_date_only_with_both_dates(spark, messy, messy_source, register):
-    listed = register(spark, messy_source, date(2026, 6, 1), None, " Saihat, ,Doha")
+    listed = register(spark, messy_source, from_date=date(2026, 7, 2), branches=" Saihat, ,Doha")
     expected = [
         row["name"] for row in messy["invoices"] if row["docstatus"] == 1 and row["pos_profile"] in ("Saihat", "Doha")
     ]
     assert sorted(row["invoice"] for row in dicts(listed)) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "definition"),
+    [
+        ("invoice_register", "footer", "invoice_register_footer"),
+        ("branch_invoice_register", "footer", "branch_invoice_register_footer"),
+        ("report_request_scopes", "rejected", "rejected_report_requests"),
+    ],
+)
+def test_side_outputs_are_stored_without_being_asked_for(spark, messy_source, caplog, name, table, definition):
+    as_defined(name)(spark, messy_source)
+    folder = caplog.messages[-1].rpartition(" in ")[2]
+    assert_matches_sql(StoredTable.open(spark, f"{folder}/{table}").read(), definition, messy_source)
+
+
 def test_trees_need_both_dates(spark, messy_source):
     with pytest.raises(ValueError, match="both from_date and to_date"):
         jobs.collection_ledger(spark, messy_source, to_date=None)

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.shop import DAY, Shop, invoice_row
@@ -43,7 +44,8 @@ def test_closing_some_dates_again_replaces_just_those(spark, tmp_path):
 def test_restatement_stores_the_new_closes_and_then_finds_nothing(spark, messy_source, tmp_path):
     assert not jobs.daily_close_restatement(spark, messy_source, str(tmp_path)).isEmpty()
     assert jobs.daily_close_restatement(spark, messy_source, str(tmp_path)).isEmpty()
-    assert_matches_sql(StoredTable.open(spark, f"{tmp_path}/closes").read(), "restated_closes", messy_source)
+    stored = StoredTable.open(spark, f"{tmp_path}/closes").read().drop("n_lines")
+    assert_matches_sql(stored, "restated_closes", messy_source)
 
 
 def test_restatement_follows_an_invoice_that_moves_twice(spark, tmp_path):
@@ -56,6 +58,32 @@ def test_restatement_follows_an_invoice_that_moves_twice(spark, tmp_path):
         assert totals(StoredTable.open(spark, f"{output}/closes").read()) == {day: 5}
 
 
+def test_the_close_the_restatement_and_the_stream_share_one_table(spark, tmp_path):
+    shop = Shop().invoice("A", 1).invoice("B", 2, posting_date=NEXT_DAY).invoice("C", 3, posting_date=THIRD_DAY)
+    source, output = shop.write(tmp_path / "source"), str(tmp_path / "out")
+    folders = set()
+
+    def stored() -> tuple[list, list[str]]:
+        """The total in each date's own folder, and the dates whose folders are new."""
+        parts = StoredTable.open(spark, f"{output}/closes").versions.current()["parts"]
+        by_date = dict(sorted((part.split("/business_date=")[1], part) for part in parts))
+        assert len(by_date) == len(parts)
+        swapped = [day for day, part in by_date.items() if part not in folders]
+        folders.update(parts)
+        return [pq.read_table(f"{output}/closes/{part}")["total"].to_pylist() for part in by_date.values()], swapped
+
+    jobs.daily_close(spark, source, output=output)
+    assert stored()[0] == [[1], [2], [3]]
+    add_file(source, "invoice_changes", [invoice_row("A", 10, change_id=1, op="upsert")])
+    jobs.daily_close_restatement(spark, source, output)
+    assert stored() == ([[10], [2], [3]], [str(DAY)])
+    add_file(source, "invoice_changes", [invoice_row("B", 500, posting_date=NEXT_DAY, change_id=2, op="upsert")])
+    assert totals(jobs.stream_daily_close(spark, source, output)) == {DAY: 10, NEXT_DAY: 500, THIRD_DAY: 3}
+    assert stored() == ([[10], [500], [3]], [str(NEXT_DAY)])
+    jobs.daily_close(spark, source, DAY, DAY, output)
+    assert stored() == ([[10], [500], [3]], [str(DAY)])
+
+
 def test_refresh_stores_the_new_register_and_then_alters_nothing(spark, messy, messy_source, tmp_path):
     output = str(tmp_path / "out")
     assert not jobs.register_refresh(spark, messy_source, output=output).isEmpty()

@@ -1,5 +1,6 @@
 """Reading the tables from files, a catalog and a database, and keeping snapshots of them."""
 
+from collections.abc import Container
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrameReader
 
 from tests.support import assert_matches_sql, assert_same_rows, dicts
 from tillbook import Catalog, Database, Folder, Frames, Snapshot, SourceError, jobs
+from tillbook.operators.frames import union_all
+from tillbook.plans.reports.registers import half_year_register
+from tillbook.sources import ranged_copy
 from tillbook.sources.origins import FILE_FORMATS, Origin
 from tillbook.sources.schemas import ACCOUNTING_TABLES, conform
 
@@ -35,7 +39,7 @@ def test_a_snapshot_of_any_format_keeps_every_value(spark, tables, tmp_path, fil
 def test_a_second_snapshot_replaces_the_first_and_serves_the_reports(spark, tables, messy_source, tmp_path):
     jobs.source_snapshot(spark, Frames({name: rows.limit(3) for name, rows in tables.items()}), output=str(tmp_path))
     assert_matches_sql(jobs.source_snapshot(spark, messy_source, output=str(tmp_path)), "source_snapshot", messy_source)
-    assert_matches_sql(jobs.invoice_register(spark, Snapshot(str(tmp_path))), "invoice_register", messy_source)
+    assert_matches_sql(half_year_register(spark, Snapshot(str(tmp_path))), "invoice_register", messy_source)
     for name in ("invoices", "payment_entries"):
         assert list(tmp_path.glob(f"{name}/*/posting_month=2026-01-01"))
 
@@ -70,65 +74,70 @@ def test_catalog_tables_serve_the_reports(spark, tables, messy_source):
     spark.sql("CREATE DATABASE shop")
     for name, key in (("invoices", "name"), ("till_payments", "parent")):
         tables[name].write.bucketBy(4, key).saveAsTable(f"shop.{name}")
-    assert_matches_sql(jobs.invoice_register(spark, Catalog("shop")), "invoice_register", messy_source)
+    assert_matches_sql(half_year_register(spark, Catalog("shop")), "invoice_register", messy_source)
 
 
-def test_parallel_database_queries_take_every_row_once(spark, tables, monkeypatch):
-    """No database runs here: Spark stands in for it, and evaluates the conditions that it would be sent."""
+@pytest.mark.parametrize("table", ["allocations", "branches"])
+def test_parallel_database_queries_take_every_row_once(spark, tables, monkeypatch, table):
+    """No database runs here: Spark stands in for it, and runs the SQL that it would be sent."""
+    awkward = spark.createDataFrame([(f"{start}'s \\", None) for start in "abcdef"], tables["branches"].schema)
+    rows, conditions = awkward if table == "branches" else tables[table], []
+    rows.createOrReplaceTempView("live_table")
 
-    def query(reader, url, table, predicates, properties):
-        assert (table, len(predicates), properties["user"]) == ("`tabPayment Entry Reference`", 3, "reader")
-        first, second, third = (tables["allocations"].where(condition) for condition in predicates)
-        assert not (first.isEmpty() or second.isEmpty() or third.isEmpty())
-        return first.union(second).union(third)
+    def query(reader, url, table, properties, predicates=("true",)):
+        assert properties["user"] == "reader"
+        conditions.extend(predicates)
+        return spark.sql(f"SELECT * FROM {table} WHERE {predicates[0]}")
 
     monkeypatch.setattr(DataFrameReader, "jdbc", query)
     # The address and login are made up for the test.
-    database = Database("jdbc:mariadb://books.example/shop", {"user": "reader"}, connections=3)
-    assert_same_rows(database.read(spark, "allocations"), tables["allocations"])
+    database = Database("jdbc:mariadb://books.example/shop", {"user": "reader"}, {table: "live_table"}, connections=3)
+    assert_same_rows(database.read(spark, table), rows)
+    shares = [rows.where(condition).count() / rows.count() for condition in conditions[1:]]
+    assert shares == pytest.approx([1 / 3] * 3, abs=0.1)
+    assert all(condition.startswith(rows.columns[0]) for condition in conditions[1:])
     assert "reader" not in repr(database)
 
 
 @dataclass
 class LiveSource(Origin):
-    """A source whose orders grow by a row each time they are opened, `moves` times."""
+    """A source that notes each reading of invoice ranges, and gains an invoice before those numbered in `sales_at`."""
 
     tables: dict
-    moves: int
-    opened: list = field(default_factory=list)
+    sales_at: Container[int] = ()
+    fails_at: int | None = None
+    readings: list = field(default_factory=list)
 
     def read(self, spark, table):
-        if table != "sales_orders":
+        if table != "invoices":
             return self.tables[table]
-        self.opened.append(table)
-        return self.tables[table].orderBy("name").limit(min(len(self.opened), 1 + self.moves))
-
-
-@pytest.fixture
-def staged(monkeypatch) -> list[str]:
-    """The tables that get copied, in order."""
-    stage, names = Snapshot.stage, []
-
-    def note_and_stage(snapshot, table, rows):
-        names.append(table)
-        stage(snapshot, table, rows)
-
-    monkeypatch.setattr(Snapshot, "stage", note_and_stage)
-    return names
-
-
-def test_an_extract_copies_a_table_again_if_it_moved(spark, tables, tmp_path, staged):
-    jobs.database_extract(spark, LiveSource(tables, moves=1), str(tmp_path))
-    assert sorted(staged) == sorted([*ACCOUNTING_TABLES, "sales_orders"])
-    assert Snapshot(str(tmp_path)).read(spark, "sales_orders").count() == 2
-
-
-def test_an_unfinished_extract_stays_hidden_and_is_resumed(spark, tables, messy_source, tmp_path, staged):
-    with pytest.raises(SourceError, match="still changing: sales_orders"):
-        jobs.database_extract(spark, LiveSource(tables, moves=9), str(tmp_path), max_passes=1)
+        n_sales = sum(number in self.sales_at for number in range(len(self.readings)))
+        return union_all(self.tables[table], spark.range(n_sales).selectExpr("concat('~new-', id) AS name"))
+
+    def read_ranges(self, spark, table, bounds, numbers):
+        if table == "invoices":
+            if len(self.readings) == self.fails_at:
+                raise ConnectionError("stopped by the test")
+            self.readings.append(list(numbers))
+        return super().read_ranges(spark, table, bounds, numbers)
+
+
+def test_an_extract_copies_only_the_range_that_moved_and_lets_trade_go_on(spark, tables, tmp_path):
+    source = LiveSource(tables, sales_at={1, 2, 4})
+    jobs.database_extract(spark, source, str(tmp_path), n_ranges=3)
+    copy, comparison, second_copy, *later_comparisons = source.readings
+    assert (copy, comparison, second_copy, later_comparisons) == ([0, 1, 2], [0, 1, 2], [2], [[2], [0, 1]])
+    assert Snapshot(str(tmp_path)).read(spark, "invoices").count() == tables["invoices"].count() + 2
+
+
+def test_an_unfinished_extract_stays_hidden_and_resumes_in_a_table(spark, tables, messy_source, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranged_copy, "RANGES_AT_ONCE", 2)
+    with pytest.raises(ConnectionError):
+        jobs.database_extract(spark, LiveSource(tables, fails_at=1), str(tmp_path), n_ranges=3)
+    restless = LiveSource(tables, sales_at=range(99))
+    with pytest.raises(SourceError, match="still changing: invoices"):
+        jobs.database_extract(spark, restless, str(tmp_path), max_passes=1)
+    assert restless.readings == [[2], [0, 1, 2]]
     with pytest.raises(SourceError, match="no snapshot"):
         Snapshot(str(tmp_path)).read(spark, "invoices")
-
-    staged.clear()
     assert_matches_sql(jobs.database_extract(spark, messy_source, str(tmp_path)), "database_extract", messy_source)
-    assert staged == ["sales_orders"]

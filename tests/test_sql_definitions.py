@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, run_sql_definition, write_tables
+from tests.support import AS_ON_A_CLUSTER, as_defined, assert_same_rows, run_sql_definition, write_tables
 from tillbook import jobs
 from tillbook.session import changed_settings
 from tillbook.sql_definitions import has_sql_definition
@@ -19,7 +19,7 @@ def running_jobs(request, spark, source: str):
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     pool = ThreadPoolExecutor(max_workers=4)
     try:
-        yield {name: pool.submit(lambda job: job(spark, source).toArrow(), getattr(jobs, name)) for name in names}
+        yield {name: pool.submit(lambda job: job(spark, source).toArrow(), as_defined(name)) for name in names}
     finally:
         pool.shutdown(cancel_futures=True)
 

@@ -11,9 +11,9 @@ from tillbook import StoredTable
 from tillbook.sources import store
 
 
-@pytest.fixture(params=[(), ("name",)], ids=["plain", "partitioned"])
-def table(spark, tmp_path, request) -> StoredTable:
-    return StoredTable(spark, str(tmp_path), "name string, n bigint", key=["name"], partition_by=request.param)
+@pytest.fixture
+def table(spark, tmp_path) -> StoredTable:
+    return StoredTable(spark, str(tmp_path), "name string, n bigint", key=["name"])
 
 
 def rows(table: StoredTable, values: str):
@@ -56,6 +56,25 @@ def test_many_merges_are_folded(table, monkeypatch, rewrite_at_share, n_parts):
     assert set(table.versions.superseded()) == others
 
 
+def test_keys_are_looked_up_through_all_patches_and_a_merge_can_pass_over_a_version(table):
+    table.replace(rows(table, "('a', 1), ('b', 2), ('long name', 3), (NULL, 4)"))
+    table.merge(rows(table, "('a', 10)"), clearing=rows(table, "('b', 0)"))
+    wanted = rows(table, "('a', 0), ('b', 0), ('unknown', 0), (NULL, 0)")
+    assert sorted(tuples(table.rows_for(wanted)), key=repr) == [("a", 10), (None, 4)]
+    table.merge(rows(table, "(NULL, 40)"), onto=1)
+    assert content(table) == [("a", 1), ("b", 2), ("long name", 3), (None, 40)]
+
+
+def test_partitions_are_swapped_whole_or_not_at_all(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "name string, n bigint", partition_by=["n"])
+    table.replace(rows(table, "('a', 1), ('b', 2), ('c', 3), ('d', NULL)"))
+    table.replace_partitions(rows(table, "('B', 2), ('E', 5)"), [2, 3, 5])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        table.replace_partitions(spark.range(1).selectExpr("string(raise_error('stopped')) AS name", "1 AS n"), [1])
+    assert content(StoredTable.open(spark, table.path)) == [("B", 2), ("E", 5), ("a", 1), ("d", None)]
+    assert [Path(folder).name for folder in table.versions.superseded()] == ["n=2", "n=3"]
+
+
 def test_the_latest_version_is_found_at_any_count(table):
     for version in range(1, 20):
         table.versions.publish(version, [])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.shop import Shop, invoice_row
-from tests.support import add_file, assert_matches_sql, dicts, tuples
+from tests.support import add_file, assert_matches_sql, counting_rows, dicts, tuples
 from tillbook import Pace, StoredTable, jobs
 from tillbook.sources.versions import Versions
 
@@ -62,6 +62,32 @@ def test_batches_order_and_restarts_do_not_matter(spark, messy, tmp_path, monkey
     assert_matches_sql(run(), name, source)
 
 
+@pytest.mark.parametrize("name", sorted(STREAMED_TABLES.keys() - {"stream_business_day_sales", "stream_till_shifts"}))
+def test_a_batch_of_one_row_reads_a_small_part_of_what_is_stored(spark, tmp_path, name):
+    n_invoices, shop = 30_000, Shop()
+
+    def export_line(line_id: int, invoice: str) -> dict:
+        body = f'{{"name": "{invoice}", "posting_date": "2026-01-10", "grand_total": 1}}'
+        return {"line_id": line_id, "source_file": "till", "body": body}
+
+    for number in range(n_invoices):
+        shop.invoice(f"T-{number:05}", 10, [("Cash", 4)]).entry(f"P-{number:05}", "Wire").pays(f"T-{number:05}", 1)
+        shop.tables["invoice_exports"].append(export_line(number, f"T-{number:05}"))
+    source, output = shop.write(tmp_path / "source"), str(tmp_path / "out")
+    before = tuples(getattr(jobs, name)(spark, source, output))
+
+    table = STREAMED_TABLES[name][-1]
+    arrivals = {
+        "invoice_changes": {"change_id": 1, "op": "delete", "name": "T-12345"},
+        "invoice_exports": export_line(n_invoices, "T-12345"),
+    }
+    add_file(source, table, [arrivals.get(table) or shop.tables[table][12345]])
+    with counting_rows(spark) as counts:
+        after = getattr(jobs, name)(spark, source, output)
+    assert set(tuples(after)) != set(before)
+    assert 0 < counts["read"] < n_invoices / 5 and counts["shuffled"] < 500
+
+
 def test_a_late_invoice_joins_two_shifts(spark, tmp_path):
     shop = Shop().invoice("T-1", 1, posting_time="10:00:00").invoice("T-3", 2, posting_time="13:00:00")
     source = shop.invoice("T-4", 4, posting_time="14:30:00.000001").write(tmp_path / "source")
