@@ -4,7 +4,6 @@ Each language has a zstandard raw-content dictionary, which is simply text in th
 in lower case and in short pieces, since a long one would otherwise learn from itself and need no dictionary.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -42,30 +41,23 @@ def fit_dictionaries(
     excerpts = docs.select(
         F.col(lang_col).cast("string").alias("lang"), text.substr(start, F.lit(sample_chars)).alias("excerpt")
     ).where(F.col("lang").isNotNull() & F.col("excerpt").rlike(_LETTER))
-
-    def smallest_of_task(batches):
-        kept = defaultdict(set)
-        for batch in batches:
-            for lang, excerpt, draw in zip(*batch.to_pydict().values()):
-                kept[lang].add((draw, excerpt))
-            kept.update({lang: set(sorted(drawn)[:sample_docs]) for lang, drawn in kept.items()})
-        for lang, drawn in kept.items():
-            yield pa.RecordBatch.from_pylist([{"lang": lang, "excerpt": text, "draw": draw} for draw, text in drawn])
-
-    drawn = excerpts.withColumn("draw", F.xxhash64("excerpt"))
+    drawn = excerpts.withColumn("draw", F.xxhash64("excerpt") / 2.0**64 + 0.5)
+    counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values, so it can hardly name languages")
+    if not counts:
+        return {}
+    # Only draws that have any chance of being among the smallest are shuffled, however large the language.
+    reach = F.create_map(*[F.lit(part) for lang, n in counts for part in (lang, (2 * sample_docs + 50) / n)])
     samples = (
-        drawn.mapInArrow(smallest_of_task, "lang string, excerpt string, draw long")
+        drawn.where(F.col("draw") <= reach[F.col("lang")])
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
         .where(F.col("place") <= sample_docs)
         .groupBy("lang")
         .agg(F.expr(r"array_join(array_sort(collect_list(struct(place, excerpt))).excerpt, '\n')"))
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
     )
-    if len(samples) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values, so it can hardly name languages")
-    return {lang: sample.lower().encode() for lang, sample in samples}
+    return {lang: sample.lower().encode() for lang, sample in samples.collect()}
 
 
 def identify_languages(
@@ -84,13 +76,13 @@ def identify_languages(
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classifier = _Classifier(shared.value)
         for texts in batches:
-            verdicts = (classifier.classify(text.as_py()) for text in texts)
+            guesses = (classifier.classify(text.as_py()) for text in texts)
             yield pa.array(
                 {"lang_pred": lang, "score": score, "rejected": lang == UNDETERMINED or score < min_margin}
-                for lang, score in verdicts
+                for lang, score in guesses
             )
 
-    # Were it known to be deterministic, a filter on the verdict would make Spark classify each text twice.
+    # Were it known to be deterministic, a filter on its result would make Spark classify each text twice.
     return with_fields(docs, identify.asNondeterministic()(F.col(text_col).cast("string")))
 
 
