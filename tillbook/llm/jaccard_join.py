@@ -56,7 +56,8 @@ def jaccard_components(
 
     suspects = Shards(items, measured["total"] or 0)
     lengths = suspects.aggregate(join.postings, n_measures=2, confusion=2**-20)
-    leaders = suspects.aggregate(join.nominations, lengths, combine=least)
+    nominees = suspects.aggregate(join.nominations, lengths, combine=least)
+    leaders = suspects.aggregate(join.nominations, lengths, nominees, combine=least)
     schema = "digest binary, size long, probed array<long>, listed array<long>"
     lists = materialize(suspects.apply(join.lists, schema, lengths, leaders))
     return with_components(rows.select("id", "size", "digest"), items, lists, join.verify).select(
@@ -202,10 +203,18 @@ class _Join(NamedTuple):
         order = np.argsort(rows, kind="stable")
         return rows[order], keys[order], probes[order]
 
-    def nominations(self, shard: pa.Table, lengths: Totals) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each prober stands for leader of the lists that it probes."""
+    def nominations(
+        self, shard: pa.Table, lengths: Totals, nominees: Totals | None = None
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each prober proposes a leader for the lists that it probes: first itself, then their smallest nominee.
+
+        Probers spread out over the cheapest lists, so it takes the second vote for a crowd to agree on few leaders.
+        """
         rows, keys, probes = self.contacts(shard, lengths)
-        return keys, [np.where(probes, (mix(shard["id"].to_numpy()) >> 16).view(np.int64)[rows], _NO_LEADER)]
+        proposals = (mix(shard["id"].to_numpy()) >> 16).view(np.int64)
+        if nominees:
+            np.minimum.at(proposals, rows[probes], nominees.of(keys)[0][probes])
+        return keys, [np.where(probes, proposals[rows], _NO_LEADER)]
 
     def lists(self, shard: pa.Table, lengths: Totals, leaders: Totals) -> pa.Table:
         rows, keys, probes = self.contacts(shard, lengths)

@@ -1,7 +1,7 @@
 """From the lists of a similarity index to verified links and their components, without ever listing pairs.
 
 An item is `listed` in some lists of an index and has `probed` others. A list goes by the name of its leader, the
-smallest hash among the items that probe it, so the many lists of one neighbourhood share a few names. Each
+smallest hash among the items around it, so the many lists of one neighbourhood share a few names. Each
 prober is verified in one place, its home, which is its smallest leader. Whatever is listed in a list that it
 probes is sent there, once. A crowded home is cut into tiles of bounded size. A tile returns one row per item,
 with its number of links and the smallest id that it reaches.
