@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import exprs, union_all
-from tillbook.operators.materialize import materialize
+from tillbook.operators.materialize import materialize, materialize_measured
 
 # A task collapses at most about this many edges at a time, whatever the size of its partition.
 EDGES_AT_ONCE = 2_000_000
@@ -26,11 +26,14 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     edges = edges.where(f"{one_end} != {other_end}").selectExpr(
         f"greatest({one_end}, {other_end}) AS node", f"least({one_end}, {other_end}) AS root"
     )
+    edges, measured = materialize_measured(edges, n_edges="count(*)")
+    # Before anything is shuffled, small partitions are merged until each task has as many edges as it can collapse.
+    edges = edges.coalesce(measured["n_edges"] // EDGES_AT_ONCE + 1)
     while True:
-        edges = materialize(_collapse_within_partitions(edges.distinct().repartitionByRange("root", "node")))
+        edges = materialize(_collapse_within_partitions(edges))
         if _are_stars(edges):
             return edges
-        edges = _small_star(materialize(_large_star(edges)))
+        edges = _small_star(materialize(_large_star(edges))).distinct().repartitionByRange("root", "node")
 
 
 def _are_stars(edges: DataFrame) -> bool:
