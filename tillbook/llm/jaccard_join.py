@@ -70,7 +70,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of `docs` for each of its `jaccard_components`: that with the smallest id.
 
-    If several rows have that id, the one that sorts first stays. Rows with a null id all stay.
+    If several rows have that id, one with the first text stays. Rows with a null id all stay.
     """
     contested = (
         jaccard_components(docs, threshold, shingle_words, id_col, text_col)
@@ -79,8 +79,9 @@ def drop_near_duplicates(
         .where("first_id < id OR n_rows > 1")
     )
     contested = sized(contested.selectExpr("id", "first_id = id AS stays"))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
-    repeated = rows.join(contested.join_side.where("stays"), "id").groupBy("id").agg(F.min("row").alias("row"))
+    rows = docs.select(F.col(id_col).cast("long"), text_col, F.struct("*")).toDF("id", "text", "row")
+    first = F.expr("min_by(row, struct(text)) AS row")
+    repeated = rows.join(contested.join_side.where("stays"), "id").groupBy("id").agg(first)
     return union_all(rows.join(contested.join_side, "id", "left_anti"), repeated).select("row.*")
 
 
