@@ -66,5 +66,8 @@ class TestEmptyBooks:
     def test_job(self, on_empty, empty_source, name):
         if name in DEFINED:
             assert_same_rows(on_empty[name].result(), run_sql_definition(name, empty_source))
+        elif name == "month_end_report_pack":
+            # Each of six months has six runs, of which three trees still have their five summary rows.
+            assert sorted(on_empty[name].result()["n_rows"].to_pylist()) == [0] * 18 + [5] * 18
         else:
             assert on_empty[name].result().num_rows == 0
