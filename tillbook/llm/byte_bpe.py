@@ -58,10 +58,11 @@ def encode_texts(
         raise ValueError("the split pattern must not have capturing groups")
 
     @F.arrow_udf("binary" if as_bytes else "array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = slices_of(pc.binary_length(texts).fill_null(0).to_numpy(), REPLAY_BYTES)
-        encoded = [_encoded(texts[part], splitter.findall, Merges(*merges.value)) for part in parts]
-        return pa.concat_arrays([_to_bytes(ids) for ids in encoded] if as_bytes else encoded)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices_of(pc.binary_length(texts).fill_null(0).to_numpy(), REPLAY_BYTES):
+                ids = _encoded(texts[part], splitter.findall, Merges(*merges.value))
+                yield _to_bytes(ids) if as_bytes else ids
 
     n_tokens = F.expr("octet_length(token_ids) DIV 4" if as_bytes else "bigint(size(token_ids))")
     return docs.withColumn("token_ids", encode(F.col(text_col).cast("string"))).withColumn("n_tokens", n_tokens)
@@ -82,8 +83,8 @@ def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int], ids_col: str = "t
         spellings = pa.array(tokens.value, pa.binary())
         for rows in batches:
             lists = _to_lists(rows) if as_bytes else rows
-            parts = slices_of(4 * lists.value_lengths().fill_null(0).to_numpy(), _DECODE_BYTES)
-            yield pa.concat_arrays([_decoded(lists[part], spellings) for part in parts])
+            for part in slices_of(4 * lists.value_lengths().fill_null(0).to_numpy(), _DECODE_BYTES):
+                yield _decoded(lists[part], spellings)
 
     ids = F.col(ids_col)
     return docs.withColumn("decoded", decode(F.when(F.octet_length(ids) % 4 == 0, ids) if as_bytes else ids))
