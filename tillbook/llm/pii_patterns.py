@@ -56,7 +56,7 @@ KINDS = {
     "card": Kind(r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}"),
     "phone": Kind(
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4}"
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4}"
         r"|\+\d{1,3}[ .-]?\(\d{1,4}\)(?:[ .-]?\d){5,11}|\+\d(?:[ .-]?\d){8,14}",
         head=r"\+(?:[17]|\d\d)|0(?=\d[ .])",
     ),
