@@ -21,8 +21,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """`docs` with stand-ins in their texts, and with `n_entities` and `entity_kinds` in place of any such columns.
 
     It replaces e-mail and IP addresses, phone, card, social security and bank account numbers, secrets, and the
-    names of persons who have a title or a listed given name. Such a name is also replaced where it stands alone
-    in the same document. Stand-ins keep the kind, script, case and punctuation, and given names their gender.
+    names of persons who have a title or a listed given name, or who introduce themselves. Such a name is also
+    replaced where it stands alone in the same document. Stand-ins keep the kind, script, case and punctuation, and
+    listed given names their gender. Any other name is treated as a surname.
 
     No stand-in equals another entity's, nor any real value in the corpus; only given names, which come from a
     list, are exchanged among themselves. The same corpus and `key` give the same result. Keep the key secret, and

@@ -20,6 +20,8 @@ GIVEN_NAMES = {
 # Forms of address, after which a capitalized word is a name. Only the abbreviated ones may end in a full stop.
 _SHORT_TITLES = "Dr|Mlle|Mme|Mr|Mrs|Ms|Prof|Sr|Sra"
 _TITLES = "Frau|Herr|Madame|Miss|Monsieur|Señor|Señora"
+# Phrases with which people give their own name, which therefore needs neither a title nor a listed given name.
+_INTRODUCTIONS = "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
 # Names of settings whose values are secret, and the prefixes of well-known kinds of access key.
 _SECRET_SETTINGS = "token|secret|password|passwd|api[_-]?key|access[_-]?key|secret[_-]?key|private[_-]?key"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|xox[abprs]-|[sr]k_(?:live|test)_|sk-|eyJ)"
@@ -73,7 +75,8 @@ def _any_of(*kinds: str) -> str:
     return f"(?:{'|'.join(KINDS[kind].pattern for kind in kinds)})"
 
 
-_BEFORE_SURNAME = rf"{_START}(?:(?:{_SHORT_TITLES})\.?|{_TITLES}|{_CASED_NAMES}) (?:\p{{Lu}}(?:\.|\p{{Ll}}{{1,12}}) )?"
+_NAME_CUES = rf"(?:{_SHORT_TITLES})\.?|{_TITLES}|{_INTRODUCTIONS}|{_CASED_NAMES}"
+_BEFORE_SURNAME = rf"{_START}(?:{_NAME_CUES}) (?:\p{{Lu}}(?:\.|\p{{Ll}}{{1,12}}) )?"
 
 # Each alternative starts with a cheap test that rules out nearly every ordinary word.
 _ALTERNATIVES = [
@@ -84,7 +87,8 @@ _ALTERNATIVES = [
     rf"""(?<=[=:"']|[=:] )(?<=(?i:{_SECRET_SETTINGS})["']? ?[=:] ?["']?)"""
     r"""(?:(?<=["'])[^\s"']{6,4096}+|(?=\S{0,64}\d)[^\s"',;]{7,4096}[^\s"',;.])""",
     r"""(?<=["'])\p{XDigit}{32,128}+(?=["'])""",
-    r"(?<=-\n)(?<=PRIVATE KEY-----\n)[A-Za-z\d+/=\n]{16,16384}+",
+    r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)[A-Za-z\d+/=\r\n]{16,16384}+",
+    r"(?<=Bearer )(?=\S{0,64}\d)[\w.~+/-]{15,4096}\w",
     rf"(?=\p{{Lu}})(?=\p{{L}}{{2,12}}+ \p{{Lu}})(?:{_CASED_NAMES})(?= (?:\p{{Lu}}\. )?{_CAPITALIZED})",
     rf"(?=\p{{Lu}})(?<=\p{{Ll}} |\p{{Lu}}\p{{Ll}}{{0,3}}\. )(?<={_BEFORE_SURNAME})"
     rf"(?!(?:{_SHORT_TITLES}|{_TITLES}){_END}){_CAPITALIZED}",
