@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from tests.shop import DAY, JANUARY, Shop, after, money
+from tests.shop import DAY, JANUARY, Shop, after, invoice_row, money
 
 
 def on_account() -> Shop:
@@ -143,3 +143,54 @@ def test_register_footers_and_subtotals(run):
         ("all", 3, 435),
         *[(level, *figures) for level in ("branch", "day") for figures in ((1, 400), (2, 35))],
     ]
+
+
+def test_the_printed_precedence_report(run):
+    shop = Shop(["Saihat"]).invoice("I1", 115, [("Cash", 120)], change=5).invoice("I3", 23, customer="JAHEZ")
+    shop.invoice("I2", 46, [("Cash", 46)], customer="Noor").entry("P1", "Mada").pays("I2", 46)
+    assert run("precedence_receipts", shop, "line_no", "section", "caption", "amount_text") == [
+        (1, "header", "Total Sales (With VAT)", "184.00"),
+        (2, "header", "Total Cash", "115.00"),
+        (3, "header", "Total Card", "46.00"),
+        (4, "group", "Counter Sales - Cash", "115.00"),
+        (5, "line", "I1", "115.00"),
+        (6, "group", "Home Sales - Mada", "46.00"),
+        (7, "line", "I2", "46.00"),
+        (8, "group", "Online Sales - Credit Sale", "23.00"),
+        (9, "line", "I3", "23.00"),
+        (10, "summary", "Total Cash (Counter + Home)", "115.00"),
+        (11, "summary", "Total Card (Counter + Home)", "46.00"),
+        (12, "summary", "Total W/O VAT", "160.00"),
+        (13, "summary", "Total VAT (15%)", "24.00"),
+        (14, "summary", "TOTAL", "184.00"),
+    ]
+
+
+def test_only_changes_of_content_make_versions(run):
+    """A is stored again unchanged, edited by a change that comes twice, deleted, and brought back."""
+
+    def at(hour: int) -> datetime:
+        return datetime(2026, 7, 5, hour)
+
+    def change(hour: int, name: str, total=None, op="upsert") -> dict:
+        return invoice_row(name, total, change_id=hour, op=op, modified=at(hour))
+
+    shop = Shop().invoice("A", 10, modified=at(0)).invoice("B", 7, modified=at(0))
+    shop.tables["invoice_changes"] = [
+        change(4, "A", 20),
+        change(1, "A", 10),
+        change(2, "A", 20),
+        change(2, "A", 20),
+        change(3, "A", op="delete"),
+        change(5, "unknown", op="delete"),
+        change(6, "C", 5),
+    ]
+    columns = ["name", "version", "change_id", "deleted", "grand_total", "valid_from", "valid_to", "is_current"]
+    assert run("invoice_version_history", shop, *columns) == [
+        ("A", 1, None, False, 10, at(0), at(2), False),
+        ("A", 2, 2, False, 20, at(2), at(3), False),
+        ("A", 3, 3, True, None, at(3), at(4), False),
+        ("A", 4, 4, False, 20, at(4), None, True),
+        ("B", 1, None, False, 7, at(0), None, True),
+        ("C", 1, 6, False, 5, at(6), None, True),
+    ]
