@@ -86,6 +86,12 @@ def test_the_ledger_shuffles_invoices_once_and_entries_once(spark, messy_source,
     assert shuffled.count(("entry", "payment_entries")) == 1
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_ledger_scans_invoices_once_for_its_sieve_and_once_for_its_lines(spark, messy_source, all_plans_of):
+    plans = all_plans_of(lambda: jobs.collection_ledger(spark, messy_source))
+    assert len(re.findall(r"FileScan.*/invoices\.parquet", plans)) == 2
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_one_day_ledger_shuffles_few_payments_at_any_size(spark, data_dir, monkeypatch):
     monkeypatch.setattr(materialize, "MAX_BROADCAST_BYTES", 0)

@@ -15,7 +15,7 @@ from tillbook.functions.labels import advance_label, tender_label
 from tillbook.functions.money import ledger_signed, net_of_change, sum_or_zero, sums_or_zero
 from tillbook.operators.frames import union_all
 from tillbook.operators.invoices import with_channel
-from tillbook.operators.materialize import materialize, sieved
+from tillbook.operators.materialize import materialize, sieve_of, sieved
 from tillbook.operators.payments import (
     invoice_allocation_rows,
     order_allocation_rows,
@@ -55,8 +55,8 @@ def ledger_allocations(books: Books, scope: Scope, period: Period | None) -> Dat
     if period:
         is_received &= in_period("entry_date", period)
         received = entries.where(is_received).select("entry")
-        to_orders = sieved(to_orders, "entry", received)
-        entries = sieved(entries, "entry", received.union(to_invoices.select("entry")))
+        to_orders = sieved(to_orders, "entry", sieve_of(received))
+        entries = sieved(entries, "entry", sieve_of(received.union(to_invoices.select("entry"))))
     orders = sales_orders(books).selectExpr("sales_order AS order_name", "warehouse AS order_warehouse", "customer")
     return materialize(
         union_all(to_invoices.selectExpr("*", "false AS is_on_order"), to_orders.selectExpr("*", "true AS is_on_order"))

@@ -67,19 +67,24 @@ def among(rows: DataFrame, column: str, names: Sized) -> DataFrame:
     return rows.join(names.join_side, F.expr(f"{column} = _wanted"), "left_semi")
 
 
-def sieved(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """At least the rows whose `column` is among the values of the one-column table `wanted`, without a shuffle.
+def sieve_of(wanted: DataFrame) -> DataFrame:
+    """The values of a one-column table as a hash bitmap, whose size is fixed however many they are."""
+    (value,) = wanted.columns
+    return wanted.groupBy(F.expr(f"{_word(value)} AS _word")).agg(F.expr(f"bit_or({_bit(value)}) AS _bits"))
+
+
+def sieved(rows: DataFrame, column: str, sieve: DataFrame) -> DataFrame:
+    """At least the rows whose `column` is among the values of a `sieve_of`, without a shuffle.
 
-    The values are broadcast as a hash bitmap of fixed size, however many they are. It lets a few other rows through
-    as well, 1.5% of them for a million values, which the join that follows drops.
+    A few other rows get through as well, 1.5% of them for a million values, which the join that follows drops.
     """
+    passes = F.expr(f"_word = {_word(column)} AND _bits & {_bit(column)} != 0")
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
 
-    def word(name: str) -> str:
-        return f"shiftright(xxhash64({name}), 6) & {SIEVE_WORDS - 1}"
 
-    def bit(name: str) -> str:
-        return f"shiftleft(1L, int(xxhash64({name}) & 63))"
+def _word(name: str) -> str:
+    return f"shiftright(xxhash64({name}), 6) & {SIEVE_WORDS - 1}"
 
-    (value,) = wanted.columns
-    bitmap = wanted.groupBy(F.expr(f"{word(value)} AS _word")).agg(F.expr(f"bit_or({bit(value)}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word(column)} AND _bits & {bit(column)} != 0"), "left_semi")
+
+def _bit(name: str) -> str:
+    return f"shiftleft(1L, int(xxhash64({name}) & 63))"

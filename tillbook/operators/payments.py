@@ -5,10 +5,12 @@ reduced on the map side. The join of allocations to their entry is a plain shuff
 hot keys (one payout can cover a platform's whole month) adaptive execution splits.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.materialize import sieved
+from tillbook.operators.materialize import materialize, sieve_of, sieved
 from tillbook.rules import CASH
 from tillbook.sources.books import Books
 from tillbook.sources.schemas import SALES_INVOICE, SALES_ORDER, SUBMITTED
@@ -120,18 +122,22 @@ def with_payments_of(books: Books, invoices: DataFrame) -> Books:
     """Books whose till rows, allocations and entries are `sieved` to those that pay `invoices`.
 
     Nearly all other payments are dropped at the scan, unshuffled. Allocations to anything but invoices always are.
+    `invoices` are read once for this, however many jobs go on to read the payments.
     """
-    names = invoices.select("invoice")
+
+    @cache
+    def names() -> DataFrame:
+        return materialize(sieve_of(invoices.select("invoice")))
 
     def their_till_rows() -> DataFrame:
-        return sieved(books.table("till_payments"), "parent", names)
+        return sieved(books.table("till_payments"), "parent", names())
 
     def their_allocations() -> DataFrame:
         to_invoices = books.table("allocations").where(f"reference_doctype = '{SALES_INVOICE}'")
-        return sieved(to_invoices, "reference_name", names)
+        return sieved(to_invoices, "reference_name", names())
 
     def their_entries() -> DataFrame:
-        return sieved(books.table("payment_entries"), "name", narrowed.table("allocations").select("parent"))
+        return sieved(books.table("payment_entries"), "name", sieve_of(narrowed.table("allocations").select("parent")))
 
     narrowed = books.replacing(
         till_payments=their_till_rows, allocations=their_allocations, payment_entries=their_entries

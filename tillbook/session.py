@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs sieve their payments themselves. Spark's own filter would scan the invoices again to the same end.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # Checkpoints hold intermediate results only, so Spark may drop those that nothing refers to.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
