@@ -1,11 +1,15 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ascii_lower, frame, tangled_corpus, words_of
 from tests.support import dicts, tuples
+from tillbook.llm import arrays, backoff_scores, shards
 from tillbook.llm.backoff_scores import stupid_backoff_scores
 
 
@@ -58,3 +62,27 @@ def test_a_worked_example_with_odd_ids_and_clashing_columns(spark):
 def test_tables_without_words(spark):
     assert tuples(stupid_backoff_scores(frame(spark, []))) == []
     assert tuples(stupid_backoff_scores(frame(spark, [(1, " ")]))) == [(1, 0, 0, 0, None)]
+
+
+@pytest.mark.parametrize("n", [0, 1, 1024, 5000])
+@pytest.mark.parametrize("below", [3, 1 << 14, 1 << 64])
+def test_hashes_sort_stably_even_if_only_their_lowest_bits_differ(n, below):
+    hashes = np.random.default_rng(n).integers(below, size=n, dtype=np.uint64)
+    ordered, order = arrays.sorted_hashes(hashes)
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+    assert ordered.tolist() == sorted(hashes.tolist())
+
+
+def test_a_shard_is_counted_and_scored_without_the_slow_indirect_sort(monkeypatch):
+    rows = tangled_corpus(seed=3)
+    texts = [zstandard.compress((text or "").encode()) for _, text in rows]
+    shard = pa.table({"id": [doc_id for doc_id, _ in rows], "text": texts, "counted": [True] * len(rows)})
+    known = []
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "argsort", None)
+        for _ in range(3):
+            keys, measures = backoff_scores._Ngrams(shard, known).entries(1)
+            _, totals = shards._combined(keys, np.array(measures, np.int64), shards.sums)
+            known.append(shards.Totals(totals, ~np.uint64(0)))
+        scores = backoff_scores._Ngrams(shard, known).scores(0.4)
+    assert dict(tuples(scores.select(["id", "log10_score"]))) == pytest.approx(brute_force(rows, 3))

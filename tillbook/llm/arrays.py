@@ -42,6 +42,25 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in order, and the position that each came from. Equal ones keep their order.
+
+    Sorting values is several times faster than `argsort`, so positions ride along in place of the lowest bits.
+    Hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered.take(mended), order.take(mended)
+    return ordered, order
+
+
 def distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each owner's values without repeats. Owners must be in order, and stay so."""
     order = np.argsort(values, kind="stable")

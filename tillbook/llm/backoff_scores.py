@@ -5,14 +5,15 @@ into n-grams, which are grouped to make the table and joined to it to get their
 summed per document. No part of the model is collected or broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import run_starts, spread
+from tillbook.llm.arrays import run_starts, sorted_hashes
 from tillbook.llm.shards import Shards, Totals, unpacked
 from tillbook.llm.words import Words, sliding_hashes
 
@@ -42,9 +43,13 @@ def stupid_backoff_scores(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff must lie in (0, 1]")
     corpus = Shards.of(docs, id_col, text_col, counted=F.lit(True) if counted is None else counted.eqNullSafe(True))
-    tables = []
+    tables, n_measures = [], 1 if counted is None else 2
+
+    def entries(shard, *known):
+        return _Ngrams(shard, known).entries(n_measures)
+
     for _ in range(order):
-        tables.append(corpus.aggregate(lambda shard, *known: _Ngrams(shard, known).entries(), *tables, n_measures=2))
+        tables.append(corpus.aggregate(entries, *tables, n_measures=n_measures))
     schema = "id long, n_words long, n_unknown long, log10_score double"
     scores = corpus.apply(lambda shard, *known: _Ngrams(shard, known).scores(backoff), schema, *tables)
     perplexity = F.expr("power(10, try_divide(-log10_score, n_words))")
@@ -61,54 +66,78 @@ class _Ngrams:
     def __init__(self, shard: pa.Table, known: Sequence[Totals]):
         words = Words([text.lower() for text in unpacked(shard["text"])])
         self._ids, self._n_words, self._hashes = shard["id"], words.counts, words.hashes()
-        self._is_counted = shard["counted"].to_numpy()
-        self._rows, self._places = spread(words.counts)
-        # Per length, the count in the other counted documents of the n-gram that ends in each word.
-        self._counts: list[np.ndarray] = []
-        self._ends = np.arange(len(self._rows))
-        for totals in known:
-            self._join(totals)
-
-    def entries(self) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The n-grams of the next length, with their occurrences in counted and in other documents."""
-        is_counted = self._is_counted[self._rows[self._ends]]
-        keys = np.concatenate([_TOTAL_KEY, self._next_keys()])
-        return keys, [np.append(is_counted.sum(), is_counted), np.append(0, ~is_counted)]
+        self._is_counted, self._known = shard["counted"].to_numpy(), known
+        self._rows = np.repeat(np.arange(len(words.counts), dtype=np.int32), words.counts)
+        # Whether each word but the first continues the document of the one before it.
+        self._continues = self._rows[1:] == self._rows[:-1]
+
+    def entries(self, n_measures: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The n-grams of the next length, with their occurrences in counted documents and then in the others."""
+        ends = np.arange(len(self._rows))
+        for context, totals in enumerate(self._known):
+            ends = self._longer_ends(*self._grouped(ends, context), totals)
+        is_counted = self._is_counted.take(self._rows.take(ends))
+        keys = np.concatenate([_TOTAL_KEY, self._keys(ends, len(self._known))])
+        measures = [np.append(np.count_nonzero(is_counted), is_counted)]
+        return keys, measures if n_measures == 1 else [*measures, np.append(0, ~is_counted)]
 
     def scores(self, backoff: float) -> pa.Table:
-        n_other_words = self._n_counted_words - self._n_words * self._is_counted
-        scores = (self._counts[0] + 1) / (n_other_words[self._rows] + 1)
-        for context, (shorter, counts) in enumerate(zip(self._counts, self._counts[1:]), start=1):
-            scores[self._places >= context] *= backoff
-            seen = np.flatnonzero(counts)
-            scores[seen] = counts[seen] / shorter[seen - 1]
+        by_length = list(self._counts())
+        n_other_words = self._known[0].values[0, 0] - self._n_words * self._is_counted
+        scores = (by_length[0] + 1) / np.repeat(n_other_words + 1, self._n_words)
+        for context, (shorter, counts) in enumerate(pairwise(by_length), start=1):
+            later = scores[context:]
+            np.multiply(later, backoff, out=later, where=self._rows[context:] == self._rows[:-context])
+            seen = np.flatnonzero(counts != 0)
+            scores[seen] = counts.take(seen) / shorter.take(seen - 1)
         n_docs = len(self._n_words)
         return pa.table(
             {
                 "id": self._ids,
                 "n_words": self._n_words,
-                "n_unknown": np.bincount(self._rows[self._counts[0] == 0], minlength=n_docs),
+                "n_unknown": np.bincount(self._rows[by_length[0] == 0], minlength=n_docs),
                 "log10_score": np.bincount(self._rows, np.log10(scores), n_docs).astype(np.float64),
             }
         )
 
-    def _next_keys(self) -> np.ndarray:
-        context = len(self._counts)
-        return sliding_hashes(self._hashes, context + 1)[self._ends - context]
-
-    def _join(self, totals: Totals) -> None:
-        keys = self._next_keys()
-        order = np.argsort(keys, kind="stable")
-        keys, ends = keys[order], self._ends[order]
-        counted, uncounted = totals.of(np.concatenate([_TOTAL_KEY, keys]))
-        if not self._counts:
-            self._n_counted_words = counted[0]
-        rows = self._rows[ends]
-        repeats = np.diff(run_starts(keys, rows), append=len(keys))
-        own = np.repeat(repeats, repeats)
-
-        self._counts.append(np.zeros(len(self._rows), np.int64))
-        self._counts[-1][ends] = counted[1:] - own * self._is_counted[rows]
+    def _counts(self) -> Iterator[np.ndarray]:
+        """Per length, the count in the other counted documents of the n-gram that ends in each word."""
+        ends = np.arange(len(self._rows))
+        for context, totals in enumerate(self._known):
+            ends, is_first = self._grouped(ends, context)
+            rows, grams = self._rows.take(ends), np.cumsum(is_first) - 1
+            repeats = np.diff(run_starts(grams, rows), append=len(ends))
+            own = np.repeat(repeats, repeats) * self._is_counted.take(rows)
+            counts = np.zeros(len(self._rows), np.int64)
+            counts[ends] = _of_ngrams(totals, np.count_nonzero(is_first))[0].take(grams) - own
+            yield counts
+            if context + 1 < len(self._known):
+                ends = self._longer_ends(ends, is_first, totals)
+
+    def _keys(self, ends: np.ndarray, context: int) -> np.ndarray:
+        return sliding_hashes(self._hashes, context + 1).take(ends - context)
+
+    def _grouped(self, ends: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ends in the order of their n-grams' table and then of the text, and which is its n-gram's first."""
+        keys, order = sorted_hashes(self._keys(ends, context))
+        is_first = np.ones(len(keys), bool)
+        is_first[1:] = keys[1:] != keys[:-1]
+        return ends.take(order), is_first
+
+    def _longer_ends(self, ends: np.ndarray, is_first: np.ndarray, totals: Totals) -> np.ndarray:
+        """From `_grouped` ends, those of the next longer n-grams whose two parts both occur in other documents."""
+        bounds = np.append(np.flatnonzero(is_first), len(ends))
+        only_here = np.flatnonzero(_of_ngrams(totals, len(bounds) - 1).sum(axis=0) == np.diff(bounds))
+        starts, stops = bounds.take(only_here), bounds.take(only_here + 1)
+        in_one_row = self._rows.take(ends.take(starts)) == self._rows.take(ends.take(stops - 1))
+        steps = np.zeros(len(ends) + 1, np.int8)
+        steps[starts] = in_one_row
+        steps[stops] -= in_one_row
         is_shared = np.zeros(len(self._rows), bool)
-        is_shared[ends] = counted[1:] + uncounted[1:] > own
-        self._ends = 1 + np.flatnonzero(is_shared[:-1] & is_shared[1:] & (self._places[1:] > 0))
+        is_shared[ends] = np.cumsum(steps[:-1], dtype=np.int8) == 0
+        return 1 + np.flatnonzero(is_shared[:-1] & is_shared[1:] & self._continues)
+
+
+def _of_ngrams(totals: Totals, n_distinct: int) -> np.ndarray:
+    """The totals of a shard's distinct n-grams, which follow that of `_TOTAL_KEY`."""
+    return totals.values[:, totals.values.shape[1] - n_distinct :]

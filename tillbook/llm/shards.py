@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import offsets_of, run_starts
+from tillbook.llm.arrays import offsets_of, run_starts, sorted_hashes
 from tillbook.operators.frames import union_all
 
 SHARD_BYTES = 4 << 20
@@ -72,7 +72,7 @@ class Totals(NamedTuple):
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """A (measures, keys) array. The keys must be those that the shard gave, in any order and with any repeats."""
-        return _joined(keys & self.mask, self.values)
+        return _joined(*sorted_hashes(keys & self.mask), self.values)
 
 
 class KeyTable(NamedTuple):
@@ -166,11 +166,11 @@ class Shards:
 
         def answer(group, totals=None):
             keys, values, bounds = _received(group, n_measures)
-            order = np.argsort(keys, kind="stable")
+            keys, order = sorted_hashes(keys)
             if totals is None:
-                totals = combine(values.take(order, axis=1), run_starts(keys[order]))
+                totals = combine(values.take(order, axis=1), run_starts(keys))
             senders = np.sort(group["sender"].to_numpy())
-            return _parcels(group, senders, _joined(keys, totals, order), bounds)
+            return _parcels(group, senders, _joined(keys, order, totals), bounds)
 
         if level == self._n_levels:
             return self._by_node(groups.applyInArrow(lambda group: answer(group), _PARCELS))
@@ -207,16 +207,15 @@ class Shards:
 
 
 def _combined(keys: np.ndarray, values: np.ndarray, combine: Combine) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return keys[order[starts]], combine(values.take(order, axis=1), starts)
+    keys, order = sorted_hashes(keys)
+    starts = run_starts(keys)
+    return keys.take(starts), combine(values.take(order, axis=1), starts)
 
 
-def _joined(keys: np.ndarray, totals: np.ndarray, order: np.ndarray | None = None) -> np.ndarray:
-    """The totals of each key, given those of the distinct keys in order."""
-    order = np.argsort(keys) if order is None else order
+def _joined(keys: np.ndarray, order: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The totals of some `sorted_hashes` at the positions that they came from, given those of the distinct ones."""
     ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.repeat(np.arange(totals.shape[1]), np.diff(run_starts(keys[order]), append=len(keys)))
+    ranks[order] = np.repeat(np.arange(totals.shape[1]), np.diff(run_starts(keys), append=len(keys)))
     return totals.take(ranks, axis=1)
 
 
