@@ -68,7 +68,10 @@ def run_sql_definition(name: str, folder: str | Path) -> pa.Table:
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, how many rows its tasks `read` from files and checkpoints, and how many they `shuffled`."""
+    """After the block, how many rows its tasks `read` from files and checkpoints, and how many they `shuffled`.
+
+    `most_tasks` is the number of tasks in the widest stage.
+    """
     context, counts = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield counts
@@ -79,6 +82,7 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     for number in filter(tracker.getStageInfo, {number for job in new_jobs if job for number in job.stageIds}):
         stage = context.statusStore().lastStageAttempt(number)
         counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        counts["most_tasks"] = max(counts["most_tasks"], stage.numCompleteTasks())
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:

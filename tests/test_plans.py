@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.shop import Shop
-from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, counting_rows
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, counting_rows, tuples
 from tillbook import Books, Folder, jobs
 from tillbook.operators import materialize
 from tillbook.operators.frames import repeat_rows, sorted_by
@@ -195,3 +195,24 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def books_of_cash_sales(spark, folder, n_invoices: int, shop: Shop | None = None) -> Books:
+    shop = shop or Shop()
+    for number in range(n_invoices):
+        shop.invoice(f"I{number}", 10, [("Cash", 10)])
+    return Books(spark, Folder(shop.write(folder)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "collection_by_precedence",
+    ],
+)
+def test_more_invoices_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(books_module, "INVOICES_PER_TASK", 10)
+    books = books_of_cash_sales(spark, tmp_path, 480)
+    with counting_rows(spark) as counts:
+        getattr(jobs, name)(spark, books).toArrow()
+    assert counts["most_tasks"] >= 48

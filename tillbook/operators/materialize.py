@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.session import shared_folder
@@ -67,10 +67,16 @@ def among(rows: DataFrame, column: str, names: Sized) -> DataFrame:
     return rows.join(names.join_side, F.expr(f"{column} = _wanted"), "left_semi")
 
 
-def sieve_of(wanted: DataFrame) -> DataFrame:
+def sieve_of(wanted: DataFrame, *also: Column) -> DataFrame:
     """The values of a one-column table as a hash bitmap, whose size is fixed however many they are."""
     (value,) = wanted.columns
-    return wanted.groupBy(F.expr(f"{_word(value)} AS _word")).agg(F.expr(f"bit_or({_bit(value)}) AS _bits"))
+    return wanted.groupBy(F.expr(f"{_word(value)} AS _word")).agg(F.expr(f"bit_or({_bit(value)}) AS _bits"), *also)
+
+
+def counted_sieve_of(wanted: DataFrame) -> tuple[DataFrame, int]:
+    """A materialized `sieve_of`, and the number of rows that went into it."""
+    sieve, measured = materialize_measured(sieve_of(wanted, F.expr("count(*) AS _n")), n="coalesce(sum(_n), 0)")
+    return sieve.drop("_n"), measured["n"]
 
 
 def sieved(rows: DataFrame, column: str, sieve: DataFrame) -> DataFrame:
@@ -78,8 +84,16 @@ def sieved(rows: DataFrame, column: str, sieve: DataFrame) -> DataFrame:
 
     A few other rows get through as well, 1.5% of them for a million values, which the join that follows drops.
     """
-    passes = F.expr(f"_word = {_word(column)} AND _bits & {_bit(column)} != 0")
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(F.broadcast(sieve), _passes(column), "left_semi")
+
+
+def sieved_out(rows: DataFrame, column: str, sieve: DataFrame) -> DataFrame:
+    """The rows that `sieved` drops. None of them has one of the sieve's values."""
+    return rows.join(F.broadcast(sieve), _passes(column), "left_anti")
+
+
+def _passes(name: str) -> Column:
+    return F.expr(f"_word = {_word(name)} AND _bits & {_bit(name)} != 0")
 
 
 def _word(name: str) -> str:

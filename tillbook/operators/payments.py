@@ -1,16 +1,18 @@
 """The two ways in which an invoice gets paid: till rows on the invoice, and allocations of payment entries.
 
-Jobs sum these per invoice before they join them to invoices, so an invoice with very many payments is
-reduced on the map side. The join of allocations to their entry is a plain shuffle join of two scans, whose
+Jobs sum these per invoice before they join them to invoices, so an invoice with very many payments takes no
+more memory than any other. The join of allocations to their entry is a plain shuffle join of two scans, whose
 hot keys (one payout can cover a platform's whole month) adaptive execution splits.
 """
 
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.materialize import materialize, sieve_of, sieved
+from tillbook.operators.frames import union_all
+from tillbook.operators.materialize import counted_sieve_of, sieve_of, sieved
 from tillbook.rules import CASH
 from tillbook.sources.books import Books
 from tillbook.sources.schemas import SALES_INVOICE, SALES_ORDER, SUBMITTED
@@ -95,6 +97,17 @@ def with_cash_type(payments: DataFrame, books: Books) -> DataFrame:
     )
 
 
+def by_invoice(books: Books, *frames: DataFrame) -> DataFrame:
+    """All rows of the frames, dealt by `invoice` into the books' `n_partitions`.
+
+    Sums, joins and windows per invoice then need no further shuffle. Left to itself, Spark sizes their tasks by
+    compressed bytes, which are a small part of what they hold in memory. Rows in buckets stay where they are.
+    """
+    if books.n_buckets:
+        return union_all(*[rows.repartition(books.n_buckets, "invoice") for rows in frames])
+    return union_all(*frames).repartition(books.n_partitions, "invoice")
+
+
 def sums_by_mode(payments: DataFrame) -> DataFrame:
     """The `n_rows` and `amount` of some payments per invoice and mode."""
     return payments.groupBy("invoice", "mode").agg(F.expr("count(*) AS n_rows"), F.expr("sum(amount) AS amount"))
@@ -122,12 +135,18 @@ def with_payments_of(books: Books, invoices: DataFrame) -> Books:
     """Books whose till rows, allocations and entries are `sieved` to those that pay `invoices`.
 
     Nearly all other payments are dropped at the scan, unshuffled. Allocations to anything but invoices always are.
-    `invoices` are read once for this, however many jobs go on to read the payments.
+    `invoices` are read once for this, however many jobs go on to read the payments. Books in buckets have been
+    shuffled already, and are left as they are.
     """
+    if books.n_buckets:
+        return books
 
     @cache
+    def names_and_count() -> tuple[DataFrame, int]:
+        return counted_sieve_of(invoices.select("invoice"))
+
     def names() -> DataFrame:
-        return materialize(sieve_of(invoices.select("invoice")))
+        return names_and_count()[0]
 
     def their_till_rows() -> DataFrame:
         return sieved(books.table("till_payments"), "parent", names())
@@ -141,5 +160,5 @@ def with_payments_of(books: Books, invoices: DataFrame) -> Books:
 
     narrowed = books.replacing(
         till_payments=their_till_rows, allocations=their_allocations, payment_entries=their_entries
-    )
+    ).counting(lambda: names_and_count()[1])
     return narrowed

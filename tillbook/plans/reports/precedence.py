@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.functions.classify import mentions_cash
 from tillbook.functions.labels import mode_bucket, mode_or_credit
-from tillbook.operators.frames import exprs, shaped, union_all
+from tillbook.operators.frames import exprs, shaped
 from tillbook.operators.invoices import with_channel
 from tillbook.operators.materialize import Sized, materialize
-from tillbook.operators.payments import invoice_allocations, till_rows, with_cash_type
+from tillbook.operators.payments import by_invoice, invoice_allocations, till_rows, with_cash_type
 from tillbook.operators.scope import EVERY_BRANCH, BranchScope, OneBranch, branch_scope
 from tillbook.operators.tree import drill_keys, in_display_order, mode_groups, number_groups, summary_rows, tree_rows
 from tillbook.operators.users import opening_branch
@@ -110,7 +110,8 @@ def _groups_and_lines(items: DataFrame) -> tuple[Sized, DataFrame]:
 
 def _both_sides_by_mode(books: Books) -> DataFrame:
     """Per invoice and mode: whether each side has payments in it, and their sums."""
-    payments = union_all(
+    payments = by_invoice(
+        books,
         till_rows(books).selectExpr("invoice", "mode", "amount", "true AS at_till"),
         invoice_allocations(books).selectExpr("invoice", "mode", "amount", "false AS at_till"),
     )
@@ -125,12 +126,13 @@ def _both_sides_by_mode(books: Books) -> DataFrame:
     return with_cash_type(sums, books)
 
 
-def _sides(scope: BranchScope) -> DataFrame:
+def _sides(scope: BranchScope, *carried: str) -> DataFrame:
     """`_both_sides_by_mode` of the scope's invoices, each row also with the totals of both sides of its invoice."""
     of_invoice = "OVER (PARTITION BY invoice)"
+    inputs = ["invoice", "branch", "channel", "is_return", "grand_total", "change", *carried]
+    invoices = with_channel(scope.invoices, scope.books.rules)
     return (
-        with_channel(scope.invoices, scope.books.rules)
-        .selectExpr("*", "customer IS NOT NULL AS has_customer")
+        by_invoice(scope.books, invoices.selectExpr(*inputs, "customer IS NOT NULL AS has_customer"))
         .join(_both_sides_by_mode(scope.books), "invoice", "left")
         .selectExpr("*", "coalesce(till_sum - if(is_cash, change, 0), grand_total) AS till_value")
         .selectExpr(
@@ -152,7 +154,7 @@ def precedence_items(scope: BranchScope, *carried: str) -> DataFrame:
     `value` sums the pairs that are booked to the mode, if any are (`is_booked`). `listed` sums those that
     have the mode on either side.
     """
-    pair_sums = _sides(scope).selectExpr(
+    pair_sums = _sides(scope, *carried).selectExpr(
         "*",
         # This mode's entry sum against every till sum.
         "has_entry AND mode IS NOT NULL AS entry_books",

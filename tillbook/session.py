@@ -1,6 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep their work."""
 
 import logging
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -58,6 +59,12 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def partitions_for(spark: SparkSession, n_items: int, per_task: int) -> int:
+    """So many partitions that each gets about `per_task` items at most, and all cores get as many partitions."""
+    n_cores = max(spark.sparkContext.defaultParallelism, 2)
+    return n_cores * max(math.ceil(n_items / per_task / n_cores), 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -2,16 +2,20 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.rules import DEFAULT_RULES, Rules
+from tillbook.session import partitions_for
 from tillbook.sources.origins import Folder, Origin
 
 # Branches and payment modes are broadcast only while their files are smaller than this.
 MAX_LOOKUP_BYTES = 4 << 20
+# A task sorts, joins and sums this many invoices with their payments in a few hundred megabytes.
+INVOICES_PER_TASK = 200_000
 
 # Rows to use in place of a table's, or a function that makes them if the table is used at all.
 Substitute = DataFrame | Callable[[], DataFrame]
@@ -25,8 +29,18 @@ class Books:
     origin: Origin
     rules: Rules = DEFAULT_RULES
     substitutes: Mapping[str, Substitute] = field(default_factory=dict)
+    # Tells about how many invoices are in use, where counting their table would be too high or too slow.
+    count_invoices: Callable[[], int] | None = None
+    # Set if invoices and till rows are stored in this many buckets of the invoice's name.
+    n_buckets: int | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
+    @cached_property
+    def n_partitions(self) -> int:
+        """Over how many tasks the work per invoice is spread. Larger books get more tasks, not larger ones."""
+        count = self.count_invoices or self.table("invoices").count
+        return self.n_buckets or partitions_for(self.spark, count(), INVOICES_PER_TASK)
+
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns and types."""
         if name not in self._opened:
@@ -54,6 +68,12 @@ class Books:
         books._opened.update({name: rows for name, rows in self._opened.items() if name not in tables})
         return books
 
+    def counting(self, count_invoices: Callable[[], int]) -> "Books":
+        """The same books with another way to tell how many invoices are in use."""
+        books = replace(self, count_invoices=count_invoices)
+        books._opened.update(self._opened)
+        return books
+
 
 Source = Books | Origin | str | PathLike
 
