@@ -17,6 +17,7 @@ from tillbook.operators.frames import union_all
 from tillbook.operators.invoices import with_channel
 from tillbook.operators.materialize import materialize, sieve_of, sieved
 from tillbook.operators.payments import (
+    by_invoice,
     invoice_allocation_rows,
     order_allocation_rows,
     sales_orders,
@@ -74,7 +75,8 @@ def tender_sums(scope: Scope, allocations: DataFrame, *carried: str) -> DataFram
     that cite an order of the invoice's own warehouse make the tender's `advance`, which is null without any. The
     rest, for cash net of change, is its `amount`. Rows have the `LEDGER_INPUTS` and the `carried` columns.
     """
-    payments = union_all(
+    payments = by_invoice(
+        scope.books,
         till_rows(scope.books).drop("is_own"),
         allocations.where("NOT is_on_order").select("invoice", "mode", "amount", "order_warehouse"),
     )
@@ -86,7 +88,8 @@ def tender_sums(scope: Scope, allocations: DataFrame, *carried: str) -> DataFram
     )
     kept = F.when(F.col("is_cash"), net_of_change("amount", "change", "is_return")).otherwise(F.col("amount"))
     return (
-        scope.invoices.join(sums, "invoice", "left")
+        by_invoice(scope.books, scope.invoices.select(*LEDGER_INPUTS, *carried))
+        .join(sums, "invoice", "left")
         .groupBy(*LEDGER_INPUTS, *carried, "is_cash", "tender")
         .agg(
             sum_or_zero("amount", where="(order_warehouse = warehouse) IS NOT TRUE").alias("amount"),
