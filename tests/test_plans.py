@@ -217,3 +217,14 @@ def test_more_invoices_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypa
     with counting_rows(spark) as counts:
         getattr(jobs, name)(spark, books).toArrow()
     assert counts["most_tasks"] >= 48
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_pack_shuffles_the_books_once_and_its_lines_only_to_count_them(spark, tmp_path):
+    books = books_of_cash_sales(spark, tmp_path, 3000)
+    with counting_rows(spark) as counts:
+        totals = tuples(jobs.month_end_report_pack(spark, books).where("n_invoices > 0").select("n_invoices", "total"))
+    assert totals == [(3000, 30_000)] * 6
+    # Per invoice: itself, its till row, its name for the sieve, and its name in each of the six reports.
+    assert counts["shuffled"] < 10 * 3000
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("buckets_")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.classify import is_home_customer, mode_family, starts_with_cash
 from tillbook.functions.money import sums_or_zero
 from tillbook.operators.frames import exprs
-from tillbook.operators.payments import invoice_allocations, till_rows
+from tillbook.operators.payments import by_invoice, invoice_allocations, till_rows
 from tillbook.operators.presentation import labelled
 from tillbook.operators.scope import Scope
 from tillbook.rules import CARD, CASH, Rules
@@ -121,19 +121,20 @@ def _branch_tenders(scope: Scope) -> DataFrame:
     rules = scope.books.rules
     readings, of_own_branch = _till_readings(rules)
     at_till = (
-        till_rows(scope.books)
+        by_invoice(scope.books, till_rows(scope.books))
         .where(F.col("mode").isin(rules.branch_modes))
         .groupBy("invoice")
         .agg(F.expr("count(*) AS n_branch_rows"), *readings)
     )
     by_entry = (
-        invoice_allocations(scope.books)
+        by_invoice(scope.books, invoice_allocations(scope.books))
         .groupBy("invoice")
         .agg(*exprs("count(*) AS n_allocations", "sum(amount) AS allocated", "max(mode) AS entry_mode"))
         .withColumn("entry_family", mode_family("entry_mode", rules))
     )
     return (
-        scope.invoices.join(at_till, "invoice", "left")
+        by_invoice(scope.books, scope.invoices)
+        .join(at_till, "invoice", "left")
         .join(by_entry, "invoice", "left")
         .withColumns(of_own_branch)
         .selectExpr(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.business_time import in_period, report_dates
 from tillbook.functions.money import sums_or_zero
+from tillbook.operators.buckets import bucketed_books
 from tillbook.operators.changes import apply_changes, latest_changes, latest_per_name
 from tillbook.operators.export_lines import nested_till_rows, parse_lines, rejected_lines, valid_lines
-from tillbook.operators.frames import one_row, shaped, sorted_by, union_all
+from tillbook.operators.frames import one_row, shaped, union_all
 from tillbook.operators.invoices import listed_branches
 from tillbook.operators.ledger import (
     advances_received,
@@ -23,7 +24,7 @@ from tillbook.operators.ledger import (
     settled_invoices,
     tender_lines,
 )
-from tillbook.operators.materialize import among, materialize, names_in, sized
+from tillbook.operators.materialize import among, materialize, names_in, sieve_of, sieved, sieved_out, sized
 from tillbook.operators.registers import RegisterLayout, branch_register_rows, register_rows
 from tillbook.operators.scope import EVERY_BRANCH, Scope, branch_scope, pooled_scope
 from tillbook.operators.tree import TREE_SCHEMA
@@ -34,9 +35,9 @@ from tillbook.plans.reports.pooled import pooled_items, pooled_rows
 from tillbook.plans.reports.precedence import precedence_items, precedence_rows
 from tillbook.plans.reports.requests import report_kinds
 from tillbook.plans.reports.till_tree import till_items, till_tree_rows
-from tillbook.session import concurrently, output_folder
+from tillbook.session import concurrently, output_folder, partitions_for
 from tillbook.sources.books import Books, Source, open_books
-from tillbook.sources.schemas import table_ddl
+from tillbook.sources.schemas import SUBMITTED, table_ddl
 from tillbook.sources.store import StoredTable
 
 PACK_TOTALS_SCHEMA = (
@@ -45,6 +46,8 @@ PACK_TOTALS_SCHEMA = (
 )
 
 _RUN = ["report", "month", "branch"]
+# One task counts the distinct invoices among this many stored rows.
+_ROWS_PER_TASK = 750_000
 
 
 def month_end_report_pack(
@@ -60,8 +63,8 @@ def month_end_report_pack(
     or whose name the books or the feed already have ('known_name'), go to the table `quarantine`.
 
     Single-branch reports run per listed branch, the others once with a null branch, and each run stands alone.
-    Their rows go to the table `pack`, which is divided by month and report and ordered by branch. A rerun replaces
-    its months in one step. Each report reads the invoices once, however many months there are.
+    Their rows go to the table `pack`, which is divided by month and report, with each file ordered by branch. A rerun
+    replaces its months in one step. Invoices and till rows are shuffled once, for all reports and months together.
     """
     period = Period.of(from_date, to_date).whole_months()
     if not period.days:
@@ -82,7 +85,7 @@ def month_end_report_pack(
     order = ["month", "report", "branch", "group_ord", "indent", "name", "invoice"]
     schema = f"report string, month date, {TREE_SCHEMA}, posting_date date, pos_profile string, {layout.money_schema}"
     pack = StoredTable(spark, f"{folder}/pack", schema, partition_by=["month", "report"])
-    pack.replace_partitions(sorted_by(rows, order), runs.months)
+    pack.replace_partitions(shaped(rows, schema).sortWithinPartitions(order), runs.months)
 
     all_tenders = " + ".join(f"coalesce({name}, 0)" for name in layout.tender_columns)
     stored = pack.read_partitions(runs.months).selectExpr(
@@ -92,10 +95,17 @@ def month_end_report_pack(
         "if(row_kind = 'group', amount, grand_total) AS total",
         f"if(row_kind = 'line', amount, {all_tenders}) AS detail_total",
     )
+    invoices = (
+        stored.select(*_RUN, "invoice")
+        .where("invoice IS NOT NULL")
+        .repartition(partitions_for(spark, stored.count(), _ROWS_PER_TASK), "invoice")
+        .distinct()
+        .selectExpr(*_RUN, "1 AS n_invoices")
+    )
     totals = (
-        union_all(stored, *[runs.of_report(report) for report in reports])
+        union_all(stored, invoices, *[runs.of_report(report) for report in reports])
         .groupBy(_RUN)
-        .agg(F.expr("count(DISTINCT invoice) AS n_invoices"), *sums_or_zero("n_rows", "total", "detail_total"))
+        .agg(*sums_or_zero("n_rows", "n_invoices", "total", "detail_total"))
     )
     return shaped(totals, PACK_TOTALS_SCHEMA)
 
@@ -111,11 +121,16 @@ def _consolidated(books: Books, folder: str) -> Books:
     quarantine_table(books.spark, folder).replace(quarantined)
 
     added = materialize(latest_per_name(valid.join(known.join_side, "name", "left_anti"), "line_id"))
+    latest = sized(latest_changes(changes))
+    # Most invoices have no change, and need not be shuffled to find that out.
+    changed = materialize(sieve_of(latest.rows.select("name")))
+    current = apply_changes(sieved(invoices, "name", changed), latest)
     tables = {
-        "invoices": union_all(apply_changes(invoices, sized(latest_changes(changes))), added),
+        "invoices": union_all(sieved_out(invoices, "name", changed), current, added),
         "till_payments": union_all(books.table("till_payments"), nested_till_rows(added)),
     }
-    return books.replacing(**{name: shaped(rows, table_ddl(name)) for name, rows in tables.items()})
+    consolidated = books.replacing(**{name: shaped(rows, table_ddl(name)) for name, rows in tables.items()})
+    return consolidated.counting(union_all(names, added.select("name")).count)
 
 
 class _MonthlyRuns:
@@ -125,7 +140,11 @@ class _MonthlyRuns:
     """
 
     def __init__(self, books: Books, period: Period):
-        self._books, self._period, self._rules = books, period, books.rules
+        # The last business day ends on the date after it.
+        in_reach = in_period("posting_date", period.widened(after=1)) & (F.col("docstatus") == SUBMITTED)
+        reported = books.replacing(invoices=books.table("invoices").where(in_reach))
+        self._whole_books, self._books = books, bucketed_books(reported, is_filtered=True)
+        self._period, self._rules = period, books.rules
         self.months: list[date] = [day for day in period.dates if day.day == 1]
 
     def of_report(self, report: str) -> DataFrame:
@@ -136,7 +155,7 @@ class _MonthlyRuns:
 
     def ledgers(self) -> DataFrame:
         scope = self._with_months(ledger_scope(self._books, self._period, EVERY_BRANCH), self._rules.branch_cutoff)
-        allocations = ledger_allocations(self._books, scope, self._period)
+        allocations = ledger_allocations(self._whole_books, scope, self._period)
         settled = self._in_each_run(materialize(settled_invoices(scope, allocations, "months")))
         received = advances_received(scope, allocations).withColumn("month", F.trunc("entry_date", "month"))
         applied, runs = applied_lines(appliers(settled), allocations), _keyed(self.of_report("collection_ledger"))

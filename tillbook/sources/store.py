@@ -186,7 +186,7 @@ class StoredTable:
         part = self.versions.new_part()
         folder = f"{self.path}/{part}"
         if self.partition_by:
-            rows.write.partitionBy(*self.partition_by).parquet(folder)
+            rows.write.partitionBy(*self.partition_by).parquet(folder, compression="zstd")
             return [f"{part}/{name}" for name in SharedPath(self.spark, folder).names() if "=" in name]
         if self.key:
             rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
