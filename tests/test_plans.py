@@ -1,12 +1,13 @@
 """The properties of the physical plans on which the jobs rely at scale."""
 
 import re
+from datetime import datetime, time
 from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 
-from tests.shop import Shop
+from tests.shop import DAY, Shop
 from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, counting_rows, tuples
 from tillbook import Books, Folder, jobs
 from tillbook.operators import materialize
@@ -228,3 +229,18 @@ def test_a_pack_shuffles_the_books_once_and_its_lines_only_to_count_them(spark,
     # Per invoice: itself, its till row, its name for the sieve, and its name in each of the six reports.
     assert counts["shuffled"] < 10 * 3000
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("buckets_")]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_all_requests_are_answered_from_one_shuffle_of_the_books(spark, tmp_path):
+    shop, asked = Shop(), {"requested_at": datetime.combine(DAY, time(12)), "pos_profile": "Saihat"}
+    shop.tables["report_requests"] = [
+        {"request_id": number, "report": report, **asked}
+        for number, report in enumerate(["collection_ledger", "invoice_register"])
+    ]
+    books = books_of_cash_sales(spark, tmp_path, 3000, shop)
+    with counting_rows(spark) as counts:
+        answers = jobs.report_request_answers(spark, books)
+        totals = tuples(answers.where("name IN ('TOTAL', 'grand_total')").select("request_id", "amount"))
+    assert sorted(totals) == [(0, 30_000), (1, 30_000)]
+    assert counts["shuffled"] < 3 * 3000

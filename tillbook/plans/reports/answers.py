@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.business_time import is_timed
 from tillbook.functions.labels import ledger_bucket, short_mode
 from tillbook.functions.money import sums_or_zero
+from tillbook.operators.buckets import bucketed_books
 from tillbook.operators.frames import exprs, join_null_safe, shaped, union_all
 from tillbook.operators.invoices import branch_warehouses, listed_branches, submitted_invoices, with_channel
 from tillbook.operators.ledger import summed_ledger
-from tillbook.operators.materialize import broadcast_if_small, materialize
+from tillbook.operators.materialize import Sized, broadcast_if_small, materialize
 from tillbook.operators.registers import RegisterLayout, branch_register_rows, register_rows
 from tillbook.operators.scope import BranchScope
 from tillbook.operators.tree import mode_groups, number_groups, summary_rows
@@ -27,6 +28,7 @@ from tillbook.plans.reports.precedence import booked_groups, precedence_bucket,
 from tillbook.plans.reports.requests import known_requests, report_kinds, tick_of
 from tillbook.plans.reports.till_tree import till_items
 from tillbook.rules import Rules
+from tillbook.session import partitions_for
 from tillbook.sources.books import Books, Source, open_books
 
 ANSWER_SCHEMA = "request_id bigint, position int, report string, row_kind string, name string, amount decimal(28,2)"
@@ -36,6 +38,8 @@ _RUN = ["report", "branch", "since"]
 _GROUP = ["goes_last", "label"]
 # A group shows if it has any rows, and has an amount if any of those has one.
 _MEASURES = ("n_rows", "n_amounts", "amount")
+# A request has a span for each of its branches, and each span reads a few hundred running totals.
+SPANS_PER_TASK = 8_000
 
 
 def report_request_answers(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,8 +51,13 @@ def report_request_answers(spark: SparkSession, source: Source) -> DataFrame:
     books = open_books(spark, source)
     requests = known_requests(books).where("size(branches) > 0")
     spans = requests.where("first_tick <= last_tick").withColumn("branch", F.explode("branches"))
-    sums = materialize(_sums_per_request(spans, materialize(_figures_by_tick(books, spans))))
-    return shaped(union_all(_trees(requests, sums, books.rules), _footers(requests, sums, books.rules)), ANSWER_SCHEMA)
+    sums = _sums_per_request(spans, materialize(_figures_by_tick(bucketed_books(books), spans)))
+    # Each request's tree goes by the request's id in the place of a branch.
+    as_trees = sums.withColumnRenamed("request_id", "branch").withColumn("short_mode", short_mode("label"))
+    groups = number_groups(as_trees, _GROUP)
+    groups = groups._replace(rows=groups.rows.withColumn("request_id", F.col("branch")))
+    answers = union_all(_trees(requests, groups, books.rules), _footers(requests, groups.rows, books.rules))
+    return shaped(answers, ANSWER_SCHEMA)
 
 
 def _register_layouts(rules: Rules) -> dict[str, RegisterLayout]:
@@ -137,8 +146,22 @@ def _sums_per_request(spans: DataFrame, figures: DataFrame) -> DataFrame:
         .selectExpr(*series, "tick", "is_read", *[f"sum({name}) {so_far} AS {name}" for name in _MEASURES])
         .where("is_read AND n_rows > 0")
     )
+    # The totals of one reading, one for each label, travel as a single row until they have reached their request.
+    point = f"struct({', '.join(_RUN)}, tick) AS point"
+    n_partitions = partitions_for(spans.sparkSession, spans.count(), SPANS_PER_TASK)
+    totals = (
+        running.selectExpr(point, *_GROUP, *_MEASURES)
+        .repartition(n_partitions, "point")
+        .groupBy("point")
+        .agg(F.collect_list(F.struct(*_GROUP, *_MEASURES)).alias("totals"))
+    )
     return (
-        join_null_safe(readings, broadcast_if_small(running), [*_RUN, "tick"])
+        readings.selectExpr("request_id", "sign", point)
+        .repartition(n_partitions, "point")
+        .join(totals.hint("merge"), "point")
+        .select("request_id", "point.report", "sign", "totals")
+        .repartition(n_partitions, "request_id")
+        .selectExpr("request_id", "report", "sign", "inline(totals)")
         .groupBy("request_id", "report", *_GROUP)
         .agg(*exprs(*[f"sum(sign * {name}) AS {name}" for name in _MEASURES]))
         .where("n_rows > 0")
@@ -146,8 +169,8 @@ def _sums_per_request(spans: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
-def _trees(requests: DataFrame, sums: DataFrame, rules: Rules) -> DataFrame:
-    """The groups and summaries. Each request's tree goes by the request's id in the place of a branch."""
+def _trees(requests: DataFrame, numbered: Sized, rules: Rules) -> DataFrame:
+    """The groups and summaries of the requests for a tree."""
     report = F.col("report")
     buckets = {
         "collection_ledger": ledger_bucket("label"),
@@ -155,8 +178,7 @@ def _trees(requests: DataFrame, sums: DataFrame, rules: Rules) -> DataFrame:
         "collection_all_branches": pooled_bucket(),
     }
     bucket = F.coalesce(*[F.when(report == name, its_bucket) for name, its_bucket in buckets.items()])
-    as_tree = {"branch": F.col("request_id"), "short_mode": short_mode("label")}
-    groups = number_groups(sums.where(~report.isin(*_register_layouts(rules))).withColumns(as_tree), _GROUP)
+    groups = numbered._replace(rows=numbered.rows.where(~report.isin(*_register_layouts(rules))))
     summarized = requests.where(report.isin(*buckets)).selectExpr("request_id", "report", "request_id AS branch")
     summaries = summary_rows(groups, summarized, bucket, rules).join(summarized, "branch")
     return union_all(
