@@ -214,6 +214,7 @@ def books_of_cash_sales(spark, folder, n_invoices: int, shop: Shop | None = None
         "precedence_receipts",
         "invoice_settlement",
         "ledger_tender_lines",
+        "daily_close",
     ],
 )
 def test_more_invoices_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, name):
