@@ -228,6 +228,18 @@ def test_more_invoices_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypa
     assert counts["most_tasks"] >= 48
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.precedence_drilldown,
+    ],
+)
+def test_entries_and_orders_are_not_broadcast_however_small_their_files(spark, tmp_path, all_plans_of, job):
+    shop = Shop().invoice("I1", 100, [("Cash", 40)]).order("SO1").entry("P1", "Mada").pays("I1", 60, citing="SO1")
+    plans = all_plans_of(lambda: job(spark, shop.write(tmp_path)))
+    assert set(re.findall(r"(\w+Join) \[(?:entry|coalesce\(sales_order)#", plans)) == {"SortMergeJoin"}
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_pack_shuffles_the_books_once_and_its_lines_only_to_count_them(spark, tmp_path):
     books = books_of_cash_sales(spark, tmp_path, 3000)

@@ -57,6 +57,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return sized(rows).join_side
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """A table that grows with the books, marked to be joined by a shuffle and a sort, which can spill.
+
+    Spark would go by the size of its files, yet 10 MB of these can become a hash table of 400 MB for every task.
+    """
+    return rows.hint("merge")
+
+
 def names_in(rows: DataFrame, *columns: str) -> Sized:
     """The distinct values of some text columns, held ready for `among`."""
     return sized(rows.selectExpr(f"explode(array({', '.join(columns)})) AS _wanted").distinct())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import union_all
-from tillbook.operators.materialize import counted_sieve_of, sieve_of, sieved
+from tillbook.operators.materialize import counted_sieve_of, never_broadcast, sieve_of, sieved
 from tillbook.rules import CASH
 from tillbook.sources.books import Books
 from tillbook.sources.schemas import SALES_INVOICE, SALES_ORDER, SUBMITTED
@@ -65,7 +65,7 @@ def invoice_allocation_rows(books: Books) -> DataFrame:
 
 def invoice_allocations(books: Books) -> DataFrame:
     """The `invoice_allocation_rows` of submitted entries, of any date or direction, with the entry's columns."""
-    return invoice_allocation_rows(books).join(submitted_entries(books), "entry")
+    return invoice_allocation_rows(books).join(never_broadcast(submitted_entries(books)), "entry")
 
 
 def order_allocation_rows(books: Books) -> DataFrame:
