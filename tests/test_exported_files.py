@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.shop import DAY, Shop
-from tests.support import dicts, run_sql_definition
+from tests.support import assert_matches_sql, dicts, run_sql_definition
 from tillbook import jobs
+from tillbook.operators import ordered
 from tillbook.sources.csv_folders import current_csv_folder
 
 
@@ -68,3 +69,17 @@ def test_each_receipt_has_its_own_folder_in_line_order(spark, messy, messy_sourc
         expected = sorted((row for row in lines if row["branch"] == printed[0]["branch"]), key=lambda r: r["line_no"])
         period = {"from_date": "2026-01-01", "to_date": "2026-06-30"}
         assert printed == [{**row, "line_no": str(row["line_no"]), **period} for row in expected]
+
+
+def test_a_long_receipt_is_sorted_and_written_in_bounded_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SORT", 20)
+    shop = Shop()
+    for number in range(480):
+        shop.invoice(f"I{number}", 10, [("Cash", 10)])
+    source, output = shop.write(tmp_path / "books"), tmp_path / "receipts"
+    assert_matches_sql(jobs.precedence_receipts(spark, source, output=str(output)), "precedence_receipts", source)
+    folders = files_by_folder(spark, output)
+    assert max(len(rows) for files in folders.values() for rows in files) <= 40
+    for files in folders.values():
+        numbers = [int(row["line_no"]) for rows in files for row in rows]
+        assert numbers == list(range(1, len(numbers) + 1))

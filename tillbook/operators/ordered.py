@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import exprs, join_null_safe, sorted_by
 from tillbook.operators.materialize import broadcast_if_small, materialize
+from tillbook.session import partitions_for
+
+# A task sorts this many narrow rows in about a hundred megabytes.
+ROWS_PER_SORT = 500_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ def last_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **va
 def row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """The rows in order, numbered from 1 within each group. For few groups this needs only the sort."""
     placed = materialize(
-        sorted_by(rows, [*keys, *order]).selectExpr(
+        _sorted_in_bounded_tasks(rows, [*keys, *order]).selectExpr(
             "*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS _id"
         )
     )
@@ -68,6 +72,15 @@ def row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     )
 
 
+def _sorted_in_bounded_tasks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`sorted_by`, with about `ROWS_PER_SORT` rows in a task at most. `rows` are read once more, to count them."""
+    n_rows = rows.count()
+    if n_rows <= ROWS_PER_SORT:
+        return sorted_by(rows, order)
+    n_tasks = partitions_for(rows.sparkSession, n_rows, ROWS_PER_SORT)
+    return rows.repartitionByRange(n_tasks, *order, F.spark_partition_id()).sortWithinPartitions(*order)
+
+
 def _fold_earlier_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str], fold: _Fold
 ) -> DataFrame:
