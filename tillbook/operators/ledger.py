@@ -15,7 +15,7 @@ from tillbook.functions.labels import advance_label, tender_label
 from tillbook.functions.money import ledger_signed, net_of_change, sum_or_zero, sums_or_zero
 from tillbook.operators.frames import union_all
 from tillbook.operators.invoices import with_channel
-from tillbook.operators.materialize import materialize, sieve_of, sieved
+from tillbook.operators.materialize import materialize, never_broadcast, sieve_of, sieved
 from tillbook.operators.payments import (
     by_invoice,
     invoice_allocation_rows,
@@ -61,9 +61,9 @@ def ledger_allocations(books: Books, scope: Scope, period: Period | None) -> Dat
     orders = sales_orders(books).selectExpr("sales_order AS order_name", "warehouse AS order_warehouse", "customer")
     return materialize(
         union_all(to_invoices.selectExpr("*", "false AS is_on_order"), to_orders.selectExpr("*", "true AS is_on_order"))
-        .join(entries, "entry")
+        .join(never_broadcast(entries), "entry")
         .where(is_received | ~F.col("is_on_order"))
-        .join(orders, F.expr(_JOINS_ITS_ORDER), "left")
+        .join(never_broadcast(orders), F.expr(_JOINS_ITS_ORDER), "left")
         .selectExpr("* EXCEPT (order_name, payment_type, amount)", "coalesce(amount, 0) AS amount")
     )
 
