@@ -238,6 +238,7 @@ def test_more_invoices_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypa
         jobs.daily_close,
         jobs.daily_close_restatement,
         jobs.stream_daily_close,
+        jobs.precedence_groups,
     ],
 )
 def test_entries_and_orders_are_not_broadcast_however_small_their_files(spark, tmp_path, all_plans_of, job):
