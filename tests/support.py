@@ -70,7 +70,8 @@ def run_sql_definition(name: str, folder: str | Path) -> pa.Table:
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     """After the block, how many rows its tasks `read` from files and checkpoints, and how many they `shuffled`.
 
-    `most_tasks` is the number of tasks in the widest stage.
+    `most_tasks` is the number of tasks in the widest stage, and `task_pages` the pages of memory that a task holds
+    on average in the heaviest one.
     """
     context, counts = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
@@ -83,6 +84,8 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
         stage = context.statusStore().lastStageAttempt(number)
         counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
         counts["most_tasks"] = max(counts["most_tasks"], stage.numCompleteTasks())
+        pages = stage.peakExecutionMemory() / context.env().memoryManager().pageSizeBytes()
+        counts["task_pages"] = max(counts["task_pages"], pages / max(stage.numCompleteTasks(), 1))
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:

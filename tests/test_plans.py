@@ -247,6 +247,20 @@ def test_entries_and_orders_are_not_broadcast_however_small_their_files(spark, t
     assert set(re.findall(r"(\w+Join) \[(?:entry|coalesce\(sales_order)#", plans)) == {"SortMergeJoin"}
 
 
+@pytest.mark.parametrize(
+    ("job", "n_held"),
+    [
+        (jobs.ledger_tender_lines, 4),
+    ],
+)
+def test_a_task_holds_few_sorts_and_hash_tables(spark, tmp_path, job, n_held):
+    """Each of them takes one page of memory for so few rows."""
+    books = books_of_cash_sales(spark, tmp_path, 2000)
+    with counting_rows(spark) as counts:
+        job(spark, books).toArrow()
+    assert 1 < counts["task_pages"] < n_held + 1
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_pack_shuffles_the_books_once_and_its_lines_only_to_count_them(spark, tmp_path):
     books = books_of_cash_sales(spark, tmp_path, 3000)

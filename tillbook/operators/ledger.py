@@ -1,7 +1,7 @@
 """The lines of the collection ledger: how each invoice was settled, and which advances are still open.
 
-Allocations meet their entries and orders once, and invoices are shuffled once, to meet their payments' sums. Those
-sums tell which invoices apply an advance, and only these few go on to meet the single allocations.
+Allocations meet their entries and orders once, and invoices are shuffled once, to meet their payments. The sums of
+these tell which invoices apply an advance, and only these few go on to meet the single allocations.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from tillbook.operators.frames import union_all
 from tillbook.operators.invoices import with_channel
 from tillbook.operators.materialize import materialize, never_broadcast, sieve_of, sieved
 from tillbook.operators.payments import (
+    beside_payments,
     by_invoice,
     invoice_allocation_rows,
     order_allocation_rows,
@@ -81,15 +82,10 @@ def tender_sums(scope: Scope, allocations: DataFrame, *carried: str) -> DataFram
         allocations.where("NOT is_on_order").select("invoice", "mode", "amount", "order_warehouse"),
     )
     tender = F.expr(f"if(is_cash, '{CASH}', coalesce(mode, '{NO_MODE}')) AS tender")
-    sums = (
-        with_cash_type(payments, scope.books)
-        .groupBy("invoice", "is_cash", tender, "order_warehouse")
-        .agg(*sums_or_zero("amount"))
-    )
+    tenders = with_cash_type(payments, scope.books).select("invoice", "is_cash", tender, "order_warehouse", "amount")
     kept = F.when(F.col("is_cash"), net_of_change("amount", "change", "is_return")).otherwise(F.col("amount"))
     return (
-        by_invoice(scope.books, scope.invoices.select(*LEDGER_INPUTS, *carried))
-        .join(sums, "invoice", "left")
+        beside_payments(scope.books, scope.invoices.select(*LEDGER_INPUTS, *carried), tenders)
         .groupBy(*LEDGER_INPUTS, *carried, "is_cash", "tender")
         .agg(
             sum_or_zero("amount", where="(order_warehouse = warehouse) IS NOT TRUE").alias("amount"),

@@ -1,6 +1,6 @@
 """The two ways in which an invoice gets paid: till rows on the invoice, and allocations of payment entries.
 
-Jobs sum these per invoice before they join them to invoices, so an invoice with very many payments takes no
+Jobs sum these per invoice before or while they join them to invoices, so an invoice with very many payments takes no
 more memory than any other. The join of allocations to their entry is a plain shuffle join of two scans, whose
 hot keys (one payout can cover a platform's whole month) adaptive execution splits.
 """
@@ -108,6 +108,14 @@ def by_invoice(books: Books, *frames: DataFrame) -> DataFrame:
     return union_all(*frames).repartition(books.n_partitions, "invoice")
 
 
+def beside_payments(books: Books, invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each invoice with each of its rows among `payments`, which are dealt `by_invoice`, or once without any.
+
+    A task holds only its invoices, whose number `n_partitions` bounds. The payments stream past them unsorted.
+    """
+    return by_invoice(books, invoices).hint("shuffle_hash").join(payments, "invoice", "left")
+
+
 def sums_by_mode(payments: DataFrame) -> DataFrame:
     """The `n_rows` and `amount` of some payments per invoice and mode."""
     return payments.groupBy("invoice", "mode").agg(F.expr("count(*) AS n_rows"), F.expr("sum(amount) AS amount"))
