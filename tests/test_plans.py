@@ -251,6 +251,7 @@ def test_entries_and_orders_are_not_broadcast_however_small_their_files(spark, t
     ("job", "n_held"),
     [
         (jobs.ledger_tender_lines, 4),
+        (jobs.precedence_groups, 5),
     ],
 )
 def test_a_task_holds_few_sorts_and_hash_tables(spark, tmp_path, job, n_held):

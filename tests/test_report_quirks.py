@@ -127,3 +127,10 @@ def test_branch_register_lets_the_greatest_entry_mode_stand_for_all(spark, sourc
     rows = {row["invoice"]: row for row in dicts(jobs.branch_invoice_register(spark, source, DAY, DAY, "Saihat"))}
     home = {name: (row["home_cash"], row["home_card"], row["home_credit"]) for name, row in rows.items()}
     assert home == {"both": (70, 70, 0), "neither": (0, 0, 0)}
+
+
+def test_no_mode_and_a_mode_named_credit_sale_make_one_precedence_line(run):
+    shop = Shop().invoice("I1", 100, [(None, 30), ("Card", 45), ("Credit Sale", 25)])
+    expected = [("Counter Sales - Card", 45), ("Counter Sales - Credit Sale", 55)]
+    assert run("precedence_groups", shop, "label", "amount") == expected
+    assert run("precedence_drilldown", shop, "label", "amount") == expected

@@ -15,7 +15,7 @@ from tillbook.functions.labels import mode_bucket, mode_or_credit
 from tillbook.operators.frames import exprs, shaped
 from tillbook.operators.invoices import with_channel
 from tillbook.operators.materialize import Sized, materialize
-from tillbook.operators.payments import by_invoice, invoice_allocations, till_rows, with_cash_type
+from tillbook.operators.payments import beside_payments, by_invoice, invoice_allocations, till_rows, with_cash_type
 from tillbook.operators.scope import EVERY_BRANCH, BranchScope, OneBranch, branch_scope
 from tillbook.operators.tree import drill_keys, in_display_order, mode_groups, number_groups, summary_rows, tree_rows
 from tillbook.operators.users import opening_branch
@@ -23,6 +23,8 @@ from tillbook.periods import PERIOD_END, PERIOD_START, DateLike, Period
 from tillbook.rules import Rules
 from tillbook.sources.books import Books, Source, open_books
 
+_ITEM_KEY = ("invoice", "branch", "channel", "is_return", "has_customer", "shown_mode")
+
 
 def collection_by_precedence(
     spark: SparkSession,
@@ -130,10 +132,13 @@ def _sides(scope: BranchScope, *carried: str) -> DataFrame:
     """`_both_sides_by_mode` of the scope's invoices, each row also with the totals of both sides of its invoice."""
     of_invoice = "OVER (PARTITION BY invoice)"
     inputs = ["invoice", "branch", "channel", "is_return", "grand_total", "change", *carried]
-    invoices = with_channel(scope.invoices, scope.books.rules)
+    has_customer = "customer IS NOT NULL AS has_customer"
+    invoices = with_channel(scope.invoices, scope.books.rules).selectExpr(*inputs, has_customer)
     return (
-        by_invoice(scope.books, invoices.selectExpr(*inputs, "customer IS NOT NULL AS has_customer"))
-        .join(_both_sides_by_mode(scope.books), "invoice", "left")
+        beside_payments(scope.books, invoices, _both_sides_by_mode(scope.books))
+        .withColumn("shown_mode", mode_or_credit("mode"))
+        # This one sort serves both the totals per invoice and the sums per item.
+        .sortWithinPartitions(*_ITEM_KEY, *carried, "mode")
         .selectExpr("*", "coalesce(till_sum - if(is_cash, change, 0), grand_total) AS till_value")
         .selectExpr(
             "*",
@@ -170,15 +175,20 @@ def precedence_items(scope: BranchScope, *carried: str) -> DataFrame:
                      - if(has_entry, coalesce(entry_sum, till_value, 0), 0)
            END AS beside_till""",
     )
+    # Several modes can be shown as credit. A window adds them up in passing, where grouping would hold every item.
+    in_item = f"PARTITION BY {', '.join([*_ITEM_KEY, *carried])} ORDER BY mode"
+    of_item = f"OVER ({in_item} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return (
         pair_sums.selectExpr("*", "if(mode IS NULL, by_till, beside_till) AS listed_by_till")
-        .withColumn("mode", mode_or_credit("mode"))
-        .groupBy("invoice", "branch", "channel", "is_return", "has_customer", "mode", *carried)
-        .agg(
-            *exprs(
-                "bool_or(entry_books OR till_books) AS is_booked",
-                "sum(coalesce(by_entry + by_till, by_entry, by_till)) AS value",
-                "sum(coalesce(by_entry + listed_by_till, by_entry, listed_by_till)) AS listed",
-            )
+        .selectExpr(
+            *_ITEM_KEY,
+            *carried,
+            f"bool_or(entry_books OR till_books) {of_item} AS is_booked",
+            f"sum(coalesce(by_entry + by_till, by_entry, by_till)) {of_item} AS value",
+            f"sum(coalesce(by_entry + listed_by_till, by_entry, listed_by_till)) {of_item} AS listed",
+            f"row_number() OVER ({in_item}) AS place",
         )
+        .where("place = 1")
+        .drop("place")
+        .withColumnRenamed("shown_mode", "mode")
     )
