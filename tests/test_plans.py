@@ -251,6 +251,7 @@ def test_entries_and_orders_are_not_broadcast_however_small_their_files(spark, t
     ("job", "n_held"),
     [
         (jobs.ledger_tender_lines, 4),
+        (jobs.daily_close, 5),
         (jobs.precedence_groups, 5),
     ],
 )
