@@ -252,6 +252,7 @@ def test_entries_and_orders_are_not_broadcast_however_small_their_files(spark, t
     [
         (jobs.ledger_tender_lines, 4),
         (jobs.daily_close, 5),
+        (jobs.daily_close_restatement, 5),
         (jobs.precedence_groups, 5),
     ],
 )
@@ -263,6 +264,19 @@ def test_a_task_holds_few_sorts_and_hash_tables(spark, tmp_path, job, n_held):
     assert 1 < counts["task_pages"] < n_held + 1
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_restatement_shuffles_few_unchanged_invoices_at_any_size(spark, tmp_path, monkeypatch):
+    shop, output = Shop(), str(tmp_path / "output")
+    shop.tables["invoice_changes"] = [{"change_id": 1, "op": "delete", "name": "I7"}]
+    books = books_of_cash_sales(spark, tmp_path, 3000, shop)
+    jobs.daily_close(spark, books, output=output)
+    monkeypatch.setattr(materialize, "MAX_BROADCAST_BYTES", 0)
+    with counting_rows(spark) as counts:
+        moved = tuples(jobs.daily_close_restatement(spark, books, output).select("action", "old_total", "new_total"))
+    assert moved == [("restated", 30_000, 29_990)]
+    assert counts["shuffled"] < 300
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_pack_shuffles_the_books_once_and_its_lines_only_to_count_them(spark, tmp_path):
     books = books_of_cash_sales(spark, tmp_path, 3000)

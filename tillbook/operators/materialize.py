@@ -71,7 +71,12 @@ def names_in(rows: DataFrame, *columns: str) -> Sized:
 
 
 def among(rows: DataFrame, column: str, names: Sized) -> DataFrame:
-    """The rows whose `column` is one of `names_in`. Few names pick them out at the scan, without a shuffle."""
+    """The rows whose `column` is one of `names_in`. Few names pick them out at the scan, without a shuffle.
+
+    For more names the rows are `sieved` first, so that the rest of the table is neither shuffled nor sorted.
+    """
+    if not names.is_small:
+        rows = sieved(rows, column, sieve_of(names.rows))
     return rows.join(names.join_side, F.expr(f"{column} = _wanted"), "left_semi")
 
 
