@@ -253,6 +253,7 @@ def test_entries_and_orders_are_not_broadcast_however_small_their_files(spark, t
         (jobs.ledger_tender_lines, 4),
         (jobs.daily_close, 5),
         (jobs.daily_close_restatement, 5),
+        (jobs.stream_daily_close, 5),
         (jobs.precedence_groups, 5),
     ],
 )

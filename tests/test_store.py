@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import tuples
+from tests.support import counting_rows, tuples
 from tillbook import StoredTable
 from tillbook.sources import store
 
@@ -116,3 +116,14 @@ def test_other_files_in_the_folder_are_left_alone(table):
     table.replace(rows(table, "('a', 1)"))
     table.replace(rows(table, "('b', 2)"))
     assert (content(table), note.read_text()) == ([("b", 2)], "mine")
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_keys_too_many_to_broadcast_shuffle_few_other_rows_of_their_buckets(spark, table, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.materialize.MAX_BROADCAST_BYTES", 0)
+    numbers = spark.range(3000).selectExpr("if(id = 0, NULL, concat('I', id)) AS name", "id AS n")
+    table.replace(numbers)
+    with counting_rows(spark) as counts:
+        found = tuples(table.rows_for(numbers.where("n % 100 = 0")).select("n"))
+    assert sorted(found) == [(number,) for number in range(0, 3000, 100)]
+    assert counts["shuffled"] < 300

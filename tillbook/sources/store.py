@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import sums_or_zero
 from tillbook.operators.frames import empty_frame, join_null_safe, shaped, union_all
-from tillbook.operators.materialize import Sized, materialize, sized
+from tillbook.operators.materialize import Sized, materialize, sieve_of, sieved, sized
 from tillbook.sources.files import SharedPath
 from tillbook.sources.versions import Versions
 
@@ -77,7 +77,16 @@ class StoredTable:
         keys = keys if isinstance(keys, Sized) else sized(keys.select(*self.key).distinct())
         (buckets,) = keys.rows.agg(F.collect_set(self._bucket())).first()
         near = f"_bucket IN ({', '.join(map(str, [-1, *buckets]))})"
-        return self._rows(parts, lambda rows: join_null_safe(rows.where(near), keys.join_side, self.key, "left_semi"))
+        first = f"string({self.key[0]})"
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            rows = rows.where(near)
+            if not keys.is_small:
+                # So many keys reach most buckets, whose other rows would all be shuffled and sorted.
+                rows = sieved(rows, first, sieve_of(keys.rows.selectExpr(f"{first} AS _first")))
+            return join_null_safe(rows, keys.join_side, self.key, "left_semi")
+
+        return self._rows(parts, narrow)
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The current rows in the folders of these dates or numbers, by the first column of `partition_by`."""
